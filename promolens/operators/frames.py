@@ -1,0 +1,37 @@
+"""Shorthands for DataFrame steps whose expressions are written as SQL text."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from promolens.functions.sql import quoted
+
+
+def derive(frame: DataFrame, **expressions: str) -> DataFrame:
+    """Add or replace columns. All expressions see the columns as they were before."""
+    return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def aggregate(frame: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+    """Group by ``keys``, which may be aliased expressions, and compute named aggregates."""
+    grouped = frame.groupBy(*map(F.expr, keys))
+    return grouped.agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+
+
+def evaluate_once(frame: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly columns so that each is computed exactly once per row.
+
+    Spark copies a projected expression into every filter that it pushes below the projection.
+    Filters on the output of a generator stay above it.
+    """
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
+    return frame.selectExpr("*", f"inline(array(named_struct({fields})))")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join on ``keys`` in which null matches null."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = " AND ".join(f"{quoted(old)} <=> {quoted(new)}" for old, new in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())

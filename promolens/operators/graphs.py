@@ -1,0 +1,101 @@
+"""Graph algorithms as repeated joins and aggregations. No task holds a node's whole neighbourhood."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from promolens.operators.frames import aggregate, derive
+from promolens.operators.skew import ROWS_PER_SLICE, lookup_join
+from promolens.sources.scratch import materialize, materialize_measured
+
+_STEPS_PER_PLAN = 5
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every end of the undirected edges ``(a, b)``.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass renames every node
+    after the neighbour with the least hash and drops the edges that became loops. The graph
+    shrinks by a constant factor each time, however long its chains are.
+    """
+    renamings = []
+    for seed in count():
+        edges, left = materialize_measured(edges.distinct(), "edges", edges="count(*)")
+        if renamings and not left["edges"]:
+            break
+        lesser = f"least(named_struct('lot', xxhash64({seed}, a), 'node', a), " + (
+            f"named_struct('lot', xxhash64({seed}, b), 'node', b))"
+        )
+        ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser} AS lesser")
+        renaming = aggregate(ends, ["node"], component="min(lesser).node")
+        renamings.append(renaming)
+        renamed = edges
+        for end in "ab":
+            renamed = lookup_join(renamed, renaming.toDF(end, f"new_{end}"), end, "inner", edges)
+        edges = renamed.where("new_a != new_b").selectExpr(
+            "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
+        )
+
+    components = renamings.pop()
+    for renaming in reversed(renamings):
+        chained = lookup_join(renaming, components.toDF("component", "final"), "component", "left")
+        components = chained.selectExpr("node", "coalesce(final, component) AS component")
+    return components
+
+
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """Weighted PageRank of the string column ``node`` over distinct ``(src, dst, weight)`` edges.
+
+    Returns ``(node, in_weight, out_weight, score)``. A node without outgoing edges spreads its
+    score over all nodes. Their total is carried by one extra node, the pool, so that an iteration
+    is a single join and aggregation with nothing to collect in between.
+    """
+    edges = materialize(edges, "edges")
+    ends = edges.selectExpr("stack(2, dst, weight, 0L, src, 0L, weight)")
+    degrees = aggregate(
+        nodes.selectExpr("node", "0L AS incoming", "0L AS outgoing").union(ends),
+        ["node"],
+        in_weight="sum(incoming)",
+        out_weight="sum(outgoing)",
+    )
+    degrees, graph = materialize_measured(
+        degrees, "nodes", nodes="greatest(count(*), 1)", dead_ends="count_if(out_weight = 0)"
+    )
+    even_share, dead_share = 1 / graph["nodes"], graph["dead_ends"] / graph["nodes"]
+
+    # Real nodes get a prefix, which leaves the empty id to the pool. The outgoing links of a busy
+    # node are cut into slices, so that joining them to its score is never one task's work.
+    pool_slices = f"{graph['nodes'] // ROWS_PER_SLICE + 1}L"
+    vertices = derive(degrees, id="concat(':', node)", slices=f"out_weight DIV {ROWS_PER_SLICE} + 1")
+    sources = vertices.selectExpr("node AS src", "id", "slices", "out_weight")
+    shares = lookup_join(edges, sources, "src").selectExpr(
+        "id", "pmod(xxhash64(dst), slices) AS slice", "dst", "weight / out_weight AS share"
+    )
+    from_pool = vertices.selectExpr(
+        "''", f"pmod(xxhash64(node), {pool_slices})", "node", f"{even_share!r}D"
+    )
+    # Whatever reaches a dead end reaches the pool as well.
+    teleport = 1 - damping
+    pool = f"named_struct('target', '', 'slices', {pool_slices}, 'base', {teleport * dead_share!r}D)"
+    own = f"named_struct('target', id, 'slices', slices, 'base', {teleport * even_share!r}D)"
+    targets = vertices.selectExpr(
+        "node AS dst", f"inline(if(out_weight = 0, array({own}, {pool}), array({own})))"
+    )
+    links = materialize(lookup_join(shares.union(from_pool), targets, "dst", "inner", edges), "links")
+
+    scores = vertices.selectExpr("id", "slices", f"{even_share!r}D AS score").union(
+        edges.sparkSession.sql(f"SELECT '', {pool_slices}, {dead_share!r}D")
+    )
+    for step in range(iterations):
+        if step and step % _STEPS_PER_PLAN == 0:
+            scores = materialize(scores, "scores")
+        sliced = scores.selectExpr("id", "score", "explode(sequence(0, slices - 1)) AS slice")
+        scores = aggregate(
+            sliced.join(links, ["id", "slice"]),
+            ["target AS id"],
+            slices="max(slices)",
+            score=f"max(base) + {damping!r}D * sum(score * share)",
+        )
+    return vertices.join(scores, "id").select("node", "in_weight", "out_weight", "score")

@@ -1,0 +1,53 @@
+"""Ordering rows within groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from promolens.operators.frames import aggregate, derive, join_null_safe
+from promolens.sources.scratch import materialize
+
+
+def top_per_group(frame: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first ``count`` rows of each group by the SQL sort ``order``, numbered in ``place``.
+
+    Spark applies the limit within every input partition before it shuffles, so a hot group sends
+    at most ``count`` rows from each.
+    """
+    return _first_rows(frame, group, order, count, "place")
+
+
+def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row with the greatest ``order`` for each key, limited before the shuffle too."""
+    descending = ", ".join(f"{column} DESC" for column in order)
+    return _first_rows(frame, key, descending, 1, "_place").drop("_place")
+
+
+def _first_rows(
+    frame: DataFrame, group: Sequence[str], order: str, count: int, number: str
+) -> DataFrame:
+    place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
+    return frame.selectExpr("*", f"{place} AS {number}").where(f"{number} <= {count}")
+
+
+def number_within(frame: DataFrame, group: Sequence[str], *order: Column | str) -> DataFrame:
+    """Number all rows of each group from 1 in ``row_no``, and add the ``group_size``.
+
+    A window would sort each group in one task. Here rows are sorted across the cluster, and a
+    row's number is its place in its own range plus the sizes of the group's earlier ranges.
+    """
+    ordered = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    placed = materialize(
+        derive(ordered, _range="spark_partition_id()", _place="monotonically_increasing_id()"),
+        "ordered",
+    )
+    whole_group = f"PARTITION BY {', '.join(group)}"
+    ranges = aggregate(placed, [*group, "_range"], _rows="count(*)", _first="min(_place)")
+    shifts = ranges.selectExpr(
+        *group,
+        "_range",
+        f"sum(_rows) OVER ({whole_group} ORDER BY _range) - _rows - _first + 1 AS _shift",
+        f"sum(_rows) OVER ({whole_group}) AS group_size",
+    )
+    shifted = join_null_safe(placed, shifts, [*group, "_range"], "left")
+    return derive(shifted, row_no="_place + _shift").drop("_range", "_place", "_shift")

@@ -1,0 +1,86 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join partition only when both sides come straight from a
+shuffle and no aggregate reuses the join's partitioning, which is seldom so here.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from promolens.operators.frames import derive
+
+ROWS_PER_SLICE = 20_000
+MAX_SLICES = 16_384
+MAX_HOT_KEYS = 10_000
+KEY_FILTER_BUCKETS = 1 << 22
+SMALL_INPUT_BYTES = 128 << 20
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether ``frame`` is within the session's threshold, so that Spark broadcasts it unasked."""
+    conf = frame.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(frame) <= conf.autoBroadcastJoinThreshold()
+
+
+def spread_if_small(frame: DataFrame) -> DataFrame:
+    """Give every core a share of an input that is too small to be scanned in many splits."""
+    if frame.isStreaming or _estimated_bytes(frame) > SMALL_INPUT_BYTES:
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``facts``, in which any key may be hot, to a ``lookup`` with few rows per key.
+
+    A small lookup is left for Spark to broadcast. Otherwise the rows of each frequent key are cut
+    into slices, its lookup rows are repeated per slice, and the join runs on key and slice. The
+    result is that of a plain inner, left, semi or anti join either way.
+
+    Keys are counted in ``hot_keys_from`` if given: pass the scan that costly ``facts`` derive from.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(lookup, key, how)
+    counts = (facts if hot_keys_from is None else hot_keys_from).groupBy(key).count()
+    hot_keys = F.broadcast(
+        counts.where(f"count > {ROWS_PER_SLICE}")
+        .orderBy(F.desc("count"), key)
+        .limit(MAX_HOT_KEYS)
+        .selectExpr(key, f"least(ceil(count / {ROWS_PER_SLICE}), {MAX_SLICES}) AS _slices")
+    )
+    # The partition id tells copies of a row apart and, unlike rand(), repeats when a task reruns.
+    slices = f"if({key} IS NULL, {MAX_SLICES}, coalesce(_slices, 1))"
+    sliced = derive(
+        facts.join(hot_keys, key, "left"),
+        _slice=f"pmod(xxhash64(spark_partition_id(), *), {slices})",
+    )
+    repeated = derive(
+        lookup.join(hot_keys, key, "left"),
+        _slice="explode(sequence(0, coalesce(_slices, 1) - 1))",
+    )
+    joined = sliced.drop("_slices").join(repeated.drop("_slices"), [key, "_slice"], how)
+    return joined.drop("_slice")
+
+
+def narrow_to_keys(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most facts whose key is not in ``wanted``, without shuffling the facts.
+
+    Keys that are too many to broadcast are hashed into a fixed number of buckets, and the occupied
+    buckets are broadcast instead. Some unwanted keys then pass, so join exactly after aggregating.
+    """
+    if fits_broadcast(wanted.select(key)):
+        bucket = f"xxhash64({key})"
+        buckets = wanted.selectExpr(f"{bucket} AS _bucket")
+    else:
+        bucket = f"pmod(xxhash64({key}), {KEY_FILTER_BUCKETS})"
+        buckets = F.broadcast(wanted.selectExpr(f"{bucket} AS _bucket").distinct())
+    return facts.join(buckets, F.expr(f"{bucket} = _bucket"), "left_semi")

@@ -1,0 +1,52 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+import functools
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from promolens.errors import InputError
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@functools.cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="promolens-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.startswith("local"):
+        return _single_machine_folder()
+    raise InputError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/promolens/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a scratch table and continue from there.
+
+    This cuts lineage in a way that survives lost executors. Unlike a row checkpoint, the table
+    lets later steps prune columns and tells the optimizer its true size.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, purpose)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def materialize_measured(frame: DataFrame, purpose: str, **measures: str) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and also evaluate aggregates over the rows as they are written."""
+    observation = Observation()
+    aggregates = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
+    return materialize(frame.observe(observation, *aggregates), purpose), observation.get
