@@ -1,0 +1,174 @@
+"""What all streaming jobs share: file sources, exactly-once tables and recognising replays.
+
+No job sets a watermark, because events that arrive weeks late must still count. State therefore
+only grows, and is kept on disk by RocksDB rather than on the heap.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from promolens.operators.frames import aggregate, derive, join_null_safe
+from promolens.operators.ranking import latest_per_key
+from promolens.schemas import table_schema
+from promolens.sources.files import FileSystem
+from promolens.sources.store import Store
+
+MAX_BYTES_PER_BATCH = 64 << 30
+MAX_TABLE_PARTS = 16
+
+_LAST_BATCH = "last_batch"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def read_stream(
+    spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear at ``location``, with the declared schema of ``table``."""
+    if FileSystem(spark, location).is_file(location):
+        # The file source takes a folder or a pattern, but not the plain path of one file.
+        folder, slash, name = location.rpartition("/")
+        location = f"{folder}{slash}{{{name}}}"
+    reader = spark.readStream.schema(table_schema(table))
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(location)
+
+
+def first_sightings(stream: DataFrame, identity: Sequence[str], **conditions: str) -> DataFrame:
+    """Per batch and ``identity``, a flag for each condition: is it met for the first time ever?
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before they are shuffled, and keeps one
+    state row for any number of conditions. Each batch has its own ``current_timestamp()``, which a
+    replay of the batch repeats. A condition is new if this batch's is the only one it has seen.
+    """
+    stamps = {name: f"if({condition}, batch_time, NULL)" for name, condition in conditions.items()}
+    sole_batch_times = aggregate(
+        derive(stream, batch_time="current_timestamp()"),
+        identity,
+        **{name: f"if(min({s}) = max({s}), min({s}), NULL)" for name, s in stamps.items()},
+    )
+    flags = {name: f"{name} <=> current_timestamp()" for name in conditions}
+    return derive(sole_batch_times, **flags).where(" OR ".join(conditions))
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A stored table that each batch adds to, without rewriting what is there.
+
+    With a ``key``, the batch's rows are upserts: readers get for each key the row with the
+    greatest ``precedence``, and among equals the newest. Once the table has ``MAX_TABLE_PARTS``
+    parts, the next batch folds them into one.
+    """
+
+    name: str
+    key: Sequence[str] = ()
+    precedence: Sequence[str] = ()
+
+    def read(self, store: Store) -> DataFrame:
+        """The current rows."""
+        rows = store.read(self.name)
+        if self.key and len(store.versions[self.name].folders) > 1:
+            rows = self._winners(rows)
+        return rows.drop("_batch")
+
+    def totals(self, store: Store, increments: DataFrame) -> DataFrame:
+        """Counts of a batch with the stored counts of the same keys added."""
+        if self.name not in store:
+            return increments
+        counts = [name for name in increments.columns if name not in self.key]
+        stored = self.read(store).selectExpr(*self.key, f"struct({', '.join(counts)}) AS stored")
+        return join_null_safe(increments, stored, self.key, "left").selectExpr(
+            *self.key, *(f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in counts)
+        )
+
+    def commit(self, store: Store, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, at most one per key, together with the number of the batch."""
+        rows = derive(rows, _batch=f"{batch_id}L")
+        notes = {_LAST_BATCH: batch_id}
+        version = store.versions.get(self.name)
+        if self.key and version and len(version.folders) >= MAX_TABLE_PARTS:
+            store.save({self.name: self._winners(store.read(self.name).unionByName(rows))}, notes)
+        else:
+            store.commit(append={self.name: store.write(self.name, rows)}, notes=notes)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, [*self.precedence, "_batch"])
+
+
+@dataclass
+class StreamJob:
+    """The streaming queries of one job, with their checkpoints and output under ``root``.
+
+    Without an ``interval`` such as ``"5 minutes"`` they process what has arrived and end. Starting
+    the job again on the same root resumes it.
+    """
+
+    spark: SparkSession
+    root: str
+    interval: str | None = None
+    queries: list[StreamingQuery] = field(default_factory=list)
+
+    def maintain(
+        self,
+        table: LiveTable,
+        stream: DataFrame,
+        rows_of: Callable[[DataFrame, Store], DataFrame] = lambda batch, store: batch,
+    ) -> None:
+        """Start committing ``rows_of`` each batch to ``table``, exactly once."""
+
+        def commit_batch(batch: DataFrame, batch_id: int) -> None:
+            store = Store(batch.sparkSession, self.root)
+            if batch_id > store.notes.get(_LAST_BATCH, -1):
+                table.commit(store, rows_of(batch, store), batch_id)
+            else:
+                # The rows are stored already, but the batch must run to save its state.
+                batch.write.format("noop").mode("append").save()
+
+        self._start(stream.writeStream.outputMode("update").foreachBatch(commit_batch), table.name)
+
+    def quarantine(self, name: str, stream: DataFrame) -> None:
+        """Start appending unusable input to a table of its own, exactly once."""
+        writer = stream.writeStream.format("parquet").option("path", self._quarantine_path(name))
+        self._start(writer, name)
+
+    def wait(self) -> None:
+        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        finally:
+            for query in self.queries:
+                query.stop()
+
+    def read(self, table: LiveTable) -> DataFrame:
+        """The table as of the last committed batch."""
+        return table.read(Store(self.spark, self.root))
+
+    def read_quarantine(self, name: str) -> DataFrame:
+        """The input that was set aside under ``name``."""
+        return self.spark.read.parquet(self._quarantine_path(name))
+
+    def _quarantine_path(self, name: str) -> str:
+        return f"{self.root}/quarantine/{name}"
+
+    def _start(self, writer: DataStreamWriter, name: str) -> None:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
+        _prefer_state_on_disk(self.spark)
+        self.queries.append(writer.trigger(**trigger).start())
+
+
+def _prefer_state_on_disk(spark: SparkSession) -> None:
+    """Fill in the state store settings that the session has left open."""
+    for setting, value in _STATE_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
