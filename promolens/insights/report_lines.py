@@ -11,7 +11,7 @@ from promolens.operators.frames import aggregate, derive
 from promolens.operators.skew import lookup_join
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
-from promolens.sources import report_csv
+from promolens.sources.report_csv import ReportFiles
 
 TRACKED_COLUMNS = ("date", "campaign_end", "email_title")
 
@@ -41,13 +41,12 @@ def audit_lines(report: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return valid.unionByName(rejected, allowMissingColumns=True)
 
 
-def change_history(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def change_history(exports: ReportFiles, settings: Settings = DEFAULTS) -> DataFrame:
     """Each version of a campaign's dates and title, with the run dates between which it held.
 
     The windows see at most one row per campaign and run date, however often a report repeats it.
     """
-    lines = report_csv.in_file_order(report_csv.parse_files(files))
-    sightings = cleaning.clean_report(lines, settings, per=["run_date"]).selectExpr(
+    sightings = cleaning.clean_report(exports.lines(), settings, per=["run_date"]).selectExpr(
         KEY, "run_date", f"struct({', '.join(TRACKED_COLUMNS)}) AS state"
     )
     in_time = f"OVER (PARTITION BY {KEY} ORDER BY run_date)"

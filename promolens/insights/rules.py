@@ -25,9 +25,9 @@ def check_rule_sheets(
     name_findings = f"""
         WHEN rule_order < max{usable_twins} THEN 'overridden'
         WHEN length(pattern) != {settings.name_code_length} THEN 'wrong_length'"""
-    text_findings = f"""
+    text_findings = rf"""
         WHEN rule_order > min{usable_twins} THEN 'repeated'
-        WHEN has_capital_escape THEN 'capital_escape'
+        WHEN as_typed RLIKE r'\\[A-Z]' THEN 'capital_escape'
         WHEN startswith(pattern, '[') THEN 'empty_anchor'"""
 
     def judged(kind: str, sheet: RuleSheet, findings: str) -> DataFrame:
@@ -36,7 +36,7 @@ def check_rule_sheets(
             WHEN pattern = '' THEN 'blank_pattern' {findings}
             WHEN model = '' THEN 'blank_model'
             ELSE 'ok' END"""
-        return sheet.frame.selectExpr(
+        return sheet.frame(sheet.rules).selectExpr(
             f"'{kind}' AS sheet",
             "rule_order",
             "pattern",
@@ -74,7 +74,7 @@ def _count_per_rule(rows: DataFrame, text_rules: RuleSheet, **conditions: str) -
     counts = aggregate(
         rows, ["rule_order"], **{name: f"count_if({test})" for name, test in conditions.items()}
     )
-    return text_rules.usable_frame.join(counts, "rule_order", "left").selectExpr(
+    return text_rules.frame().join(counts, "rule_order", "left").selectExpr(
         "rule_order", "model", *(f"coalesce({name}, 0) AS {name}" for name in conditions)
     )
 
@@ -142,7 +142,7 @@ def misspelt_product_words(creatives: DataFrame, text_rules: RuleSheet) -> DataF
         return f"posexplode(array(left({word}, 2), right({word}, 2))) AS (side, letters)"
 
     lines = (
-        text_rules.usable_frame.selectExpr(f"{first_word('model')} AS product_line")
+        text_rules.frame().selectExpr(f"{first_word('model')} AS product_line")
         .where(f"length(product_line) >= {MIN_PRODUCT_LINE_LENGTH}")
         .distinct()
     )

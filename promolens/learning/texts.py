@@ -113,7 +113,9 @@ def suggest_text_rules(
         derive(usable, creative_path=CREATIVE_PATH), "creative_path"
     )
     evidence = _phrase_evidence(texts, weight="int(NOT array_contains(tags.model, model))")
-    helpful = evidence.where(f"weight > 1 AND reliability >= {min_reliability}")
+    helpful = evidence.where(f"weight > 1 AND reliability >= {min_reliability}").where(
+        r"phrase RLIKE r'\A\p{L}'"
+    )
     order = "weight * reliability DESC, length(phrase), phrase"
     return top_per_group(helpful, ["model"], order, per_model).selectExpr(
         "model",

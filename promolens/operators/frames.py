@@ -1,13 +1,19 @@
 """Shorthands for DataFrame steps whose expressions are written as SQL text."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.sql import quoted
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """Nested lists and dictionaries as one constant, which Spark parses once while planning."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def derive(frame: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns. All expressions see the columns as they were before."""
     return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})

@@ -19,11 +19,9 @@ def tag_by_name(
     campaigns: DataFrame, name_rules: RuleSheet, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add ``name_code``, and ``rule_order`` and ``name_model`` of the last rule for that code."""
-    winners = aggregate(
-        name_rules.usable_frame,
-        ["pattern AS name_code"],
-        name_model="max_by(model, rule_order)",
-        rule_order="max(rule_order)",
+    last_per_code = {rule.pattern: rule for rule in name_rules.usable}
+    winners = name_rules.frame(last_per_code.values()).selectExpr(
+        "pattern AS name_code", "rule_order", "model AS name_model"
     )
     coded = derive(campaigns.drop("rule_order", "name_model"), name_code=name_code(settings))
     return coded.join(F.broadcast(winners), "name_code", "left")

@@ -5,16 +5,14 @@ row per text and rule is needed. Rules that begin alike share a gate, a piece of
 is looked for once, so a text runs only the few regular expressions that stand a chance.
 """
 
-import json
 from collections import defaultdict
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from promolens.functions.patterns import JAVA_FLAGS, required_prefix, to_java
 from promolens.functions.text import normalized_text
-from promolens.operators.frames import derive, evaluate_once
+from promolens.operators.frames import constant, derive, evaluate_once
 from promolens.operators.skew import spread_if_small
 from promolens.sources.rule_sheets import RuleSheet
 
@@ -48,7 +46,7 @@ def _rule_groups(text_rules: RuleSheet) -> list[dict]:
         prefix = required_prefix(regex)
         groups[prefix[:_GATE_LENGTH]].append(
             {
-                "rule_order": rule.order,
+                "rule_order": rule.rule_order,
                 "model": rule.model,
                 "anchor": rule.pattern.partition("[")[0],
                 "prefix": prefix,
@@ -70,10 +68,9 @@ def match_creatives(creatives: DataFrame, text_rules: RuleSheet) -> DataFrame:
     * ``tags``: for each product the match of its first rule, ordered by position and then by
       rule. The first is the creative's main product.
     """
-    groups = F.from_json(F.lit(json.dumps(_rule_groups(text_rules))), _RULE_GROUPS_TYPE)
     return (
         derive(spread_if_small(creatives), text=normalized_text("text"))
-        .withColumn("rule_groups", groups)
+        .withColumn("rule_groups", constant(_rule_groups(text_rules), _RULE_GROUPS_TYPE))
         .transform(evaluate_once, matching_rules=_MATCHING_RULES)
         .transform(evaluate_once, matches=_MATCHES)
         .transform(evaluate_once, tags=_TAGS)

@@ -16,7 +16,7 @@ from promolens.plans.publishing import MERGES
 from promolens.plans.warehouse import HUB, check_snapshot_is_free, snapshot_table
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
-from promolens.sources import report_csv
+from promolens.sources.report_csv import ReportFiles
 from promolens.sources.rule_sheets import RuleSheet
 from promolens.sources.scratch import materialize
 from promolens.sources.store import Store, Version
@@ -31,7 +31,7 @@ UNREADABLE_FILES = "quarantine/report_files"
 
 def backfill(
     warehouse: Store,
-    files: DataFrame,
+    exports: ReportFiles,
     creatives: DataFrame,
     name_rules: RuleSheet,
     text_rules: RuleSheet,
@@ -40,7 +40,7 @@ def backfill(
     replace_snapshots: bool = False,
     settings: Settings = DEFAULTS,
 ) -> list[date]:
-    """Publish each run date of ``files`` after the last finished one, and return those dates.
+    """Publish each run date of ``exports`` after the last finished one, and return those dates.
 
     Parsing, cleaning and tagging do not depend on the warehouse, so they happen once for all
     dates. Only the merges go date by date. Each date is one commit, with its snapshot, its
@@ -49,15 +49,14 @@ def backfill(
     warehouse.require(*MERGES)
     note = warehouse.notes.get(FINISHED_THROUGH)
     finished = date.fromisoformat(note) if note else None
-    days = [day for day in _run_dates(files) if (not finished or day > finished) and day <= until]
+    days = [day for day in _run_dates(exports) if (finished or date.min) < day <= until]
     for day in days:
         check_snapshot_is_free(warehouse, day, replace_snapshots)
     if not days:
         return []
 
-    pending = files.where(f"run_date BETWEEN {literal(days[0])} AND {literal(days[-1])}")
-    records = materialize(report_csv.parse_files(pending), "report-records")
-    lines = report_csv.in_file_order(records).drop("file_path", "record_no")
+    pending = exports.where(f"run_date BETWEEN {literal(days[0])} AND {literal(days[-1])}")
+    lines = materialize(pending.lines().drop("file_path", "record_no"), "report-lines")
     campaigns = cleaning.clean_report(lines, settings, per=["run_date"])
     eligible = " ".join(
         f"WHEN {literal(day)} THEN {is_recent_email(last_run, settings)}"
@@ -69,7 +68,7 @@ def backfill(
     outputs = {
         PUBLISHED: tagged,
         REJECTED_LINES: cleaning.rejected_lines(lines),
-        UNREADABLE_FILES: report_csv.unreadable_files(pending),
+        UNREADABLE_FILES: pending.unreadable(),
     }
     by_date = warehouse.write_all(outputs, partition_by="run_date")
     for day in days:
@@ -78,8 +77,8 @@ def backfill(
     return days
 
 
-def _run_dates(files: DataFrame) -> list[date]:
-    days = {row.run_date for row in files.select("run_date").distinct().collect()}
+def _run_dates(exports: ReportFiles) -> list[date]:
+    days = {row.run_date for row in exports.files.select("run_date").distinct().collect()}
     if None in days:
         raise InputError("every report file needs a run date; put it in a folder named YYYY-MM-DD")
     return sorted(days)

@@ -55,6 +55,12 @@ def refresh_dashboard(
     warehouse.commit(replace=write_dashboard_tables(warehouse, interactions, as_of, settings))
 
 
+def copy_performance_to_detail(warehouse: Store) -> None:
+    """Copy the stored figures into the detail table as they are, without reading the log."""
+    refreshed = write_back_performance(warehouse.read(DETAIL), warehouse.read(PERFORMANCE))
+    warehouse.save({DETAIL: refreshed})
+
+
 def refresh_touched(warehouse: Store, interactions: DataFrame) -> DataFrame:
     """Recompute the campaigns, however old, that gained events since the stored mark.
 

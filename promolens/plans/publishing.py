@@ -6,10 +6,11 @@ tables, and starting it again carries on from the stored state.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import IntEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +26,9 @@ from promolens.plans.warehouse import (
     check_snapshot_is_free,
     snapshot_table,
 )
+from promolens.session import side_by_side
 from promolens.settings import DEFAULTS, Settings
+from promolens.sources.scratch import materialize
 from promolens.sources.store import Store, Version
 
 logger = logging.getLogger(__name__)
@@ -51,6 +54,9 @@ MERGES = {
 }
 _MERGED_TABLES = {Step.DETAIL: DETAIL, Step.BRIDGE: BRIDGE, Step.HUB: HUB}
 
+# Two steps depend on each other's outcome exactly if they work on the same table.
+_WORKS_ON = {**_MERGED_TABLES, Step.SNAPSHOT: HUB, Step.ENGAGEMENT: DETAIL}
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -88,7 +94,7 @@ def staging_table(table: str) -> str:
 def load_staging(
     warehouse: Store,
     batch: Batch | DataFrame,
-    tables: Iterable[str] = tuple(MERGES),
+    tables: Sequence[str] = tuple(MERGES),
     notes: dict | None = None,
 ) -> None:
     """Append a batch to the staging tables of ``tables``. When merging, the last load wins.
@@ -99,7 +105,8 @@ def load_staging(
     loads = {}
     if isinstance(batch, DataFrame):
         loads[QUARANTINE] = conflicting_rows(batch)
-        batch = split_batch(unanimous_rows(batch))
+        agreed = unanimous_rows(batch)
+        batch = split_batch(materialize(agreed, "staged") if len(tables) > 1 else agreed)
     loads |= {staging_table(table): batch.tables()[table] for table in tables}
     warehouse.commit(append=warehouse.write_all(loads), notes=notes)
 
@@ -145,23 +152,33 @@ def publish(
         load_staging(warehouse, batch, staged_tables, progress([]))
 
     outcomes = dict.fromkeys(earlier or (), "done earlier")
-    for step in steps[len(outcomes) :]:
-        warehouse.commit(
-            replace=_write_step(warehouse, step, publication, interactions, settings),
-            drop=[staging_table(_MERGED_TABLES[step])] if step in _MERGED_TABLES else [],
-            notes=progress([*outcomes, step]),
-        )
-        outcomes[step] = "done"
-        logger.info("Published step %d (%s) to %s", step, step.name.lower(), warehouse.root)
+    write = partial(_write_step, warehouse, publication, interactions, settings)
+    for group in _independent_groups(steps[len(outcomes) :]):
+        written = side_by_side(warehouse.spark, *(partial(write, step) for step in group))
+        for step, versions in zip(group, written, strict=True):
+            merged = [staging_table(_MERGED_TABLES[step])] if step in _MERGED_TABLES else []
+            warehouse.commit(replace=versions, drop=merged, notes=progress([*outcomes, step]))
+            outcomes[step] = "done"
+            logger.info("Published step %d (%s) to %s", step, step.name.lower(), warehouse.root)
     return outcomes
 
 
+def _independent_groups(steps: list[Step]) -> list[list[Step]]:
+    """Stretches of consecutive steps whose tables can be written at the same time."""
+    groups = [[]]
+    for step in steps:
+        if any(_WORKS_ON[step] == _WORKS_ON[other] for other in groups[-1]):
+            groups.append([])
+        groups[-1].append(step)
+    return groups
+
+
 def _write_step(
     warehouse: Store,
-    step: Step,
     publication: Publication,
     interactions: DataFrame | None,
     settings: Settings,
+    step: Step,
 ) -> dict[str, Version]:
     if step is Step.ENGAGEMENT:
         return write_dashboard_tables(warehouse, interactions, publication.as_of, settings)

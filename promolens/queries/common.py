@@ -1,5 +1,6 @@
 """Default dates of the named queries, and opening the inputs that many of them share."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,10 @@ def new_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     return create_warehouse(spark, scratch_folder(spark, "warehouse"), existing)
 
 
-def stored(table: str, rows: DataFrame) -> DataFrame:
-    """``rows`` as read back from a new store that holds them as ``table``."""
+def stored(
+    table: str, rows: DataFrame, side_outputs: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """``rows`` as read back from a new store that holds them as ``table``, beside any others."""
     store = new_store(rows.sparkSession, table)
-    store.save({table: rows})
+    store.save({table: rows, **(side_outputs or {})})
     return store.read(table)

@@ -14,15 +14,14 @@ from promolens.sources.tables import read_table, table_path
 
 def report_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all raw report files as text cells. Skipped files are listed in a table."""
-    files = read_report_files(spark, table_path(data_dir, "report_files"))
-    stored(UNREADABLE_FILES, report_csv.unreadable_files(files))
-    records = report_csv.parse_files(files)
-    return records.selectExpr("file_path", "record_no", "run_date", *REPORT_COLUMNS)
+    exports = read_report_files(spark, table_path(data_dir, "report_files"))
+    records = exports.lines().selectExpr("file_path", "record_no", "run_date", *REPORT_COLUMNS)
+    return stored("report_records", records, {UNREADABLE_FILES: exports.unreadable()})
 
 
 def report_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw report file can be loaded, and how its header departs from the usual."""
-    return report_csv.check_files(read_table(spark, data_dir, "report_files"))
+    return report_csv.check_contents(read_table(spark, data_dir, "report_files"))
 
 
 def report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +39,11 @@ def report_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per real campaign, unknown columns last. Invalid lines are quarantined."""
     report = read_table(spark, data_dir, "campaign_report")
-    stored(REJECTED_LINES, cleaning.rejected_lines(report))
+    quarantine = {REJECTED_LINES: cleaning.rejected_lines(report)}
+    campaigns = stored("campaigns", cleaning.clean_report(report), quarantine)
     leading = (KEY, "src_order", *DESCRIPTIVE_COLUMNS, *COUNTERS, "date", "ppc")
     unknown = f"* EXCEPT ({', '.join(leading + UNEXPORTED_COLUMNS)})"
-    return cleaning.clean_report(report).selectExpr(*leading, unknown)
+    return campaigns.selectExpr(*leading, unknown)
 
 
 def report_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +53,5 @@ def report_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of each campaign's dates and title across the backlog of reports."""
-    history = report_lines.change_history(read_table(spark, data_dir, "report_files"))
-    return stored("campaign_history", history)
+    exports = read_report_files(spark, table_path(data_dir, "report_files"))
+    return stored("campaign_history", report_lines.change_history(exports))

@@ -11,11 +11,12 @@ from promolens.schemas import COUNTERS, KEY, KPI_VALUES
 from promolens.sources.scratch import scratch_folder
 from promolens.sources.tables import read_table, table_path
 from promolens.streaming import engagement, tagging
-from promolens.streaming.core import LiveTable, StreamJob, read_stream
+from promolens.streaming.arrivals import stream_table
+from promolens.streaming.core import LiveTable, StreamJob
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, table), table)
+    return stream_table(spark, table_path(data_dir, table), table)
 
 
 def _caught_up(start: Callable[..., LiveTable], stream: DataFrame, *arguments: object) -> DataFrame:

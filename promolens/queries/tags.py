@@ -7,15 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens.functions.campaigns import is_recent_email
 from promolens.insights import tag_quality
 from promolens.operators import cleaning, tagging, text_matching
-from promolens.plans import exporting
-from promolens.queries.common import (
-    LAST_RUN,
-    name_rules_of,
-    new_store,
-    stored,
-    tagging_run,
-    text_rules_of,
-)
+from promolens.plans.exporting import MISSING_CREATIVES, TAGGED
+from promolens.queries.common import LAST_RUN, name_rules_of, stored, tagging_run, text_rules_of
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS
 from promolens.sources.tables import read_table, read_tables
@@ -40,25 +33,23 @@ def tag_by_text(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -
     report, creatives = read_tables(spark, data_dir, "campaign_report", "creatives")
     rules = text_rules_of(spark, data_dir)
     campaigns, eligible = cleaning.clean_report(report), is_recent_email(last_run, DEFAULTS)
-    stored(exporting.MISSING_CREATIVES, tagging.missing_creatives(campaigns, creatives, eligible))
     tagged = tagging.tag_by_text(campaigns, creatives, rules, eligible)
-    return tagged.where("text_models IS NOT NULL").selectExpr(
+    tags = tagged.where("text_models IS NOT NULL").selectExpr(
         KEY,
         "creative_path",
         "text_models[0] AS main_model",
         "array_join(text_models, ',') AS all_models",
     )
+    missing = tagging.missing_creatives(campaigns, creatives, eligible)
+    return stored("text_tags", tags, {MISSING_CREATIVES: missing})
 
 
 def tag_campaigns(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
     """Each campaign's final tags. Rejected lines and missing creatives are written beside them."""
     run = tagging_run(spark, data_dir, last_run)
-    store = new_store(spark, "tags")
-    store.commit(replace=exporting.write_tags(store, run))
+    tagged = stored(TAGGED, run.tagged(), run.side_outputs())
     tags = ("name_model", "main_model", "model", "all_models")
-    return store.read(exporting.TAGGED).selectExpr(
-        KEY, "market_area", "channel", "date", "ppc", *tags
-    )
+    return tagged.selectExpr(KEY, "market_area", "channel", "date", "ppc", *tags)
 
 
 def missing_creatives(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:

@@ -8,8 +8,14 @@ from pyspark.sql import SparkSession
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates hundreds of classes. Keep them, and share them with the sessions of streams.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # E-mail texts are tiny files. The default of 4 MB would give a task only 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

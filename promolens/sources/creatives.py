@@ -6,12 +6,12 @@ from promolens.functions.text import normalized_text, path_folder, path_key
 from promolens.sources.files import relative_file_path
 from promolens.sources.tables import is_parquet, read_checked
 
+TEXT_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.txt"}
+
 
 def read_creative_files(spark: SparkSession, root: str) -> DataFrame:
     """``(creative_path, n_bytes, text)`` for each non-empty text file anywhere under ``root``."""
-    files = spark.read.load(
-        root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.txt"
-    )
+    files = spark.read.load(root, format="binaryFile", **TEXT_FILES)
     return files.where("length > 0").selectExpr(
         f"{relative_file_path(spark, root)} AS creative_path",
         "length AS n_bytes",

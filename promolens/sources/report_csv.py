@@ -1,12 +1,12 @@
 """Raw report exports: CSV text with a preamble, then a header of the file's own, then records.
 
 Spark's CSV source can neither skip a preamble, nor follow a different header in each file, nor
-tell a record's place in its file, which decides what line of a campaign counts. So files are
-taken as ``(file_path, content)`` rows and cut up with built-in functions. Everything here is free
-of aggregation and works on streams too.
+tell a record's place in its file, which decides what line of a campaign counts. So the text is
+cut up with built-in functions instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -16,88 +16,105 @@ from promolens.operators.frames import evaluate_once
 from promolens.schemas import REPORT_COLUMNS
 
 PREAMBLE_LINES = 5
+FILE_COLUMNS = ("file_path", "run_date")
 
 # A doubled quote reads as two quoted runs in a row. A quote inside an unquoted cell is plain text.
-_CELL = r'(?:"[^"]*+")*+[^,\n]*+'
+QUOTED_RUNS = '(?:"[^"]*+")*+'
+_CELL = rf"{QUOTED_RUNS}[^,\n]*+"
+_CELL_AND_COMMA = f"({_CELL}),"
 _RECORD = rf"(?! *+\r?(?:\n|\z))({_CELL}(?:,{_CELL})*+)\n?"
 
 _RECORDS = f"regexp_extract_all(body, {literal(_RECORD)}, 1)"
 _REQUIRED = f"array({literals(REPORT_COLUMNS)})"
-_STATUS = f"""CASE size(array_except({_REQUIRED}, header))
-    WHEN 0 THEN 'ok' WHEN {len(REPORT_COLUMNS)} THEN 'no_header' ELSE 'missing_columns' END"""
+_MISSING_NAMES = f"array_except({_REQUIRED}, header)"
 _EXTRA_NAMES = f"array_remove(array_except(header, {_REQUIRED}), '')"
+_STATUS = f"""CASE size({_MISSING_NAMES})
+    WHEN 0 THEN 'ok' WHEN {len(REPORT_COLUMNS)} THEN 'no_header' ELSE 'missing_columns' END"""
 
 
 def _cells(record: str) -> str:
     terminated = rf"concat(regexp_replace({record}, r'\r\z', ''), ',')"
-    raw = f"regexp_extract_all({terminated}, {literal(f'({_CELL}),')}, 1)"
+    raw = f"regexp_extract_all({terminated}, {literal(_CELL_AND_COMMA)}, 1)"
     unquoted = """replace(substr(raw, 2, length(raw) - 2), '""', '"')"""
     return f"""transform({raw}, raw -> if(startswith(raw, '"'), {unquoted}, raw))"""
 
 
-def _file_columns(files: DataFrame) -> list[str]:
-    return [quoted(name) for name in files.columns if name != "content"]
-
-
-def _headers_and_bodies(files: DataFrame) -> DataFrame:
-    lines = evaluate_once(files, lines=rf"split(content, '\n', {PREAMBLE_LINES + 2})")
-    headings = _cells(f"coalesce(get(lines, {PREAMBLE_LINES}), '')")
-    named = evaluate_once(lines, header=f"transform({headings}, h -> {column_name('h')})")
-    body = f"coalesce(get(lines, {PREAMBLE_LINES + 1}), '') AS body"
-    return named.selectExpr(*_file_columns(files), "header", body, f"{_STATUS} AS status")
+def _listed(names: str) -> str:
+    return f"if(status = 'no_header', NULL, nullif(array_join(sort_array({names}), ','), ''))"
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Per file: whether its header is usable, what it lacks or adds, and its number of records."""
-
-    def listed(names: str) -> str:
-        joined = f"nullif(array_join(sort_array({names}), ','), '')"
-        return f"CASE WHEN status != 'no_header' THEN {joined} END"
-
-    return _headers_and_bodies(files).selectExpr(
-        *_file_columns(files),
-        "status",
-        f"{listed(f'array_except({_REQUIRED}, header)')} AS missing_columns",
-        f"{listed(_EXTRA_NAMES)} AS extra_columns",
-        f"bigint(if(status = 'ok', size({_RECORDS}), 0)) AS records",
-    )
+_FINDINGS = (
+    "status",
+    f"{_listed(_MISSING_NAMES)} AS missing_columns",
+    f"{_listed(_EXTRA_NAMES)} AS extra_columns",
+)
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files that :func:`parse_files` skips, and why."""
-    return check_files(files).where("status != 'ok'").drop("records")
+@dataclass(frozen=True)
+class ReportFiles:
+    """A set of exports, wherever their text lies.
 
+    ``files`` has a row per file with ``file_path``, ``run_date`` and ``header_line``.
+    ``with_records`` repeats such rows for each ``record`` of the file and its ``record_no``.
+    """
 
-def extra_column_names(files: DataFrame) -> DataFrame:
-    """Each ``name`` that a usable header holds beyond the known report columns."""
-    usable = _headers_and_bodies(files).where("status = 'ok'")
-    return usable.selectExpr(f"explode({_EXTRA_NAMES}) AS name").distinct()
+    files: DataFrame
+    with_records: Callable[[DataFrame], DataFrame]
+
+    def where(self, condition: str) -> "ReportFiles":
+        """The files that meet a SQL condition."""
+        return replace(self, files=self.files.where(condition))
+
+    def headers(self) -> DataFrame:
+        """The files with the column names in their ``header``, and a ``status`` that judges it."""
+        headings = _cells("coalesce(header_line, '')")
+        named = evaluate_once(self.files, header=f"transform({headings}, h -> {column_name('h')})")
+        return named.selectExpr("*", f"{_STATUS} AS status")
+
+    def unreadable(self) -> DataFrame:
+        """The files that give no lines, and why."""
+        return self.headers().where("status != 'ok'").selectExpr(*FILE_COLUMNS, *_FINDINGS)
+
+    def column_names(self) -> DataFrame:
+        """Each ``name`` in the header of a readable file."""
+        names = self.headers().where("status = 'ok'").selectExpr("explode(header) AS name")
+        return names.where("name != ''").distinct()
+
+    def lines(self, extra_columns: Sequence[str] = ()) -> DataFrame:
+        """A row of text cells per record. Its ``src_order`` is its file's path, then its number."""
+        columns = (*REPORT_COLUMNS, *extra_columns)
+        places = f"transform(array({literals(columns)}), c -> int(array_position(header, c)) - 1)"
+        readable = self.headers().where("status = 'ok'").selectExpr("*", f"{places} AS places")
+        cells = f"transform({_cells('record')}, cell -> {null_if_missing('cell')})"
+        return evaluate_once(self.with_records(readable), cells=cells).selectExpr(
+            *FILE_COLUMNS,
+            "record_no",
+            "struct(file_path, record_no) AS src_order",
+            *(f"get(cells, places[{i}]) AS {quoted(name)}" for i, name in enumerate(columns)),
+        )
 
 
-def parse_files(files: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """One row of text cells per record, numbered by ``record_no`` within its file.
+def from_contents(files: DataFrame) -> ReportFiles:
+    """Exports given as a table or a stream of rows that each hold a whole file in ``content``.
 
-    Only finding the record boundaries happens file by file. Records are then spread over the
+    Only the record boundaries are found file by file. The records are then spread over the
     cluster, so that one outsized file does not decide how long the rest of the work takes.
     """
-    columns = (*REPORT_COLUMNS, *extra_columns)
-    file_columns = _file_columns(files)
-    places = f"transform(array({literals(columns)}), name -> int(array_position(header, name)) - 1)"
-    return (
-        _headers_and_bodies(files)
-        .where("status = 'ok'")
-        .selectExpr(*file_columns, "body", f"{places} AS places")
-        .selectExpr(*file_columns, "places", f"posexplode({_RECORDS}) AS (record_index, record)")
-        .repartition("file_path", "record_index")
-        .transform(evaluate_once, cells=f"transform({_cells('record')}, c -> {null_if_missing('c')})")
-        .selectExpr(
-            *file_columns,
-            "bigint(record_index + 1) AS record_no",
-            *(f"get(cells, places[{i}]) AS {quoted(name)}" for i, name in enumerate(columns)),
-        )
+
+    def with_records(readable: DataFrame) -> DataFrame:
+        records = readable.selectExpr("*", f"posexplode({_RECORDS}) AS (index, record)")
+        numbered = records.selectExpr("*", "bigint(index + 1) AS record_no")
+        return numbered.repartition("file_path", "record_no")
+
+    parts = evaluate_once(files, parts=rf"split(content, '\n', {PREAMBLE_LINES + 2})").selectExpr(
+        *FILE_COLUMNS,
+        f"get(parts, {PREAMBLE_LINES}) AS header_line",
+        f"coalesce(get(parts, {PREAMBLE_LINES + 1}), '') AS body",
     )
+    return ReportFiles(parts, with_records)
 
 
-def in_file_order(records: DataFrame) -> DataFrame:
-    """Add the ``src_order`` that cleaning goes by: file path, then place in the file."""
-    return records.selectExpr("*", "struct(file_path, record_no) AS src_order")
+def check_contents(files: DataFrame) -> DataFrame:
+    """Per file: whether its header is usable, what it lacks or adds, and its number of records."""
+    records = f"bigint(if(status = 'ok', size({_RECORDS}), 0)) AS records"
+    return from_contents(files).headers().selectExpr(*FILE_COLUMNS, *_FINDINGS, records)

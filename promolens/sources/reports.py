@@ -1,18 +1,19 @@
-"""Loading a campaign report from wherever it lies."""
+"""Loading campaign reports from wherever they lie."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.errors import InputError
-from promolens.sources import report_csv
-from promolens.sources.files import relative_file_path
+from promolens.schemas import REPORT_COLUMNS
+from promolens.sources.report_csv import FILE_COLUMNS, ReportFiles, from_contents
+from promolens.sources.report_folder import read_report_folder
+from promolens.sources.scratch import materialize
 from promolens.sources.tables import is_parquet, read_checked
 
-MAX_EXTRA_COLUMNS = 1000
+MAX_REPORT_COLUMNS = 1000
 
-_CSV_FILES = "*.[cC][sS][vV]"
-_BOOKKEEPING_COLUMNS = ("file_path", "run_date", "record_no", "src_order")
+_BOOKKEEPING_COLUMNS = (*FILE_COLUMNS, "record_no")
 
 
 @dataclass(frozen=True)
@@ -23,35 +24,26 @@ class Report:
     unreadable_files: DataFrame | None = None
 
 
-def read_report_files(spark: SparkSession, location: str) -> DataFrame:
-    """``(file_path, run_date, content)`` from a table of files, a CSV file or a tree of them.
-
-    In a tree, a file's run date is the name of its top folder, such as ``2024-12-31``.
-    """
+def read_report_files(spark: SparkSession, location: str) -> ReportFiles:
+    """Raw exports from a Parquet table of their contents, a CSV file or a folder tree of them."""
     if is_parquet(spark, location):
-        return read_checked(spark, location, "report_files")
-    texts = spark.read.text(
-        location, wholetext=True, recursiveFileLookup=True, pathGlobFilter=_CSV_FILES
-    )
-    return texts.selectExpr(
-        f"{relative_file_path(spark, location)} AS file_path", "value AS content"
-    ).selectExpr(
-        "file_path",
-        r"try_cast(regexp_extract(file_path, r'\A(\d{4}-\d\d-\d\d)/') AS DATE) AS run_date",
-        "content",
-    )
+        return from_contents(read_checked(spark, location, "report_files"))
+    return read_report_folder(spark, location)
 
 
 def read_report(spark: SparkSession, location: str) -> Report:
     """One report, from a Parquet table of lines or from CSV exports. Unknown columns come along."""
     if is_parquet(spark, location):
         return Report(read_checked(spark, location, "campaign_report"))
-    files = read_report_files(spark, location).drop("run_date")
-    if report_csv.check_files(files).where("status = 'ok'").isEmpty():
-        raise InputError(f"{location} holds no CSV file with all the required report columns")
-    extra = report_csv.extra_column_names(files).take(MAX_EXTRA_COLUMNS + 1)
-    if len(extra) > MAX_EXTRA_COLUMNS:
-        raise InputError(f"{location} has over {MAX_EXTRA_COLUMNS} unknown report columns")
-    names = sorted({row.name for row in extra} - set(_BOOKKEEPING_COLUMNS))
-    lines = report_csv.in_file_order(report_csv.parse_files(files, names))
-    return Report(lines.drop("file_path", "record_no"), report_csv.unreadable_files(files))
+    exports = read_report_folder(spark, location)
+    names = {row.name for row in exports.column_names().take(MAX_REPORT_COLUMNS + 1)}
+    if not names:
+        example = exports.unreadable().first()
+        lacking = example and example.missing_columns
+        detail = f"; {example.file_path} lacks {lacking}" if lacking else ""
+        raise InputError(f"{location} holds no CSV file with all the report columns{detail}")
+    if len(names) > MAX_REPORT_COLUMNS:
+        raise InputError(f"{location} has more than {MAX_REPORT_COLUMNS} different columns")
+    unknown = sorted(names - {*REPORT_COLUMNS, *_BOOKKEEPING_COLUMNS, "src_order"})
+    lines = exports.lines(unknown).drop(*_BOOKKEEPING_COLUMNS)
+    return Report(materialize(lines, "report-lines"), exports.unreadable())

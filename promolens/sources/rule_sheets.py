@@ -1,8 +1,8 @@
 """The two hand-kept sheets that map patterns to products: name rules and text rules."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from promolens.errors import InputError
 from promolens.functions.patterns import JAVA_FLAGS, required_prefix, to_java
+from promolens.operators.frames import constant
 from promolens.schemas import RULE_COLUMNS, require_columns
 from promolens.sources.sheets import read_sheet
 from promolens.sources.tables import is_parquet
@@ -19,12 +20,16 @@ logger = logging.getLogger(__name__)
 # Sheets travel to every task. Loading refuses anything longer, which bounds what is broadcast.
 MAX_RULES = 100_000
 
+_RULES_TYPE = """array<struct<
+    rule_order: bigint, as_typed: string, pattern: string, model: string, fault: string>>"""
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A sheet row with its pattern in lower case. ``fault`` says why it cannot be used."""
+    """A sheet row. ``pattern`` is ``as_typed`` in lower case, and ``fault`` why it is unusable."""
 
-    order: int
+    rule_order: int
+    as_typed: str
     pattern: str
     model: str
     fault: str | None
@@ -32,10 +37,10 @@ class Rule:
 
 @dataclass(frozen=True)
 class RuleSheet:
-    """A validated sheet of at most ``MAX_RULES`` rows, both as values and as a DataFrame."""
+    """A validated sheet of at most ``MAX_RULES`` rules in their order. It never changes."""
 
+    spark: SparkSession
     rules: tuple[Rule, ...]
-    frame: DataFrame
 
     @property
     def usable(self) -> list[Rule]:
@@ -45,9 +50,10 @@ class RuleSheet:
     def ignored(self) -> list[Rule]:
         return [rule for rule in self.rules if rule.fault]
 
-    @property
-    def usable_frame(self) -> DataFrame:
-        return self.frame.where("fault IS NULL")
+    def frame(self, rules: Iterable[Rule] | None = None) -> DataFrame:
+        """Some of the rules as a DataFrame, by default the usable ones."""
+        rows = [asdict(rule) for rule in (self.usable if rules is None else rules)]
+        return self.spark.range(1, numPartitions=1).select(F.inline(constant(rows, _RULES_TYPE)))
 
 
 def read_rule_sheet(spark: SparkSession, location: str) -> DataFrame:
@@ -69,12 +75,12 @@ def load_name_rules(sheet: DataFrame) -> RuleSheet:
 
 def load_text_rules(sheet: DataFrame) -> RuleSheet:
     """Validate rules whose patterns are regular expressions, and log those that are ignored."""
-    compile_regex = getattr(sheet.sparkSession._jvm, "java.util.regex.Pattern").compile
+    java_matches = getattr(sheet.sparkSession._jvm, "java.util.regex.Pattern").matches
 
     def compiles(pattern: str) -> bool:
         if required_prefix(pattern) != pattern:
             try:
-                compile_regex(JAVA_FLAGS + to_java(pattern))
+                java_matches(JAVA_FLAGS + to_java(pattern), "")
             except IllegalArgumentException:
                 return False
         return True
@@ -83,16 +89,13 @@ def load_text_rules(sheet: DataFrame) -> RuleSheet:
 
 
 def _load(sheet: DataFrame, kind: str, is_valid: Callable[[str], bool]) -> RuleSheet:
-    frame = require_columns(sheet, RULE_COLUMNS, f"the {kind} rule sheet").selectExpr(
-        "bigint(rule_order) AS rule_order",
-        "lower(coalesce(pattern, '')) AS pattern",
-        "coalesce(model, '') AS model",
-        r"pattern RLIKE r'\\[A-Z]' AS has_capital_escape",
+    cells = require_columns(sheet, RULE_COLUMNS, f"the {kind} rule sheet").selectExpr(
+        "try_cast(rule_order AS BIGINT)", "coalesce(pattern, '')", "coalesce(model, '')"
     )
-    rows = frame.take(MAX_RULES + 1)
+    rows = cells.take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
         raise InputError(f"the {kind} rule sheet has more than {MAX_RULES} rows")
-    if len({row.rule_order for row in rows} - {None}) < len(rows):
+    if len({order for order, _, _ in rows} - {None}) < len(rows):
         raise InputError(f"every row of the {kind} rule sheet needs a rule_order of its own")
 
     def fault(pattern: str, model: str) -> str | None:
@@ -101,13 +104,10 @@ def _load(sheet: DataFrame, kind: str, is_valid: Callable[[str], bool]) -> RuleS
         return None if is_valid(pattern) else "invalid_pattern"
 
     rules = tuple(
-        Rule(order, pattern, model, fault(pattern, model))
-        for order, pattern, model, _ in sorted(rows)
+        Rule(order, typed, typed.lower(), model, fault(typed.lower(), model))
+        for order, typed, model in sorted(rows)
     )
-    cases = ""
-    for rule in rules:
-        if rule.fault:
-            logger.warning("Ignoring %s rule %d %r: %s", kind, rule.order, rule.pattern, rule.fault)
-            cases += f" WHEN {rule.order} THEN '{rule.fault}'"
-    faults = f"CASE rule_order{cases} END" if cases else "string(NULL)"
-    return RuleSheet(rules, frame.selectExpr("*", f"{faults} AS fault"))
+    loaded = RuleSheet(sheet.sparkSession, rules)
+    for rule in loaded.ignored:
+        logger.warning("Ignoring %s rule %d, %r: %s", kind, rule.rule_order, rule.as_typed, rule.fault)
+    return loaded

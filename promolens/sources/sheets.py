@@ -12,10 +12,16 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# On a local disk Hadoop would add checksum files, and then refuse a sheet that was edited in place.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def write_sheet(rows: DataFrame, folder: str) -> None:
     """Write CSV files with a header into a new folder. Null and ``''`` both become blank cells."""
-    rows.write.csv(folder, quoteAll=True, emptyValue="", **_DIALECT)
+    rows.write.options(**_WITHOUT_CHECKSUMS).csv(folder, quoteAll=True, emptyValue="", **_DIALECT)
 
 
 def read_sheet(spark: SparkSession, location: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: file sources, exactly-once tables and recognising replays.
+"""What all streaming jobs share: tables that are written exactly once, and recognising replays.
 
 No job sets a watermark, because events that arrive weeks late must still count. State therefore
 only grows, and is kept on disk by RocksDB rather than on the heap.
@@ -12,11 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from promolens.operators.frames import aggregate, derive, join_null_safe
 from promolens.operators.ranking import latest_per_key
-from promolens.schemas import table_schema
-from promolens.sources.files import FileSystem
 from promolens.sources.store import Store
 
-MAX_BYTES_PER_BATCH = 64 << 30
 MAX_TABLE_PARTS = 16
 
 _LAST_BATCH = "last_batch"
@@ -29,20 +26,6 @@ _STATE_SETTINGS = {
 }
 
 
-def read_stream(
-    spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear at ``location``, with the declared schema of ``table``."""
-    if FileSystem(spark, location).is_file(location):
-        # The file source takes a folder or a pattern, but not the plain path of one file.
-        folder, slash, name = location.rpartition("/")
-        location = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(table_schema(table))
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(location)
-
-
 def first_sightings(stream: DataFrame, identity: Sequence[str], **conditions: str) -> DataFrame:
     """Per batch and ``identity``, a flag for each condition: is it met for the first time ever?
 

@@ -93,12 +93,13 @@ def tag_arriving_campaigns(
 
 def ingest_reports(job: StreamJob, files: DataFrame, settings: Settings = DEFAULTS) -> LiveTable:
     """Keep each campaign's latest clean record. An old file that arrives late overwrites nothing."""
-    records = report_csv.in_file_order(report_csv.parse_files(files))
+    exports = report_csv.from_contents(files)
+    records = exports.lines()
 
     def latest_records(lines: DataFrame, store: Store) -> DataFrame:
         return latest_per_key(lines, REPORTED_CAMPAIGNS.key, REPORTED_CAMPAIGNS.precedence)
 
-    job.quarantine(UNREADABLE_FILES, report_csv.unreadable_files(files))
+    job.quarantine(UNREADABLE_FILES, exports.unreadable())
     job.quarantine(REJECTED_LINES, cleaning.rejected_lines(records).drop("src_order"))
     lines = cleaning.campaign_lines(records, settings).drop("src_order")
     job.maintain(REPORTED_CAMPAIGNS, lines, latest_records)
