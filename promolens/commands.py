@@ -219,7 +219,7 @@ def query(
 ) -> None:
     """Run a named query on a data folder."""
     function = named_queries()[name]
-    dates = {"reporting_date": reporting_date, "last_run": last_run, "as_of": as_of, "cutoff": cutoff}
+    dates = dict(reporting_date=reporting_date, last_run=last_run, as_of=as_of, cutoff=cutoff)
     given = {option: day for option, day in dates.items() if day}
     unused = given.keys() - inspect.signature(function).parameters.keys()
     if unused:
@@ -296,7 +296,9 @@ def watch_creatives(
     if report:
         by_name = load_name_rules(read_rule_sheet(spark, name_rules))
         lines = arrivals.stream_table(spark, report, "campaign_report")
-        live_tagging.tag_arriving_campaigns(stream, lines, texts, by_name, by_text, last_run, settings)
+        live_tagging.tag_arriving_campaigns(
+            stream, lines, texts, by_name, by_text, last_run, settings
+        )
     else:
         live_tagging.tag_arriving_creatives(stream, texts, by_text)
     stream.wait()

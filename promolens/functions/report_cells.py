@@ -46,6 +46,14 @@ def column_name(heading: str) -> str:
     return name
 
 
+def plain_name(heading: str) -> str:
+    """What :func:`column_name` makes of a heading that is known before the query runs."""
+    name = heading.lower()
+    for old, new in HEADING_REWRITES:
+        name = name.replace(old, new)
+    return name
+
+
 def null_if_missing(cell: str) -> str:
     """The cell, or null if it is one of the ways to write "no value"."""
     return f"if({cell} IN ({literals(MISSING_VALUE_TOKENS)}), NULL, {cell})"

@@ -13,6 +13,8 @@ from promolens.operators.skew import lookup_join
 from promolens.schemas import KEY
 from promolens.sources.scratch import materialize, materialize_measured
 
+_EACH_LINK = "explode(array(program, target_group))"
+
 
 def _memberships(detail: DataFrame) -> DataFrame:
     """Campaigns with their two links. The prefixes keep a program from meeting a target group."""
@@ -24,11 +26,6 @@ def _memberships(detail: DataFrame) -> DataFrame:
     )
 
 
-def _per_link(campaigns: DataFrame) -> DataFrame:
-    linked = derive(campaigns, link="explode(array(program, target_group))")
-    return linked.where("link IS NOT NULL")
-
-
 def campaign_families(detail: DataFrame) -> DataFrame:
     """Each campaign's family: all campaigns that chains of shared links connect it to.
 
@@ -44,7 +41,7 @@ def campaign_families(detail: DataFrame) -> DataFrame:
         "left",
     )
     members = materialize(
-        placed.selectExpr(KEY, "model", f"coalesce(component, node, concat('c:', {KEY})) AS family"),
+        placed.selectExpr(KEY, "model", f"coalesce(component, node, 'c:' || {KEY}) AS family"),
         "family-members",
     )
     families = aggregate(
@@ -68,11 +65,12 @@ def propagate_tags(detail: DataFrame) -> DataFrame:
     for wave in count():
         tagged, waiting = state.where("model IS NOT NULL"), state.where("model IS NULL")
         results.append(derive(tagged, tagged_round=str(wave)))
-        tallies = aggregate(_per_link(tagged), ["link", "model"], votes="count(*)")
-        voters = derive(waiting.drop("model", "votes"), link="explode(array(program, target_group))")
+        peers = derive(tagged, link=_EACH_LINK).where("link IS NOT NULL")
+        tallies = aggregate(peers, ["link", "model"], votes="count(*)")
+        listeners = derive(waiting.drop("model", "votes"), link=_EACH_LINK)
         campaign = [KEY, "program", "target_group"]
         ballots = aggregate(
-            lookup_join(voters, tallies, "link", "left").repartition(KEY),
+            lookup_join(listeners, tallies, "link", "left").repartition(KEY),
             [*campaign, "model"],
             votes="sum(votes)",
         )

@@ -96,7 +96,8 @@ def engagement_cohorts(interactions: DataFrame) -> DataFrame:
         reached="count_if(reached)",
         engaged="count_if(engaged)",
     )
-    sized = derive(cells, cohort_size="first(reached) OVER (PARTITION BY cohort_month ORDER BY month)")
+    at_start = "first(reached) OVER (PARTITION BY cohort_month ORDER BY month)"
+    sized = derive(cells, cohort_size=at_start)
     return sized.selectExpr(
         "cohort_month",
         "int(months_between(month, cohort_month)) AS month_offset",

@@ -124,7 +124,8 @@ def model_reach(interactions: DataFrame, bridge: DataFrame) -> DataFrame:
         *(f"{test} AS {stage}" for stage, test in stages.items()),
     )
     ever = {stage: f"bool_or({stage})" for stage in stages}
-    monthly = aggregate(products.per_product(log, bridge), ["model", "month", "customer_id"], **ever)
+    promoted = products.per_product(log, bridge)
+    monthly = aggregate(promoted, ["model", "month", "customer_id"], **ever)
     overall = aggregate(monthly, ["model", "customer_id"], **ever)
     customers = aggregate(
         monthly.unionByName(overall, allowMissingColumns=True),

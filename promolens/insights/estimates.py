@@ -18,7 +18,7 @@ _CUSTOMER_HASH = "if(customer_id IS NULL, NULL, xxhash64(customer_id))"
 
 
 def campaign_funnel(interactions: DataFrame) -> DataFrame:
-    """Estimated customers sent to, delivered to, opening and clicking, for every logged campaign."""
+    """Estimated customers sent to, delivered to, opening and clicking, per logged campaign."""
     estimates = {
         stage: f"""hll_sketch_estimate(hll_sketch_agg(
             if({events.has_type(*FUNNEL_STAGES[stage])}, customer, NULL), {SKETCH_BITS}))"""

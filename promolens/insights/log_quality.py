@@ -72,7 +72,7 @@ def orphan_interactions(
 
 
 def late_arrival_profile(interactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per event day: replays, and how many events came early, on time, late or past the lookback."""
+    """Per event day: replays, and the events that came early, on time, late or very late."""
     distinct_events = aggregate(
         interactions.where("ia_date IS NOT NULL"),
         EVENT_COLUMNS,

@@ -45,7 +45,8 @@ def check_rule_sheets(
             "fault IS NULL AS usable",
         )
 
-    return judged("name", name_rules, name_findings).union(judged("text", text_rules, text_findings))
+    by_name = judged("name", name_rules, name_findings)
+    return by_name.union(judged("text", text_rules, text_findings))
 
 
 def name_code_usage(tagged: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ def rule_removal_impact(creatives: DataFrame, text_rules: RuleSheet) -> DataFram
 
 def inside_word_matches(creatives: DataFrame, text_rules: RuleSheet) -> DataFrame:
     """Tags whose product a text mentions only in the middle of words, as ``ring`` in ``spring``."""
-    at_word_start = f"concat({literal(JAVA_FLAGS + _NOT_AFTER_WORD_CHARACTER + '(?:')}, r.regex, ')')"
+    guard = literal(JAVA_FLAGS + _NOT_AFTER_WORD_CHARACTER)
+    at_word_start = f"concat({guard}, '(?:', r.regex, ')')"
     matched = evaluate_once(
         match_creatives(creatives, text_rules),
         cleared=f"filter(matching_rules, r -> regexp_like(text, {at_word_start})).model",

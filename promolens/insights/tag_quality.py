@@ -1,127 +1,59 @@
-"""How good the tags of a report are, and which campaigns somebody should look at."""
+"""Where tags come from, how much they cover, and where they have gone stale or missing."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from promolens.functions.campaigns import IS_EMAIL, is_recent_email, listed_models
-from promolens.functions.sql import literal, literals, rate
+from promolens.functions.campaigns import CREATIVE_PATH, IS_EMAIL, is_recent_email, listed_models
+from promolens.functions.sql import literal
+from promolens.functions.text import path_key
 from promolens.operators import tagging
-from promolens.operators.batches import Batch
 from promolens.operators.cleaning import flag_post_purchase
 from promolens.operators.frames import aggregate, derive
 from promolens.operators.merging import without_placeholders
-from promolens.operators.products import product_sets
-from promolens.operators.ranking import number_within
-from promolens.operators.review import accepted_reviews, review_cells
+from promolens.operators.skew import lookup_join, narrow_to_keys
+from promolens.operators.text_matching import match_creatives
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
 from promolens.sources.rule_sheets import RuleSheet
+from promolens.sources.scratch import materialize
 
 
-def review_queue(tagged: DataFrame) -> DataFrame:
-    """Every campaign with a doubtful tag, numbered within its market from the largest audience."""
-    reason = """CASE
-        WHEN model IS NULL THEN 'untagged'
-        WHEN model = '' THEN 'blank'
-        WHEN NOT array_contains(split(all_models, ','), model) THEN 'unlisted'
-        WHEN NOT ppc AND NOT array_contains(text_models, name_model) THEN 'name_text_conflict'
-        END"""
-    doubtful = tagged.selectExpr(
-        KEY, "market_area", f"{reason} AS reason", "model", "main_model", "targeted_sent"
-    ).where("reason IS NOT NULL")
-    numbered = number_within(doubtful, ["market_area"], F.desc("targeted_sent"), KEY)
-    return numbered.selectExpr(*doubtful.columns, "row_no AS priority")
-
-
-def audit_sample(detail: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
-    """One in ``one_in`` stored campaigns of every market and channel, rounded up.
+def tag_evidence(
+    tagged: DataFrame, creatives: DataFrame, text_rules: RuleSheet, context: int = 40
+) -> DataFrame:
+    """Why a campaign lists each of its products, so that nobody need open the e-mail to check.
 
-    Campaigns are drawn in the order of a hash of their key, so the same table and seed give the
-    same sample. ``weight`` is the number of campaigns that each drawn one stands for.
+    ``name_rule`` and ``text_rule`` are the rules that found the product. ``excerpt`` shows the
+    text from ``context`` characters before the product's position to as many after it.
     """
-    stratum = ["market_area", "channel"]
-    lots = without_placeholders(detail).selectExpr(
-        *stratum, KEY, "model", f"xxhash64({int(seed)}L, {KEY}) AS lot"
-    )
-    drawn = f"((group_size + {one_in - 1}) DIV {one_in})"
-    return (
-        number_within(lots, stratum, "lot", KEY)
-        .where(f"row_no <= {drawn}")
-        .selectExpr(
-            *stratum,
-            "row_no AS draw_no",
+    products = materialize(
+        tagged.selectExpr(
             KEY,
-            "model",
-            "group_size AS stratum_size",
-            f"group_size / {drawn} AS weight",
-        )
-    )
-
-
-def review_agreement(tagged: DataFrame, sheet: DataFrame) -> DataFrame:
-    """Precision and recall of automatic tags per product, taking reviewed tags as the truth."""
-    reviews = accepted_reviews(sheet).selectExpr(KEY, "model AS by_hand")
-    pairs = tagged.selectExpr(KEY, "nullif(model, '') AS by_rule").join(reviews, KEY)
-    sides = pairs.selectExpr(
-        "stack(2, by_rule, true, by_hand, false) AS (model, is_automatic)",
-        "by_rule <=> by_hand AS same",
+            "model AS main_product",
+            "name_model",
+            "rule_order",
+            "if(text_models IS NULL, NULL, creative_path) AS creative_path",
+            f"explode({listed_models('all_models')}) AS product",
+        ),
+        "listed-products",
     )
-    counts = aggregate(
-        sides,
-        ["model"],
-        automatic="count_if(is_automatic)",
-        reviewed="count_if(NOT is_automatic)",
-        agreed="count_if(is_automatic AND same)",
+    matched = match_creatives(narrow_to_keys(creatives, products, "creative_path"), text_rules)
+    before = f"int(least(pos, {context}))"
+    excerpt = f"substr(text, int(pos) - {before} + 1, {before} + {context})"
+    mentions = matched.selectExpr("creative_path", "text", "inline(tags)").selectExpr(
+        "creative_path", "model AS product", "rule_order AS text_rule", f"{excerpt} AS excerpt"
     )
-    return derive(
-        counts, tag_precision=rate("agreed", "automatic"), tag_recall=rate("agreed", "reviewed")
-    )
-
-
-def revision_summary(hub_before: DataFrame, revised: Batch, sheet: DataFrame) -> DataFrame:
-    """Per campaign of a batch: whether it was ``reviewed``, and its tag before and after."""
-    return (
-        hub_before.selectExpr(KEY, "model AS old_model")
-        .join(revised.hub.selectExpr(KEY, "model AS hub_model"), KEY)
-        .join(revised.detail.selectExpr(KEY, "model AS detail_model"), KEY)
-        .join(accepted_reviews(sheet).selectExpr(KEY, "true AS on_sheet"), KEY, "left")
-        .selectExpr(KEY, "on_sheet IS TRUE AS reviewed", "old_model", "hub_model", "detail_model")
-    )
-
-
-def check_review_sheet(
-    sheet: DataFrame, known_keys: DataFrame, name_rules: RuleSheet, text_rules: RuleSheet
-) -> DataFrame:
-    """Per sheet key: whether its edit would be applied, and whether its products look mistyped."""
-    versions = review_cells(sheet).groupBy(KEY, "model", "all_models").count()
-    per_key = aggregate(
-        versions,
-        [KEY],
-        sheet_rows="sum(count)",
-        versions="count(*)",
-        model="max(model)",
-        listed=listed_models("max(all_models)"),
-    )
-    known = known_keys.selectExpr(KEY, "true AS is_known").distinct()
-    judged = derive(
-        per_key.join(known, KEY, "left"),
-        status=f"""CASE
-            WHEN {KEY} IS NULL THEN 'no_key'
-            WHEN versions > 1 THEN 'conflict'
-            WHEN is_known IS NULL THEN 'unknown_key'
-            ELSE 'accepted' END""",
-    )
-    catalogue = sorted({"", *(rule.model for rule in name_rules.rules + text_rules.rules)})
-    strangers = f"array_except(array_append(listed, coalesce(model, '')), array({literals(catalogue)}))"
-    return judged.selectExpr(
+    in_text = products.join(mentions, ["creative_path", "product"])
+    return products.join(
+        in_text.select(KEY, "product", "text_rule", "excerpt"), [KEY, "product"], "left"
+    ).selectExpr(
         KEY,
-        "sheet_rows",
-        "versions",
-        "status",
-        "if(status = 'accepted', array_contains(listed, model) IS FALSE, NULL) AS model_unlisted",
-        f"if(status = 'accepted', bigint(size({strangers})), NULL) AS unknown_models",
+        "product AS model",
+        "product = main_product AS is_main",
+        "if(product = name_model, rule_order, NULL) AS name_rule",
+        "text_rule",
+        "excerpt",
     )
 
 
@@ -157,16 +89,31 @@ def retag_stored(
     stored = without_placeholders(detail).where("campaign IS NOT NULL")
     campaigns = flag_post_purchase(stored.withColumnRenamed("model", "stored_model"), settings)
     tagged = tagging.tag_campaigns(campaigns, creatives, name_rules, text_rules, IS_EMAIL, settings)
-    now, before = listed_models("all_models"), "coalesce(models, array())"
-    return (
-        tagged.select(KEY, "stored_model", "model", "all_models")
-        .join(product_sets(bridge.where("model != ''"), KEY), KEY, "left")
-        .selectExpr(
-            "* EXCEPT (models)",
-            "NOT stored_model <=> model AS model_changed",
-            f"bigint(size(array_except({now}, {before}))) AS models_added",
-            f"bigint(size(array_except({before}, {now}))) AS models_removed",
-        )
+    today = tagged.selectExpr(
+        KEY,
+        "struct(stored_model, model, all_models) AS tags",
+        f"explode_outer({listed_models('all_models')}) AS product",
+    )
+    held = bridge.where("model != ''").selectExpr(KEY, "model AS product")
+    per_product = aggregate(
+        today.unionByName(held, allowMissingColumns=True),
+        [KEY, "product"],
+        tags="max(tags)",
+        is_stored="bool_or(tags IS NULL)",
+    )
+    per_campaign = aggregate(
+        per_product,
+        [KEY],
+        tags="max(tags)",
+        models_added="count_if(product IS NOT NULL AND NOT is_stored)",
+        models_removed="count_if(tags IS NULL)",
+    )
+    return per_campaign.where("tags IS NOT NULL").selectExpr(
+        KEY,
+        "tags.*",
+        "NOT tags.stored_model <=> tags.model AS model_changed",
+        "models_added",
+        "models_removed",
     )
 
 
@@ -198,3 +145,20 @@ def lookback_gaps(
         "full_model",
         "full_all_models",
     )
+
+
+def unclaimed_creatives(creatives: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The texts that no campaign will read, the ``cause``, and where a misfiled one belongs."""
+    claims = campaigns.selectExpr(KEY, f"{CREATIVE_PATH} AS creative_path").distinct()
+    unclaimed = creatives.join(claims, "creative_path", "left_anti").selectExpr(
+        "creative_path", f"{path_key('creative_path')} AS {KEY}"
+    )
+    owners = aggregate(claims, [KEY], expected_path="min(creative_path)", claims="count(*)")
+    cause = f"""CASE
+        WHEN {KEY} IS NULL THEN 'irregular_path'
+        WHEN claims IS NULL THEN 'unknown_campaign'
+        WHEN expected_path IS NULL THEN 'no_market'
+        ELSE 'wrong_folder' END"""
+    return lookup_join(unclaimed, owners, KEY, "left").selectExpr(
+        "creative_path", KEY, f"{cause} AS cause", "expected_path"
+    )

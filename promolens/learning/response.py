@@ -51,7 +51,9 @@ def predict_open_rates(hub: DataFrame, detail: DataFrame, cutoff: date) -> DataF
     rated = hub.where(
         f"""{IS_EMAIL} AND date IS NOT NULL AND delivered >= 100
         AND opened_displayed BETWEEN 0 AND delivered"""
-    ).selectExpr(KEY, f"date < {literal(cutoff)} AS known", "opened_displayed / delivered AS open_rate")
+    ).selectExpr(
+        KEY, f"date < {literal(cutoff)} AS known", "opened_displayed / delivered AS open_rate"
+    )
     terms = rf"""concat(
         regexp_extract_all(lower(email_title), r'(?U)\w+|[^\w\s]', 0),
         array(concat('length=', length(email_title) DIV 10)),
@@ -109,7 +111,8 @@ def predict_clicks(
         return history.where("known = 0").selectExpr(*result, f"{click_rate!r}D AS probability")
 
     appeal = _campaign_appeal(history, detail, bridge, click_rate)
-    examples = lookup_join(_with_habits(history, open_rate, click_rate), appeal, KEY, "left", history)
+    habitual = _with_habits(history, open_rate, click_rate)
+    examples = lookup_join(habitual, appeal, KEY, "left", hot_keys_from=history)
     signals = ", ".join(f"coalesce({name}, 0D)" for name in _CLICK_SIGNALS)
     examples = materialize(
         examples.selectExpr(*result, "known", "known_click", f"array({signals}) AS signals"),
@@ -117,7 +120,8 @@ def predict_clicks(
     )
     training = examples.where("known = 1").withColumn("features", array_to_vector("signals"))
     fitted = LogisticRegression(labelCol="known_click", regParam=1e-3, tol=1e-5).fit(training)
-    weighted = (f"{float(w)!r}D * signals[{i}]" for i, w in enumerate(fitted.coefficients.toArray()))
+    weights = fitted.coefficients.toArray().tolist()
+    weighted = (f"{weight!r}D * signals[{index}]" for index, weight in enumerate(weights))
     log_odds = " + ".join([f"{fitted.intercept!r}D", *weighted])
     return examples.where("known = 0").selectExpr(
         *result, f"1 / (1 + exp(-({log_odds}))) AS probability"
@@ -125,7 +129,7 @@ def predict_clicks(
 
 
 def _with_habits(history: DataFrame, open_rate: float, click_rate: float) -> DataFrame:
-    """Add the customer's log rates. A message is left out of its own, or they would leak its label."""
+    """Add the customer's log rates. They leave out the message itself, lest they leak its label."""
     sums = {"sent": "known", "opens": "known_open", "clicks": "known_click"}
     interests = aggregate(
         history,

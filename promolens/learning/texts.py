@@ -37,21 +37,20 @@ def _campaign_texts(campaigns: DataFrame, creatives: DataFrame) -> DataFrame:
     return spread_if_small(creatives.where("text != ''")).join(located, "creative_path")
 
 
-def _phrase_evidence(texts: DataFrame, weight: str = "0") -> DataFrame:
-    """For each phrase of ``(model, text)`` rows, the product that it most often comes with.
+def _phrase_evidence(texts: DataFrame, **tallies: str) -> DataFrame:
+    """For each telling phrase of texts with a ``model``, the product it most often comes with.
 
-    ``reliability`` is that product's cautious share of the texts holding the phrase, and
-    ``weight`` the sum of the given expression over that product's texts.
+    ``reliability`` is that product's cautious share of the texts holding the phrase. ``tallies``
+    are further aggregates over that product's texts with the phrase.
     """
     counts = aggregate(
-        texts.selectExpr("model", f"{weight} AS weight", f"explode({_PHRASES}) AS phrase"),
+        derive(texts, phrase=f"explode({_PHRASES})"),
         ["phrase", "model"],
         model_texts="count(*)",
-        weight="sum(weight)",
-    )
-    best = aggregate(
-        counts, ["phrase"], best="max(struct(model_texts, model, weight))", texts="sum(model_texts)"
+        **tallies,
     )
+    leader = f"max(struct({', '.join(['model_texts', 'model', *tallies])}))"
+    best = aggregate(counts, ["phrase"], best=leader, texts="sum(model_texts)")
     return best.selectExpr(
         "phrase", "best.*", "texts", f"best.model_texts / (texts + {DOUBT}) AS reliability"
     ).where(f"model_texts > 1 AND reliability >= {MIN_RELIABILITY}")
@@ -68,7 +67,8 @@ def predict_main_models(detail: DataFrame, creatives: DataFrame, cutoff: date) -
     )
     texts = derive(_campaign_texts(campaigns, creatives), text=normalized_text("text"))
     training = texts.where("known")
-    commonest = training.groupBy("model").count().orderBy(["count", "model"], ascending=False).first()
+    labels = training.groupBy("model").count()
+    commonest = labels.orderBy(["count", "model"], ascending=False).first()
     evidence = _phrase_evidence(training).selectExpr("phrase", "model", "reliability")
 
     mentions = texts.where("NOT known" if commonest else "false").selectExpr(
@@ -81,7 +81,10 @@ def predict_main_models(detail: DataFrame, creatives: DataFrame, cutoff: date) -
         reliability="coalesce(max(reliability), 0)",
     )
     winners = aggregate(
-        votes, [KEY, "stored_model"], best="max(struct(vote, model, reliability))", votes="sum(vote)"
+        votes,
+        [KEY, "stored_model"],
+        best="max(struct(vote, model, reliability))",
+        votes="sum(vote)",
     )
     fallback = literal(commonest.model if commonest else "")
     return winners.selectExpr(
@@ -104,24 +107,28 @@ def suggest_text_rules(
 
     A campaign's product is its reviewed one, or else the stored one. ``recovered_texts`` counts
     the misses that a pattern mends, ``matched_texts`` all texts of known product that it matches,
-    and ``model_share`` is the part of those that has this product.
+    and ``model_share`` is the part of those that has this product. Of several phrases that mend
+    the very same texts, only the best is proposed.
     """
     stored = detail.select(KEY, "market_area", "model")
     campaigns = update_matched(stored, accepted_reviews(sheet), ["model"])
     usable = campaigns.where("model != '' AND NOT contains(model, ',')")
-    texts = match_creatives(creatives, text_rules).join(
-        derive(usable, creative_path=CREATIVE_PATH), "creative_path"
+    texts = derive(
+        match_creatives(_campaign_texts(usable, creatives), text_rules),
+        miss=f"if(array_contains(tags.model, model), NULL, xxhash64({KEY}))",
     )
-    evidence = _phrase_evidence(texts, weight="int(NOT array_contains(tags.model, model))")
-    helpful = evidence.where(f"weight > 1 AND reliability >= {min_reliability}").where(
-        r"phrase RLIKE r'\A\p{L}'"
+    helpful = (
+        _phrase_evidence(texts, recovered_texts="count(miss)", misses="bit_xor(miss)")
+        .where(f"recovered_texts > 1 AND reliability >= {min_reliability}")
+        .where(r"phrase RLIKE r'\A\p{L}'")
     )
-    order = "weight * reliability DESC, length(phrase), phrase"
-    return top_per_group(helpful, ["model"], order, per_model).selectExpr(
+    order = "recovered_texts * reliability DESC, length(phrase), phrase"
+    distinct = top_per_group(helpful, ["model", "misses"], order, 1).drop("place")
+    return top_per_group(distinct, ["model"], order, per_model).selectExpr(
         "model",
         "place",
         r"concat(r'\b', phrase, r'\b') AS pattern",
-        "weight AS recovered_texts",
+        "recovered_texts",
         "texts AS matched_texts",
         "model_texts / texts AS model_share",
     )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from promolens.functions.campaigns import REPORT_SOURCE, listed_models
+from promolens.functions.report_cells import plain_name
 from promolens.functions.sql import literal, quoted
 from promolens.operators.frames import aggregate, derive
 from promolens.operators.skew import lookup_join
@@ -39,7 +40,11 @@ class Batch:
 def split_batch(campaigns: DataFrame) -> Batch:
     """The batch for unique rows that have the detail columns and ``all_models``."""
     known = {*DETAIL_COLUMNS, *UNEXPORTED_COLUMNS, *HELPER_COLUMNS}
-    passed_through = [quoted(name) for name in campaigns.columns if name not in known]
+    passed_through = [
+        f"{quoted(name)} AS {quoted(plain_name(name))}"
+        for name in campaigns.columns
+        if plain_name(name) not in known
+    ]
     return Batch(
         hub=campaigns.selectExpr(*HUB_EXPORT_COLUMNS),
         detail=campaigns.selectExpr(*DETAIL_COLUMNS, *passed_through),

@@ -39,7 +39,8 @@ def rejected_lines(report: DataFrame) -> DataFrame:
         f"'bad_column', '{column}', 'bad_value', string({column}))"
         for reason, column, test in _FAULTS
     )
-    return _checked(report).where(IS_REJECTED).selectExpr("*", f"inline(array(CASE {cases} END))")
+    rejects = _checked(report).where(IS_REJECTED).drop("reason", "bad_column", "bad_value")
+    return rejects.selectExpr("*", f"inline(array(CASE {cases} END))")
 
 
 def normalize_lines(report: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.functions.sql import quoted
@@ -14,6 +14,12 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def constant_frame(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """A short list of rows as a DataFrame that needs no Python worker to be read."""
+    rows_column = constant(rows, f"ARRAY<STRUCT<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows_column))
+
+
 def derive(frame: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns. All expressions see the columns as they were before."""
     return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})

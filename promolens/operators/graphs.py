@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins and aggregations. No task holds a node's whole neighbourhood."""
+"""Graph algorithms as repeated joins and aggregations, which stay balanced around busy nodes."""
 
 from itertools import count
 
@@ -18,24 +18,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     after the neighbour with the least hash and drops the edges that became loops. The graph
     shrinks by a constant factor each time, however long its chains are.
     """
+    edges = materialize(edges.distinct(), "edges")
     renamings = []
     for seed in count():
-        edges, left = materialize_measured(edges.distinct(), "edges", edges="count(*)")
-        if renamings and not left["edges"]:
-            break
-        lesser = f"least(named_struct('lot', xxhash64({seed}, a), 'node', a), " + (
-            f"named_struct('lot', xxhash64({seed}, b), 'node', b))"
+        lots = [f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in "ab"]
+        renaming = aggregate(
+            derive(edges, node="explode(array(a, b))"),
+            ["node"],
+            component=f"min(least({', '.join(lots)})).node",
         )
-        ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser} AS lesser")
-        renaming = aggregate(ends, ["node"], component="min(lesser).node")
         renamings.append(renaming)
         renamed = edges
         for end in "ab":
-            renamed = lookup_join(renamed, renaming.toDF(end, f"new_{end}"), end, "inner", edges)
-        edges = renamed.where("new_a != new_b").selectExpr(
+            new_names = renaming.toDF(end, f"new_{end}")
+            renamed = lookup_join(renamed, new_names, end, hot_keys_from=edges)
+        contracted = renamed.where("new_a != new_b").selectExpr(
             "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
         )
+        edges, remaining = materialize_measured(contracted.distinct(), "edges", edges="count(*)")
+        if not remaining["edges"]:
+            break
 
+    # Following the renamings backwards touches each generation of nodes only once.
     components = renamings.pop()
     for renaming in reversed(renamings):
         chained = lookup_join(renaming, components.toDF("component", "final"), "component", "left")
@@ -48,9 +52,9 @@ def page_rank(
 ) -> DataFrame:
     """Weighted PageRank of the string column ``node`` over distinct ``(src, dst, weight)`` edges.
 
-    Returns ``(node, in_weight, out_weight, score)``. A node without outgoing edges spreads its
-    score over all nodes. Their total is carried by one extra node, the pool, so that an iteration
-    is a single join and aggregation with nothing to collect in between.
+    Returns ``(node, in_weight, out_weight, score)``. A dead end, which has no outgoing edge,
+    spreads its score over all nodes. One extra node, the pool, carries the total of the dead ends,
+    so that an iteration is one join and one aggregation with nothing to collect in between.
     """
     edges = materialize(edges, "edges")
     ends = edges.selectExpr("stack(2, dst, weight, 0L, src, 0L, weight)")
@@ -60,42 +64,51 @@ def page_rank(
         in_weight="sum(incoming)",
         out_weight="sum(outgoing)",
     )
-    degrees, graph = materialize_measured(
+    degrees, size = materialize_measured(
         degrees, "nodes", nodes="greatest(count(*), 1)", dead_ends="count_if(out_weight = 0)"
     )
-    even_share, dead_share = 1 / graph["nodes"], graph["dead_ends"] / graph["nodes"]
 
-    # Real nodes get a prefix, which leaves the empty id to the pool. The outgoing links of a busy
+    # Real ids get a prefix, which leaves the empty one to the pool. The outgoing links of a busy
     # node are cut into slices, so that joining them to its score is never one task's work.
-    pool_slices = f"{graph['nodes'] // ROWS_PER_SLICE + 1}L"
-    vertices = derive(degrees, id="concat(':', node)", slices=f"out_weight DIV {ROWS_PER_SLICE} + 1")
-    sources = vertices.selectExpr("node AS src", "id", "slices", "out_weight")
-    shares = lookup_join(edges, sources, "src").selectExpr(
-        "id", "pmod(xxhash64(dst), slices) AS slice", "dst", "weight / out_weight AS share"
-    )
-    from_pool = vertices.selectExpr(
-        "''", f"pmod(xxhash64(node), {pool_slices})", "node", f"{even_share!r}D"
+    vertices = derive(
+        degrees,
+        id="concat(':', node)",
+        slices=f"out_weight DIV {ROWS_PER_SLICE} + 1",
+        initial=f"1 / {size['nodes']}",
     )
-    # Whatever reaches a dead end reaches the pool as well.
-    teleport = 1 - damping
-    pool = f"named_struct('target', '', 'slices', {pool_slices}, 'base', {teleport * dead_share!r}D)"
-    own = f"named_struct('target', id, 'slices', slices, 'base', {teleport * even_share!r}D)"
-    targets = vertices.selectExpr(
-        "node AS dst", f"inline(if(out_weight = 0, array({own}, {pool}), array({own})))"
-    )
-    links = materialize(lookup_join(shares.union(from_pool), targets, "dst", "inner", edges), "links")
+    pool = f"""struct('' AS id, {size["nodes"]}L DIV {ROWS_PER_SLICE} + 1 AS slices,
+        {size["dead_ends"]} / {size["nodes"]} AS initial)"""
+    links = materialize(_links(edges, vertices, pool), "links")
 
-    scores = vertices.selectExpr("id", "slices", f"{even_share!r}D AS score").union(
-        edges.sparkSession.sql(f"SELECT '', {pool_slices}, {dead_share!r}D")
+    scores = vertices.selectExpr("id", "slices", "initial AS score").union(
+        edges.sparkSession.sql(f"SELECT inline(array({pool}))")
     )
     for step in range(iterations):
         if step and step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
-        sliced = scores.selectExpr("id", "score", "explode(sequence(0, slices - 1)) AS slice")
+        sliced = scores.selectExpr("id AS origin", "score", "explode(sequence(1, slices)) AS slice")
         scores = aggregate(
-            sliced.join(links, ["id", "slice"]),
-            ["target AS id"],
+            sliced.join(links, ["origin", "slice"]),
+            ["id"],
             slices="max(slices)",
-            score=f"max(base) + {damping!r}D * sum(score * share)",
+            score=f"(1 - {damping}D) * max(initial) + {damping}D * sum(score * share)",
         )
     return vertices.join(scores, "id").select("node", "in_weight", "out_weight", "score")
+
+
+def _links(edges: DataFrame, vertices: DataFrame, pool: str) -> DataFrame:
+    """The ``share`` of its score that a ``slice`` of each ``origin`` passes to each vertex.
+
+    The pool links to every node, and whatever reaches a dead end reaches the pool as well.
+    """
+    origins = vertices.withColumnRenamed("node", "src")
+    along_edges = lookup_join(edges, origins, "src").selectExpr(
+        "id AS origin", "slices", "dst", "weight / out_weight AS share"
+    )
+    from_pool = vertices.selectExpr(f"{pool}.id", f"{pool}.slices", "node", "initial")
+    shares = derive(along_edges.union(from_pool), slice="pmod(xxhash64(dst), slices) + 1")
+    vertex = "struct(id, slices, initial)"
+    receivers = vertices.selectExpr(
+        "node AS dst", f"inline(if(out_weight = 0, array({vertex}, {pool}), array({vertex})))"
+    )
+    return lookup_join(shares.drop("slices"), receivers, "dst", hot_keys_from=edges).drop("dst")

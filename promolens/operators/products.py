@@ -10,6 +10,8 @@ from promolens.operators.frames import aggregate
 from promolens.operators.skew import lookup_join
 from promolens.schemas import KEY
 
+LARGE_SET = 256
+
 
 def campaign_products(bridge: DataFrame) -> DataFrame:
     """The distinct, non-blank ``(campaign_key, model)`` pairs of the bridge."""
@@ -44,9 +46,15 @@ def co_occurrences(weighted_sets: DataFrame) -> DataFrame:
 
     The input is the result of :func:`distinct_sets`, so a combination is expanded once however
     many owners share it, and the counts are summed within each task before they are shuffled.
+    The members of a large set are first dealt out, so that no one task expands all of it.
     """
-    firsts = weighted_sets.selectExpr("*", "posexplode(models) AS (a_index, model_a)")
-    partners = "explode(slice(models, a_index + 2, size(models))) AS model_b"
+    is_large = f"size(models) > {LARGE_SET}"
+
+    def members(which: str) -> DataFrame:
+        return weighted_sets.where(which).selectExpr("*", "posexplode(models) AS (index, model_a)")
+
+    firsts = members(f"NOT {is_large}").union(members(is_large).repartition("index"))
+    partners = "explode(slice(models, index + 2, size(models))) AS model_b"
     return aggregate(
         firsts.selectExpr("model_a", partners, "owners"),
         ["model_a", "model_b"],

@@ -7,13 +7,16 @@ shuffle and no aggregate reuses the join's partitioning, which is seldom so here
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.operators.frames import derive
+from promolens.operators.frames import aggregate, constant_frame, derive
 
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 16_384
 MAX_HOT_KEYS = 10_000
 KEY_FILTER_BUCKETS = 1 << 22
 SMALL_INPUT_BYTES = 128 << 20
+TINY_INPUT_BYTES = 256 << 10
+
+_HOT_KEY_COLUMNS = "_hot_key BIGINT, _slices BIGINT"
 
 
 def _estimated_bytes(frame: DataFrame) -> int:
@@ -50,25 +53,32 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return facts.join(lookup, key, how)
-    counts = (facts if hot_keys_from is None else hot_keys_from).groupBy(key).count()
-    hot_keys = F.broadcast(
-        counts.where(f"count > {ROWS_PER_SLICE}")
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"least(ceil(count / {ROWS_PER_SLICE}), {MAX_SLICES}) AS _slices")
-    )
+    hot_keys = _hot_keys(facts if hot_keys_from is None else hot_keys_from, key)
+    if not hot_keys:
+        return facts.join(lookup, key, how)
+    slice_counts = F.broadcast(constant_frame(facts.sparkSession, hot_keys, _HOT_KEY_COLUMNS))
+
+    def with_slice(side: DataFrame, expression: str) -> DataFrame:
+        counted = side.join(slice_counts, F.expr(f"xxhash64({key}) = _hot_key"), "left")
+        return derive(counted, _slice=expression).drop("_hot_key", "_slices")
+
     # The partition id tells copies of a row apart and, unlike rand(), repeats when a task reruns.
-    slices = f"if({key} IS NULL, {MAX_SLICES}, coalesce(_slices, 1))"
-    sliced = derive(
-        facts.join(hot_keys, key, "left"),
-        _slice=f"pmod(xxhash64(spark_partition_id(), *), {slices})",
-    )
-    repeated = derive(
-        lookup.join(hot_keys, key, "left"),
-        _slice="explode(sequence(0, coalesce(_slices, 1) - 1))",
+    sliced = with_slice(facts, "pmod(xxhash64(spark_partition_id(), *), coalesce(_slices, 1))")
+    repeated = with_slice(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+    return sliced.join(repeated, [key, "_slice"], how).drop("_slice")
+
+
+def _hot_keys(facts: DataFrame, key: str) -> list[dict]:
+    """The hashes of at most ``MAX_HOT_KEYS`` frequent keys, with the slices that each needs."""
+    if _estimated_bytes(facts) <= TINY_INPUT_BYTES:
+        return []
+    counts = aggregate(
+        facts,
+        [f"xxhash64({key}) AS _hot_key"],
+        _slices=f"least(ceil(count(*) / {ROWS_PER_SLICE}), {MAX_SLICES})",
     )
-    joined = sliced.drop("_slices").join(repeated.drop("_slices"), [key, "_slice"], how)
-    return joined.drop("_slice")
+    hottest = counts.where("_slices > 1").orderBy(F.desc("_slices")).take(MAX_HOT_KEYS)
+    return [row.asDict() for row in hottest]
 
 
 def narrow_to_keys(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -49,7 +49,8 @@ def reconcile(campaigns: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     The name outranks the text, except in a post-purchase campaign: its name tells what the
     customer already owns, so that product is struck and the text tells what is on offer.
     """
-    offered = "if(ppc AND name_model IS NOT NULL, array_remove(text_models, name_model), text_models)"
+    owns_product = "ppc AND name_model IS NOT NULL"
+    offered = f"if({owns_product}, array_remove(text_models, name_model), text_models)"
     chosen = derive(
         campaigns,
         _offered=offered,

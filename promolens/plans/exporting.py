@@ -7,21 +7,24 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.campaigns import is_recent_email
+from promolens.functions.sql import literal
 from promolens.operators import cleaning, review, tagging
 from promolens.operators.batches import Batch, batch_from_tagged
+from promolens.operators.frames import derive
 from promolens.schemas import KEY
 from promolens.session import side_by_side
 from promolens.settings import DEFAULTS, Settings
 from promolens.sources.reports import Report
 from promolens.sources.rule_sheets import RuleSheet
 from promolens.sources.sheets import write_sheet
-from promolens.sources.store import Store, Version
+from promolens.sources.store import Store
 
 TAGGED = "tagged"
 REVIEW_SHEET = "review_sheet"
 REJECTED_LINES = "rejected_lines"
 UNREADABLE_FILES = "unreadable_files"
 MISSING_CREATIVES = "missing_creatives"
+IGNORED_RULES = "ignored_rules"
 SET_ASIDE_REVIEWS = "set_aside_reviews"
 
 
@@ -56,8 +59,13 @@ class TaggingRun:
         )
 
     def side_outputs(self) -> dict[str, DataFrame]:
-        """What could not be tagged, for somebody to follow up."""
+        """The input that could not be used, for somebody to follow up."""
+        by_name, by_text = (
+            derive(sheet.frame(sheet.ignored), sheet=literal(kind))
+            for kind, sheet in (("name", self.name_rules), ("text", self.text_rules))
+        )
         outputs = {
+            IGNORED_RULES: by_name.union(by_text),
             REJECTED_LINES: cleaning.rejected_lines(self.report.lines),
             MISSING_CREATIVES: tagging.missing_creatives(
                 self.campaigns, self.creatives, self.eligible
@@ -73,11 +81,6 @@ def open_export(spark: SparkSession, exports_root: str, reporting_date: date) ->
     return Store(spark, f"{exports_root.rstrip('/')}/{reporting_date.isoformat()}")
 
 
-def write_tags(export: Store, run: TaggingRun) -> dict[str, Version]:
-    """Write, without committing, the tagged campaigns and the side outputs."""
-    return export.write_all({TAGGED: run.tagged(), **run.side_outputs()})
-
-
 def write_review_sheet(export: Store, tagged: DataFrame) -> str:
     """Write, without committing, the editable CSV sheet, and return its folder."""
     folder = export.new_folder(REVIEW_SHEET)
@@ -91,7 +94,7 @@ def export_batch(export: Store, run: TaggingRun) -> None:
     Together they replace everything that the export held. The folder of the sheet is kept in
     ``export.notes[REVIEW_SHEET]``.
     """
-    written = write_tags(export, run)
+    written = export.write_all({TAGGED: run.tagged(), **run.side_outputs()})
     tagged = export.scan(written[TAGGED])
     tables, sheet = side_by_side(
         export.spark,

@@ -112,7 +112,7 @@ def load_staging(
 
 
 def finished_steps(warehouse: Store, publication: Publication) -> list[Step] | None:
-    """The steps that a stopped run of ``publication`` completed, or None if there is no such run."""
+    """The steps that a stopped run of ``publication`` completed, or None without such a run."""
     run = warehouse.notes.get(_OPEN_RUN)
     if run and run["id"] == publication.run_id:
         return [Step(step) for step in run["finished"]]

@@ -37,10 +37,17 @@ def dashboard_refresh(
     return warehouse.read(DETAIL)
 
 
+def performance_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail table after the stored figures are copied into it, with no pass over the log."""
+    warehouse = new_warehouse(spark, data_dir, DETAIL, PERFORMANCE)
+    engagement.copy_performance_to_detail(warehouse)
+    return warehouse.read(DETAIL)
+
+
 def incremental_kpi_refresh(
     spark: SparkSession, data_dir: str, last_run: date = LAST_RUN
 ) -> DataFrame:
-    """The performance table after recomputing the campaigns with events loaded since the last run."""
+    """The performance table after recomputing the campaigns with events since the last run."""
     warehouse = new_warehouse(spark, data_dir, DETAIL, PERFORMANCE)
     warehouse.commit(notes={engagement.LOG_MARK: last_run.isoformat()})
     touched = engagement.refresh_touched(warehouse, read_table(spark, data_dir, "interactions"))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.insights import tag_quality
+from promolens.insights import reviewing
 from promolens.operators import batches, cleaning
 from promolens.plans import exporting
 from promolens.queries.common import (
@@ -35,6 +35,12 @@ def export_tagged_batch(
     return export.read("detail")
 
 
+def export_hub(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
+    """Write and return the narrow row of each campaign in the report."""
+    tagged = tagging_run(spark, data_dir, last_run).tagged()
+    return stored("hub", batches.batch_from_tagged(tagged).hub)
+
+
 def export_bridge(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
     """Write and return one row for each product of each campaign in the report."""
     tagged = tagging_run(spark, data_dir, last_run).tagged()
@@ -64,7 +70,7 @@ def manual_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = read_table(spark, data_dir, "review_sheet")
     before = export.read("hub")
     exporting.revise_export(export, sheet)
-    return tag_quality.revision_summary(before, exporting.read_batch(export), sheet)
+    return reviewing.revision_summary(before, exporting.read_batch(export), sheet)
 
 
 def revised_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,22 +86,28 @@ def review_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "review_sheet", "campaign_report", "staged_campaigns"
     )
     known_keys = cleaning.campaign_lines(report).select(KEY).union(staged.select(KEY))
-    return tag_quality.check_review_sheet(
+    return reviewing.check_review_sheet(
         sheet, known_keys, name_rules_of(spark, data_dir), text_rules_of(spark, data_dir)
     )
 
 
+def ineffective_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections on the sheet that come too late, since their campaign is stored already."""
+    tables = ("review_sheet", "campaign_detail", "campaign_hub", "campaign_models")
+    return reviewing.ineffective_reviews(*read_tables(spark, data_dir, *tables))
+
+
 def review_queue(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
     """The campaigns with doubtful tags, in the order in which each market should check them."""
-    return tag_quality.review_queue(tagging_run(spark, data_dir, last_run).tagged())
+    return reviewing.review_queue(tagging_run(spark, data_dir, last_run).tagged())
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 5% sample of the stored campaigns of every market and channel."""
-    return tag_quality.audit_sample(read_table(spark, data_dir, "campaign_detail"))
+    return reviewing.audit_sample(read_table(spark, data_dir, "campaign_detail"))
 
 
 def review_agreement(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
     """How often automatic and reviewed tags agree, per product."""
     tagged = tagging_run(spark, data_dir, last_run).tagged()
-    return tag_quality.review_agreement(tagged, read_table(spark, data_dir, "review_sheet"))
+    return reviewing.review_agreement(tagged, read_table(spark, data_dir, "review_sheet"))

@@ -38,12 +38,17 @@ def reporting_run(
     data_dir: str,
     last_run: date = LAST_RUN,
     reporting_date: date = REPORTING_DATE,
+    inputs: reporting.Inputs | None = None,
 ) -> DataFrame:
-    """Run a reporting date from raw report to snapshot, and return an overview of the tables."""
+    """Run a reporting date from raw report to snapshot, and return an overview of the tables.
+
+    ``inputs`` tries out another report, other texts or other sheets than those in the folder.
+    """
+    sheet = table_path(data_dir, "review_sheet")
     root = new_warehouse(spark, data_dir, *MERGES).root
     reporting.run_reporting_date(
         spark,
-        replace(tagging_inputs(data_dir), review_sheet=table_path(data_dir, "review_sheet")),
+        inputs or replace(tagging_inputs(data_dir), review_sheet=sheet),
         exports_root=scratch_folder(spark, "exports"),
         warehouse_root=root,
         reporting_date=reporting_date,

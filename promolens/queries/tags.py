@@ -29,7 +29,7 @@ def tag_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_by_text(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
-    """The products in the text of each recent e-mail. Those without a text are listed in a table."""
+    """The products in each recent e-mail's text. Those without a text are listed in a table."""
     report, creatives = read_tables(spark, data_dir, "campaign_report", "creatives")
     rules = text_rules_of(spark, data_dir)
     campaigns, eligible = cleaning.clean_report(report), is_recent_email(last_run, DEFAULTS)
@@ -59,6 +59,23 @@ def missing_creatives(spark: SparkSession, data_dir: str, last_run: date = LAST_
     return tagging.missing_creatives(cleaning.clean_report(report), creatives, eligible)
 
 
+def unclaimed_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail texts that no stored, staged or reported campaign points to."""
+    creatives, report, *others = read_tables(
+        spark, data_dir, "creatives", "campaign_report", "campaign_detail", "staged_campaigns"
+    )
+    campaigns = cleaning.campaign_lines(report).select(KEY, "market_area")
+    for table in others:
+        campaigns = campaigns.union(table.select(KEY, "market_area"))
+    return tag_quality.unclaimed_creatives(creatives, campaigns)
+
+
+def tag_evidence(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
+    """For each product of each campaign, the rules that found it and the words around it."""
+    run = tagging_run(spark, data_dir, last_run)
+    return tag_quality.tag_evidence(run.tagged(), run.creatives, run.text_rules)
+
+
 def tag_coverage(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
     """How many campaigns and sends have a tag, per market and channel."""
     return tag_quality.tag_coverage(tagging_run(spark, data_dir, last_run).tagged())

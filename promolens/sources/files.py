@@ -59,5 +59,6 @@ def relative_file_path(spark: SparkSession, root: str) -> str:
     """An expression for the path below ``root`` of the file that a scanned row comes from."""
     files = FileSystem(spark, root)
     segments = files.depth(root) - files.is_file(root)
-    below_root = rf"regexp_replace(_metadata.file_path, r'\A[^/]*(//[^/]*)?/([^/]+/){{{segments}}}', '')"
+    scheme_and_root = rf"\A[^/]*(//[^/]*)?/([^/]+/){{{segments}}}"
+    below_root = f"regexp_replace(_metadata.file_path, r'{scheme_and_root}', '')"
     return f"url_decode(replace({below_root}, '+', '%2B'))"

@@ -47,7 +47,7 @@ def _follow_quotes(steps: DataFrame, group: Sequence[str], order: str) -> DataFr
     earlier = f"""OVER (PARTITION BY {", ".join(group)} ORDER BY {order}
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     flips = derive(steps, flipped=f"(count_if(from_outside > from_inside) {earlier}) & 1 = 1")
-    last_fixed = f"last(if(from_outside = from_inside, from_outside != flipped, NULL), true)"
+    last_fixed = "last(if(from_outside = from_inside, from_outside != flipped, NULL), true)"
     return derive(
         derive(flips, fixed=f"{last_fixed} {earlier}"),
         if_outside="coalesce(fixed, false) != flipped",
@@ -98,4 +98,5 @@ def _join_into_records(lines: DataFrame) -> DataFrame:
         record_no=f"earlier + count_if(NOT continues) {so_far}",
     )
     in_order = "sort_array(collect_list(struct(split_start, line_no, line)))"
-    return aggregate(numbered, ["file_path", "record_no"], record=rf"concat_ws('\n', {in_order}.line)")
+    record = rf"concat_ws('\n', {in_order}.line)"
+    return aggregate(numbered, ["file_path", "record_no"], record=record)

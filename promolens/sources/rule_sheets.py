@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from promolens.errors import InputError
 from promolens.functions.patterns import JAVA_FLAGS, required_prefix, to_java
-from promolens.operators.frames import constant
+from promolens.operators.frames import constant_frame
 from promolens.schemas import RULE_COLUMNS, require_columns
 from promolens.sources.sheets import read_sheet
 from promolens.sources.tables import is_parquet
@@ -20,8 +20,7 @@ logger = logging.getLogger(__name__)
 # Sheets travel to every task. Loading refuses anything longer, which bounds what is broadcast.
 MAX_RULES = 100_000
 
-_RULES_TYPE = """array<struct<
-    rule_order: bigint, as_typed: string, pattern: string, model: string, fault: string>>"""
+_RULE_FIELDS = "rule_order BIGINT, as_typed STRING, pattern STRING, model STRING, fault STRING"
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,7 @@ class RuleSheet:
     def frame(self, rules: Iterable[Rule] | None = None) -> DataFrame:
         """Some of the rules as a DataFrame, by default the usable ones."""
         rows = [asdict(rule) for rule in (self.usable if rules is None else rules)]
-        return self.spark.range(1, numPartitions=1).select(F.inline(constant(rows, _RULES_TYPE)))
+        return constant_frame(self.spark, rows, _RULE_FIELDS)
 
 
 def read_rule_sheet(spark: SparkSession, location: str) -> DataFrame:
@@ -109,5 +108,5 @@ def _load(sheet: DataFrame, kind: str, is_valid: Callable[[str], bool]) -> RuleS
     )
     loaded = RuleSheet(sheet.sparkSession, rules)
     for rule in loaded.ignored:
-        logger.warning("Ignoring %s rule %d, %r: %s", kind, rule.rule_order, rule.as_typed, rule.fault)
+        logger.warning("Ignoring %s rule %d: %s", kind, rule.rule_order, rule.fault)
     return loaded

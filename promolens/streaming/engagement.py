@@ -39,7 +39,7 @@ def track_campaign_kpis(job: StreamJob, log: DataFrame, campaigns: DataFrame) ->
         increments = aggregate(
             fresh,
             [KEY],
-            **{stage: f"count(if(click IS NULL AND {stage}, customer_id, NULL))" for stage in stages},
+            **{s: f"count(if(click IS NULL AND {s}, customer_id, NULL))" for s in stages},
             clicked_non_unique="count(customer_id, click)",
         )
         return kpis.add_channel_figures(CAMPAIGN_KPIS.totals(store, increments), campaigns)
@@ -106,7 +106,8 @@ def attribute_clicks(job: StreamJob, log: DataFrame) -> LiveTable:
         calendars.where("clicks != 0"), day=f"explode(sequence({ATTRIBUTION_DAYS}, 62))"
     ).where("getbit(clicks, day) = 1")
     lags = " ".join(
-        f"WHEN getbit(deliveries, day - {lag}) = 1 THEN {lag}" for lag in range(ATTRIBUTION_DAYS + 1)
+        f"WHEN getbit(deliveries, day - {lag}) = 1 THEN {lag}"
+        for lag in range(ATTRIBUTION_DAYS + 1)
     )
     attributed = derive(clicks, lag_days=f"CASE {lags} END").selectExpr(
         "customer_id",

@@ -26,7 +26,9 @@ REJECTED_LINES = "rejected_lines"
 UNREADABLE_FILES = "unreadable_files"
 
 
-def tag_arriving_creatives(job: StreamJob, creatives: DataFrame, text_rules: RuleSheet) -> LiveTable:
+def tag_arriving_creatives(
+    job: StreamJob, creatives: DataFrame, text_rules: RuleSheet
+) -> LiveTable:
     """Tag e-mail texts as they land. A path that arrives again in a later batch is tagged anew."""
 
     def tags(batch: DataFrame, store: Store) -> DataFrame:
@@ -92,7 +94,7 @@ def tag_arriving_campaigns(
 
 
 def ingest_reports(job: StreamJob, files: DataFrame, settings: Settings = DEFAULTS) -> LiveTable:
-    """Keep each campaign's latest clean record. An old file that arrives late overwrites nothing."""
+    """Keep each campaign's latest clean record. An old file that comes late overwrites nothing."""
     exports = report_csv.from_contents(files)
     records = exports.lines()
 

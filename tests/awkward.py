@@ -18,7 +18,7 @@ LISTS = [None, "", "Ring", "Ring,Ring", "Novix 9 Pro,Tablo X", "Tablo X,, Ring,"
 CHANNELS = ["EMAIL"] * 6 + ["PUSH", "PUSH", "Email", None]
 NAMES = ["C_NOVA9_a", "C_nova9_ppx", "C_TA", "C", "C_BRAND", "C_tabx__yearly", "😀_RING_", "C_NONE_"]
 TEST_NAMES = ["C_TEST", "C_latest", "C_laundry test", None]
-TITLES = [None, "", " Hi |A| and |B|! ", "a|b\nc|d|e", "[QC] Sale", "Q[QC] C] x", '55", "new"']
+TITLES = [None, "", " Hi |A| and |B|! ", "a|b\nc|d|e", "[QC]\u00a0Sale", "Q[QC] C] x", '55", "new"']
 TEXT_PIECES = [
     *("NOVIX 9", "novix-9 pro", "Novix", "tablo x", "slate", "spring", "rings", "😀", "\r\n", "\r"),
     *("İ", "ÉCLAIR", "éclar", "nnovix", "tablx", "watch๕", "buds", "gift", "𝐀ring", "care max"),

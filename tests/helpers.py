@@ -60,7 +60,7 @@ def export_text(records, columns=REPORT_COLUMNS, line_end="\n"):
     """A raw report export of dictionaries. A string among them is written as it is."""
     spelling = {"opened_displayed": "Opened/Displayed", "campaign_name_2": "Campaign Name(2)"}
     text = io.StringIO()
-    text.write(line_end.join(["﻿Results", "", 'Scope,"all', ",,,", "", ""]))
+    text.write(line_end.join(["\ufeffResults", "", 'Scope,"all', ",,,", "", ""]))
     writer = csv.writer(text, lineterminator=line_end)
     writer.writerow(spelling.get(name, name.replace("_", " ").title()) for name in columns)
     for record in records:
@@ -107,5 +107,6 @@ class Statements:
 
     def result(self, name):
         for part in [*catalog.statements_behind(name), name]:
-            self.connection.sql(f"CREATE TABLE IF NOT EXISTS {part} AS {catalog.statements()[part]}")
+            statement = catalog.statements()[part]
+            self.connection.sql(f"CREATE TABLE IF NOT EXISTS {part} AS {statement}")
         return self.connection.table(name)

@@ -16,7 +16,7 @@ CONVERSIONS = {
         "Hi |A| and |B|!": "Hi First Name!",
         "A | B\nC | D": "A | B\nC | D",
         "|a\rb|": "First Name",
-        "[QC]  Sale": "Sale",
+        "[QC]\u00a0 Sale": "Sale",
         "QC]Sale": "Sale",
         "Q[QC]C] Sale": "Sale",
         "[qc] Sale": "[qc] Sale",
@@ -54,7 +54,8 @@ def test_a_rejected_line_names_its_first_fault(spark):
         {"clicked": "๕"},
         {},
     )
-    assert rows(cleaning.rejected_lines(lines), "src_order", "reason", "bad_column", "bad_value") == [
+    rejects = cleaning.rejected_lines(lines)
+    assert rows(rejects, "src_order", "reason", "bad_column", "bad_value") == [
         (1, "missing_id", "campaign_id", ".0"),
         (2, "bad_date", "executed_date", "20241341"),
         (3, "bad_counter", "delivery_success", "12.5"),

@@ -1,4 +1,4 @@
-"""The estimates against exact counts, on the awkward log plus one audience too large to be exact."""
+"""The estimates against exact counts, on the awkward log plus audiences too large to be exact."""
 
 from collections import defaultdict
 from datetime import date, timedelta
@@ -11,12 +11,17 @@ from promolens.queries import dashboards
 from tests.awkward import KEYS, awkward_tables
 from tests.helpers import write_table
 
+FIRST_DAY = date(2024, 11, 1)
 TABLES = awkward_tables()
 LOG = TABLES["interactions"] + [
-    (f"m{n % 30_011}", KEYS[n % 3], "EMAIL_OUTBOUND", date(2024, 11, 1) + timedelta(n % 7 * 6), None)
+    (f"m{n % 30_011}", KEYS[n % 3], "EMAIL_OUTBOUND", FIRST_DAY + timedelta(n % 7 * 6), None)
     for n in range(60_000)
 ]
-DELIVERED = [(c, key, day) for c, key, kind, day, _ in LOG if kind in events.DELIVERIES and c is not None]
+DELIVERED = [
+    (customer, key, day)
+    for customer, key, kind, day, _ in LOG
+    if kind in events.DELIVERIES and customer is not None
+]
 MODELS = defaultdict(set)
 for campaign_key, product in TABLES["campaign_models"]:
     MODELS[campaign_key] |= {product} - {""}

@@ -23,7 +23,7 @@ def chain(length):
     """Campaigns that each share one link with the next, in shuffled key order."""
     keys = random.Random(5).sample(range(1000, 1000 + length), length)
     return [
-        {"campaign_key": str(key), "program_id": f"c{n // 2}", "target_group_id": f"c{(n + 1) // 2}"}
+        {"campaign_key": str(key), LINKS[0]: f"c{n // 2}", LINKS[1]: f"c{(n + 1) // 2}"}
         for n, key in enumerate(keys)
     ]
 
@@ -97,7 +97,7 @@ def test_journey_rank_matches_a_dense_computation(spark):
     assert any(row.out_weight == 0 for row in found)
     for row in found:
         assert row.in_weight == sum(w for (_, dst), w in weights.items() if dst == row.campaign_key)
-        assert row.out_weight == sum(w for (src, _), w in weights.items() if src == row.campaign_key)
+        assert row.out_weight == sum(w for (s, _), w in weights.items() if s == row.campaign_key)
 
 
 @pytest.mark.parametrize("dead_end", [False, True])

@@ -24,7 +24,7 @@ def test_figures_count_customers_once_and_depend_on_the_channel(spark):
         *(("u2", "E", kind, DAY) for kind in ("EMAIL_OUTBOUND", "EMAIL_BOUNCE_SOFT")),
         ("u3", "E", "EMAIL_BOUNCE_HARD", DAY),
         (None, "E", "CLICK_THROUGH", DAY),
-        *(("u1", "P", f"PUSH_{kind}", DAY) for kind in ("OUTBOUND", "DELIVERED", "DISPLAYED", "CLICK")),
+        *(("u1", "P", f"PUSH_{x}", DAY) for x in ("OUTBOUND", "DELIVERED", "DISPLAYED", "CLICK")),
         ("u2", "P", "PUSH_OUTBOUND", DAY),
         ("u1", "Q", "PUSH_OUTBOUND", DAY),
         ("u2", "Q", "PUSH_DELIVERED", DAY),

@@ -85,7 +85,7 @@ def test_later_responses_do_not_move_click_probabilities(spark):
     twins += [(name, "not stored", "EMAIL_OUTBOUND", LATER) for name in ("x", "y", "new")]
     twins += [("x", key, "CLICK_THROUGH", LATER) for key in ("00001", "not stored")]
     log = table(spark, "interactions", tables["interactions"] + twins)
-    campaigns = [table(spark, name, tables[name]) for name in ("campaign_detail", "campaign_models")]
+    campaigns = [table(spark, t, tables[t]) for t in ("campaign_detail", "campaign_models")]
     scored = response.predict_clicks(log, *campaigns, LATER).where("campaign_key = 'not stored'")
     new, x, y = rows(scored, "customer_id", "clicked", "probability")
     assert (x[1], y[1]) == (True, False)
@@ -125,16 +125,17 @@ def test_open_rates_from_a_single_example_or_none(spark):
 
 
 def test_recommendations_are_new_and_beat_chance(spark, sample_dir, sample_sql):
-    clicked = "SELECT customer_id, model FROM complete_events JOIN campaign_products USING (campaign_key)"
+    clicked = """SELECT customer_id, model
+        FROM complete_events JOIN campaign_products USING (campaign_key)"""
     liked = set(sample_sql(f"{clicked} WHERE is_click AND ia_date < '2024-11-01'"))
     wanted = set(sample_sql(f"{clicked} WHERE is_click AND ia_date >= '2024-11-01'")) - liked
     [(catalogue,)] = sample_sql("SELECT count(DISTINCT model) FROM campaign_products")
     likes = Counter(customer for customer, _ in liked)
-    by_chance = sum(5 / (catalogue - likes[customer]) for customer, _ in wanted if customer in likes)
+    by_chance = sum(5 / (catalogue - likes[c]) for c, _ in wanted if c in likes)
 
     found = rows(predictions.model_recommendations(spark, sample_dir))
     offers = {(customer, model) for customer, _, model, _ in found}
-    assert [row[:2] for row in found] == [(c, place) for c in sorted(likes) for place in range(1, 6)]
+    assert [row[:2] for row in found] == [(c, n) for c in sorted(likes) for n in range(1, 6)]
     assert len(offers) == len(found) and not offers & liked
     assert (np.diff(np.reshape([row[3] for row in found], (-1, 5))) <= 0).all()
     assert len(offers & wanted) > 4 * by_chance
@@ -169,11 +170,12 @@ def test_segments_are_tight_and_numbered_by_opens(spark, sample_dir, sample_sql)
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segment).mean() >= 0.95
-    assert ((points - means[segment]) ** 2).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segment]) ** 2).mean() <= 0.3 * points.var(axis=0).mean()
     assert (np.diff([values[segment == number, 1].mean() for number in range(5)]) >= 0).all()
 
 
 def test_there_are_no_more_segments_than_kinds_of_customer(spark):
     log = [("x", "1", "EMAIL_OPENED"), ("y", "1", "EMAIL_OUTBOUND"), ("z", "2", "PUSH_DELIVERED")]
-    segments = audiences.segment_customers(table(spark, "interactions", [*log, ("w", None, "PUSH_CLICK")]))
+    log.append(("w", None, "PUSH_CLICK"))
+    segments = audiences.segment_customers(table(spark, "interactions", log))
     assert rows(segments, "customer_id", "segment") == [("x", 2), ("y", 1), ("z", 1)]

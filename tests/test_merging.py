@@ -28,6 +28,13 @@ def test_detail_keeps_tags_and_counters_but_replaces_placeholders(spark):
     ]
 
 
+def test_unknown_columns_reach_the_detail_table_under_plain_names(spark):
+    campaigns = staged(spark, {"campaign_key": "2"}).selectExpr("*", "'K1' AS `Cost Centre/No`")
+    stored = table(spark, "campaign_detail", [{"campaign_key": "1"}])
+    merged = merging.merge_detail(stored, batches.split_batch(campaigns).detail)
+    assert rows(merged, "campaign_key", "cost_centre_no") == [("1", None), ("2", "K1")]
+
+
 def test_a_later_load_replaces_all_rows_of_its_campaigns(spark):
     first = table(spark, "campaign_models", [("1", "A"), ("1", "A"), ("2", "A"), ("2", "B")])
     second = table(spark, "campaign_models", [("2", "C")])
@@ -42,7 +49,8 @@ def test_repeats_count_once_and_contradictions_are_set_aside(spark):
 
 
 def test_a_review_changes_tag_and_list_independently(spark):
-    exported = staged(spark, *({"campaign_key": k, "model": "M", "all_models": "M"} for k in "12345"))
+    tagged = {"model": "M", "all_models": "M"}
+    exported = staged(spark, *({"campaign_key": key, **tagged} for key in "12345"))
     edits = [("3", "B", "A,, B"), ("1", "B", "A"), ("2", "", None), ("2", None, "")]
     unusable = [("4", "X", None), ("4", "Y", None), ("", "Z", "Z")]
     sheet = table(spark, "review_sheet", [*edits, *unusable, ("9", "Q", "Q")])

@@ -75,7 +75,8 @@ def test_a_run_that_cannot_finish_writes_nothing(warehouse, batch, tmp_path):
 def test_a_batch_loaded_twice_is_merged_once_and_conflicts_are_quarantined(spark, warehouse, batch):
     load_staging(warehouse, batch, [BRIDGE])
     rivals = [{"campaign_key": "2", "all_models": "B"}, {"campaign_key": "2", "all_models": "C"}]
-    publish(warehouse, Publication(DAY, (2,)), table(spark, "staged_campaigns", [CAMPAIGN, *rivals]))
+    staged = table(spark, "staged_campaigns", [CAMPAIGN, *rivals])
+    publish(warehouse, Publication(DAY, (2,)), staged)
     assert rows(warehouse.read(BRIDGE)) == [("1", "A"), ("1", "A")]
     assert rows(warehouse.read(QUARANTINE), "all_models") == [("B",), ("C",)]
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from promolens.insights.tag_quality import audit_sample
+from promolens.insights.reviewing import audit_sample
 from promolens.operators import skew
 from promolens.operators.ranking import number_within
 from tests.helpers import bag, rows, table
@@ -17,6 +17,7 @@ ROWS = 3000
 @pytest.fixture
 def session(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10)
+    monkeypatch.setattr(skew, "TINY_INPUT_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -37,7 +38,8 @@ def test_a_sliced_join_equals_a_plain_one_and_spreads_hot_and_null_keys(session,
     joined = skew.lookup_join(skewed_facts(session), lookup, "key", how)
     found = joined.selectExpr("id", "spark_partition_id() AS task").collect()
 
-    if_matched, if_not = {"inner": (2, 0), "left": (2, 1), "left_semi": (1, 0), "left_anti": (0, 1)}[how]
+    outcomes = {"inner": (2, 0), "left": (2, 1), "left_semi": (1, 0), "left_anti": (0, 1)}
+    if_matched, if_not = outcomes[how]
     copies = {n: if_matched if key_of(n) in range(0, ROWS, 2) else if_not for n in range(ROWS)}
     assert Counter(row.id for row in found) == Counter(copies)
     assert max(Counter(row.task for row in found).values()) < len(found) / 4
@@ -76,4 +78,5 @@ def test_the_audit_sample_is_exact_fair_and_repeatable(spark):
     assert len({row.campaign_key for row in sample}) == 103
     assert sum(row.weight for row in sample) == pytest.approx(sum(sizes.values()))
     assert 35 < sum(row.campaign_key < "1000" for row in sample) < 70
-    assert bag(audit_sample(table(spark, "campaign_detail", campaigns[::-1])).collect()) == bag(sample)
+    again = audit_sample(table(spark, "campaign_detail", campaigns[::-1])).collect()
+    assert bag(again) == bag(sample)

@@ -28,7 +28,8 @@ def tricky_exports():
             {name: draw.choice(HARD_CELLS) for name in draw.sample(columns, 2) + columns[-1:]}
             for _ in range(20)
         ]
-        text = export_text([*records[:9], "", "  ", *records[9:], '55" TV,NA,"N/A"'], columns, line_end)
+        lines = [*records[:9], "", "  ", *records[9:], '55" TV,NA,"N/A"']
+        text = export_text(lines, columns, line_end)
         files[path] = text.removesuffix("\n") if line_end == "\n" else text
         for number, record in enumerate([*records, {"campaign": '55" TV'}], 1):
             cells.append((path, number, *map(record.get, REPORT_COLUMNS)))
@@ -81,7 +82,7 @@ def test_a_report_without_any_readable_file_is_an_error(spark, tmp_path):
 def test_a_creative_folder_is_compacted_whole(spark, tmp_path):
     folder, long_text = tmp_path / "all texts", "x" * 300_000 + "END"
     texts = {
-        "sg/00007.txt": "﻿Éa\r\nB\rC\n",
+        "sg/00007.txt": "\ufeffÉa\r\nB\rC\n",
         "nz/00007.txt": long_text,
         "sg/00008.txt": "",
         "sg/00009.txt.bak": "stray",
@@ -93,11 +94,11 @@ def test_a_creative_folder_is_compacted_whole(spark, tmp_path):
     compact_creatives(store, str(folder))
     assert rows(store.read(CREATIVES)) == [
         ("nz/00007.txt", "nz", "00007", 300_003, long_text.lower()),
-        ("sg/00007.txt", "sg", "00007", 12, "﻿éa\nb\nc\n"),
+        ("sg/00007.txt", "sg", "00007", 12, "\ufefféa\nb\nc\n"),
     ]
     assert len(store.read(CREATIVES).inputFiles()) == 1
     without_cr = scan_creative_folder(spark, str(folder), delete_cr=True).where("n_bytes < 100")
-    assert rows(without_cr, "text") == [("﻿éa\nbc\n",)]
+    assert rows(without_cr, "text") == [("\ufefféa\nbc\n",)]
 
 
 def test_a_sheet_survives_the_trip_through_csv(spark, tmp_path):
@@ -109,7 +110,7 @@ def test_a_sheet_survives_the_trip_through_csv(spark, tmp_path):
 
 
 def test_a_csv_rule_sheet_keeps_its_order_and_blanks_and_reports_faults(spark, tmp_path, caplog):
-    text = '﻿Pattern,Model\r\n"Z[,.]",Zed\r\ngift,\r\n(open,Broken\r\nkit,"A,B"\r\n'
+    text = '\ufeffPattern,Model\r\n"Z[,.]",Zed\r\ngift,\r\n(open,Broken\r\nkit,"A,B"\r\n'
     sheet = rule_sheets.read_rule_sheet(spark, write_text(tmp_path / "rules.csv", text))
     loaded = rule_sheets.load_text_rules(sheet)
     assert [(r.rule_order, r.pattern, r.model, r.fault) for r in loaded.rules] == [

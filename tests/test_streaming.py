@@ -130,7 +130,7 @@ def test_a_replayed_batch_counts_once_and_an_alert_can_be_withdrawn(spark, tmp_p
 def test_folding_the_parts_of_a_table_keeps_its_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(core, "MAX_TABLE_PARTS", 2)
     store, latest = Store(spark, str(tmp_path)), LiveTable("t", ["id"], precedence=["rank"])
-    arrived = [[(1, 5, "kept"), (2, 1, "old")], [(1, 4, "late")], [(2, 1, "new")], [(1, 3, "later")]]
+    arrived = [[(1, 5, "kept"), (2, 1, "old")], [(1, 4, "late")], [(2, 1, "new")], [(1, 3, "last")]]
     for number, batch in enumerate(arrived):
         latest.commit(store, frame(spark, "id INT, rank INT, note STRING", batch), number)
     assert len(store.versions["t"].folders) == 2

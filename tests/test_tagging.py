@@ -28,7 +28,12 @@ TAG_INPUTS = "id INT, name_model STRING, ppc BOOLEAN, text_models ARRAY<STRING>"
 
 def test_the_last_rule_for_a_name_code_wins(spark):
     rules = name_rules(
-        spark, ("nova9", "Old"), ("tabx_", "Tab X"), ("NOVA9", "Nova 9"), ("brand", ""), ("nova9", "A,B")
+        spark,
+        ("nova9", "Old"),
+        ("tabx_", "Tab X"),
+        ("NOVA9", "Nova 9"),
+        ("brand", ""),
+        ("nova9", "A,B"),
     )
     campaigns = report(
         spark,
