@@ -68,6 +68,7 @@ _OPTIONS = {
         "metavar": "N",
         "help": "in this order: 1 detail, 2 bridge, 3 hub, 4 snapshot, 5 engagement",
     },
+    "table": {"help": "a table that the status command lists"},
     "label": {"help": "a new label starts afresh instead of resuming a run that stopped"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "job": {"choices": ["events", "kpis", "rolling", "clicks", "bounces"]},

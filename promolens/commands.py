@@ -23,7 +23,7 @@ from promolens.sources.tables import is_parquet, read_checked
 from promolens.streaming import arrivals
 from promolens.streaming import engagement as live_engagement
 from promolens.streaming import tagging as live_tagging
-from promolens.streaming.core import StreamJob
+from promolens.streaming.jobs import StreamJob
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -60,6 +60,13 @@ def status(spark: SparkSession, *, store: str) -> None:
         print(f"{table}: {' '.join(version.folders) or 'empty'}")
 
 
+def show(spark: SparkSession, *, store: str, table: str, output: str | None = None) -> None:
+    """Show or copy the current rows of one table of an export, the warehouse or a stream."""
+    opened = Store(spark, store)
+    live = {t.name: t for t in (*live_engagement.TABLES, *live_tagging.TABLES)}
+    _deliver(live[table].read(opened) if table in live else opened.read(table), output)
+
+
 def run(
     spark: SparkSession,
     *,
@@ -143,8 +150,10 @@ def publish(
     publication = Publication(
         snapshot_date or reporting_date, tuple(steps), replace_snapshot, as_of, label
     )
-    batch = exports and exporting.read_batch(exporting.open_export(spark, exports, reporting_date))
-    log = interactions and read_checked(spark, interactions, "interactions")
+    batch = None
+    if exports:
+        batch = exporting.read_batch(exporting.open_export(spark, exports, reporting_date))
+    log = read_checked(spark, interactions, "interactions") if interactions else None
     _print_outcomes(publishing.publish(Store(spark, warehouse), publication, batch, log, settings))
 
 
@@ -307,6 +316,7 @@ def watch_creatives(
 COMMANDS = (
     init,
     status,
+    show,
     run,
     export,
     revise,

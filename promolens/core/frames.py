@@ -1,23 +1,17 @@
 """Shorthands for DataFrame steps whose expressions are written as SQL text."""
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.functions.sql import quoted
-
-
-def constant(value: list | dict, data_type: str) -> Column:
-    """Nested lists and dictionaries as one constant, which Spark parses once while planning."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+from promolens.functions.sql import constant, quoted
 
 
 def constant_frame(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
     """A short list of rows as a DataFrame that needs no Python worker to be read."""
-    rows_column = constant(rows, f"ARRAY<STRUCT<{columns}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(rows_column))
+    array = constant(rows, f"ARRAY<STRUCT<{columns}>>")
+    return spark.sql(f"SELECT inline({array})")
 
 
 def derive(frame: DataFrame, **expressions: str) -> DataFrame:

@@ -4,9 +4,9 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from promolens.operators.frames import aggregate, derive
-from promolens.operators.skew import ROWS_PER_SLICE, lookup_join
-from promolens.sources.scratch import materialize, materialize_measured
+from promolens.core.frames import aggregate, derive
+from promolens.core.scratch import materialize, materialize_measured
+from promolens.core.skew import ROWS_PER_SLICE, lookup_join
 
 _STEPS_PER_PLAN = 5
 

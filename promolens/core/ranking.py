@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from promolens.operators.frames import aggregate, derive, join_null_safe
-from promolens.sources.scratch import materialize
+from promolens.core.frames import aggregate, derive, join_null_safe
+from promolens.core.scratch import materialize
 
 
 def top_per_group(frame: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:

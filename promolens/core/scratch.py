@@ -4,8 +4,7 @@ import functools
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from promolens.errors import InputError
 
@@ -46,7 +45,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_measured(frame: DataFrame, purpose: str, **measures: str) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, and also evaluate aggregates over the rows as they are written."""
-    observation = Observation()
-    aggregates = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
-    return materialize(frame.observe(observation, *aggregates), purpose), observation.get
+    """Like :func:`materialize`, and also return the values of aggregates over the whole table."""
+    table = materialize(frame, purpose)
+    values = table.selectExpr(*measures.values()).first()
+    return table, dict(zip(measures, values, strict=True))

@@ -7,7 +7,7 @@ shuffle and no aggregate reuses the join's partitioning, which is seldom so here
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.operators.frames import aggregate, constant_frame, derive
+from promolens.core.frames import aggregate, constant_frame, derive
 
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 16_384

@@ -67,7 +67,7 @@ def market_code(market: str, codes: Mapping[str, str]) -> str:
 
 def without_float_suffix(cell: str) -> str:
     """The cell without the ``.0`` that spreadsheets append to whole numbers."""
-    return rf"regexp_replace({cell}, r'\.0\z', '')"
+    return f"if(endswith({cell}, '.0'), left({cell}, length({cell}) - 2), {cell})"
 
 
 def plain_id(cell: str) -> str:

@@ -1,5 +1,6 @@
 """Putting Python values and column names into Spark SQL text safely."""
 
+import json
 from collections.abc import Iterable
 from datetime import date, datetime
 
@@ -24,6 +25,11 @@ def literals(values: Iterable[str]) -> str:
     return ", ".join(map(literal, values))
 
 
+def constant(value: list | dict, data_type: str) -> str:
+    """Nested lists and dictionaries as one constant, which Spark parses once while planning."""
+    return f"from_json({literal(json.dumps(value))}, {literal(data_type)})"
+
+
 def contains_any(text: str, fragments: Iterable[str]) -> str:
     """Whether ``text`` holds one of ``fragments`` anywhere."""
     tests = [f"contains({text}, {literal(fragment)})" for fragment in fragments]

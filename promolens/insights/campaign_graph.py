@@ -5,13 +5,13 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.graphs import connected_components, page_rank
+from promolens.core.ranking import number_within
+from promolens.core.scratch import materialize, materialize_measured
+from promolens.core.skew import lookup_join
 from promolens.functions import events
-from promolens.operators.frames import aggregate, derive
-from promolens.operators.graphs import connected_components, page_rank
-from promolens.operators.ranking import number_within
-from promolens.operators.skew import lookup_join
 from promolens.schemas import KEY
-from promolens.sources.scratch import materialize, materialize_measured
 
 _EACH_LINK = "explode(array(program, target_group))"
 

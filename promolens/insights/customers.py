@@ -6,11 +6,11 @@ length follows the calendar or the catalogue and not the volume of the log.
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.ranking import top_per_group
 from promolens.functions import events
 from promolens.operators.contacts import messages
-from promolens.operators.frames import aggregate, derive
 from promolens.operators.products import per_product
-from promolens.operators.ranking import top_per_group
 from promolens.schemas import KEY
 
 

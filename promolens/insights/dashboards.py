@@ -5,15 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.core.frames import aggregate, derive, join_null_safe
+from promolens.core.ranking import top_per_group
+from promolens.core.scratch import materialize_measured
 from promolens.functions import events
 from promolens.functions.campaigns import listed_models
 from promolens.functions.sql import rate
 from promolens.operators import products
-from promolens.operators.frames import aggregate, derive, join_null_safe
 from promolens.operators.merging import without_placeholders
-from promolens.operators.ranking import top_per_group
 from promolens.schemas import COUNTERS, KEY
-from promolens.sources.scratch import materialize_measured
 
 _OPEN_RATE = rate("opened_displayed", "delivery_success")
 _CLICK_RATE = rate("clicked", "delivery_success")

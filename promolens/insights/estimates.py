@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.skew import lookup_join
 from promolens.functions import events
-from promolens.operators.frames import aggregate, derive
 from promolens.operators.kpis import FUNNEL_STAGES
 from promolens.operators.products import campaign_products
-from promolens.operators.skew import lookup_join
 from promolens.schemas import KEY
 
 # 2^13 registers or samples: a standard error of about 1.1%.

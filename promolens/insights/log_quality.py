@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.scratch import materialize
+from promolens.core.skew import lookup_join, narrow_to_keys
 from promolens.functions import events
 from promolens.functions.sql import literal, rate
-from promolens.operators.frames import aggregate, derive
-from promolens.operators.skew import lookup_join, narrow_to_keys
 from promolens.schemas import EVENT_COLUMNS, KEY
 from promolens.settings import DEFAULTS, Settings
 
@@ -129,10 +130,12 @@ def hard_bounce_resends(interactions: DataFrame) -> DataFrame:
         first_bounce="min(ia_date)",
         last_bounce="max(ia_date)",
     )
+    bounced = materialize(bounced, "hard-bounces")
     mail = dated.where(f"{events.IS_EMAIL_SEND} OR {is_open}")
+    their_mail = narrow_to_keys(mail, bounced, "customer_id")
     resent = f"{events.IS_EMAIL_SEND} AND ia_date > first_bounce"
     return aggregate(
-        lookup_join(mail, bounced, "customer_id").where("ia_date >= first_bounce"),
+        lookup_join(their_mail, bounced, "customer_id").where("ia_date >= first_bounce"),
         ["customer_id", "first_bounce", "last_bounce"],
         campaigns_after=f"count(DISTINCT if({resent}, {KEY}, NULL))",
         suppress=f"NOT bool_or({is_open} AND ia_date > last_bounce)",

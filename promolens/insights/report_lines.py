@@ -4,11 +4,11 @@ import re
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.skew import lookup_join
 from promolens.functions.campaigns import is_test
 from promolens.functions.sql import literal
 from promolens.operators import cleaning
-from promolens.operators.frames import aggregate, derive
-from promolens.operators.skew import lookup_join
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
 from promolens.sources.report_csv import ReportFiles

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.ranking import number_within
+from promolens.core.skew import lookup_join
 from promolens.functions.campaigns import listed_models
 from promolens.functions.sql import literals, rate
 from promolens.operators.batches import Batch
-from promolens.operators.frames import aggregate, derive
 from promolens.operators.merging import without_placeholders
-from promolens.operators.ranking import number_within
 from promolens.operators.review import accepted_reviews, review_cells
-from promolens.operators.skew import lookup_join
 from promolens.schemas import KEY
 from promolens.sources.rule_sheets import RuleSheet
 

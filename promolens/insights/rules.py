@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.core.frames import aggregate, evaluate_once
 from promolens.functions.patterns import JAVA_FLAGS
 from promolens.functions.sql import literal
-from promolens.operators.frames import aggregate, evaluate_once
 from promolens.operators.text_matching import creative_tags, match_creatives
 from promolens.settings import DEFAULTS, Settings
 from promolens.sources.rule_sheets import RuleSheet
@@ -13,7 +13,7 @@ from promolens.sources.rule_sheets import RuleSheet
 MIN_PRODUCT_LINE_LENGTH = 5
 
 # Java looks behind by whole characters only if the pattern itself holds one beyond U+FFFF.
-_NOT_AFTER_WORD_CHARACTER = "(?<![\\p{L}\\p{N}\N{MATHEMATICAL BOLD SMALL A}])"
+_WORD_CHARACTER = "[\\p{L}\\p{N}\N{MATHEMATICAL BOLD SMALL A}]"
 _WORD = r"r'\p{L}+'"
 
 
@@ -120,8 +120,11 @@ def rule_removal_impact(creatives: DataFrame, text_rules: RuleSheet) -> DataFram
 
 def inside_word_matches(creatives: DataFrame, text_rules: RuleSheet) -> DataFrame:
     """Tags whose product a text mentions only in the middle of words, as ``ring`` in ``spring``."""
-    guard = literal(JAVA_FLAGS + _NOT_AFTER_WORD_CHARACTER)
-    at_word_start = f"concat({guard}, '(?:', r.regex, ')')"
+    # Looking behind only after a rule's plain start lets Java skip through the text to find it.
+    start = "if(startswith(r.regex, r.prefix), r.prefix, '')"
+    at_word_start = f"""concat(
+        '{JAVA_FLAGS}', {start}, '(?<!', {literal(_WORD_CHARACTER)}, {start}, ')',
+        '(?:', substr(r.regex, length({start}) + 1), ')')"""
     matched = evaluate_once(
         match_creatives(creatives, text_rules),
         cleared=f"filter(matching_rules, r -> regexp_like(text, {at_word_start})).model",

@@ -5,9 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate
 from promolens.functions.campaigns import IS_PLACEHOLDER, LOG_SOURCE, listed_models
 from promolens.functions.sql import literal, quoted
-from promolens.operators.frames import aggregate
 from promolens.operators.merging import DETAIL_REFRESHED, HUB_REFRESHED, without_placeholders
 from promolens.schemas import KEY
 

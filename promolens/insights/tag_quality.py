@@ -4,19 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.scratch import materialize
+from promolens.core.skew import lookup_join, narrow_to_keys
 from promolens.functions.campaigns import CREATIVE_PATH, IS_EMAIL, is_recent_email, listed_models
 from promolens.functions.sql import literal
 from promolens.functions.text import path_key
 from promolens.operators import tagging
 from promolens.operators.cleaning import flag_post_purchase
-from promolens.operators.frames import aggregate, derive
 from promolens.operators.merging import without_placeholders
-from promolens.operators.skew import lookup_join, narrow_to_keys
 from promolens.operators.text_matching import match_creatives
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
 from promolens.sources.rule_sheets import RuleSheet
-from promolens.sources.scratch import materialize
 
 
 def tag_evidence(

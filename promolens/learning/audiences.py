@@ -8,14 +8,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.ranking import top_per_group
+from promolens.core.scratch import materialize, materialize_measured
+from promolens.core.skew import lookup_join, spread_if_small
 from promolens.functions import events
 from promolens.functions.sql import literal, literals
 from promolens.operators import products
-from promolens.operators.frames import aggregate, derive
-from promolens.operators.ranking import top_per_group
-from promolens.operators.skew import lookup_join, spread_if_small
 from promolens.schemas import KEY
-from promolens.sources.scratch import materialize, materialize_measured
 
 # Imagined fans who like nothing else, so that a product with few fans recommends weakly.
 SHRINKAGE = 10

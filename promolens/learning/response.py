@@ -9,14 +9,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.scratch import materialize, materialize_measured
+from promolens.core.skew import lookup_join
 from promolens.functions.campaigns import IS_EMAIL
 from promolens.functions.sql import literal
 from promolens.operators.contacts import messages
-from promolens.operators.frames import aggregate, derive
 from promolens.operators.products import campaign_products
-from promolens.operators.skew import lookup_join
 from promolens.schemas import KEY
-from promolens.sources.scratch import materialize, materialize_measured
 
 PLANNING_COLUMNS = (
     "channel",

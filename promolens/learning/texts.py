@@ -8,24 +8,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.ranking import top_per_group
+from promolens.core.scratch import materialize
+from promolens.core.skew import lookup_join, narrow_to_keys, spread_if_small
 from promolens.functions.campaigns import CREATIVE_PATH
 from promolens.functions.sql import literal
 from promolens.functions.text import normalized_text, phrases
-from promolens.operators.frames import aggregate, derive
 from promolens.operators.merging import update_matched
-from promolens.operators.ranking import top_per_group
 from promolens.operators.review import accepted_reviews
-from promolens.operators.skew import lookup_join, spread_if_small
 from promolens.operators.text_matching import match_creatives
 from promolens.schemas import KEY
 from promolens.sources.rule_sheets import RuleSheet
-from promolens.sources.scratch import materialize
 
 MAX_PHRASE_WORDS = 3
 
 # Imagined texts of other products that are added to every phrase, so that rare ones count less.
 DOUBT = 3
 MIN_RELIABILITY = 0.2
+VOTE_SHARPNESS = 6
 
 _PHRASES = "array_distinct(concat({}))".format(
     ", ".join(phrases("text", words) for words in range(1, MAX_PHRASE_WORDS + 1))
@@ -66,18 +67,22 @@ def predict_main_models(detail: DataFrame, creatives: DataFrame, cutoff: date) -
         KEY, "market_area", "model", f"(date < {literal(cutoff)} AND model != '') IS TRUE AS known"
     )
     texts = derive(_campaign_texts(campaigns, creatives), text=normalized_text("text"))
-    training = texts.where("known")
-    labels = training.groupBy("model").count()
+    texts = materialize(texts, "campaign-texts")
+    labels = texts.where("known").groupBy("model").count()
     commonest = labels.orderBy(["count", "model"], ascending=False).first()
-    evidence = _phrase_evidence(training).selectExpr("phrase", "model", "reliability")
+    evidence = _phrase_evidence(spread_if_small(texts.where("known")))
+    evidence = materialize(evidence.select("phrase", "model", "reliability"), "phrase-evidence")
 
-    mentions = texts.where("NOT known" if commonest else "false").selectExpr(
-        KEY, "model AS stored_model", f"explode_outer({_PHRASES}) AS phrase"
+    unknown = texts.where("NOT known" if commonest else "false")
+    unknown = unknown.withColumnRenamed("model", "stored_model")
+    mentions = spread_if_small(unknown).selectExpr(
+        KEY, "stored_model", f"explode({_PHRASES}) AS phrase"
     )
+    telling = lookup_join(narrow_to_keys(mentions, evidence, "phrase"), evidence, "phrase")
     votes = aggregate(
-        lookup_join(mentions, materialize(evidence, "phrase-evidence"), "phrase", "left"),
+        telling.unionByName(unknown.select(KEY, "stored_model"), allowMissingColumns=True),
         [KEY, "stored_model", "model"],
-        vote="coalesce(sum(pow(reliability, 6)), 0)",
+        vote=f"coalesce(sum(pow(reliability, {VOTE_SHARPNESS})), 0)",
         reliability="coalesce(max(reliability), 0)",
     )
     winners = aggregate(

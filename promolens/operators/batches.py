@@ -4,11 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.skew import lookup_join
 from promolens.functions.campaigns import REPORT_SOURCE, listed_models
 from promolens.functions.report_cells import plain_name
 from promolens.functions.sql import literal, quoted
-from promolens.operators.frames import aggregate, derive
-from promolens.operators.skew import lookup_join
 from promolens.schemas import DETAIL_COLUMNS, HUB_EXPORT_COLUMNS, KEY, UNEXPORTED_COLUMNS
 
 # Columns that cleaning and tagging add for their own use.

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import derive
+from promolens.core.ranking import latest_per_key
 from promolens.functions import report_cells as cells
 from promolens.functions.campaigns import is_post_purchase, is_test
 from promolens.functions.sql import literal
-from promolens.operators.frames import derive
-from promolens.operators.ranking import latest_per_key
 from promolens.schemas import COUNTERS, KEY, TABLE_COLUMNS, require_columns
 from promolens.settings import DEFAULTS, Settings
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate
 from promolens.functions import events
-from promolens.operators.frames import aggregate
 from promolens.schemas import KEY
 
 

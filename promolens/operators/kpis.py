@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.skew import narrow_to_keys
 from promolens.functions import events
 from promolens.functions.campaigns import IS_EMAIL
 from promolens.functions.sql import literal
-from promolens.operators.frames import aggregate, derive
-from promolens.operators.skew import narrow_to_keys
 from promolens.schemas import EVENT_COLUMNS, KEY, KPI_VALUES
 from promolens.settings import DEFAULTS, Settings
 

@@ -9,9 +9,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import derive
 from promolens.functions.campaigns import IS_PLACEHOLDER, LOG_SOURCE
 from promolens.functions.sql import literal, quoted
-from promolens.operators.frames import derive
 from promolens.schemas import KEY, KPI_COUNTS, KPI_VALUES
 
 # What a later report may change about a stored campaign. Its product tag is in neither list.

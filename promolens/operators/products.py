@@ -6,8 +6,8 @@ not grow with the number of campaigns, customers or events.
 
 from pyspark.sql import DataFrame
 
-from promolens.operators.frames import aggregate
-from promolens.operators.skew import lookup_join
+from promolens.core.frames import aggregate
+from promolens.core.skew import lookup_join
 from promolens.schemas import KEY
 
 LARGE_SET = 256

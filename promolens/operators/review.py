@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import derive
 from promolens.functions.sql import quoted
 from promolens.operators.batches import Batch, conflicting_rows, unanimous_rows
-from promolens.operators.frames import derive
 from promolens.operators.merging import update_matched
 from promolens.schemas import KEY, REVIEW_COLUMNS
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.skew import narrow_to_keys
 from promolens.functions.campaigns import CREATIVE_PATH, name_code
-from promolens.operators.frames import aggregate, derive
-from promolens.operators.skew import narrow_to_keys
 from promolens.operators.text_matching import text_models
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
@@ -13,6 +13,7 @@ from promolens.sources.rule_sheets import RuleSheet
 
 # Campaigns without a market have no path. Joining those on their key keeps them out of one task.
 _PATH_OR_KEY = f"coalesce(creative_path, {KEY})"
+_FILE_NAME = "substring_index(creative_path, '/', -1)"
 
 
 def tag_by_name(
@@ -27,17 +28,27 @@ def tag_by_name(
     return coded.join(F.broadcast(winners), "name_code", "left")
 
 
-def tag_by_text(
+def candidate_creatives(campaigns: DataFrame, creatives: DataFrame, eligible: str) -> DataFrame:
+    """Drop, in the scan, most texts that are not named after an ``eligible`` campaign."""
+    wanted = campaigns.where(eligible).selectExpr(f"concat({KEY}, '.txt') AS creative_path")
+    named = (derive(side, file_name=_FILE_NAME) for side in (creatives, wanted))
+    return narrow_to_keys(*named, "file_name").drop("file_name")
+
+
+def match_texts(
     campaigns: DataFrame, creatives: DataFrame, text_rules: RuleSheet, eligible: str
 ) -> DataFrame:
-    """Add ``creative_path`` and ``text_models``, the products in the campaign's e-mail.
+    """The one pass over the e-mail texts: what :func:`text_models` finds in the candidates.
 
-    The list is null unless the campaign meets the SQL condition ``eligible`` and a rule matches
-    its text. Texts of other campaigns are dropped before matching, and only tags are shuffled.
+    ``eligible`` is the SQL condition under which a campaign is tagged by its text.
     """
+    return text_models(candidate_creatives(campaigns, creatives, eligible), text_rules)
+
+
+def tag_by_text(campaigns: DataFrame, matched_texts: DataFrame, eligible: str) -> DataFrame:
+    """Add ``creative_path`` and, where eligible and a rule matched there, ``text_models``."""
     located = derive(campaigns, creative_path=CREATIVE_PATH)
-    wanted = narrow_to_keys(creatives, located.where(eligible), "creative_path")
-    found = text_models(wanted, text_rules).toDF("_path", "_models")
+    found = matched_texts.selectExpr("creative_path AS _path", "text_models AS _models")
     joined = located.join(found, F.expr(f"{_PATH_OR_KEY} = _path"), "left")
     models = f"CASE WHEN {eligible} AND creative_path IS NOT NULL THEN _models END"
     return derive(joined, text_models=models).drop("_path", "_models")
@@ -67,6 +78,18 @@ def reconcile(campaigns: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return derive(chosen, all_models=all_models).drop("_offered")
 
 
+def combine_tags(
+    campaigns: DataFrame,
+    matched_texts: DataFrame,
+    name_rules: RuleSheet,
+    eligible: str,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Tag campaigns by name and from the result of :func:`match_texts`, and reconcile the two."""
+    by_text = tag_by_text(campaigns, matched_texts, eligible)
+    return reconcile(tag_by_name(by_text, name_rules, settings), settings)
+
+
 def tag_campaigns(
     campaigns: DataFrame,
     creatives: DataFrame,
@@ -76,22 +99,23 @@ def tag_campaigns(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Tag cleaned campaigns both ways and reconcile the results. Untagged campaigns stay."""
-    by_text = tag_by_text(campaigns, creatives, text_rules, eligible)
-    return reconcile(tag_by_name(by_text, name_rules, settings), settings)
+    matched_texts = match_texts(campaigns, creatives, text_rules, eligible)
+    return combine_tags(campaigns, matched_texts, name_rules, eligible, settings)
+
 
+def missing_creatives(campaigns: DataFrame, texts: DataFrame, eligible: str) -> DataFrame:
+    """Eligible campaigns without a text, the ``reason``, and where a misfiled one was found.
 
-def missing_creatives(campaigns: DataFrame, creatives: DataFrame, eligible: str) -> DataFrame:
-    """Eligible campaigns without a text, the ``reason``, and where a misfiled one was found."""
-    files = creatives.selectExpr("creative_path AS _path", "text != '' AS _has_text")
+    ``texts`` tells for each candidate's ``creative_path`` whether it ``has_text``.
+    """
+    files = texts.selectExpr("creative_path AS _path", "has_text")
     misfiled = aggregate(
-        files.where("_has_text"),
-        ["substring_index(_path, '/', -1) AS _file_name"],
-        found_at="min(_path)",
+        texts.where("has_text"), [f"{_FILE_NAME} AS _file_name"], found_at="min(creative_path)"
     )
     reason = """CASE
         WHEN creative_path IS NULL THEN 'no_market'
         WHEN _path IS NULL THEN 'absent'
-        WHEN _has_text IS NOT TRUE THEN 'empty' END"""
+        WHEN has_text IS NOT TRUE THEN 'empty' END"""
     return (
         campaigns.where(eligible)
         .selectExpr(KEY, f"{CREATIVE_PATH} AS creative_path")

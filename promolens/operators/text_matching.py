@@ -10,21 +10,19 @@ from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import derive, evaluate_once
+from promolens.core.skew import spread_if_small
 from promolens.functions.patterns import JAVA_FLAGS, required_prefix, to_java
+from promolens.functions.sql import constant
 from promolens.functions.text import normalized_text
-from promolens.operators.frames import constant, derive, evaluate_once
-from promolens.operators.skew import spread_if_small
 from promolens.sources.rule_sheets import RuleSheet
 
+HAS_TEXT = "text != '' AS has_text"
+
 _GATE_LENGTH = 3
 _RULE_GROUPS_TYPE = """array<struct<gate: string, rules: array<struct<
     rule_order: bigint, model: string, anchor: string, prefix: string, regex: string>>>>"""
 
-_MATCHING_RULES = f"""sort_array(filter(
-    flatten(filter(rule_groups, g -> text != '' AND contains(text, g.gate)).rules),
-    r -> contains(text, r.prefix)
-        AND (r.prefix = r.regex OR regexp_like(text, concat('{JAVA_FLAGS}', r.regex)))))"""
-
 # regexp_instr would count an emoji as two characters. The length of what precedes does not.
 _MATCH_OFFSET = rf"""length(
     regexp_extract(text, concat(r'{JAVA_FLAGS}\A(?s:.*?)(?=', r.regex, ')'), 0))"""
@@ -59,6 +57,14 @@ def _rule_groups(text_rules: RuleSheet) -> list[dict]:
     ]
 
 
+def _matching_rules(text_rules: RuleSheet) -> str:
+    groups = constant(_rule_groups(text_rules), _RULE_GROUPS_TYPE)
+    return f"""sort_array(filter(
+        flatten(filter({groups}, g -> text != '' AND contains(text, g.gate)).rules),
+        r -> contains(text, r.prefix)
+            AND (r.prefix = r.regex OR regexp_like(text, concat('{JAVA_FLAGS}', r.regex)))))"""
+
+
 def match_creatives(creatives: DataFrame, text_rules: RuleSheet) -> DataFrame:
     """Each creative with its ``text`` normalised, and three arrays.
 
@@ -70,11 +76,9 @@ def match_creatives(creatives: DataFrame, text_rules: RuleSheet) -> DataFrame:
     """
     return (
         derive(spread_if_small(creatives), text=normalized_text("text"))
-        .withColumn("rule_groups", constant(_rule_groups(text_rules), _RULE_GROUPS_TYPE))
-        .transform(evaluate_once, matching_rules=_MATCHING_RULES)
+        .transform(evaluate_once, matching_rules=_matching_rules(text_rules))
         .transform(evaluate_once, matches=_MATCHES)
         .transform(evaluate_once, tags=_TAGS)
-        .drop("rule_groups")
     )
 
 
@@ -99,7 +103,7 @@ def creative_tags(matched: DataFrame, *carried: str) -> DataFrame:
 
 
 def text_models(creatives: DataFrame, text_rules: RuleSheet) -> DataFrame:
-    """``(creative_path, text_models)``: each creative's products in rank order, null for none."""
+    """Per ``creative_path``: whether it ``has_text``, and its ranked ``text_models`` or null."""
     return match_creatives(creatives, text_rules).selectExpr(
-        "creative_path", "if(size(tags) > 0, tags.model, NULL) AS text_models"
+        "creative_path", HAS_TEXT, "if(size(tags) > 0, tags.model, NULL) AS text_models"
     )

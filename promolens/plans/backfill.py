@@ -6,19 +6,19 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.scratch import materialize
 from promolens.errors import InputError
 from promolens.functions.campaigns import is_recent_email
 from promolens.functions.sql import literal
 from promolens.operators import cleaning, tagging
 from promolens.operators.batches import batch_from_tagged
-from promolens.operators.frames import aggregate, derive
 from promolens.plans.publishing import MERGES
 from promolens.plans.warehouse import HUB, check_snapshot_is_free, snapshot_table
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
 from promolens.sources.report_csv import ReportFiles
 from promolens.sources.rule_sheets import RuleSheet
-from promolens.sources.scratch import materialize
 from promolens.sources.store import Store, Version
 
 logger = logging.getLogger(__name__)

@@ -4,15 +4,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate
+from promolens.core.scratch import materialize_measured
 from promolens.functions.events import IS_COUNTED
 from promolens.functions.sql import literal
-from promolens.operators.frames import aggregate
 from promolens.operators.kpis import campaign_kpis, recent_campaigns
 from promolens.operators.merging import merge_performance, write_back_performance
 from promolens.plans.warehouse import DETAIL, PERFORMANCE
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
-from promolens.sources.scratch import materialize_measured
 from promolens.sources.store import Store, Version
 
 LOG_MARK = "log_counted_through"

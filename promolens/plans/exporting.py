@@ -6,11 +6,12 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.core.frames import derive
+from promolens.core.scratch import materialize
 from promolens.functions.campaigns import is_recent_email
 from promolens.functions.sql import literal
 from promolens.operators import cleaning, review, tagging
 from promolens.operators.batches import Batch, batch_from_tagged
-from promolens.operators.frames import derive
 from promolens.schemas import KEY
 from promolens.session import side_by_side
 from promolens.settings import DEFAULTS, Settings
@@ -58,18 +59,23 @@ class TaggingRun:
             self.settings,
         )
 
-    def side_outputs(self) -> dict[str, DataFrame]:
-        """The input that could not be used, for somebody to follow up."""
+    def outputs(self) -> dict[str, DataFrame]:
+        """The tagged campaigns and, for somebody to follow up, the input that could not be used.
+
+        The e-mail texts are scanned once, right away, for both the tags and the missing texts.
+        """
+        campaigns, eligible, settings = self.campaigns, self.eligible, self.settings
+        texts = tagging.match_texts(campaigns, self.creatives, self.text_rules, eligible)
+        texts = materialize(texts, "matched-texts")
         by_name, by_text = (
             derive(sheet.frame(sheet.ignored), sheet=literal(kind))
             for kind, sheet in (("name", self.name_rules), ("text", self.text_rules))
         )
         outputs = {
-            IGNORED_RULES: by_name.union(by_text),
+            TAGGED: tagging.combine_tags(campaigns, texts, self.name_rules, eligible, settings),
+            MISSING_CREATIVES: tagging.missing_creatives(campaigns, texts, eligible),
             REJECTED_LINES: cleaning.rejected_lines(self.report.lines),
-            MISSING_CREATIVES: tagging.missing_creatives(
-                self.campaigns, self.creatives, self.eligible
-            ),
+            IGNORED_RULES: by_name.union(by_text),
         }
         if self.report.unreadable_files is not None:
             outputs[UNREADABLE_FILES] = self.report.unreadable_files
@@ -94,7 +100,7 @@ def export_batch(export: Store, run: TaggingRun) -> None:
     Together they replace everything that the export held. The folder of the sheet is kept in
     ``export.notes[REVIEW_SHEET]``.
     """
-    written = export.write_all({TAGGED: run.tagged(), **run.side_outputs()})
+    written = export.write_all(run.outputs())
     tagged = export.scan(written[TAGGED])
     tables, sheet = side_by_side(
         export.spark,

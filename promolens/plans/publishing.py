@@ -14,6 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from promolens.core.scratch import materialize
 from promolens.errors import InputError
 from promolens.operators import merging
 from promolens.operators.batches import Batch, conflicting_rows, split_batch, unanimous_rows
@@ -28,7 +29,6 @@ from promolens.plans.warehouse import (
 )
 from promolens.session import side_by_side
 from promolens.settings import DEFAULTS, Settings
-from promolens.sources.scratch import materialize
 from promolens.sources.store import Store, Version
 
 logger = logging.getLogger(__name__)

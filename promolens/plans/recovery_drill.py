@@ -5,8 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate
 from promolens.functions.sql import literals
-from promolens.operators.frames import aggregate
 from promolens.plans.publishing import Publication, publish
 from promolens.plans.warehouse import BRIDGE, HUB, TABLE_KINDS, snapshot_table
 from promolens.schemas import KEY

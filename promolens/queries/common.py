@@ -5,11 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.core.scratch import scratch_folder
 from promolens.plans.exporting import TaggingRun
 from promolens.plans.reporting import Inputs, load_tagging_run
 from promolens.plans.warehouse import TABLE_KINDS, create_warehouse
 from promolens.sources.rule_sheets import RuleSheet, load_name_rules, load_text_rules
-from promolens.sources.scratch import scratch_folder
 from promolens.sources.store import Store
 from promolens.sources.tables import read_table, table_path
 

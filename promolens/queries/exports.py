@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.core.scratch import scratch_folder
 from promolens.insights import reviewing
 from promolens.operators import batches, cleaning
 from promolens.plans import exporting
@@ -17,7 +18,6 @@ from promolens.queries.common import (
     text_rules_of,
 )
 from promolens.schemas import KEY
-from promolens.sources.scratch import scratch_folder
 from promolens.sources.sheets import read_sheet
 from promolens.sources.store import Store
 from promolens.sources.tables import read_table, read_tables

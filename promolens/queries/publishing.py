@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.core.scratch import scratch_folder
 from promolens.insights import stored_tables
 from promolens.plans import backfill, reporting
 from promolens.plans.publishing import MERGES, Publication, Step, load_staging, publish
@@ -28,7 +29,6 @@ from promolens.queries.common import (
     text_rules_of,
 )
 from promolens.sources.reports import read_report_files
-from promolens.sources.scratch import scratch_folder
 from promolens.sources.store import Store
 from promolens.sources.tables import read_table, read_tables, table_path
 

@@ -5,14 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.core.scratch import scratch_folder
 from promolens.operators.kpis import recent_campaigns
 from promolens.queries.common import LAST_RUN, REPORTING_DATE, name_rules_of, text_rules_of
 from promolens.schemas import COUNTERS, KEY, KPI_VALUES
-from promolens.sources.scratch import scratch_folder
 from promolens.sources.tables import read_table, table_path
 from promolens.streaming import engagement, tagging
 from promolens.streaming.arrivals import stream_table
-from promolens.streaming.core import LiveTable, StreamJob
+from promolens.streaming.jobs import LiveTable, StreamJob
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.core.scratch import materialize
 from promolens.functions.campaigns import is_recent_email
 from promolens.insights import tag_quality
 from promolens.operators import cleaning, tagging, text_matching
@@ -33,21 +34,22 @@ def tag_by_text(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -
     report, creatives = read_tables(spark, data_dir, "campaign_report", "creatives")
     rules = text_rules_of(spark, data_dir)
     campaigns, eligible = cleaning.clean_report(report), is_recent_email(last_run, DEFAULTS)
-    tagged = tagging.tag_by_text(campaigns, creatives, rules, eligible)
+    texts = materialize(tagging.match_texts(campaigns, creatives, rules, eligible), "matched-texts")
+    tagged = tagging.tag_by_text(campaigns, texts, eligible)
     tags = tagged.where("text_models IS NOT NULL").selectExpr(
         KEY,
         "creative_path",
         "text_models[0] AS main_model",
         "array_join(text_models, ',') AS all_models",
     )
-    missing = tagging.missing_creatives(campaigns, creatives, eligible)
+    missing = tagging.missing_creatives(campaigns, texts, eligible)
     return stored("text_tags", tags, {MISSING_CREATIVES: missing})
 
 
 def tag_campaigns(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
     """Each campaign's final tags. Rejected lines and missing creatives are written beside them."""
-    run = tagging_run(spark, data_dir, last_run)
-    tagged = stored(TAGGED, run.tagged(), run.side_outputs())
+    outputs = tagging_run(spark, data_dir, last_run).outputs()
+    tagged = stored(TAGGED, outputs.pop(TAGGED), outputs)
     tags = ("name_model", "main_model", "model", "all_models")
     return tagged.selectExpr(KEY, "market_area", "channel", "date", "ppc", *tags)
 
@@ -55,8 +57,10 @@ def tag_campaigns(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN)
 def missing_creatives(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
     """Recent e-mail campaigns whose text is absent, empty or filed in the wrong place."""
     report, creatives = read_tables(spark, data_dir, "campaign_report", "creatives")
-    eligible = is_recent_email(last_run, DEFAULTS)
-    return tagging.missing_creatives(cleaning.clean_report(report), creatives, eligible)
+    campaigns, eligible = cleaning.clean_report(report), is_recent_email(last_run, DEFAULTS)
+    candidates = tagging.candidate_creatives(campaigns, creatives, eligible)
+    texts = materialize(candidates.selectExpr("creative_path", text_matching.HAS_TEXT), "texts")
+    return tagging.missing_creatives(campaigns, texts, eligible)
 
 
 def unclaimed_creatives(spark: SparkSession, data_dir: str) -> DataFrame:

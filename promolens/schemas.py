@@ -8,6 +8,7 @@ from promolens.errors import InputError
 
 KEY = "campaign_key"
 
+# The report's columns: those that describe a campaign, those that no export keeps, and counters.
 DESCRIPTIVE_COLUMNS = (
     "campaign_start",
     "campaign_end",
@@ -37,6 +38,7 @@ COUNTERS = (
 )
 REPORT_COLUMNS = (*DESCRIPTIVE_COLUMNS, *UNEXPORTED_COLUMNS, *COUNTERS)
 
+# The columns of the stored detail, hub and performance tables.
 DETAIL_COLUMNS = (
     KEY,
     *DESCRIPTIVE_COLUMNS,

@@ -14,6 +14,8 @@ _SESSION_DEFAULTS = {
     # A run generates hundreds of classes. Keep them, and share them with the sessions of streams.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM only ever interprets a method longer than this, so let Spark split such a stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # E-mail texts are tiny files. The default of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
 }

@@ -10,9 +10,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import evaluate_once
 from promolens.functions.report_cells import column_name, null_if_missing
 from promolens.functions.sql import literal, literals, quoted
-from promolens.operators.frames import evaluate_once
 from promolens.schemas import REPORT_COLUMNS
 
 PREAMBLE_LINES = 5

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.scratch import materialize
+from promolens.core.skew import lookup_join
 from promolens.functions.sql import literal
-from promolens.operators.frames import aggregate, derive
-from promolens.operators.skew import lookup_join
 from promolens.sources.files import relative_file_path
 from promolens.sources.report_csv import PREAMBLE_LINES, QUOTED_RUNS, ReportFiles
-from promolens.sources.scratch import materialize
 
 CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 

@@ -4,11 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.core.scratch import materialize
 from promolens.errors import InputError
 from promolens.schemas import REPORT_COLUMNS
 from promolens.sources.report_csv import FILE_COLUMNS, ReportFiles, from_contents
 from promolens.sources.report_folder import read_report_folder
-from promolens.sources.scratch import materialize
 from promolens.sources.tables import is_parquet, read_checked
 
 MAX_REPORT_COLUMNS = 1000

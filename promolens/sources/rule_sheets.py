@@ -8,9 +8,9 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolens.core.frames import constant_frame
 from promolens.errors import InputError
 from promolens.functions.patterns import JAVA_FLAGS, required_prefix, to_java
-from promolens.operators.frames import constant_frame
 from promolens.schemas import RULE_COLUMNS, require_columns
 from promolens.sources.sheets import read_sheet
 from promolens.sources.tables import is_parquet

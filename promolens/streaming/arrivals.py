@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from promolens.operators.frames import derive
+from promolens.core.frames import derive
 from promolens.schemas import table_schema
 from promolens.sources.creatives import TEXT_FILES
 from promolens.sources.files import FileSystem, relative_file_path

@@ -2,19 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate, derive
+from promolens.core.skew import narrow_to_keys
 from promolens.functions import events
 from promolens.operators import kpis
-from promolens.operators.frames import aggregate, derive
-from promolens.operators.skew import narrow_to_keys
 from promolens.schemas import EVENT_COLUMNS, KEY
 from promolens.sources.store import Store
-from promolens.streaming.core import LiveTable, StreamJob, first_sightings
+from promolens.streaming.jobs import LiveTable, StreamJob, first_sightings
 
 EVENTS = LiveTable("events")
 CAMPAIGN_KPIS = LiveTable("campaign_kpis", [KEY])
 ROLLING_ENGAGEMENT = LiveTable("rolling_engagement", ["market_area", "channel", "window_end"])
 ATTRIBUTED_CLICKS = LiveTable("attributed_clicks", ["customer_id", KEY, "ia_type", "click_date"])
 DAILY_BOUNCES = LiveTable("daily_bounces", [KEY, "ia_date"])
+TABLES = (EVENTS, CAMPAIGN_KPIS, ROLLING_ENGAGEMENT, ATTRIBUTED_CLICKS, DAILY_BOUNCES)
+
 INCOMPLETE_EVENTS = "incomplete_events"
 
 ROLLING_DAYS = 7

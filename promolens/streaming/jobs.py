@@ -4,19 +4,22 @@ No job sets a watermark, because events that arrive weeks late must still count.
 only grows, and is kept on disk by RocksDB rather than on the heap.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from promolens.operators.frames import aggregate, derive, join_null_safe
-from promolens.operators.ranking import latest_per_key
+from promolens.core.frames import aggregate, derive, join_null_safe
+from promolens.core.ranking import latest_per_key
 from promolens.sources.store import Store
 
 MAX_TABLE_PARTS = 16
 
 _LAST_BATCH = "last_batch"
+_STARTING = threading.Lock()
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -146,12 +149,23 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-        _prefer_state_on_disk(self.spark)
-        self.queries.append(writer.trigger(**trigger).start())
-
-
-def _prefer_state_on_disk(spark: SparkSession) -> None:
-    """Fill in the state store settings that the session has left open."""
-    for setting, value in _STATE_SETTINGS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+        with _stream_settings(self.spark):
+            self.queries.append(writer.trigger(**trigger).start())
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session has left open, while a starting stream copies them."""
+    preferred = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never merged, and each is a database of its own.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        left_open = [setting for setting in preferred if spark.conf.get(setting, None) is None]
+        for setting in left_open:
+            spark.conf.set(setting, preferred[setting])
+        try:
+            yield
+        finally:
+            for setting in left_open:
+                spark.conf.unset(setting)

@@ -4,24 +4,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from promolens.core.frames import aggregate
+from promolens.core.ranking import latest_per_key
 from promolens.functions.campaigns import CREATIVE_PATH, is_recent_email
 from promolens.functions.text import path_key
 from promolens.operators import cleaning, tagging
-from promolens.operators.frames import aggregate
-from promolens.operators.ranking import latest_per_key
 from promolens.operators.text_matching import text_models
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
 from promolens.sources import report_csv
 from promolens.sources.rule_sheets import RuleSheet
 from promolens.sources.store import Store
-from promolens.streaming.core import LiveTable, StreamJob
+from promolens.streaming.jobs import LiveTable, StreamJob
 
 CREATIVE_TAGS = LiveTable("creative_tags", ["creative_path"])
 CAMPAIGN_TAGS = LiveTable("campaign_tags", [KEY], precedence=["src_order"])
 REPORTED_CAMPAIGNS = LiveTable(
     "reported_campaigns", [KEY], precedence=["run_date", "file_path", "record_no"]
 )
+TABLES = (CREATIVE_TAGS, CAMPAIGN_TAGS, REPORTED_CAMPAIGNS)
+
 REJECTED_LINES = "rejected_lines"
 UNREADABLE_FILES = "unreadable_files"
 

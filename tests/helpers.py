@@ -91,10 +91,15 @@ def bag(found):
     )
 
 
+def plan_of(result):
+    """The current physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(result):
     """The physical plan as it ran."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(result)
 
 
 class Statements:

@@ -46,6 +46,11 @@ def inputs(spark, tmp_path):
     }
 
 
+def one_click(folder):
+    log = [("u1", "00001", "CLICK_THROUGH", DAY, datetime(2024, 12, 31))]
+    return write_table(folder / "log.parquet", "interactions", log)
+
+
 def edit_in_place(sheet_folder, key, **changes):
     for path in Path(sheet_folder.removeprefix("file:")).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
@@ -60,8 +65,7 @@ def edit_in_place(sheet_folder, key, **changes):
 def test_export_review_and_publish(spark, inputs, tmp_path, capsys):
     dated = {"exports": inputs["exports"], "reporting_date": DAY}
     warehouse = tmp_path / "warehouse"
-    log = [("u1", "00001", "CLICK_THROUGH", DAY, datetime(2024, 12, 31))]
-    log_path = write_table(tmp_path / "log.parquet", "interactions", log)
+    log_path = one_click(tmp_path)
 
     assert promolens("init", warehouse=warehouse) == 0
     assert promolens("export", **inputs) == 0
@@ -90,6 +94,33 @@ def test_export_review_and_publish(spark, inputs, tmp_path, capsys):
     assert "confirm to replace it" in capsys.readouterr().err
 
 
+def test_catch_up_from_dated_folders_then_compare_and_refresh(spark, inputs, tmp_path, capsys):
+    first = date(2024, 12, 15)
+    for day, clicked in ((first, 3), (DAY, 4)):
+        line = {"campaign_id": "1", "campaign": "C_NOVA9", "clicked": clicked}
+        write_text(tmp_path / f"backlog/{day}/report.csv", export_text([line]))
+    tagging_inputs = {name: inputs[name] for name in ("creatives", "name_rules", "text_rules")}
+    warehouse, changes = tmp_path / "warehouse", tmp_path / "changes"
+
+    promolens("init", warehouse=warehouse)
+    promolens("catch-up", reports=tmp_path / "backlog", warehouse=warehouse, **tagging_inputs)
+    assert "published: 2024-12-15, 2024-12-31" in capsys.readouterr().out
+    promolens("diff", warehouse=warehouse, since=first, until=DAY, output=changes)
+    assert rows(spark.read.parquet(str(changes))) == [("00001", "clicked", "changed", "3", "4")]
+
+    promolens("refresh", warehouse=warehouse, interactions=one_click(tmp_path), incremental=True)
+    detail = Store(spark, str(warehouse)).read("detail")
+    assert rows(detail, "model", "clicked", "source") == [("Nova 9", 1, "interactions")]
+
+
+def test_a_stream_catches_up_and_its_table_can_be_shown(spark, tmp_path, capsys):
+    watched = {"interactions": one_click(tmp_path), "store": tmp_path / "clicks"}
+    assert promolens("watch-log", job="kpis", **watched) == 1
+    assert promolens("watch-log", job="clicks", **watched) == 0
+    assert promolens("show", store=tmp_path / "clicks", table="attributed_clicks") == 0
+    assert "00001|CLICK_THROUGH|2024-12-31" in capsys.readouterr().out
+
+
 def test_a_faulty_rule_sheet_stops_a_run_before_any_output(inputs, tmp_path, capsys):
     inputs["report"] = write_table(tmp_path / "report.parquet", "campaign_report", [])
     write_text(tmp_path / "texts.csv", "Regex,Model\nring,Ring\n")

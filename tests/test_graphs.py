@@ -6,9 +6,9 @@ from itertools import count, pairwise
 
 import pytest
 
+from promolens.core import graphs
 from promolens.functions.events import CLICKS
 from promolens.insights import campaign_graph
-from promolens.operators import graphs
 from tests.awkward import awkward_tables
 from tests.helpers import frame, rows, table
 

@@ -1,11 +1,12 @@
 """Every named query that has a SQL statement returns exactly the rows of that statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from promolens.queries import catalog
-from tests.helpers import Statements, bag
+from tests.helpers import Statements, bag, plan_of
 
 STATED = [name for name in catalog.named_queries() if name in catalog.statements()]
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -19,7 +20,7 @@ def outcomes(request):
 
     def run(name):
         result = catalog.named_queries()[name](spark, folder)
-        return result.dtypes, bag(result.collect())
+        return result.dtypes, bag(result.collect()), plan_of(result)
 
     selected = [
         item.callspec.params["name"]
@@ -35,8 +36,9 @@ def outcomes(request):
 def test_query_matches_its_statement(outcomes, name):
     results, statements = outcomes
     expected = statements.result(name)
-    columns, found = results[name].result()
+    columns, found, plan = results[name].result()
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert columns == list(zip(expected.columns, types, strict=True))
     assert found == bag(expected.fetchall())
     assert found, "a comparison of no rows shows nothing"
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow|SinglePartition", plan)

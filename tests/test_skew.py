@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from promolens.core import skew
+from promolens.core.ranking import number_within
 from promolens.insights.reviewing import audit_sample
-from promolens.operators import skew
-from promolens.operators.ranking import number_within
-from tests.helpers import bag, rows, table
+from promolens.operators import products
+from tests.helpers import bag, frame, rows, table
 
 ROWS = 3000
 
@@ -52,6 +53,12 @@ def test_narrowing_by_buckets_never_loses_a_wanted_key(session, monkeypatch):
     assert len(kept) < ROWS / 4
 
 
+def test_pairs_of_a_large_set_are_all_counted(session, monkeypatch):
+    monkeypatch.setattr(products, "LARGE_SET", 2)
+    sets = frame(session, "models ARRAY<STRING>, owners BIGINT", [([*"abc"], 1), ([*"ac"], 5)])
+    assert rows(products.co_occurrences(sets)) == [("a", "b", 1), ("a", "c", 6), ("b", "c", 1)]
+
+
 def test_numbering_spans_tasks_without_gaps(session):
     numbered = number_within(skewed_facts(session), ["key"], F.desc("id"))
     sizes, so_far, expected = Counter(map(key_of, range(ROWS))), Counter(), []

@@ -2,8 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from promolens.core import scratch
 from promolens.errors import ConcurrentWriteError, InputError
-from promolens.sources import scratch
 from promolens.sources.store import Store
 from tests.helpers import rows
 

@@ -11,8 +11,8 @@ from promolens.operators.kpis import recent_campaigns
 from promolens.queries.common import LAST_RUN, REPORTING_DATE, name_rules_of, text_rules_of
 from promolens.sources.store import Store
 from promolens.sources.tables import read_table
-from promolens.streaming import arrivals, core, engagement, tagging
-from promolens.streaming.core import LiveTable, StreamJob
+from promolens.streaming import arrivals, engagement, jobs, tagging
+from promolens.streaming.jobs import LiveTable, StreamJob
 from tests.awkward import awkward_tables
 from tests.helpers import (
     Statements,
@@ -125,10 +125,11 @@ def test_a_replayed_batch_counts_once_and_an_alert_can_be_withdrawn(spark, tmp_p
 
     arrive(2, "EMAIL_OUTBOUND", range(201)).wait()
     assert rows(job.read(engagement.DAILY_BOUNCES), *figures) == [(201, 20, False)]
+    assert any(tmp_path.rglob("*.changelog")), "state should be kept by RocksDB"
 
 
 def test_folding_the_parts_of_a_table_keeps_its_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(core, "MAX_TABLE_PARTS", 2)
+    monkeypatch.setattr(jobs, "MAX_TABLE_PARTS", 2)
     store, latest = Store(spark, str(tmp_path)), LiveTable("t", ["id"], precedence=["rank"])
     arrived = [[(1, 5, "kept"), (2, 1, "old")], [(1, 4, "late")], [(2, 1, "new")], [(1, 3, "last")]]
     for number, batch in enumerate(arrived):

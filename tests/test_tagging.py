@@ -82,10 +82,11 @@ def test_only_recent_emails_get_text_tags_and_gaps_are_explained(spark):
     creatives = table(spark, "creatives", [*texts, ("00006", "a ring")])
     eligible = is_recent_email(date(2024, 12, 15), DEFAULTS)
 
-    tagged = tagging.tag_by_text(campaigns, creatives, text_rules(spark, ("ring", "R")), eligible)
+    matched = tagging.match_texts(campaigns, creatives, text_rules(spark, ("ring", "R")), eligible)
+    tagged = tagging.tag_by_text(campaigns, matched, eligible)
     lists = [models for _, models in rows(tagged, "src_order", "text_models")]
     assert lists == [["R"], None, ["R"], None, None, None, None]
-    assert rows(tagging.missing_creatives(campaigns, creatives, eligible)) == [
+    assert rows(tagging.missing_creatives(campaigns, matched, eligible)) == [
         ("00005", "th/00005.txt", "absent", "sg/00005.txt"),
         ("00006", None, "no_market", None),
         ("00007", "sg/00007.txt", "empty", None),

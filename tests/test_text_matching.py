@@ -98,7 +98,8 @@ def test_an_empty_sheet_tags_nothing(spark):
 
 
 def test_a_filter_on_tags_does_not_repeat_the_matching(spark):
-    matched = match_creatives(creatives(spark, ["a"]), text_rules(spark, ("a+", "A")))
+    matched = match_creatives(creatives(spark, ["a"]), text_rules(spark, ("a+", "Anvil")))
     plan = final_plan(matched.where("size(tags) > 0").select("tags"))
     assert plan.count("RLIKE") == 1
     assert "Join" not in plan
+    assert not re.search("Project .*Anvil", plan), "the rules would be copied into every row"
