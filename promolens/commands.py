@@ -119,6 +119,8 @@ def export(
     inputs = reporting.Inputs(report, creatives, name_rules, text_rules)
     store = exporting.open_export(spark, exports, reporting_date)
     exporting.export_batch(store, reporting.load_tagging_run(spark, inputs, last_run, settings))
+    for table in sorted(store.versions):
+        print(f"{table}: {store.read(table).count()} rows")
     print(f"review sheet: {store.notes[exporting.REVIEW_SHEET]}")
 
 

@@ -1,6 +1,7 @@
 """Shorthands for DataFrame steps whose expressions are written as SQL text."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def evaluate_once(frame: DataFrame, **expressions: str) -> DataFrame:
     return frame.selectExpr("*", f"inline(array(named_struct({fields})))")
 
 
+def stack(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows under all columns. Grouping this by key is a full join of them in one shuffle."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join on ``keys`` in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

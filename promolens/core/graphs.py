@@ -10,17 +10,21 @@ from promolens.core.skew import ROWS_PER_SLICE, lookup_join
 
 _STEPS_PER_PLAN = 5
 
+# Under one hash a star collapses in two passes. With a new hash each pass, it would only halve.
+_PASSES_PER_HASH = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every end of the undirected edges ``(a, b)``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass renames every node
     after the neighbour with the least hash and drops the edges that became loops. The graph
-    shrinks by a constant factor each time, however long its chains are.
+    shrinks geometrically, however long its chains are.
     """
     edges = materialize(edges.distinct(), "edges")
     renamings = []
-    for seed in count():
+    for step in count():
+        seed = step // _PASSES_PER_HASH
         lots = [f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in "ab"]
         renaming = aggregate(
             derive(edges, node="explode(array(a, b))"),

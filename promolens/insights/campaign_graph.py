@@ -1,11 +1,10 @@
 """Campaigns as a network: linked by shared programs and target groups, or by customers' clicks."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 
-from promolens.core.frames import aggregate, derive
+from promolens.core.frames import aggregate, derive, stack
 from promolens.core.graphs import connected_components, page_rank
 from promolens.core.ranking import number_within
 from promolens.core.scratch import materialize, materialize_measured
@@ -84,7 +83,7 @@ def propagate_tags(detail: DataFrame) -> DataFrame:
         if not outcome["tagged"]:
             break
     results.append(derive(state, tagged_round="int(NULL)"))
-    return reduce(DataFrame.unionByName, results).select(KEY, "model", "tagged_round", "votes")
+    return stack(results).select(KEY, "model", "tagged_round", "votes")
 
 
 def journey_rank(interactions: DataFrame) -> DataFrame:

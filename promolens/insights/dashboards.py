@@ -5,9 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.core.frames import aggregate, derive, join_null_safe
+from promolens.core.frames import aggregate, derive, stack
 from promolens.core.ranking import top_per_group
-from promolens.core.scratch import materialize_measured
+from promolens.core.scratch import materialize, materialize_measured
+from promolens.core.skew import lookup_join
 from promolens.functions import events
 from promolens.functions.campaigns import listed_models
 from promolens.functions.sql import rate
@@ -111,33 +112,35 @@ def model_co_promotion(bridge: DataFrame) -> DataFrame:
 def model_reach(interactions: DataFrame, bridge: DataFrame) -> DataFrame:
     """Exact numbers of customers who got, opened and clicked each product, by month and overall.
 
-    The log is shuffled once, down to a row per product, month and customer. The overall figures
-    are rolled up from those rows, since a customer of several months counts once.
+    A customer's products are bits, 64 to a row, so a campaign with many products multiplies its
+    events little. The overall figures are rolled up from the monthly rows of each customer.
     """
     stages = {"reached": events.IS_DELIVERY, "opened": events.IS_OPEN, "clicked": events.IS_CLICK}
     log = interactions.where(
-        f"{events.HAS_CUSTOMER_AND_DATE} AND {events.IS_DELIVERY_OR_RESPONSE}"
+        f"{events.IS_COMPLETE} AND {events.IS_DELIVERY_OR_RESPONSE}"
     ).selectExpr(
         KEY,
         "customer_id",
         "trunc(ia_date, 'month') AS month",
         *(f"{test} AS {stage}" for stage, test in stages.items()),
     )
-    ever = {stage: f"bool_or({stage})" for stage in stages}
-    promoted = products.per_product(log, bridge)
-    monthly = aggregate(promoted, ["model", "month", "customer_id"], **ever)
-    overall = aggregate(monthly, ["model", "customer_id"], **ever)
-    customers = aggregate(
-        monthly.unionByName(overall, allowMissingColumns=True),
-        ["model", "month"],
-        **{stage: f"count_if({stage})" for stage in stages},
+    bits = products.product_bits(bridge)
+    promoted = aggregate(
+        lookup_join(bridge, bits, "model"), [KEY, "word"], promoted="bit_or(shiftleft(1L, bit))"
     )
-    active = log.select(KEY, "month").distinct().join(products.campaign_products(bridge), KEY)
-    campaigns = aggregate(
-        active.selectExpr(KEY, "model", "explode(array(month, NULL)) AS month"),
-        ["model", "month"],
-        campaigns=f"count(DISTINCT {KEY})",
+    promoted = materialize(promoted, "promoted-bits")
+
+    monthly = aggregate(
+        lookup_join(log, promoted, KEY),
+        ["word", "month", "customer_id"],
+        **{stage: f"bit_or(if({stage}, promoted, 0))" for stage in stages},
     )
-    return join_null_safe(campaigns, customers, ["model", "month"], "inner").selectExpr(
-        "model", "coalesce(left(string(month), 7), 'all') AS period", "campaigns", *stages
+    overall = aggregate(monthly, ["word", "customer_id"], **{s: f"bit_or({s})" for s in stages})
+    active = log.selectExpr(KEY, "explode(array(month, NULL)) AS month").distinct()
+    campaigns = active.join(promoted.withColumnRenamed("promoted", "campaigns"), KEY)
+
+    counted = ("campaigns", *stages)
+    totals = products.count_bits(stack([monthly, overall, campaigns]), ["month"], counted)
+    return totals.join(bits, ["word", "bit"]).selectExpr(
+        "model", "coalesce(left(string(month), 7), 'all') AS period", *counted
     )

@@ -1,22 +1,17 @@
 """Looking at the warehouse: what it holds, whether it agrees with itself, and what changes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from promolens.core.frames import aggregate
+from promolens.core.frames import aggregate, stack
 from promolens.functions.campaigns import IS_PLACEHOLDER, LOG_SOURCE, listed_models
 from promolens.functions.sql import literal, quoted
 from promolens.operators.merging import DETAIL_REFRESHED, HUB_REFRESHED, without_placeholders
 from promolens.schemas import KEY
 
 
-def _stack(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows under all columns. Grouping this by key is a full join of them in one shuffle."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def campaign_overview(
     detail: DataFrame,
     hub: DataFrame,
@@ -42,7 +37,7 @@ def campaign_overview(
     if snapshot is not None:
         parts.append(snapshot.selectExpr(KEY, "true AS in_snapshot"))
         values["in_snapshot"] = "count(in_snapshot) > 0"
-    return aggregate(_stack(parts), [KEY], **values)
+    return aggregate(stack(parts), [KEY], **values)
 
 
 def preview_publishing(
@@ -92,7 +87,7 @@ def inconsistencies(
     detail: DataFrame, hub: DataFrame, bridge: DataFrame, performance: DataFrame
 ) -> DataFrame:
     """One row per campaign and ``finding`` on which the four tables disagree."""
-    rows = _stack(
+    rows = stack(
         [
             without_placeholders(detail).selectExpr(
                 KEY,

@@ -87,19 +87,8 @@ def predict_clicks(
     A logistic regression learns from events before that day. It sees the campaign's planning
     columns and products, and how the customer responded overall and within its product category.
     """
-    before = f"< {literal(cutoff)}"
-    outcomes = messages(interactions).selectExpr(
-        "customer_id",
-        KEY,
-        "delivery_date",
-        "click_date IS NOT NULL AS clicked",
-        f"int(delivery_date {before}) AS known",
-        f"int((delivery_date {before} AND open_date {before}) IS TRUE) AS known_open",
-        f"int((delivery_date {before} AND click_date {before}) IS TRUE) AS known_click",
-    )
-    categorised = lookup_join(outcomes, detail.select(KEY, "category"), KEY, "left", interactions)
     history, total = materialize_measured(
-        derive(categorised, interest="xxhash64(customer_id, category)").drop("category"),
+        _message_history(interactions, detail, cutoff),
         "messages",
         **{name: f"coalesce(sum({name}), 0)" for name in ("known", "known_open", "known_click")},
     )
@@ -118,14 +107,37 @@ def predict_clicks(
         examples.selectExpr(*result, "known", "known_click", f"array({signals}) AS signals"),
         "click-examples",
     )
-    training = examples.where("known = 1").withColumn("features", array_to_vector("signals"))
-    fitted = LogisticRegression(labelCol="known_click", regParam=1e-3, tol=1e-5).fit(training)
-    weights = fitted.coefficients.toArray().tolist()
-    weighted = (f"{weight!r}D * signals[{index}]" for index, weight in enumerate(weights))
-    log_odds = " + ".join([f"{fitted.intercept!r}D", *weighted])
-    return examples.where("known = 0").selectExpr(
-        *result, f"1 / (1 + exp(-({log_odds}))) AS probability"
+    probability = _fit_probability(examples.where("known = 1"))
+    return examples.where("known = 0").selectExpr(*result, f"{probability} AS probability")
+
+
+def _message_history(interactions: DataFrame, detail: DataFrame, cutoff: date) -> DataFrame:
+    """Every message, with flags of 0 or 1 for what was ``known`` of it before ``cutoff``.
+
+    ``interest`` identifies the pair of its customer and its campaign's product category.
+    """
+    before = f"< {literal(cutoff)}"
+    outcomes = messages(interactions).selectExpr(
+        "customer_id",
+        KEY,
+        "delivery_date",
+        "click_date IS NOT NULL AS clicked",
+        f"int(delivery_date {before}) AS known",
+        f"int((delivery_date {before} AND open_date {before}) IS TRUE) AS known_open",
+        f"int((delivery_date {before} AND click_date {before}) IS TRUE) AS known_click",
     )
+    categories = detail.select(KEY, "category")
+    categorised = lookup_join(outcomes, categories, KEY, "left", hot_keys_from=interactions)
+    return derive(categorised, interest="xxhash64(customer_id, category)").drop("category")
+
+
+def _fit_probability(training: DataFrame) -> str:
+    """Fit a logistic regression on ``signals``, and return it as an expression over them."""
+    vectors = training.withColumn("features", array_to_vector("signals"))
+    fitted = LogisticRegression(labelCol="known_click", regParam=1e-3, tol=1e-5).fit(vectors)
+    weights = fitted.coefficients.toArray().tolist()
+    terms = "".join(f" + {weight!r}D * signals[{index}]" for index, weight in enumerate(weights))
+    return f"1 / (1 + exp(-({fitted.intercept!r}D{terms})))"
 
 
 def _with_habits(history: DataFrame, open_rate: float, click_rate: float) -> DataFrame:

@@ -4,9 +4,13 @@ Sets of products are held in arrays. Their length is bounded by the product cata
 not grow with the number of campaigns, customers or events.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from promolens.core.frames import aggregate
+from promolens.core.ranking import number_within
+from promolens.core.scratch import materialize
 from promolens.core.skew import lookup_join
 from promolens.schemas import KEY
 
@@ -25,6 +29,27 @@ def per_product(
     return lookup_join(facts, campaign_products(bridge), KEY, hot_keys_from=hot_keys_from)
 
 
+def product_bits(bridge: DataFrame) -> DataFrame:
+    """A place for each ``model`` in a bit set of products: a ``bit`` of a 64-bit ``word``."""
+    catalogue = bridge.where("model != ''").selectExpr("model", "true AS listed").distinct()
+    places = number_within(catalogue, ["listed"], "model").selectExpr(
+        "model", "row_no DIV 64 AS word", "int(row_no & 63) AS bit"
+    )
+    return materialize(places, "product-bits")
+
+
+def count_bits(rows: DataFrame, keys: Sequence[str], bit_sets: Sequence[str]) -> DataFrame:
+    """Per ``keys``, ``word`` and ``bit`` in use: how many rows have it in each of ``bit_sets``."""
+    masks = rows.selectExpr("*", f"posexplode(array({', '.join(bit_sets)})) AS (no, mask)")
+    sums = ", ".join(f"sum(shiftright(mask, {bit}) & 1)" for bit in range(64))
+    tallies = aggregate(masks.where("mask != 0"), [*keys, "word", "no"], tallies=f"array({sums})")
+    return aggregate(
+        tallies.selectExpr("*", "posexplode(tallies) AS (bit, tally)").where("tally > 0"),
+        [*keys, "word", "bit"],
+        **{name: f"sum(if(no = {no}, tally, 0))" for no, name in enumerate(bit_sets)},
+    )
+
+
 def product_sets(pairs: DataFrame, owner: str) -> DataFrame:
     """For each ``owner``, its distinct products as a sorted array, ``models``."""
     return aggregate(pairs, [owner], models="sort_array(collect_set(model))")

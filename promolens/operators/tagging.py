@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from promolens.core.frames import aggregate, derive
 from promolens.core.skew import narrow_to_keys
 from promolens.functions.campaigns import CREATIVE_PATH, name_code
+from promolens.functions.sql import literals
 from promolens.operators.text_matching import text_models
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
 from promolens.sources.rule_sheets import RuleSheet
 
+MAX_LISTED_FILES = 20_000
+
 # Campaigns without a market have no path. Joining those on their key keeps them out of one task.
 _PATH_OR_KEY = f"coalesce(creative_path, {KEY})"
 _FILE_NAME = "substring_index(creative_path, '/', -1)"
@@ -28,11 +31,29 @@ def tag_by_name(
     return coded.join(F.broadcast(winners), "name_code", "left")
 
 
+def _wanted_file_names(campaigns: DataFrame, eligible: str) -> DataFrame:
+    paths = campaigns.where(eligible).selectExpr(f"concat({KEY}, '.txt') AS creative_path")
+    return paths.selectExpr(f"{_FILE_NAME} AS file_name")
+
+
 def candidate_creatives(campaigns: DataFrame, creatives: DataFrame, eligible: str) -> DataFrame:
     """Drop, in the scan, most texts that are not named after an ``eligible`` campaign."""
-    wanted = campaigns.where(eligible).selectExpr(f"concat({KEY}, '.txt') AS creative_path")
-    named = (derive(side, file_name=_FILE_NAME) for side in (creatives, wanted))
-    return narrow_to_keys(*named, "file_name").drop("file_name")
+    wanted = _wanted_file_names(campaigns, eligible)
+    named = derive(creatives, file_name=_FILE_NAME)
+    return narrow_to_keys(named, wanted, "file_name").drop("file_name")
+
+
+def skip_unwanted_files(campaigns: DataFrame, text_files: DataFrame, eligible: str) -> DataFrame:
+    """Keep a scan of single text files from even opening those that no campaign needs.
+
+    Spark skips files only on a filter of constants. A report with too many eligible campaigns for
+    that reads all files instead, and leaves the choice to :func:`candidate_creatives`.
+    """
+    names = _wanted_file_names(campaigns, eligible).take(MAX_LISTED_FILES + 1)
+    if len(names) > MAX_LISTED_FILES:
+        return text_files
+    listed = literals(row.file_name for row in names)
+    return text_files.where(f"{_FILE_NAME} IN ({listed})" if names else "false")
 
 
 def match_texts(

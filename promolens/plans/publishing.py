@@ -146,7 +146,9 @@ def publish(
 
     earlier = finished_steps(warehouse, publication)
     staged_tables = [_MERGED_TABLES[step] for step in steps if step in _MERGED_TABLES]
-    if earlier is None and staged_tables:
+    if earlier is not None:
+        logger.warning("Resuming run %s with the batch that it has staged", publication.run_id)
+    elif staged_tables:
         if batch is None:
             raise InputError("the merge steps need a batch")
         load_staging(warehouse, batch, staged_tables, progress([]))

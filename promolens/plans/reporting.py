@@ -1,10 +1,11 @@
 """One reporting date from end to end: clean, tag, export, revise, publish."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from promolens.operators.tagging import skip_unwanted_files
 from promolens.plans import exporting, publishing
 from promolens.plans.exporting import TaggingRun
 from promolens.plans.publishing import Publication, Step
@@ -15,7 +16,7 @@ from promolens.sources.reports import read_report
 from promolens.sources.rule_sheets import load_name_rules, load_text_rules, read_rule_sheet
 from promolens.sources.sheets import read_review_sheet
 from promolens.sources.store import Store
-from promolens.sources.tables import read_checked
+from promolens.sources.tables import is_parquet, read_checked
 
 # The engagement step reads the whole log, so it usually runs on the dashboard's own schedule.
 REPORTING_STEPS = (Step.DETAIL, Step.BRIDGE, Step.HUB, Step.SNAPSHOT)
@@ -48,7 +49,10 @@ def load_tagging_run(
         lambda: load_name_rules(read_rule_sheet(spark, inputs.name_rules)),
         lambda: load_text_rules(read_rule_sheet(spark, inputs.text_rules)),
     )
-    return TaggingRun(*loaded, last_run, settings)
+    run = TaggingRun(*loaded, last_run, settings)
+    if is_parquet(spark, inputs.creatives):
+        return run
+    return replace(run, creatives=skip_unwanted_files(run.campaigns, run.creatives, run.eligible))
 
 
 def run_reporting_date(

@@ -46,5 +46,15 @@ class Settings:
     # How old a campaign may be and still have its engagement figures recomputed.
     kpi_window_months: int = 4
 
+    def __post_init__(self) -> None:
+        for name in ("test_keywords", "post_purchase_keywords"):
+            keywords = getattr(self, name)
+            if isinstance(keywords, str) or any(not k or k != k.lower() for k in keywords):
+                raise ValueError(f"{name} must be a list of lower-case words")
+        for name in ("name_code_start", "name_code_length", "lookback_days", "kpi_window_months"):
+            number = getattr(self, name)
+            if not isinstance(number, int) or number < 0:
+                raise ValueError(f"{name} must be a whole number that is not negative")
+
 
 DEFAULTS = Settings()

@@ -1,6 +1,7 @@
 """A team's routine from raw files to dashboard figures, through the command line alone."""
 
 import csv
+import json
 from datetime import date, datetime
 from pathlib import Path
 
@@ -138,8 +139,11 @@ def test_a_named_query_writes_its_result(spark, awkward_dir, tmp_path, capsys):
     assert "takes no as_of" in capsys.readouterr().err
 
 
-def test_unknown_settings_are_refused(tmp_path, capsys):
-    settings = write_text(tmp_path / "settings.json", '{"lookback": 3}')
+@pytest.mark.parametrize(
+    ("name", "value"), [("lookback", 3), ("lookback_days", "3"), ("test_keywords", "test")]
+)
+def test_unknown_and_mistyped_settings_are_refused(tmp_path, capsys, name, value):
+    settings = write_text(tmp_path / "settings.json", json.dumps({name: value}))
     with pytest.raises(SystemExit):
         promolens("refresh", warehouse=tmp_path, interactions=tmp_path, settings=settings)
-    assert "lookback" in capsys.readouterr().err
+    assert name in capsys.readouterr().err

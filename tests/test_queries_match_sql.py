@@ -1,10 +1,15 @@
-"""Every named query that has a SQL statement returns exactly the rows of that statement."""
+"""Every named query that has a SQL statement returns exactly the rows of that statement.
+
+On the awkward tables, queries take the paths they take at scale: nothing is broadcast for being
+small, frequent keys are sliced, and key filters let unwanted rows through.
+"""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from promolens.core import skew
 from promolens.queries import catalog
 from tests.helpers import Statements, bag, plan_of
 
@@ -27,9 +32,14 @@ def outcomes(request):
         for item in request.session.items
         if item.module is request.module and item.callspec.params["outcomes"] == request.param
     ]
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name) for name in selected}, Statements(folder)
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "awkward":
+            patch.setattr(skew, "ROWS_PER_SLICE", 5)
+            patch.setattr(skew, "TINY_INPUT_BYTES", 0)
+            patch.setattr(skew, "KEY_FILTER_BUCKETS", 64)
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(run, name) for name in selected}, Statements(folder)
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)

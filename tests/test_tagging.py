@@ -1,9 +1,12 @@
 from datetime import date
 
+import pytest
+
 from promolens.functions.campaigns import is_recent_email
 from promolens.operators import cleaning, tagging
 from promolens.settings import DEFAULTS, Settings
-from tests.helpers import frame, name_rules, report, rows, table, text_rules
+from promolens.sources.creatives import read_creatives
+from tests.helpers import frame, name_rules, report, rows, table, text_rules, write_text
 
 # name_model, ppc, products in the text, final model, final list
 RECONCILIATIONS = [
@@ -91,3 +94,19 @@ def test_only_recent_emails_get_text_tags_and_gaps_are_explained(spark):
         ("00006", None, "no_market", None),
         ("00007", "sg/00007.txt", "empty", None),
     ]
+
+
+@pytest.mark.parametrize("too_many_to_list", [False, True])
+def test_text_files_of_other_campaigns_stay_closed(spark, tmp_path, monkeypatch, too_many_to_list):
+    paths = ["nz/00001.txt", "sg/00001.txt", "sg/00002.txt"]
+    for path in paths:
+        write_text(tmp_path / path, "text")
+    text_files = read_creatives(spark, str(tmp_path))
+    if too_many_to_list:
+        monkeypatch.setattr(tagging, "MAX_LISTED_FILES", 0)
+    else:
+        # The file is listed already, so the scan would now fail if it opened it.
+        (tmp_path / paths.pop()).unlink()
+    campaigns = frame(spark, "campaign_key STRING", [("00001",)])
+    kept = tagging.skip_unwanted_files(campaigns, text_files, "true")
+    assert rows(kept) == [(path, "text") for path in paths]
