@@ -56,7 +56,8 @@ def backfill(
         return []
 
     pending = exports.where(f"run_date BETWEEN {literal(days[0])} AND {literal(days[-1])}")
-    lines = materialize(pending.lines().drop("file_path", "record_no"), "report-lines")
+    lines = pending.lines(pending.unknown_columns()).drop("file_path", "record_no")
+    lines = materialize(lines, "report-lines")
     campaigns = cleaning.clean_report(lines, settings, per=["run_date"])
     eligible = " ".join(
         f"WHEN {literal(day)} THEN {is_recent_email(last_run, settings)}"

@@ -11,11 +11,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from promolens.core.frames import evaluate_once
+from promolens.errors import InputError
 from promolens.functions.report_cells import column_name, null_if_missing
 from promolens.functions.sql import literal, literals, quoted
 from promolens.schemas import REPORT_COLUMNS
 
 PREAMBLE_LINES = 5
+MAX_UNKNOWN_COLUMNS = 1000
 FILE_COLUMNS = ("file_path", "run_date")
 
 # A doubled quote reads as two quoted runs in a row. A quote inside an unquoted cell is plain text.
@@ -75,10 +77,14 @@ class ReportFiles:
         """The files that give no lines, and why."""
         return self.headers().where("status != 'ok'").selectExpr(*FILE_COLUMNS, *_FINDINGS)
 
-    def column_names(self) -> DataFrame:
-        """Each ``name`` in the header of a readable file."""
-        names = self.headers().where("status = 'ok'").selectExpr("explode(header) AS name")
-        return names.where("name != ''").distinct()
+    def unknown_columns(self) -> list[str]:
+        """The names in the headers of readable files that are not among the report columns."""
+        readable = self.headers().where("status = 'ok'")
+        names = readable.selectExpr(f"explode({_EXTRA_NAMES})").distinct()
+        found = {name for (name,) in names.take(MAX_UNKNOWN_COLUMNS + 1)}
+        if len(found) > MAX_UNKNOWN_COLUMNS:
+            raise InputError(f"the report has more than {MAX_UNKNOWN_COLUMNS} unknown columns")
+        return sorted(found - {*FILE_COLUMNS, "record_no", "src_order"})
 
     def lines(self, extra_columns: Sequence[str] = ()) -> DataFrame:
         """A row of text cells per record. Its ``src_order`` is its file's path, then its number."""

@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.core.scratch import materialize
 from promolens.errors import InputError
-from promolens.schemas import REPORT_COLUMNS
 from promolens.sources.report_csv import FILE_COLUMNS, ReportFiles, from_contents
 from promolens.sources.report_folder import read_report_folder
 from promolens.sources.tables import is_parquet, read_checked
 
-MAX_REPORT_COLUMNS = 1000
-
-_BOOKKEEPING_COLUMNS = (*FILE_COLUMNS, "record_no")
-
 
 @dataclass(frozen=True)
 class Report:
@@ -36,14 +31,10 @@ def read_report(spark: SparkSession, location: str) -> Report:
     if is_parquet(spark, location):
         return Report(read_checked(spark, location, "campaign_report"))
     exports = read_report_folder(spark, location)
-    names = {row.name for row in exports.column_names().take(MAX_REPORT_COLUMNS + 1)}
-    if not names:
+    if exports.headers().where("status = 'ok'").isEmpty():
         example = exports.unreadable().first()
         lacking = example and example.missing_columns
         detail = f"; {example.file_path} lacks {lacking}" if lacking else ""
         raise InputError(f"{location} holds no CSV file with all the report columns{detail}")
-    if len(names) > MAX_REPORT_COLUMNS:
-        raise InputError(f"{location} has more than {MAX_REPORT_COLUMNS} different columns")
-    unknown = sorted(names - {*REPORT_COLUMNS, *_BOOKKEEPING_COLUMNS, "src_order"})
-    lines = exports.lines(unknown).drop(*_BOOKKEEPING_COLUMNS)
+    lines = exports.lines(exports.unknown_columns()).drop(*FILE_COLUMNS, "record_no")
     return Report(materialize(lines, "report-lines"), exports.unreadable())

@@ -14,11 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from promolens.core.frames import aggregate, derive, join_null_safe
 from promolens.core.ranking import latest_per_key
+from promolens.errors import InputError
 from promolens.sources.store import Store
 
 MAX_TABLE_PARTS = 16
 
-_LAST_BATCH = "last_batch"
 _STARTING = threading.Lock()
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -79,13 +79,24 @@ class LiveTable:
     def commit(self, store: Store, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, at most one per key, together with the number of the batch."""
         rows = derive(rows, _batch=f"{batch_id}L")
-        notes = {_LAST_BATCH: batch_id}
+        notes = {self._progress_note: batch_id}
         version = store.versions.get(self.name)
         if self.key and version and len(version.folders) >= MAX_TABLE_PARTS:
             store.save({self.name: self._winners(store.read(self.name).unionByName(rows))}, notes)
         else:
             store.commit(append={self.name: store.write(self.name, rows)}, notes=notes)
 
+    def has_batch(self, store: Store, batch_id: int) -> bool:
+        """Whether the batch is stored already. Spark only ever replays the very last one."""
+        last = store.notes.get(self._progress_note, -1)
+        if batch_id not in (last, last + 1):
+            raise InputError(f"{store.root}: table {self.name} does not match its checkpoint")
+        return batch_id == last
+
+    @property
+    def _progress_note(self) -> str:
+        return f"last_batch/{self.name}"
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, [*self.precedence, "_batch"])
 
@@ -113,11 +124,11 @@ class StreamJob:
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             store = Store(batch.sparkSession, self.root)
-            if batch_id > store.notes.get(_LAST_BATCH, -1):
-                table.commit(store, rows_of(batch, store), batch_id)
-            else:
+            if table.has_batch(store, batch_id):
                 # The rows are stored already, but the batch must run to save its state.
                 batch.write.format("noop").mode("append").save()
+            else:
+                table.commit(store, rows_of(batch, store), batch_id)
 
         self._start(stream.writeStream.outputMode("update").foreachBatch(commit_batch), table.name)
 

@@ -25,6 +25,7 @@ REPORTED_CAMPAIGNS = LiveTable(
 TABLES = (CREATIVE_TAGS, CAMPAIGN_TAGS, REPORTED_CAMPAIGNS)
 
 REJECTED_LINES = "rejected_lines"
+REJECTED_RECORDS = "rejected_records"
 UNREADABLE_FILES = "unreadable_files"
 
 
@@ -104,7 +105,7 @@ def ingest_reports(job: StreamJob, files: DataFrame, settings: Settings = DEFAUL
         return latest_per_key(lines, REPORTED_CAMPAIGNS.key, REPORTED_CAMPAIGNS.precedence)
 
     job.quarantine(UNREADABLE_FILES, exports.unreadable())
-    job.quarantine(REJECTED_LINES, cleaning.rejected_lines(records).drop("src_order"))
+    job.quarantine(REJECTED_RECORDS, cleaning.rejected_lines(records).drop("src_order"))
     lines = cleaning.campaign_lines(records, settings).drop("src_order")
     job.maintain(REPORTED_CAMPAIGNS, lines, latest_records)
     return REPORTED_CAMPAIGNS

@@ -23,6 +23,7 @@ from promolens.plans.warehouse import (
     snapshot_table,
     take_snapshot,
 )
+from promolens.schemas import REPORT_COLUMNS
 from promolens.sources.report_csv import from_contents
 from promolens.sources.store import Store
 from tests.helpers import export_text, name_rules, rows, table, text_rules
@@ -127,9 +128,10 @@ def test_a_backfill_resumes_with_the_last_finished_date_as_its_last_run(spark, w
         return {"campaign_id": number, "executed_date": executed, **sent, **cells}
 
     first = date(2024, 12, 15)
+    early = email(1, "20240101", clicked=1, zone="north")
     later = [email(1, "20241220", clicked=5), email(2, "20241210"), email(3, "20241211"), {}]
     files = [
-        ("a.csv", first, export_text([email(1, "20240101", clicked=1)])),
+        ("a.csv", first, export_text([early], [*REPORT_COLUMNS, "zone"])),
         ("b.csv", DAY, export_text(later)),
         ("c.csv", DAY, ""),
     ]
@@ -150,6 +152,7 @@ def test_a_backfill_resumes_with_the_last_finished_date_as_its_last_run(spark, w
         ("00002", None, 0, 1),
         ("00003", "Ring", 0, 1),
     ]
+    assert rows(reopened.read(DETAIL), "zone") == [(None,), (None,), ("north",)]
     assert snapshot_dates(reopened) == [first, DAY]
     assert rows(reopened.read(snapshot_table(first)), "clicked") == [(1,)]
     assert rows(reopened.read(backfill.REJECTED_LINES), "reason") == [("missing_id",)]

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from promolens.errors import InputError
 from promolens.operators.kpis import recent_campaigns
 from promolens.queries.common import LAST_RUN, REPORTING_DATE, name_rules_of, text_rules_of
 from promolens.sources.store import Store
@@ -94,6 +95,9 @@ def test_unusable_input_is_quarantined_once(finished_jobs, statements):
     bad_files = statements.result("report_file_check").filter("status != 'ok'").select("file_path")
     found = rows(job.read_quarantine(tagging.UNREADABLE_FILES), "file_path")
     assert found == sorted(bad_files.fetchall())
+    judged = statements.result("judged_lines")
+    bad_records = judged.filter("run_date IS NOT NULL AND fault IS NOT NULL")
+    assert job.read_quarantine(tagging.REJECTED_RECORDS).count() == len(bad_records)
 
     job, _ = finished_jobs["stream_interaction_dedup"].result()
     incomplete = statements.result("classified_events").filter(
@@ -138,6 +142,15 @@ def test_folding_the_parts_of_a_table_keeps_its_rows(spark, tmp_path, monkeypatc
     assert rows(latest.read(store)) == [(1, 5, "kept"), (2, 1, "new")]
 
 
+def test_progress_is_kept_per_table_and_must_match_the_checkpoint(spark, tmp_path):
+    store, first, second = Store(spark, str(tmp_path)), LiveTable("first"), LiveTable("second")
+    first.commit(store, spark.range(1), 3)
+    assert first.has_batch(store, 3) and not first.has_batch(store, 4)
+    assert not second.has_batch(store, 0)
+    with pytest.raises(InputError, match="does not match its checkpoint"):
+        first.has_batch(store, 0)
+
+
 def test_raw_files_can_be_streamed_from_folders(spark, tmp_path):
     line = {"campaign_id": "7", "campaign": "C_promo"}
     write_text(tmp_path / "reports/2024-12-31/a.csv", export_text([line]))
