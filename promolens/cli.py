@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from promolens.commands import COMMANDS
 from promolens.errors import PromolensError
 from promolens.queries.catalog import named_queries
@@ -105,7 +107,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.pop("command")(build_session(), **options)
-    except PromolensError as error:
+    except (PromolensError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"promolens: {error}", file=sys.stderr)
         return 1
     return 0

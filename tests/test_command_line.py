@@ -137,6 +137,8 @@ def test_a_named_query_writes_its_result(spark, awkward_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 14
     assert promolens("query", as_of=DAY, **query) == 1
     assert "takes no as_of" in capsys.readouterr().err
+    assert promolens("query", name="funnel_gaps", data=tmp_path) == 1
+    assert "interactions.parquet" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(
