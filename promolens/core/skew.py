@@ -1,22 +1,32 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join partition only when both sides come straight from a
-shuffle and no aggregate reuses the join's partitioning, which is seldom so here.
+shuffle and no aggregate reuses the join's partitioning, which is seldom so here. Every size in
+this module chooses a plan; none of them changes the rows of an exact join.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.core.frames import aggregate, constant_frame, derive
+from promolens.functions.sql import quoted
 
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 16_384
-MAX_HOT_KEYS = 10_000
-KEY_FILTER_BUCKETS = 1 << 22
+MAX_HOT_KEYS = 16_384
 SMALL_INPUT_BYTES = 128 << 20
 TINY_INPUT_BYTES = 256 << 10
 
+# A key sets four bits of one 64-bit word. At eight keys a word, about 3% of other keys pass.
+FILTER_KEYS_PER_WORD = 8
+FILTER_WORDS_PER_ROW = 1024
+MAX_FILTER_BYTES = 128 << 20
+
 _HOT_KEY_COLUMNS = "_hot_key BIGINT, _slices BIGINT"
+_REMEMBERED_COUNTS = 64
+_hot_keys_by_plan: dict[tuple, list[dict]] = {}
 
 
 def _estimated_bytes(frame: DataFrame) -> int:
@@ -42,6 +52,7 @@ def lookup_join(
     key: str,
     how: str = "inner",
     hot_keys_from: DataFrame | None = None,
+    facts_per_key: str | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which any key may be hot, to a ``lookup`` with few rows per key.
 
@@ -50,10 +61,15 @@ def lookup_join(
     result is that of a plain inner, left, semi or anti join either way.
 
     Keys are counted in ``hot_keys_from`` if given: pass the scan that costly ``facts`` derive from.
+    If the lookup knows the counts already, name that column as ``facts_per_key``.
     """
     if fits_broadcast(lookup):
         return facts.join(lookup, key, how)
-    hot_keys = _hot_keys(facts if hot_keys_from is None else hot_keys_from, key)
+    if facts_per_key:
+        frequent = lookup.where(f"{facts_per_key} > {ROWS_PER_SLICE}")
+        hot_keys = _hot_keys(frequent, key, f"max({facts_per_key})")
+    else:
+        hot_keys = _hot_keys(facts if hot_keys_from is None else hot_keys_from, key)
     if not hot_keys:
         return facts.join(lookup, key, how)
     slice_counts = F.broadcast(constant_frame(facts.sparkSession, hot_keys, _HOT_KEY_COLUMNS))
@@ -63,34 +79,70 @@ def lookup_join(
         return derive(counted, _slice=expression).drop("_hot_key", "_slices")
 
     # The partition id tells copies of a row apart and, unlike rand(), repeats when a task reruns.
-    sliced = with_slice(facts, "pmod(xxhash64(spark_partition_id(), *), coalesce(_slices, 1))")
+    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
+    salt = f"xxhash64(spark_partition_id(), {', '.join(hashable)})"
+    sliced = with_slice(facts, f"pmod({salt}, coalesce(_slices, 1))")
     repeated = with_slice(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
     return sliced.join(repeated, [key, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(facts: DataFrame, key: str) -> list[dict]:
-    """The hashes of at most ``MAX_HOT_KEYS`` frequent keys, with the slices that each needs."""
-    if _estimated_bytes(facts) <= TINY_INPUT_BYTES:
+def _hot_keys(facts: DataFrame, key: str, rows: str | None = None) -> list[dict]:
+    """The hashes of the frequent keys, with the slices that each needs.
+
+    A key beyond the ``MAX_HOT_KEYS`` commonest holds less than one part in that many of the rows,
+    which is no more than one slice of a key that holds them all. Each table is counted once.
+    """
+    if rows is None and _estimated_bytes(facts) <= TINY_INPUT_BYTES:
         return []
     counts = aggregate(
         facts,
         [f"xxhash64({key}) AS _hot_key"],
-        _slices=f"least(ceil(count(*) / {ROWS_PER_SLICE}), {MAX_SLICES})",
+        _slices=f"least(ceil({rows or 'count(*)'} / {ROWS_PER_SLICE}), {MAX_SLICES})",
     )
-    hottest = counts.where("_slices > 1").orderBy(F.desc("_slices")).take(MAX_HOT_KEYS)
-    return [row.asDict() for row in hottest]
+    plan = (counts.semanticHash(), _estimated_bytes(facts))
+    hot_keys = _hot_keys_by_plan.get(plan)
+    if hot_keys is None:
+        hottest = counts.where("_slices > 1").orderBy(F.desc("_slices")).take(MAX_HOT_KEYS)
+        if len(_hot_keys_by_plan) >= _REMEMBERED_COUNTS:
+            _hot_keys_by_plan.clear()
+        hot_keys = _hot_keys_by_plan[plan] = [row.asDict() for row in hottest]
+    return hot_keys
 
 
 def narrow_to_keys(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop most facts whose key is not in ``wanted``, without shuffling the facts.
 
-    Keys that are too many to broadcast are hashed into a fixed number of buckets, and the occupied
-    buckets are broadcast instead. Some unwanted keys then pass, so join exactly after aggregating.
+    Some unwanted keys pass, so join exactly afterwards. See :func:`flag_likely_keys`.
     """
     if fits_broadcast(wanted.select(key)):
-        bucket = f"xxhash64({key})"
-        buckets = wanted.selectExpr(f"{bucket} AS _bucket")
-    else:
-        bucket = f"pmod(xxhash64({key}), {KEY_FILTER_BUCKETS})"
-        buckets = F.broadcast(wanted.selectExpr(f"{bucket} AS _bucket").distinct())
-    return facts.join(buckets, F.expr(f"{bucket} = _bucket"), "left_semi")
+        hashes = wanted.selectExpr(f"xxhash64({key}) AS _hash")
+        return facts.join(hashes, F.expr(f"xxhash64({key}) = _hash"), "left_semi")
+    return flag_likely_keys(facts, wanted, key, "_likely").where("_likely").drop("_likely")
+
+
+def flag_likely_keys(facts: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: true for every key in ``wanted`` and for few others, alike for equal keys.
+
+    The keys go into a Bloom filter that is sized from their number and broadcast. It never exceeds
+    ``MAX_FILTER_BYTES``; keys so many that they would saturate it flag every row instead.
+    """
+    needed = wanted.count() // FILTER_KEYS_PER_WORD + 1
+    words = min(needed, MAX_FILTER_BYTES // 8)
+    if needed > 4 * words:
+        return derive(facts, **{flag: "true"})
+    rows = math.ceil(words / FILTER_WORDS_PER_ROW)
+    word = f"pmod(xxhash64({key}), {words})"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))"
+        for shift in (40, 46, 52, 58)
+    )
+    blank = wanted.sparkSession.range(words).selectExpr("id", "0L")
+    marks = wanted.selectExpr(f"{word} AS word", f"{bits} AS bits").union(blank)
+    bloom = aggregate(
+        aggregate(marks, ["word"], bits="bit_or(bits)"),
+        [f"word % {rows} AS _filter_row"],
+        _words="sort_array(collect_list(struct(word, bits))).bits",
+    )
+    probed = facts.join(F.broadcast(bloom), F.expr(f"{word} % {rows} = _filter_row"), "left")
+    flagged = derive(probed, **{flag: f"(({bits}) & ~_words[int({word} DIV {rows})]) = 0"})
+    return flagged.drop("_filter_row", "_words")

@@ -1,11 +1,18 @@
-"""Creating a Spark session and running independent actions on it side by side."""
+"""Creating a Spark session, preparing its workers, and running actions on it side by side."""
 
+import functools
+import io
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from promolens.core.scratch import scratch_folder
+from promolens.sources.files import FileSystem
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -29,6 +36,26 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+@functools.cache
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package, even where it is not installed.
+
+    Call it before defining a function that runs in tasks. A package that was itself imported from
+    an archive has been sent by ``spark-submit --py-files`` already.
+    """
+    package = Path(__file__).parent
+    if not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_folder(spark, 'library')}.zip"
+    files = FileSystem(spark, path)
+    files.create(path, content.getvalue())
+    spark.sparkContext.addPyFile(files.qualified(path))
+
+
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's stragglers leave no executor idle.
 

@@ -44,15 +44,19 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_atomically(self, path: str, text: str) -> bool:
-        """Make ``path`` appear with all of ``text`` at once. False if it exists already."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def create(self, path: str, content: bytes) -> None:
+        """Write a file that does not exist yet."""
+        stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        return not self.exists(path) and self._fs.rename(draft, self._path(path))
+
+    def create_atomically(self, path: str, text: str) -> bool:
+        """Make ``path`` appear with all of ``text`` at once. False if it exists already."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.create(draft, text.encode())
+        return not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
 
 
 def relative_file_path(spark: SparkSession, root: str) -> str:

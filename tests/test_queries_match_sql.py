@@ -36,7 +36,7 @@ def outcomes(request):
         if request.param == "awkward":
             patch.setattr(skew, "ROWS_PER_SLICE", 5)
             patch.setattr(skew, "TINY_INPUT_BYTES", 0)
-            patch.setattr(skew, "KEY_FILTER_BUCKETS", 64)
+            patch.setattr(skew, "FILTER_KEYS_PER_WORD", 24)
         pool = ThreadPoolExecutor(6)
         yield {name: pool.submit(run, name) for name in selected}, Statements(folder)
         pool.shutdown(cancel_futures=True)

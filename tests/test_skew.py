@@ -47,7 +47,7 @@ def test_a_sliced_join_equals_a_plain_one_and_spreads_hot_and_null_keys(session,
 
 
 def test_narrowing_by_buckets_never_loses_a_wanted_key(session, monkeypatch):
-    monkeypatch.setattr(skew, "KEY_FILTER_BUCKETS", 64)
+    monkeypatch.setattr(skew, "FILTER_KEYS_PER_WORD", 24)
     kept = rows(skew.narrow_to_keys(session.range(ROWS), session.range(10), "id"))
     assert kept[:10] == [(number,) for number in range(10)]
     assert len(kept) < ROWS / 4
