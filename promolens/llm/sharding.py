@@ -122,7 +122,8 @@ def fit_tree(points: DataFrame, dimensions: int, shards: int) -> list[list[Cut]]
 
 def route(points: DataFrame, tree: list[list[Cut]]) -> DataFrame:
     """Add ``node``: the first shard of the deepest node that each point falls into."""
-    routed = derive(points, node="0")
+    # Every point starts at node 0. Joining on a constant would lose Spark its hash join.
+    routed = derive(points, node="int(least(size, 0))")
     for level in tree:
         cuts = constant_frame(points.sparkSession, list(map(asdict, level)), _CUT)
         routed = derive(
