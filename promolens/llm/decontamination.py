@@ -38,7 +38,10 @@ _MATCH = """identity STRUCT<doc_id: BIGINT, text_hash: BIGINT>, item_id BIGINT,
     similarity DOUBLE, first_word BIGINT, n_words BIGINT"""
 
 # Typographic spaces, dashes, quotes and the ellipsis, which part words as their ASCII kin do.
-_TYPOGRAPHY = "  ​ 　–—‘’“”„«»…¿¡"
+_TYPOGRAPHY = (
+    "\N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE}\N{THIN SPACE}\N{ZERO WIDTH SPACE}"
+    "\N{IDEOGRAPHIC SPACE}–—‘’“”„«»…¿¡"
+)
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,9 @@ class ItemIndex:
         for length, group in grouped.items():
             shingles = np.array([item.shingles for item in group], np.int64).view(np.uint64)
             weights = np.array([item.weights for item in group], np.int8)
-            prints = [fingerprints(*item, np.zeros(1, int), length) for item in zip(shingles, weights)]
+            prints = [
+                fingerprints(*item, np.zeros(1, int), length) for item in zip(shingles, weights)
+            ]
             index = HammingIndex(np.concatenate(prints), matching.radius)
             self._by_length[length] = [item.item_id for item in group], shingles, weights, index
 
@@ -182,7 +187,7 @@ def find_benchmark_items(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Add ``contaminated``, the ``n_items`` found, and the best ``similarity`` with its ``item_id``.
+    """Add ``contaminated``, the ``n_items`` found, and the best ``similarity`` and ``item_id``.
 
     The smallest item id wins a tie. Clean rows, which include those with a null or empty text, have
     similarity 0 and no item. ``options`` are those of :func:`find_benchmark_items`.
@@ -229,7 +234,7 @@ def _search(indexes: list[ItemIndex], batch: pa.RecordBatch) -> Columns:
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """``(item_id, width, shingles, weights)``. A shingle in n items has 1 / (1 + ln n) of the weight."""
+    """``(item_id, width, shingles, weights)``. A shingle in n items weighs 1 / (1 + ln n)."""
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         words = normalized_words(batch["text"])
@@ -249,7 +254,9 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     weight = f"greatest(int(round({_FULL_WEIGHT} / (1 + ln(count(DISTINCT item))))), 1)"
     weighted = lookup_join(uses, aggregate(uses, ["shingle"], weight=weight), "shingle")
     items = aggregate(
-        weighted, ["item", "width"], parts="sort_array(collect_list(struct(place, shingle, weight)))"
+        weighted, [
+            "item", "width"
+        ], parts="sort_array(collect_list(struct(place, shingle, weight)))"
     )
     listed = derive(items, item_id="item.item_id", shingles="parts.shingle", weights="parts.weight")
     return materialize(listed.drop("item", "parts"), "items")

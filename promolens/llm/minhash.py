@@ -61,7 +61,7 @@ class MinHash:
         return distinct_per_text(*Words(pc.ascii_lower(texts)).shingles(self.shingle_words))
 
     def minima(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """A row for each set, with its scrambled minimum under each permutation. 0 if it is empty."""
+        """For each set, its scrambled minimum under each permutation; zeros if it is empty."""
         seeds = mix(np.arange(1, self.permutations + 1, dtype=np.uint64))
         multipliers = seeds.astype(np.uint32) | np.uint32(1)
         filled = np.flatnonzero(sizes)
@@ -85,13 +85,14 @@ class MinHash:
         return np.bitwise_xor.reduce(banded, axis=2).view(np.int64)
 
     def pack(self, minima: np.ndarray) -> np.ndarray:
-        """The lowest ``bits`` bits of the minima, one bit plane after the other, in 64-bit words."""
+        """The lowest ``bits`` bits of the minima, bit plane by bit plane, in 64-bit words."""
         planes = [(minima >> np.uint64(bit)).astype(np.uint8) & 1 for bit in range(self.bits)]
         return np.packbits(np.hstack(planes), axis=1).view(np.int64)
 
     def estimate(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The Jaccard similarity of one packed signature to many, by counting bits."""
-        planes = (others ^ signature).view(np.uint64).reshape(-1, self.bits, self.permutations // 64)
+        flipped = (others ^ signature).view(np.uint64)
+        planes = flipped.reshape(-1, self.bits, self.permutations // 64)
         differing = np.bitwise_count(np.bitwise_or.reduce(planes, axis=1)).sum(axis=1)
         return self._corrected(self.permutations - differing)
 

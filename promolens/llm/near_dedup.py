@@ -10,6 +10,7 @@ into one component in linear time. Only the nodes left outside are then compared
 block against block, so no link is lost.
 """
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -46,8 +47,9 @@ def near_copies(
     """
     texts = docs.selectExpr(f"{IDENTITY} AS identity", f"{TEXT} AS text")
     sized = derive(texts, bytes=f"bigint(octet_length(text)) + {_NODE_BYTES}")
-    sketches = materialize(map_slices(sized, lambda rows: _sketch(minhash, rows), _SKETCH), "sketches")
-    firsts = top_per_group(sketches.where("n_shingles > 0"), ["digest"], "identity.doc_id NULLS LAST", 1)
+    sketches = materialize(map_slices(sized, partial(_sketch, minhash), _SKETCH), "sketches")
+    worded = sketches.where("n_shingles > 0")
+    firsts = top_per_group(worded, ["digest"], "identity.doc_id NULLS LAST", 1)
     nodes = materialize(derive(firsts, node="monotonically_increasing_id()"), "nodes")
 
     components = _components(texts, nodes, minhash, block_bytes)
@@ -105,9 +107,7 @@ def _components(
 
     def links_within(tiles: DataFrame) -> DataFrame:
         filled = lookup_join(tiles, contents, "node")
-        return map_groups(
-            filled, ["cell", "x", "y"], lambda tile: _link(minhash, tile), "a BIGINT, b BIGINT"
-        )
+        return map_groups(filled, ["cell", "x", "y"], partial(_link, minhash), "a BIGINT, b BIGINT")
 
     dealt = derive(seats, x="explode(if(blocks > 1, array(0L, 1L), array(0L)))").selectExpr(
         "cell",
@@ -122,7 +122,9 @@ def _components(
     if cells["most_blocks"] == 1:
         return components
     components = materialize(components, "components")
-    tiles = materialize(_remaining_tiles(seats.where("blocks > 1"), components, block_bytes), "tiles")
+    tiles = materialize(
+        _remaining_tiles(seats.where("blocks > 1"), components, block_bytes), "tiles"
+    )
     return connected_components(links_within(tiles).union(components))
 
 
@@ -211,6 +213,7 @@ class _ShingleSets:
         own = self._members[self._bounds[node] : self._bounds[node + 1]]
         sizes = self._sizes[others]
         self._marked[own] = True
-        shared = sum_per_text(self._marked[self._members[ranges(self._bounds[others], sizes)]], sizes)
+        theirs = self._members[ranges(self._bounds[others], sizes)]
+        shared = sum_per_text(self._marked[theirs], sizes)
         self._marked[own] = False
         return others[100 * shared >= percent * (len(own) + sizes - shared)]

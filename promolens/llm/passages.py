@@ -37,7 +37,7 @@ class Windows:
     """The windows of some regions of text, classed by their exact words.
 
     Window ``w`` begins at word ``starts[w]`` and is of class ``classes[w]``. For each class,
-    ``example`` is one of its windows, and ``first_doc`` and ``last_doc`` bound the ids that have it.
+    ``example`` is its first window, and ``first_doc`` and ``last_doc`` bound the ids that have it.
     """
 
     def __init__(self, words: Words, doc_ids: np.ndarray, width: int) -> None:

@@ -38,7 +38,9 @@ STATISTICS = (
     "repeated_phrase_share",
 )
 
-_CLASS_OF_BYTE = np.array([[byte in kind for kind in _BYTE_CLASSES.values()] for byte in range(256)])
+_CLASS_OF_BYTE = np.array(
+    [[byte in kind for kind in _BYTE_CLASSES.values()] for byte in range(256)]
+)
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES, _PHRASE_WORDS = 3, 20, 5
 
 

@@ -85,6 +85,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), rules, host_links(pages)).drop("url")
 
 
+RULED_URLS_SQL = """
+WITH rules(verdict, suffix, prefix) AS (VALUES ('allow', 'com', '/'),
+    ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+    ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
+urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages)
+SELECT page_id, host, path, suffix || prefix AS rule, verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains a benchmark item, and which one it matches best."""
     benchmark = read(spark, data_dir, "benchmark")
@@ -118,11 +133,18 @@ WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
         'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
-sets AS (
-    SELECT doc_id, if(len(words) = 0, [], list_distinct([array_to_string(words[i:i + 4], ' ')
-        FOR i IN range(1, greatest(len(words) - 3, 2))])) AS shingles
+placed AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place,
+        unnest(words) AS word
     FROM split),
-members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+shingled AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM placed QUALIFY place <= greatest(n_words - 4, 1)),
+sets AS (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingled USING (doc_id)
+    GROUP BY doc_id),
+members AS (SELECT * FROM shingled JOIN sets USING (doc_id)),
 links AS (
     SELECT a.doc_id AS a, b.doc_id AS b
     FROM members a JOIN members b USING (shingle)
@@ -132,7 +154,7 @@ reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sets
     UNION
     SELECT doc_id, b FROM reached JOIN links ON other = a)
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
+SELECT doc_id, any_value(size) AS n_shingles, min(other) AS component_id,
     doc_id = min(other) AS kept
 FROM sets JOIN reached USING (doc_id)
 GROUP BY doc_id
@@ -151,14 +173,19 @@ WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 placed AS (
-    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word,
-        unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - 11)]) AS phrase
+    SELECT doc_id, len(words) AS total, generate_subscripts(words, 1) AS place,
+        unnest(words) AS word
     FROM split),
-judged AS (
-    SELECT *, phrase IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS repeats
+phrased AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS phrase
     FROM placed),
+judged AS (
+    SELECT *, place + 12 <= total AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS repeats
+    FROM phrased),
 marked AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM judged)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
@@ -198,5 +225,11 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
         shards=SHARDS,
     )
     return assigned.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )

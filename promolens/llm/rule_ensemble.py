@@ -52,7 +52,7 @@ class RuleEnsemble:
     weights: dict[Rule, float]
 
     def probability(self, statistics: Column) -> Column:
-        """The model as an expression over a struct of statistics, for Spark to generate code for."""
+        """The model as an expression over a struct of statistics, which runs in the JVM."""
         terms = [F.lit(self.intercept)] + [
             F.when(_fires(rule, statistics), weight).otherwise(0.0)
             for rule, weight in self.weights.items()

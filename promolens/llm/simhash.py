@@ -59,12 +59,13 @@ class HammingIndex:
             self._tables.append((bounds.astype(np.int32), entries))
 
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the probe and of the stored fingerprint, for each pair within the radius."""
+        """For each pair within the radius, the numbers of its probe and stored fingerprint."""
         pairs = []
         for (low, high), (bounds, entries) in zip(pairwise(_BLOCK_EDGES), self._tables):
             keys = _block(probes, low, high)
             sizes = bounds[keys + 1] - bounds[keys]
-            probe, stored = np.repeat(np.arange(len(probes)), sizes), entries[ranges(bounds[keys], sizes)]
+            probe = np.repeat(np.arange(len(probes)), sizes)
+            stored = entries[ranges(bounds[keys], sizes)]
             near = np.bitwise_count(probes[probe] ^ self._stored[stored]) <= self._radius
             pairs.append(probe[near] * len(self._stored) + stored[near])
         return np.divmod(np.unique(np.concatenate(pairs)), len(self._stored))

@@ -30,7 +30,7 @@ type Leaves = tuple[list[int], list[int]]
 
 
 class CountTree:
-    """Sums of characters and tokens in heap order: node ``n`` has children ``2n`` and ``2n + 1``."""
+    """Sums of characters and tokens in heap order: node n has the children 2n and 2n + 1."""
 
     def __init__(self, chars: list[int], tokens: list[int]) -> None:
         self.chars, self.tokens = chars, tokens
@@ -44,7 +44,7 @@ class CountTree:
         return self.tokens[1]
 
     def locate(self, position: int) -> tuple[int, int]:
-        """The leaf of the character nearest to ``position``, and the characters before that leaf."""
+        """The leaf of the character nearest to ``position``, and the characters before it."""
         position = max(min(position, self.chars[1] - 1), 0)
         node, before = 1, 0
         while 2 * node < len(self.chars):

@@ -112,7 +112,7 @@ class SegmentEncoder:
         return found
 
     def _tokenize(self, segments: list[bytes]) -> list[bytes]:
-        """The ids of each segment. Neighbours that meet at a cut go to the tokenizer as one text."""
+        """The ids of each segment. Neighbours that meet at a cut are encoded as one text."""
         data, offsets = flat_bytes(pa.array(segments, pa.large_binary()))
         apart = ~np.isin(offsets, segment_cuts(data, offsets[:0]))
         apart[::_SEGMENTS_PER_TEXT] = True

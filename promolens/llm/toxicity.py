@@ -78,7 +78,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, unchanged, that score below ``threshold``. Each is judged on its own."""
+    """The rows of ``docs``, unchanged, that score below ``threshold``. Each is judged alone."""
     return unboxed(_judged(docs, model).where(F.col("toxicity.score") < threshold))
 
 

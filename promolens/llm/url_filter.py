@@ -38,9 +38,10 @@ PATH = f"regexp_extract(coalesce(url, ''), {_URL}, 2)"
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """``(src, dst, weight)``: how many pages of one host link to another, from ``url`` and ``html``.
+    """``(src, dst, weight)``: how many pages of one host link to another.
 
-    Links within a host, in comments or scripts, or from a page without a host do not count.
+    This reads ``url`` and ``html``. Links within a host, in comments or scripts, or from a page
+    without a host do not count.
     """
     targets = f"regexp_extract_all(regexp_replace(html, {_HIDDEN}, ''), {_LINK}, 1)"
     distinct = f"array_distinct(transform({targets}, target -> {_lower_case('target')}))"
@@ -51,7 +52,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 def judge_urls(
     pages: DataFrame, rules: DataFrame, links: DataFrame, margin: float = DISTRUST_MARGIN
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` to rows with a ``url``.
+    """Add ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` for each ``url``.
 
     A rule ``(host, path, verdict)`` fits its host and all subdomains where the path starts with its
     own. The longest rule that fits decides, and ``block`` wins a tie with ``allow``. Rules without
