@@ -26,12 +26,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id of each text. Null and empty texts are one, and a repeated row stays once."""
+    """Keep the largest id of each text, once. Null and empty texts count as one text."""
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked at 0.8 on 5-word shingles. Texts without words stay."""
+    """Keep the least id of each group linked at 0.8 on 5-word shingles. Wordless texts stay."""
     return drop_near_copies(docs)
 
 
