@@ -160,9 +160,11 @@ def _learn_insults(sample: DataFrame, base_rate: float) -> dict[str, float]:
     precision = (toxic + base_rate) / (toxic + clean + 1)
     reward, cost = np.log(precision / base_rate), np.log((1 - base_rate) / (1 - precision))
 
-    document, candidate, credit = _credits(sample.where("label = 1"), patterns.tolist())
-    unexplained, insults = np.ones(document.max() + 1), {}
+    document, candidate, count, tokens = _occurrences(sample.where("label = 1"), patterns.tolist())
+    unexplained, insults = np.ones(len(tokens)), {}
+    stems, is_stem = np.char.rstrip(patterns, "*"), np.char.endswith(patterns, "*")
     while True:
+        credit = count / (count + tokens[document] / _DILUTION_TOKENS)
         explained = np.bincount(candidate, credit * unexplained[document], len(patterns))
         gains = explained * reward - clean * np.abs(cost)
         best = gains.argmax()
@@ -171,27 +173,35 @@ def _learn_insults(sample: DataFrame, base_rate: float) -> dict[str, float]:
         insults[str(patterns[best])] = math.log(precision[best] / (1 - precision[best]))
         chosen = candidate == best
         unexplained[document[chosen]] *= 1 - credit[chosen] / 2
-        reward[best] = 0
 
+        # The words it matches are spent, so a shorter stem must earn its place with other words.
+        spent = np.bincount(document[chosen], count[chosen], len(tokens))
+        wider = is_stem & np.char.startswith(stems[best], stems)
+        narrower = is_stem[best] & np.char.startswith(stems, stems[best])
+        count = np.where(
+            chosen | narrower[candidate], 0, count - wider[candidate] * spent[document]
+        )
 
-def _credits(toxic: DataFrame, patterns: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document number, pattern number, and how far from 0 to 1 the pattern explains the label."""
+
+def _occurrences(toxic: DataFrame, patterns: list[str]) -> list[np.ndarray]:
+    """Document number, pattern number and count of each match, and the tokens of each document."""
     numbers = {pattern: number for number, pattern in enumerate(patterns)}
 
-    def credit(texts: pa.Array) -> Columns:
-        matched, credits = [], []
+    def count(texts: pa.Array) -> Columns:
+        matched, counts, lengths = [], [], []
         for tokens in map(tokens_of, strings(texts)):
-            counts = {p: count for p, count in _patterns_in(tokens).items() if p in numbers}
-            matched.append([numbers[pattern] for pattern in counts])
-            credits.append([n / (n + len(tokens) / _DILUTION_TOKENS) for n in counts.values()])
-        return [matched, credits]
+            found = {numbers[p]: n for p, n in _patterns_in(tokens).items() if p in numbers}
+            matched.append(list(found))
+            counts.append(list(found.values()))
+            lengths.append(len(tokens))
+        return [matched, counts, lengths]
 
-    found = per_text(toxic, credit, "patterns ARRAY<SMALLINT>, credits ARRAY<FLOAT>")
+    found = per_text(toxic, count, "patterns ARRAY<SMALLINT>, counts ARRAY<INT>, tokens INT")
     listed = toxic.select("doc_id", found.alias("found")).select("doc_id", "found.*")
     table = listed.toArrow().sort_by("doc_id")
-    matched, credits = (table[name].combine_chunks() for name in ("patterns", "credits"))
-    columns = (matched.value_parent_indices(), matched.flatten(), credits.flatten())
-    return tuple(column.to_numpy() for column in columns)
+    matched, counts = (table[name].combine_chunks() for name in ("patterns", "counts"))
+    columns = (matched.value_parent_indices(), matched.flatten(), counts.flatten(), table["tokens"])
+    return [column.to_numpy() for column in columns]
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:

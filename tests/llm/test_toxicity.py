@@ -75,10 +75,7 @@ def test_an_unknown_stem_is_learned_and_carries_over_to_new_words(spark):
     model = fit_toxicity(
         documents(spark, docs + copies + odd_rows()[:5]), frame(spark, LABEL, labels)
     )
-    assert "zorq*" in model.insults
-    assert all(
-        word.startswith("zor") for word in model.insults.keys() - ToxicityModel().insults.keys()
-    )
+    assert model.insults.keys() - ToxicityModel().insults.keys() == {"zorq*"}
     kept = drop_toxic(documents(spark, docs[150:]), model)
     assert rows(kept, "doc_id") == [(n,) for n in range(150, 200) if n % 5]
 
