@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from promolens.core.frames import aggregate, derive, stack
 from promolens.core.graphs import connected_components, page_rank
 from promolens.core.ranking import number_within
-from promolens.core.scratch import materialize, materialize_measured
-from promolens.core.skew import lookup_join
+from promolens.core.scratch import materialize, materialize_measured, scratch_folder
+from promolens.core.skew import fits_broadcast, lookup_join, narrow_to_keys
 from promolens.functions import events
 from promolens.schemas import KEY
 
-_EACH_LINK = "explode(array(program, target_group))"
+_EACH_LINK = "explode(array_compact(array(pair.program, pair.target_group)))"
 
 
 def _memberships(detail: DataFrame) -> DataFrame:
@@ -56,34 +56,64 @@ def campaign_families(detail: DataFrame) -> DataFrame:
 def propagate_tags(detail: DataFrame) -> DataFrame:
     """Spread tags in waves: an untagged campaign takes the product most of its tagged peers have.
 
-    A campaign decides as soon as any peer is tagged, so only the previous wave can cast votes.
-    These are tallied per link and product before they meet the campaigns that are still waiting.
+    Untagged campaigns with the same two links decide alike, so they are stored once, as a *pair*.
+    A pair decides as soon as any peer is tagged, so only the previous wave casts votes, and it can
+    only reach pairs that are untagged or of the last two waves. A round therefore joins the last
+    wave alone, and writes only what it tags.
     """
-    state = derive(_memberships(detail), votes="bigint(NULL)")
-    results = []
-    for wave in count():
-        tagged, waiting = state.where("model IS NOT NULL"), state.where("model IS NULL")
-        results.append(derive(tagged, tagged_round=str(wave)))
-        peers = derive(tagged, link=_EACH_LINK).where("link IS NOT NULL")
-        tallies = aggregate(peers, ["link", "model"], votes="count(*)")
-        listeners = derive(waiting.drop("model", "votes"), link=_EACH_LINK)
-        campaign = [KEY, "program", "target_group"]
-        ballots = aggregate(
-            lookup_join(listeners, tallies, "link", "left").repartition(KEY),
-            [*campaign, "model"],
-            votes="sum(votes)",
-        )
-        decided = aggregate(
-            ballots,
-            campaign,
-            model="min_by(model, struct(-coalesce(votes, 0), model))",
-            votes="max(votes)",
-        )
-        state, outcome = materialize_measured(decided, "tag-wave", tagged="count(model)")
-        if not outcome["tagged"]:
+    campaigns = derive(_memberships(detail), pair="struct(program, target_group)")
+    tagged, waiting = campaigns.where("model IS NOT NULL"), campaigns.where("model IS NULL")
+    pairs = aggregate(waiting, ["pair"], members="count(*)")
+    listeners = materialize(derive(pairs, link=_EACH_LINK), "listeners")
+
+    spark, folder = detail.sparkSession, scratch_folder(detail.sparkSession, "tag-waves")
+    voters, recent = derive(tagged, members="1L"), []
+    for wave in count(1):
+        decided = _decide(voters, listeners, recent)
+        decided.write.parquet(f"{folder}/tagged_round={wave}")
+        voters = spark.read.schema(decided.schema).parquet(f"{folder}/tagged_round={wave}")
+        recent = [*recent[-1:], voters]
+        if voters.isEmpty():
             break
-    results.append(derive(state, tagged_round="int(NULL)"))
-    return stack(results).select(KEY, "model", "tagged_round", "votes")
+    waves = spark.read.parquet(folder).drop("members")
+    reached = lookup_join(waiting.select(KEY, "pair"), waves, "pair", "left")
+    results = stack([derive(tagged, tagged_round="0"), reached])
+    return results.select(KEY, "model", "tagged_round", "votes")
+
+
+def _decide(voters: DataFrame, listeners: DataFrame, recent: list[DataFrame]) -> DataFrame:
+    """The ``model`` and its ``votes`` for each untagged pair that shares a link with ``voters``.
+
+    The winner leads on one of the pair's links, or has votes on both. So a pair hears only the
+    leader of each link, and if both have votes, looks up the shorter tally in the longer.
+    """
+    ballot = "struct(-votes AS against, model)"
+    tallies = aggregate(derive(voters, link=_EACH_LINK), ["link", "model"], votes="sum(members)")
+    leaders = aggregate(tallies, ["link"], best=f"min({ballot})", size="count(*)")
+    nearby = listeners if fits_broadcast(leaders) else narrow_to_keys(listeners, leaders, "link")
+    heard = lookup_join(nearby, leaders, "link", hot_keys_from=listeners)
+    if recent:
+        heard = heard.join(stack(recent), "pair", "left_anti")
+    heard, found = materialize_measured(
+        aggregate(
+            heard,
+            ["pair", "members"],
+            best="min(best)",
+            shorter="min(struct(size, link)).link",
+            longer="max(struct(size, link)).link",
+        ),
+        "heard",
+        from_both="count_if(shorter != longer)",
+    )
+    if found["from_both"]:
+        torn = heard.where("shorter != longer").selectExpr("pair", "members", "shorter", "longer")
+        short = lookup_join(torn, tallies.toDF("shorter", "model", "some"), "shorter")
+        asking = derive(short, entry="struct(longer AS link, model)")
+        long = tallies.selectExpr("struct(link, model) AS entry", "votes AS more")
+        both = derive(lookup_join(asking, long, "entry"), votes="some + more")
+        candidates = stack([heard, derive(both, best=ballot)])
+        heard = aggregate(candidates, ["pair", "members"], best="min(best)")
+    return heard.selectExpr("pair", "members", "best.model", "-best.against AS votes")
 
 
 def journey_rank(interactions: DataFrame) -> DataFrame:

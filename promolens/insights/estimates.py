@@ -1,10 +1,12 @@
 """Cheap estimates of audience sizes. Sketches of bounded size are shuffled instead of customers."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from promolens.core.frames import aggregate, derive
+from promolens.core.frames import aggregate, derive, evaluate_once
+from promolens.core.scratch import materialize_measured
 from promolens.core.skew import lookup_join
 from promolens.functions import events
 from promolens.operators.kpis import FUNNEL_STAGES
@@ -13,6 +15,7 @@ from promolens.schemas import KEY
 
 # 2^13 registers or samples: a standard error of about 1.1%.
 SKETCH_BITS = 13
+SKETCHES_PER_TILE = 256
 
 _CUSTOMER_HASH = "if(customer_id IS NULL, NULL, xxhash64(customer_id))"
 
@@ -39,7 +42,7 @@ def daily_reach_sketches(interactions: DataFrame, bridge: DataFrame) -> DataFram
         sketch=f"hll_sketch_agg({_CUSTOMER_HASH}, {SKETCH_BITS})",
     )
     return aggregate(
-        per_campaign.join(campaign_products(bridge), KEY),
+        _for_each_product(per_campaign, bridge),
         ["model", "ia_date"],
         sketch="hll_union_agg(sketch)",
     )
@@ -55,45 +58,54 @@ def rolling_reach(sketches: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> D
     return derive(sketches, day="unix_date(ia_date)").selectExpr("model", "ia_date", *reach)
 
 
-def model_overlap(interactions: DataFrame, bridge: DataFrame, tiles: int = 8) -> DataFrame:
+def model_overlap(interactions: DataFrame, bridge: DataFrame) -> DataFrame:
     """For every two products with an audience, the estimated customers of either and of both.
 
-    The result is a matrix over the catalogue. It is computed from one theta sketch per product,
-    in ``tiles`` by ``tiles`` blocks that are joined on their coordinates.
+    The result is half a matrix over the catalogue, computed from one theta sketch per product. It
+    is cut into tiles with about ``SKETCHES_PER_TILE`` products a side, however many that makes.
     """
     per_campaign = aggregate(
         interactions.where(f"{events.HAS_CUSTOMER_AND_CAMPAIGN} AND {events.IS_DELIVERY}"),
         [KEY],
         sketch=f"theta_sketch_agg({_CUSTOMER_HASH}, {SKETCH_BITS})",
     )
-    audiences = aggregate(
-        per_campaign.join(campaign_products(bridge), KEY),
+    per_product = aggregate(
+        _for_each_product(per_campaign, bridge),
         ["model"],
         sketch=f"theta_union_agg(sketch, {SKETCH_BITS})",
     )
-
-    def axis(own: str, other: str) -> DataFrame:
-        return audiences.selectExpr(
-            f"model AS model_{own}",
-            f"sketch AS {own}",
-            f"pmod(hash(model), {tiles}) AS tile_{own}",
-            f"explode(sequence(0, {tiles - 1})) AS tile_{other}",
+    audiences, size = materialize_measured(per_product, "audiences", products="count(*)")
+    cores = bridge.sparkSession.sparkContext.defaultParallelism
+    side = max(math.ceil(size["products"] / SKETCHES_PER_TILE), math.isqrt(2 * cores))
+
+    def axis(name: str, partners: str) -> DataFrame:
+        placed = derive(audiences, own=f"pmod(hash(model), {side})")
+        paired = derive(placed, other=f"explode(sequence({partners}))")
+        tiled = derive(paired, high="greatest(own, other)").selectExpr(
+            f"struct(model, sketch, own) AS {name}",
+            "int(high * (high + 1L) DIV 2 + least(own, other)) AS tile",
         )
+        return tiled.repartitionById(side * (side + 1) // 2, "tile")
 
-    either = f"theta_sketch_estimate(theta_union(a, b, {SKETCH_BITS}))"
-    return (
-        axis("a", "b")
-        .join(axis("b", "a").hint("shuffle_hash"), ["tile_a", "tile_b"])
-        .where("model_a < model_b")
-        .selectExpr(
-            "model_a",
-            "model_b",
-            f"{either} AS either_customers",
-            f"least(theta_sketch_estimate(theta_intersection(a, b)), {either}) AS shared_customers",
-        )
+    pairs = axis("a", f"own, {side - 1}").join(axis("b", "0, own").hint("merge"), "tile")
+    estimated = evaluate_once(
+        pairs.where("a.own < b.own OR a.model < b.model"),
+        either=f"theta_sketch_estimate(theta_union(a.sketch, b.sketch, {SKETCH_BITS}))",
+        shared="theta_sketch_estimate(theta_intersection(a.sketch, b.sketch))",
+    )
+    return estimated.selectExpr(
+        "least(a.model, b.model) AS model_a",
+        "greatest(a.model, b.model) AS model_b",
+        "either AS either_customers",
+        "least(shared, either) AS shared_customers",
     )
 
 
+def _for_each_product(sketches: DataFrame, bridge: DataFrame) -> DataFrame:
+    """A campaign's sketches once per ``model``. One with very many products is cut into slices."""
+    return lookup_join(campaign_products(bridge), sketches, KEY, hot_keys_from=bridge)
+
+
 def contact_quantiles(interactions: DataFrame, detail: DataFrame) -> DataFrame:
     """Per market and month, the median and upper quantiles of campaigns delivered per customer."""
     deliveries = interactions.where(f"{events.IS_COMPLETE} AND {events.IS_DELIVERY}").selectExpr(

@@ -8,19 +8,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.core.frames import aggregate, derive
-from promolens.core.ranking import top_per_group
+from promolens.core.frames import aggregate, derive, stack
+from promolens.core.ranking import number_within, top_per_group
 from promolens.core.scratch import materialize, materialize_measured
-from promolens.core.skew import lookup_join, spread_if_small
+from promolens.core.skew import lookup_join
 from promolens.functions import events
-from promolens.functions.sql import literal, literals
+from promolens.functions.sql import literal
 from promolens.operators import products
 from promolens.schemas import KEY
 
 # Imagined fans who like nothing else, so that a product with few fans recommends weakly.
 SHRINKAGE = 10
+FAMILIES = 64
 
-_TASTE = "unhex(md5(to_json(models)))"
 _SEGMENT_COUNTS = {
     "received": events.IS_DELIVERY,
     "opened": events.IS_OPEN,
@@ -29,54 +29,98 @@ _SEGMENT_COUNTS = {
 
 
 def recommend_products(
-    interactions: DataFrame, bridge: DataFrame, cutoff: date, count: int = 5
+    interactions: DataFrame,
+    bridge: DataFrame,
+    cutoff: date,
+    count: int = 5,
+    families: int = FAMILIES,
 ) -> DataFrame:
     """For each customer who clicked before ``cutoff``, the best products they did not click.
 
-    ``score`` is the mean, over the customer's products, of the share of that product's fans who
-    also like the recommended one. Customers with the same taste are scored once. The most popular
-    products fill any places that are left.
+    This is a neighbour model over a fixed number of product ``families``. Each family ranks all
+    products by the share of its fans who like them. A customer hears from each of their families
+    as many of its best as are needed to find ``count`` new ones, and ``score`` is the mean of those
+    shares over the customer's products. The most popular products fill any places that are left.
+
+    Work grows with likes times families, never with pairs of products. Customers with the same
+    taste are scored once.
     """
     clicks = interactions.where(
         f"{events.IS_COMPLETE} AND {events.IS_CLICK} AND ia_date < {literal(cutoff)}"
     ).select("customer_id", KEY)
-    likes, widest = materialize_measured(
-        products.product_sets(products.per_product(clicks, bridge), "customer_id"),
+    sets = products.product_sets(products.per_product(clicks, bridge), "customer_id")
+    customers = materialize(derive(sets, taste="unhex(md5(to_json(models)))"), "customers")
+    tastes = aggregate(customers, ["taste", "models"], owners="count(*)")
+    likes = materialize(
+        derive(tastes, liked="size(models)").selectExpr(
+            "taste", "owners", "liked", "explode(models) AS model"
+        ),
         "likes",
-        models="coalesce(max(size(models)), 0)",
     )
-    tastes = spread_if_small(materialize(products.distinct_sets(likes), "tastes"))
-    fans = products.owners_per_product(tastes)
-    pulls = (
-        products.co_occurrences(tastes)
-        .selectExpr("stack(2, model_a, model_b, model_b, model_a) AS (liked, model)", "together")
-        .join(fans.toDF("liked", "fans"), "liked")
-        .selectExpr("liked", "model", f"together / (fans + {SHRINKAGE}) AS pull")
+    popularity = _by_popularity(likes, bridge)
+    leanings = materialize(_leanings(likes, popularity.where(f"rank <= {families}")), "leanings")
+
+    # Family 0 is everybody. Its faint pull only orders the products that no family offers.
+    everybody = likes.selectExpr("taste", "liked", "0L AS family", "1D AS share").distinct()
+    offers = _family_rankings(likes, leanings).union(
+        popularity.selectExpr("struct(0L, rank)", "model", "1e-9 / rank")
     )
-    named = tastes.selectExpr("models", f"{_TASTE} AS taste")
-    related = lookup_join(
-        derive(named, liked="explode(models)"), materialize(pulls, "pulls"), "liked"
+    asked = derive(stack([leanings, everybody]), rank=f"explode(sequence(1L, liked + {count}))")
+    asked = asked.selectExpr("taste", "share", "struct(family, rank) AS offer")
+    heard = lookup_join(asked, offers, "offer")
+    scores = aggregate(heard, ["taste", "model"], score="round(sum(share * pull), 14)")
+    unseen = scores.join(likes, ["taste", "model"], "left_anti")
+    best = top_per_group(unseen, ["taste"], "score DESC, model", count)
+    recommended = lookup_join(customers.select("customer_id", "taste"), best, "taste")
+    return recommended.select("customer_id", "place", "model", "score")
+
+
+def _by_popularity(likes: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Every catalogue ``model`` with its ``fans``, and its ``rank`` by those from 1."""
+    catalogue = bridge.where("model != ''").selectExpr("model", "0L AS owners")
+    fans = aggregate(stack([catalogue, likes]), ["model", "true AS listed"], fans="sum(owners)")
+    ranked = number_within(fans, ["listed"], F.desc("fans"), "model")
+    return materialize(ranked.selectExpr("model", "fans", "row_no AS rank"), "popularity")
+
+
+def _leanings(likes: DataFrame, heads: DataFrame) -> DataFrame:
+    """The ``share`` of each taste's products that is of each ``family``.
+
+    Each of the few most popular products heads a family, numbered by its rank. Any other product
+    joins the head whose fans like it most, or else a family drawn by its name.
+    """
+    heads = heads.selectExpr("model", "fans", "rank AS family")
+    followers = likes.join(F.broadcast(heads), "model").select("taste", "family", "fans")
+    others = likes.join(F.broadcast(heads), "model", "left_anti")
+    pulls = aggregate(
+        others.join(followers, "taste"),
+        ["model", "family"],
+        pull=f"sum(owners) / (max(fans) + {SHRINKAGE})",
     )
-    popular = _most_popular(bridge, fans, widest["models"] + count)
-    fillers = named.selectExpr(
-        "*", f"posexplode(slice(array_except({popular}, models), 1, {count})) AS (rank, model)"
-    ).selectExpr("models", "taste", "model", "1e-9 / (rank + 1) AS pull")
-    scores = aggregate(
-        fillers.unionByName(related.drop("liked")).where("NOT array_contains(models, model)"),
-        ["taste", "model"],
-        score="round(sum(pull / size(models)), 14)",
+    joiners = aggregate(pulls, ["model"], family="min(struct(-pull, family)).family")
+    members = materialize(heads.select("model", "family").union(joiners), "families")
+    family = f"coalesce(family, -1 - pmod(xxhash64(model), {FAMILIES})) AS family"
+    return aggregate(
+        lookup_join(likes, members, "model", "left"),
+        ["taste", "owners", "liked", family],
+        share="count(*) / liked",
     )
-    best = top_per_group(scores, ["taste"], "score DESC, model", count)
-    customers = likes.selectExpr("customer_id", f"{_TASTE} AS taste")
-    return lookup_join(customers, best, "taste").select("customer_id", "place", "model", "score")
 
 
-def _most_popular(bridge: DataFrame, fans: DataFrame, count: int) -> str:
-    """An array constant of the ``count`` catalogue products with the most fans."""
-    catalogue = bridge.where("model != ''").selectExpr("model", "0L AS owners")
-    ranked = aggregate(catalogue.union(fans), ["model"], fans="sum(owners)")
-    top = ranked.orderBy(F.desc("fans"), "model").take(count)
-    return f"CAST(array({literals(row.model for row in top)}) AS ARRAY<STRING>)"
+def _family_rankings(likes: DataFrame, leanings: DataFrame) -> DataFrame:
+    """The ``model`` and its ``pull`` for each ``offer``, which is a family and a rank in it."""
+    fans = aggregate(leanings, ["family"], fans="sum(owners)")
+    together = aggregate(
+        likes.join(leanings.select("taste", "family"), "taste"),
+        ["family", "model"],
+        together="sum(owners)",
+    )
+    ranked = number_within(together, ["family"], F.desc("together"), "model")
+    return ranked.join(F.broadcast(fans), "family").selectExpr(
+        "struct(family, row_no AS rank) AS offer",
+        "model",
+        f"together / (fans + {SHRINKAGE}) AS pull",
+    )
 
 
 def segment_customers(interactions: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:

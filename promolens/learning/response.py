@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -31,7 +31,9 @@ PLANNING_COLUMNS = (
 # A customer's rates start from so many average messages, a term's lift from so many clicks.
 PRIOR_MESSAGES = 5
 PRIOR_CLICKS = 50
-SUBJECT_FEATURES = 2000
+
+# Every term of a subject counts. Terms are hashed to this many weights, so rare ones may share.
+SUBJECT_WEIGHTS = 1 << 16
 
 _CLICK_SIGNALS = ("opening", "clicking", "opening_here", "clicking_here", "planning", "products")
 
@@ -66,12 +68,12 @@ def predict_open_rates(hub: DataFrame, detail: DataFrame, cutoff: date) -> DataF
     if not size["training"]:
         return campaigns.where("known").selectExpr(KEY, "open_rate", "0D AS predicted_rate")
 
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=SUBJECT_FEATURES, binary=True
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=SUBJECT_WEIGHTS, binary=True
     )
-    vectors = vectorizer.fit(campaigns.where("known")).transform(campaigns)
+    vectors = hashing.transform(campaigns)
     ridge = LinearRegression(
-        labelCol="open_rate", regParam=0.5 / size["training"], standardization=False
+        labelCol="open_rate", regParam=0.5 / size["training"], standardization=False, tol=1e-5
     )
     predicted = ridge.fit(vectors.where("known")).transform(vectors.where("NOT known"))
     return predicted.selectExpr(

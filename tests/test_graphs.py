@@ -61,7 +61,13 @@ def test_a_long_chain_is_one_family(spark):
 def test_tags_spread_as_if_every_campaign_polled_all_others(spark):
     linked = chain(4)
     linked[0]["model"] = "Far"
-    campaigns = awkward_tables()["campaign_detail"] + linked
+    # "Both" leads on neither link of the last campaign, but has the most votes in all.
+    peers = [("p", None, "One")] * 3 + [(None, "t", "Other")] * 3
+    peers += [("p", None, "Both"), (None, "t", "Both")] * 2 + [("p", "t", None)]
+    torn = [
+        dict(zip((*LINKS, "model", "campaign_key"), (*p, f"torn{n}"))) for n, p in enumerate(peers)
+    ]
+    campaigns = awkward_tables()["campaign_detail"] + linked + torn
     tags = {c["campaign_key"]: (c["model"], 0, None) for c in campaigns if c.get("model")}
     for wave in count(1):
         decided = {}

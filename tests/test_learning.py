@@ -124,6 +124,26 @@ def test_open_rates_from_a_single_example_or_none(spark):
     assert rows(response.predict_open_rates(*tables, EARLIER)) == []
 
 
+def test_a_rare_word_counts_however_many_commoner_ones_there_are(spark):
+    common = " ".join(f"word{number}" for number in range(2100))
+    titles = [(EARLIER, "dull", 10)] * 6 + [(EARLIER, "free", 90)] * 3
+    titles += [(LATER, "dull", 0), (LATER, "free", 0)]
+    sent = {"channel": "EMAIL", "delivered": 100}
+    campaigns = [
+        {
+            **sent,
+            "campaign_key": f"{n:02}",
+            "date": day,
+            "email_title": f"{common} {word}",
+            "opened_displayed": opened,
+        }
+        for n, (day, word, opened) in enumerate(titles)
+    ]
+    tables = table(spark, "campaign_hub", campaigns), table(spark, "campaign_detail", campaigns)
+    (_, _, dull), (_, _, free) = rows(response.predict_open_rates(*tables, LATER))
+    assert free > dull + 0.4
+
+
 def test_recommendations_are_new_and_beat_chance(spark, sample_dir, sample_sql):
     clicked = """SELECT customer_id, model
         FROM complete_events JOIN campaign_products USING (campaign_key)"""
@@ -155,6 +175,23 @@ def test_a_small_catalogue_is_offered_whole(spark):
     ]
 
 
+def test_a_customer_who_likes_nearly_everything_is_offered_the_rest(spark_without_broadcast):
+    bridge = [(f"{n:03}", f"P{n:03}") for n in range(300)]
+    liked = [("bot", n) for n in range(297)] + [("new", 200)]
+    liked += [(f"fan{fan}", n) for fan in range(9) for n in ((200, 201), (0, 1), (0, 2))[fan % 3]]
+    log = [(customer, f"{n:03}", "PUSH_CLICK", EARLIER) for customer, n in liked]
+    tables = (
+        table(spark_without_broadcast, *t)
+        for t in (("interactions", log), ("campaign_models", bridge))
+    )
+    offers = rows(
+        audiences.recommend_products(*tables, LATER, families=4), "customer_id", "place", "model"
+    )
+    assert offers[:3] == [("bot", 1, "P297"), ("bot", 2, "P298"), ("bot", 3, "P299")]
+    assert ("new", 1, "P201") in offers
+    assert len(offers) == 3 + 10 * 5
+
+
 def test_segments_are_tight_and_numbered_by_opens(spark, sample_dir, sample_sql):
     found = rows(predictions.customer_segments(spark, sample_dir))
     counts = ", ".join(

@@ -46,11 +46,19 @@ def test_a_sliced_join_equals_a_plain_one_and_spreads_hot_and_null_keys(session,
     assert max(Counter(row.task for row in found).values()) < len(found) / 4
 
 
-def test_narrowing_by_buckets_never_loses_a_wanted_key(session, monkeypatch):
-    monkeypatch.setattr(skew, "FILTER_KEYS_PER_WORD", 24)
-    kept = rows(skew.narrow_to_keys(session.range(ROWS), session.range(10), "id"))
-    assert kept[:10] == [(number,) for number in range(10)]
-    assert len(kept) < ROWS / 4
+@pytest.mark.parametrize("wanted", [10, 20_000])
+def test_the_key_filter_loses_no_wanted_key_and_grows_with_them(session, wanted):
+    kept = skew.narrow_to_keys(session.range(100_000), session.range(wanted), "id")
+    [(found, others)] = rows(
+        kept.selectExpr(f"count_if(id < {wanted})", f"count_if(id >= {wanted})")
+    )
+    assert found == wanted
+    assert others < 5000
+
+
+def test_keys_that_would_saturate_the_filter_let_every_row_pass(session, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_FILTER_BYTES", 8)
+    assert skew.narrow_to_keys(session.range(ROWS), session.range(100), "id").count() == ROWS
 
 
 def test_pairs_of_a_large_set_are_all_counted(session, monkeypatch):
