@@ -20,7 +20,14 @@ from promolens.settings import DEFAULTS, Settings
 
 def _settings_file(path: str) -> Settings:
     try:
-        return Settings(**json.loads(Path(path).read_text(encoding="utf-8")))
+        return Settings(**_json_file(path))
+    except (TypeError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
+def _json_file(path: str) -> dict:
+    try:
+        return dict(json.loads(Path(path).read_text(encoding="utf-8")))
     except (OSError, TypeError, ValueError) as error:
         raise ArgumentTypeError(str(error)) from error
 
@@ -43,6 +50,8 @@ _OPTIONS = {
     "creatives": _path("e-mail texts as <market>/<campaign key>.txt, or a Parquet table"),
     "name_rules": _path("the sheet of product codes, CSV or Parquet"),
     "text_rules": _path("the sheet of regular expressions, CSV or Parquet"),
+    "new_name_rules": _path("the name rule sheet that takes the place of --name-rules"),
+    "new_text_rules": _path("the text rule sheet that takes the place of --text-rules"),
     "review_sheet": _path("an edited review sheet, CSV or Parquet"),
     "interactions": _path("the interaction log, Parquet"),
     "exports": _path("the folder that holds one export per reporting date"),
@@ -64,6 +73,13 @@ _OPTIONS = {
     "replace_snapshot": _flag("confirm that an existing snapshot of the same date is replaced"),
     "incremental": _flag("recompute only campaigns with events loaded since the last such run"),
     "delete_cr": _flag("delete carriage returns instead of turning them into line feeds"),
+    "preview": _flag("only show what the new rule sheets would change"),
+    "discard_later_changes": _flag("confirm that changes made after publishing are undone too"),
+    "statement": {"metavar": "SQL", "help": "a query in Spark SQL"},
+    "columns": {
+        **_path('a JSON object that renames columns, as {"hub": {"Key": "campaign_key"}}'),
+        "type": _json_file,
+    },
     "steps": {
         "nargs": "+",
         "type": int,

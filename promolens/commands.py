@@ -6,20 +6,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.core.frames import constant_frame
 from promolens.errors import InputError
 from promolens.insights.stored_tables import snapshot_diff
+from promolens.operators import retagging
 from promolens.operators.kpis import recent_campaigns
 from promolens.plans import backfill, compaction, engagement, exporting, publishing, reporting
 from promolens.plans.publishing import Publication, Step
-from promolens.plans.warehouse import DETAIL, create_warehouse, snapshot_table
+from promolens.plans.restating import restate_tags
+from promolens.plans.warehouse import DETAIL, create_warehouse, name_tables, snapshot_table
 from promolens.queries.catalog import named_queries
+from promolens.schemas import table_schema
 from promolens.settings import Settings
 from promolens.sources.creatives import read_creatives
 from promolens.sources.reports import read_report_files
 from promolens.sources.rule_sheets import load_name_rules, load_text_rules, read_rule_sheet
 from promolens.sources.sheets import read_review_sheet
 from promolens.sources.store import Store
-from promolens.sources.tables import is_parquet, read_checked
+from promolens.sources.tables import is_table, read_checked
 from promolens.streaming import arrivals
 from promolens.streaming import engagement as live_engagement
 from promolens.streaming import tagging as live_tagging
@@ -38,6 +42,13 @@ def _print_outcomes(outcomes: dict[Step, str]) -> None:
         print(f"step {step.value} ({step.name.lower()}): {outcome}")
 
 
+def _rules(spark: SparkSession, name_rules: str, text_rules: str) -> retagging.Rules:
+    return retagging.Rules(
+        load_name_rules(read_rule_sheet(spark, name_rules)),
+        load_text_rules(read_rule_sheet(spark, text_rules)),
+    )
+
+
 def init(
     spark: SparkSession,
     *,
@@ -46,10 +57,15 @@ def init(
     hub: str | None = None,
     bridge: str | None = None,
     performance: str | None = None,
+    interactions: str | None = None,
+    review_sheet: str | None = None,
+    columns: dict | None = None,
 ) -> None:
-    """Create a warehouse, empty or from existing Parquet tables."""
+    """Create a warehouse, empty or from existing tables under any column names."""
     tables = {"detail": detail, "hub": hub, "bridge": bridge, "performance": performance}
-    create_warehouse(spark, warehouse, {name: path for name, path in tables.items() if path})
+    tables |= {"interactions": interactions, "review_sheet": review_sheet}
+    existing = {table: location for table, location in tables.items() if location}
+    create_warehouse(spark, warehouse, existing, columns)
 
 
 def status(spark: SparkSession, *, store: str) -> None:
@@ -125,13 +141,19 @@ def export(
 
 
 def revise(
-    spark: SparkSession, *, exports: str, reporting_date: date, review_sheet: str | None = None
+    spark: SparkSession,
+    *,
+    exports: str,
+    reporting_date: date,
+    review_sheet: str | None = None,
+    columns: dict | None = None,
 ) -> None:
     """Apply an edited review sheet to an export, by default the export's own sheet."""
     store = exporting.open_export(spark, exports, reporting_date)
     store.require(*publishing.MERGES)
     location = review_sheet or store.notes[exporting.REVIEW_SHEET]
-    exporting.revise_export(store, read_review_sheet(spark, location))
+    headings = (columns or {}).get("review_sheet")
+    exporting.revise_export(store, read_review_sheet(spark, location, headings))
 
 
 def publish(
@@ -159,6 +181,47 @@ def publish(
     _print_outcomes(publishing.publish(Store(spark, warehouse), publication, batch, log, settings))
 
 
+def withdraw(spark: SparkSession, *, warehouse: str, discard_later_changes: bool = False) -> None:
+    """Undo the latest publication."""
+    undone = publishing.withdraw(Store(spark, warehouse), discard_later_changes)
+    print("withdrawn" if undone else "there is no publication to withdraw")
+
+
+def restate(
+    spark: SparkSession,
+    *,
+    warehouse: str,
+    creatives: str,
+    name_rules: str,
+    text_rules: str,
+    settings: Settings,
+    new_name_rules: str | None = None,
+    new_text_rules: str | None = None,
+    review_sheet: str | None = None,
+    columns: dict | None = None,
+    preview: bool = False,
+    output: str | None = None,
+) -> None:
+    """Write late reviews and changed rule sheets into the stored tags."""
+    store, texts = Store(spark, warehouse), read_creatives(spark, creatives)
+    old = _rules(spark, name_rules, text_rules)
+    new = _rules(spark, new_name_rules or name_rules, new_text_rules or text_rules)
+    if preview:
+        campaigns = retagging.stored_campaigns(store.read(DETAIL), settings)
+        _deliver(retagging.tag_changes(campaigns, texts, old, new, settings=settings), output)
+        return
+    sheet = constant_frame(spark, [], table_schema("review_sheet"))
+    if review_sheet:
+        sheet = read_review_sheet(spark, review_sheet, (columns or {}).get("review_sheet"))
+    _deliver(restate_tags(store, sheet, texts, old, new, settings), output)
+
+
+def sql(spark: SparkSession, *, warehouse: str, statement: str, output: str | None = None) -> None:
+    """Query the tables detail, hub, bridge, performance and snapshots with SQL."""
+    name_tables(Store(spark, warehouse))
+    _deliver(spark.sql(statement), output)
+
+
 def refresh(
     spark: SparkSession,
     *,
@@ -194,8 +257,7 @@ def catch_up(
         Store(spark, warehouse),
         read_report_files(spark, reports),
         read_creatives(spark, creatives),
-        load_name_rules(read_rule_sheet(spark, name_rules)),
-        load_text_rules(read_rule_sheet(spark, text_rules)),
+        *_rules(spark, name_rules, text_rules),
         until=until,
         replace_snapshots=replace_snapshot,
         settings=settings,
@@ -274,7 +336,7 @@ def watch_reports(
     spark: SparkSession, *, reports: str, store: str, settings: Settings, every: str | None = None
 ) -> None:
     """Keep each campaign's latest clean record current as report files arrive."""
-    if is_parquet(spark, reports):
+    if is_table(spark, reports):
         files = arrivals.stream_table(spark, reports, "report_files")
     else:
         files = arrivals.stream_report_folder(spark, reports)
@@ -299,7 +361,7 @@ def watch_creatives(
     if bool(report) != bool(name_rules):
         raise InputError("--report and --name-rules go together")
     by_text = load_text_rules(read_rule_sheet(spark, text_rules))
-    if is_parquet(spark, creatives):
+    if is_table(spark, creatives):
         texts = arrivals.stream_table(spark, creatives, "creatives")
     else:
         texts = arrivals.stream_creative_folder(spark, creatives)
@@ -323,6 +385,9 @@ COMMANDS = (
     export,
     revise,
     publish,
+    withdraw,
+    restate,
+    sql,
     refresh,
     catch_up,
     compact,

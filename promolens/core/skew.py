@@ -63,7 +63,7 @@ def lookup_join(
     Keys are counted in ``hot_keys_from`` if given: pass the scan that costly ``facts`` derive from.
     If the lookup knows the counts already, name that column as ``facts_per_key``.
     """
-    if fits_broadcast(lookup):
+    if facts.isStreaming or fits_broadcast(lookup):
         return facts.join(lookup, key, how)
     if facts_per_key:
         frequent = lookup.where(f"{facts_per_key} > {ROWS_PER_SLICE}")

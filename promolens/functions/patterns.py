@@ -1,6 +1,15 @@
-"""Preparing the regular expressions of a rule sheet for Spark, which runs Java's dialect."""
+"""Preparing the regular expressions of a rule sheet for Spark, which runs Java's dialect.
+
+Java matches a repeated group by recursion, so that a long text overflows the stack and ends the
+executor. Rules of that shape, and those that only Python can read, are run by Python instead.
+"""
 
 import re
+import unicodedata
+import warnings
+from functools import lru_cache
+
+import regex as perl_style
 
 # Character classes know Unicode, and only LF ends a line.
 JAVA_FLAGS = "(?Ud)"
@@ -17,6 +26,10 @@ _CONSTRUCT = re.compile(
 _CLASS_OPERATOR = re.compile(r"(\\.)|([\[\]&])", re.DOTALL)
 _LEADING_LITERAL = re.compile(r"(?:[^\\.^$*+?()\[{|](?![*?{]))*")
 _VERBOSE_FLAG = re.compile(r"\(\?[a-z]*x[a-z]*\)")
+_REPEATED_GROUP = re.compile(r"\)(?:\s|#.*)*[*+{]")
+
+# Java looks behind by whole characters only if the pattern itself holds one beyond U+FFFF.
+_WORD_CHARACTER = "[\\p{L}\\p{N}\N{MATHEMATICAL BOLD SMALL A}]"
 
 
 def _java_spelling(construct: re.Match) -> str:
@@ -43,3 +56,42 @@ def to_java(pattern: str) -> str:
 def required_prefix(regex: str) -> str:
     """Plain text that every match starts with, or ``''`` where that cannot be told at a glance."""
     return "" if "|" in regex else _LEADING_LITERAL.match(regex.removeprefix(r"\b"))[0]
+
+
+def at_word_start(regex: str) -> str:
+    """The Java ``regex`` limited to matches that follow no letter or number.
+
+    Looking behind only after its plain start lets Java skip through the text to find that start.
+    """
+    start = required_prefix(regex) if not regex.startswith(r"\b") else ""
+    if regex.startswith("+", len(start)):
+        start = start[:-1]
+    return f"{start}(?<!{_WORD_CHARACTER}{start})(?:{regex[len(start) :]})"
+
+
+def repeats_a_group(regex: str) -> bool:
+    """Whether Java may need stack for each repeat. In doubt, the answer is yes."""
+    return bool(_REPEATED_GROUP.search(regex))
+
+
+@lru_cache(maxsize=4096)
+def in_python(pattern: str) -> re.Pattern | perl_style.Pattern | None:
+    """The compiled pattern, or None. Perl's spellings are tried too where Java must not run it."""
+    for engine in (re, perl_style) if repeats_a_group(to_java(pattern)) else (re,):
+        try:
+            with warnings.catch_warnings(action="ignore"):
+                return engine.compile(pattern)
+        except (engine.error, OverflowError, RecursionError, ValueError):
+            continue
+    return None
+
+
+def first_match(pattern: str, text: str, word_start: bool = False) -> int | None:
+    """Where Python first matches ``pattern``; with ``word_start``, not after a letter or number."""
+    position = 0
+    while position <= len(text) and (hit := in_python(pattern).search(text, position)):
+        start = hit.start()
+        if not (word_start and start and unicodedata.category(text[start - 1])[0] in "LN"):
+            return start
+        position = start + 1
+    return None

@@ -7,7 +7,7 @@ from promolens.core.frames import aggregate, derive
 from promolens.core.ranking import number_within
 from promolens.core.skew import lookup_join
 from promolens.functions.campaigns import listed_models
-from promolens.functions.sql import literals, rate
+from promolens.functions.sql import rate
 from promolens.operators.batches import Batch
 from promolens.operators.merging import without_placeholders
 from promolens.operators.review import accepted_reviews, review_cells
@@ -77,16 +77,16 @@ def check_review_sheet(
             WHEN is_known IS NULL THEN 'unknown_key'
             ELSE 'accepted' END""",
     )
-    catalogue = sorted({"", *(rule.model for rule in name_rules.rules + text_rules.rules)})
-    named = "array_append(listed, coalesce(model, ''))"
-    strangers = f"array_except({named}, array({literals(catalogue)}))"
-    return judged.selectExpr(
+    catalogue = name_rules.rules.select("model").union(text_rules.rules.select("model")).distinct()
+    named = per_key.selectExpr(KEY, "explode(array_distinct(array_append(listed, model))) AS model")
+    unknown = lookup_join(named.where("model != ''"), catalogue, "model", "left_anti")
+    return judged.join(aggregate(unknown, [KEY], strangers="count(*)"), KEY, "left").selectExpr(
         KEY,
         "sheet_rows",
         "versions",
         "status",
         "if(status = 'accepted', array_contains(listed, model) IS FALSE, NULL) AS model_unlisted",
-        f"if(status = 'accepted', bigint(size({strangers})), NULL) AS unknown_models",
+        "if(status = 'accepted', coalesce(strangers, 0), NULL) AS unknown_models",
     )
 
 

@@ -1,19 +1,16 @@
 """Help for whoever keeps the rule sheets: faulty, dead, redundant and overeager rules."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from promolens.core.frames import aggregate, evaluate_once
-from promolens.functions.patterns import JAVA_FLAGS
-from promolens.functions.sql import literal
+from promolens.core.frames import aggregate, derive
+from promolens.core.scratch import materialize
+from promolens.core.skew import lookup_join
 from promolens.operators.text_matching import creative_tags, match_creatives
 from promolens.settings import DEFAULTS, Settings
 from promolens.sources.rule_sheets import RuleSheet
 
 MIN_PRODUCT_LINE_LENGTH = 5
 
-# Java looks behind by whole characters only if the pattern itself holds one beyond U+FFFF.
-_WORD_CHARACTER = "[\\p{L}\\p{N}\N{MATHEMATICAL BOLD SMALL A}]"
 _WORD = r"r'\p{L}+'"
 
 
@@ -36,7 +33,7 @@ def check_rule_sheets(
             WHEN pattern = '' THEN 'blank_pattern' {findings}
             WHEN model = '' THEN 'blank_model'
             ELSE 'ok' END"""
-        return sheet.frame(sheet.rules).selectExpr(
+        return sheet.rules.selectExpr(
             f"'{kind}' AS sheet",
             "rule_order",
             "pattern",
@@ -75,7 +72,7 @@ def _count_per_rule(rows: DataFrame, text_rules: RuleSheet, **conditions: str) -
     counts = aggregate(
         rows, ["rule_order"], **{name: f"count_if({test})" for name, test in conditions.items()}
     )
-    return text_rules.frame().join(counts, "rule_order", "left").selectExpr(
+    return text_rules.usable.join(counts, "rule_order", "left").selectExpr(
         "rule_order", "model", *(f"coalesce({name}, 0) AS {name}" for name in conditions)
     )
 
@@ -120,14 +117,9 @@ def rule_removal_impact(creatives: DataFrame, text_rules: RuleSheet) -> DataFram
 
 def inside_word_matches(creatives: DataFrame, text_rules: RuleSheet) -> DataFrame:
     """Tags whose product a text mentions only in the middle of words, as ``ring`` in ``spring``."""
-    # Looking behind only after a rule's plain start lets Java skip through the text to find it.
-    start = "if(startswith(r.regex, r.prefix), r.prefix, '')"
-    at_word_start = f"""concat(
-        '{JAVA_FLAGS}', {start}, '(?<!', {literal(_WORD_CHARACTER)}, {start}, ')',
-        '(?:', substr(r.regex, length({start}) + 1), ')')"""
-    matched = evaluate_once(
-        match_creatives(creatives, text_rules),
-        cleared=f"filter(matching_rules, r -> regexp_like(text, {at_word_start})).model",
+    matched = derive(
+        match_creatives(creatives, text_rules, word_starts=True),
+        cleared="filter(matches, m -> m.starts_word).model",
     )
     tags = creative_tags(matched, "cleared")
     return tags.where("NOT array_contains(cleared, model)").drop("cleared")
@@ -144,21 +136,24 @@ def misspelt_product_words(creatives: DataFrame, text_rules: RuleSheet) -> DataF
         return f"regexp_extract(lower({model}), {_WORD}, 0)"
 
     def ends(word: str) -> str:
-        return f"posexplode(array(left({word}, 2), right({word}, 2))) AS (side, letters)"
+        return f"explode(array('<' || left({word}, 2), '>' || right({word}, 2))) AS letters"
 
-    lines = (
-        text_rules.frame().selectExpr(f"{first_word('model')} AS product_line")
+    lines = materialize(
+        text_rules.usable.selectExpr(f"{first_word('model')} AS product_line")
         .where(f"length(product_line) >= {MIN_PRODUCT_LINE_LENGTH}")
-        .distinct()
+        .distinct(),
+        "product-lines",
     )
     long_words = rf"regexp_extract_all(text, r'\p{{L}}{{{MIN_PRODUCT_LINE_LENGTH - 1},}}', 0)"
-    near_misses = (
+    words = (
         match_creatives(creatives, text_rules)
         .selectExpr("*", f"transform(tags, t -> {first_word('t.model')}) AS tagged_lines")
         .selectExpr("creative_path", "tagged_lines", f"explode({long_words}) AS word")
         .selectExpr("*", ends("word"))
-        .join(F.broadcast(lines.selectExpr("*", ends("product_line"))), ["side", "letters"])
-        .where("side = 0 OR left(word, 2) != left(product_line, 2)")
+    )
+    near_misses = (
+        lookup_join(words, lines.selectExpr("*", ends("product_line")), "letters")
+        .where("startswith(letters, '<') OR left(word, 2) != left(product_line, 2)")
         .where("levenshtein(word, product_line) = 1")
     )
     per_text = aggregate(
@@ -174,4 +169,4 @@ def misspelt_product_words(creatives: DataFrame, text_rules: RuleSheet) -> DataF
         texts="count(*)",
         untagged_texts="count_if(NOT is_tagged)",
     )
-    return totals.join(F.broadcast(lines.toDF("word")), "word", "left_anti")
+    return totals.join(lines.toDF("word"), "word", "left_anti")

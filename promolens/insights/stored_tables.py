@@ -5,9 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from promolens.core.frames import aggregate, stack
-from promolens.functions.campaigns import IS_PLACEHOLDER, LOG_SOURCE, listed_models
-from promolens.functions.sql import literal, quoted
+from promolens.core.frames import aggregate, constant_frame, derive, stack
+from promolens.functions.campaigns import IS_PLACEHOLDER, LOG_SOURCE
+from promolens.functions.sql import literal, literals, quoted
 from promolens.operators.merging import DETAIL_REFRESHED, HUB_REFRESHED, without_placeholders
 from promolens.schemas import KEY
 
@@ -41,20 +41,24 @@ def campaign_overview(
 
 
 def preview_publishing(
-    staged: DataFrame, detail: DataFrame, hub: DataFrame, bridge: DataFrame
+    load: DataFrame, detail: DataFrame, hub: DataFrame, bridge: DataFrame
 ) -> DataFrame:
-    """What publishing ``staged`` would do to each of its campaigns in each of the three tables."""
+    """What publishing a staged ``load`` would do to each of its campaigns in the three tables."""
     detail_values = f"struct({', '.join(DETAIL_REFRESHED)})"
     hub_values = f"struct({', '.join(HUB_REFRESHED)})"
-    versions = aggregate(staged, [quoted(name) for name in staged.columns], _copies="count(*)")
+
+    def staged(columns: tuple[str, ...]) -> str:
+        fields = (f"campaign.{c.replace('delivered', 'delivery_success')} AS {c}" for c in columns)
+        return f"max(struct({', '.join(fields)}))"
+
     campaigns = aggregate(
-        versions.withColumnRenamed("delivery_success", "delivered"),
+        load,
         [KEY],
-        staged_rows="sum(_copies)",
-        versions="count(*)",
-        new_detail=f"max({detail_values})",
-        new_hub=f"max({hub_values})",
-        has_models=f"bool_or(size({listed_models('all_models')}) > 0)",
+        staged_rows="sum(copies)",
+        versions="max(versions)",
+        new_detail=staged(DETAIL_REFRESHED),
+        new_hub=staged(HUB_REFRESHED),
+        has_models="bool_or(size(products) > 0)",
     )
     stored = [
         detail.selectExpr(KEY, f"{detail_values} AS old_detail", f"{IS_PLACEHOLDER} AS stand_in"),
@@ -150,3 +154,75 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .where("column_name IS NULL OR NOT old_value <=> new_value")
     )
+
+
+def undone_rows(table: str, published: DataFrame, restored: DataFrame) -> DataFrame:
+    """The campaigns whose rows in ``table`` a withdrawal removed, reinstated or reverted.
+
+    Equal rows of the two states are counted together first, so a key may have any number of rows.
+    """
+    both = stack([derive(published, _published="true"), derive(restored, _published="false")])
+    names = sorted(set(both.columns) - {KEY, "_published"})
+    distinct = aggregate(
+        both,
+        [KEY, f"array({', '.join(f'string({quoted(name)})' for name in names)}) AS cells"],
+        published="count_if(_published)",
+        restored="count_if(NOT _published)",
+    )
+    campaigns = aggregate(
+        distinct,
+        [KEY],
+        rows_published="sum(published)",
+        rows_restored="sum(restored)",
+        gone="max(if(published > restored, cells, NULL))",
+        back="max(if(published < restored, cells, NULL))",
+    )
+    action = """CASE WHEN rows_restored = 0 THEN 'removed'
+        WHEN rows_published = 0 THEN 'reinstated' ELSE 'reverted' END"""
+    differing = f"filter(array({literals(names)}), (name, i) -> NOT gone[i] <=> back[i])"
+    return derive(campaigns.where("NOT gone <=> back"), action=action).selectExpr(
+        f"{literal(table)} AS table_name",
+        KEY,
+        "action",
+        "rows_published",
+        "rows_restored",
+        f"if(action = 'reverted', array_join({differing}, ','), NULL) AS changed_columns",
+    )
+
+
+def column_receipt(table: str, rows: DataFrame, renamed: Mapping[str, str]) -> DataFrame:
+    """For each column of a table that was taken over: the name it had, and exact figures of it."""
+    arrived_as = {standard: own for own, standard in renamed.items()}
+    columns = constant_frame(
+        rows.sparkSession,
+        [
+            {"place": place, "name": name, "source": arrived_as.get(name, name), "type": kind}
+            for place, (name, kind) in enumerate(rows.dtypes)
+        ],
+        "place INT, name STRING, source STRING, type STRING",
+    )
+    cells = ", ".join(f"string({quoted(name)})" for name in rows.columns)
+    values = aggregate(
+        rows.selectExpr(f"posexplode(array({cells})) AS (place, value)"),
+        ["place", "value"],
+        uses="count(*)",
+    )
+    figures = aggregate(
+        values,
+        ["place"],
+        all_rows="sum(uses)",
+        nulls="sum(if(value IS NULL, uses, 0))",
+        different="count(value)",
+        low="min(value)",
+        high="max(value)",
+    )
+    return columns.join(figures, "place", "left").selectExpr(
+        f"{literal(table)} AS table_name",
+        "name AS column_name",
+        "source AS source_column",
+        "coalesce(all_rows, 0) AS row_count",
+        "coalesce(nulls, 0) AS null_count",
+        "coalesce(different, 0) AS distinct_count",
+        "if(type = 'string', low, NULL) AS min_text",
+        "if(type = 'string', high, NULL) AS max_text",
+    )

@@ -11,8 +11,8 @@ from promolens.functions.campaigns import CREATIVE_PATH, IS_EMAIL, is_recent_ema
 from promolens.functions.sql import literal
 from promolens.functions.text import path_key
 from promolens.operators import tagging
-from promolens.operators.cleaning import flag_post_purchase
 from promolens.operators.merging import without_placeholders
+from promolens.operators.retagging import stored_campaigns
 from promolens.operators.text_matching import match_creatives
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
@@ -86,8 +86,7 @@ def retag_stored(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """What today's rules make of each stored campaign, beside the tags that merges never update."""
-    stored = without_placeholders(detail).where("campaign IS NOT NULL")
-    campaigns = flag_post_purchase(stored.withColumnRenamed("model", "stored_model"), settings)
+    campaigns = stored_campaigns(detail, settings)
     tagged = tagging.tag_campaigns(campaigns, creatives, name_rules, text_rules, IS_EMAIL, settings)
     today = tagged.selectExpr(
         KEY,

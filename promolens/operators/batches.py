@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from promolens.core.frames import aggregate, derive
-from promolens.core.skew import lookup_join
 from promolens.functions.campaigns import REPORT_SOURCE, listed_models
 from promolens.functions.report_cells import plain_name
 from promolens.functions.sql import literal, quoted
@@ -37,17 +36,18 @@ class Batch:
         return {"hub": self.hub, "detail": self.detail, "bridge": self.bridge}
 
 
+def detail_columns(campaigns: DataFrame) -> list[str]:
+    """The detail table's columns, followed by any unknown ones under plain names."""
+    known = {*DETAIL_COLUMNS, *UNEXPORTED_COLUMNS, *HELPER_COLUMNS}
+    unknown = [name for name in campaigns.columns if plain_name(name) not in known]
+    return [*DETAIL_COLUMNS, *(f"{quoted(name)} AS {quoted(plain_name(name))}" for name in unknown)]
+
+
 def split_batch(campaigns: DataFrame) -> Batch:
     """The batch for unique rows that have the detail columns and ``all_models``."""
-    known = {*DETAIL_COLUMNS, *UNEXPORTED_COLUMNS, *HELPER_COLUMNS}
-    passed_through = [
-        f"{quoted(name)} AS {quoted(plain_name(name))}"
-        for name in campaigns.columns
-        if plain_name(name) not in known
-    ]
     return Batch(
         hub=campaigns.selectExpr(*HUB_EXPORT_COLUMNS),
-        detail=campaigns.selectExpr(*DETAIL_COLUMNS, *passed_through),
+        detail=campaigns.selectExpr(*detail_columns(campaigns)),
         bridge=campaigns.selectExpr(KEY, f"explode({listed_models('all_models')}) AS model"),
     )
 
@@ -57,17 +57,7 @@ def batch_from_tagged(tagged: DataFrame) -> Batch:
     return split_batch(derive(tagged, source=literal(REPORT_SOURCE), clicked_non_unique="0L"))
 
 
-def _extremes(rows: DataFrame) -> DataFrame:
-    """The least and the greatest row of each key, which are equal exactly if all its rows are."""
-    return aggregate(rows, [KEY], low="min(struct(*))", high="max(struct(*))")
-
-
 def unanimous_rows(rows: DataFrame) -> DataFrame:
     """One row for each campaign whose rows are all identical."""
-    return _extremes(rows).where("low <=> high").select("low.*")
-
-
-def conflicting_rows(rows: DataFrame) -> DataFrame:
-    """All rows of the campaigns whose rows differ, since nothing tells which of them is right."""
-    conflicts = _extremes(rows).where("NOT low <=> high").select(KEY)
-    return lookup_join(rows, conflicts, KEY, "left_semi")
+    extremes = aggregate(rows, [KEY], low="min(struct(*))", high="max(struct(*))")
+    return extremes.where("low <=> high").select("low.*")

@@ -5,11 +5,11 @@ full outer join, so a small batch is broadcast and the wide stored rows are not
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from promolens.core.frames import derive
+from promolens.core.skew import lookup_join
 from promolens.functions.campaigns import IS_PLACEHOLDER, LOG_SOURCE
 from promolens.functions.sql import literal, quoted
 from promolens.schemas import KEY, KPI_COUNTS, KPI_VALUES
@@ -44,13 +44,10 @@ def upsert(target: DataFrame, source: DataFrame, columns: Sequence[str]) -> Data
     return update_matched(target, source, columns).unionByName(unseen, allowMissingColumns=True)
 
 
-def overlay(loads: Sequence[DataFrame]) -> DataFrame:
-    """For each campaign, all its rows from the last of ``loads`` that has it."""
-
-    def cover(older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer, KEY, "left_anti").unionByName(newer, allowMissingColumns=True)
-
-    return reduce(cover, loads)
+def replace_campaigns(target: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Put ``rows``, even none, in place of all rows of the campaigns in ``keys``."""
+    others = lookup_join(target, keys.select(KEY).distinct(), KEY, "left_anti")
+    return others.unionByName(rows, allowMissingColumns=True)
 
 
 def without_placeholders(detail: DataFrame) -> DataFrame:

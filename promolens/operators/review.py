@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from promolens.core.frames import derive
+from promolens.core.skew import lookup_join
 from promolens.functions.sql import quoted
-from promolens.operators.batches import Batch, conflicting_rows, unanimous_rows
+from promolens.operators.batches import Batch, unanimous_rows
 from promolens.operators.merging import update_matched
 from promolens.schemas import KEY, REVIEW_COLUMNS
 
@@ -31,11 +32,10 @@ def accepted_reviews(sheet: DataFrame) -> DataFrame:
     return unanimous_rows(review_cells(sheet).where(f"{KEY} IS NOT NULL"))
 
 
-def set_aside_reviews(sheet: DataFrame) -> DataFrame:
-    """The sheet rows that cannot be applied, with the ``reason``."""
-    cells = review_cells(sheet)
-    keyless = derive(cells.where(f"{KEY} IS NULL"), reason="'no_key'")
-    return keyless.unionByName(derive(conflicting_rows(cells), reason="'conflict'"))
+def set_aside_reviews(sheet: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The sheet rows that are not among its ``accepted`` reviews, with the ``reason``."""
+    others = lookup_join(review_cells(sheet), accepted, KEY, "left_anti")
+    return derive(others, reason=f"if({KEY} IS NULL, 'no_key', 'conflict')")
 
 
 def revise(batch: Batch, reviews: DataFrame) -> Batch:

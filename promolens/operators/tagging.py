@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.core.frames import aggregate, derive
-from promolens.core.skew import narrow_to_keys
+from promolens.core.ranking import latest_per_key
+from promolens.core.skew import lookup_join, narrow_to_keys
 from promolens.functions.campaigns import CREATIVE_PATH, name_code
 from promolens.functions.sql import literals
 from promolens.operators.text_matching import text_models
@@ -23,12 +24,11 @@ def tag_by_name(
     campaigns: DataFrame, name_rules: RuleSheet, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add ``name_code``, and ``rule_order`` and ``name_model`` of the last rule for that code."""
-    last_per_code = {rule.pattern: rule for rule in name_rules.usable}
-    winners = name_rules.frame(last_per_code.values()).selectExpr(
+    winners = latest_per_key(name_rules.usable, ["pattern"], ["rule_order"]).selectExpr(
         "pattern AS name_code", "rule_order", "model AS name_model"
     )
     coded = derive(campaigns.drop("rule_order", "name_model"), name_code=name_code(settings))
-    return coded.join(F.broadcast(winners), "name_code", "left")
+    return lookup_join(coded, winners, "name_code", "left")
 
 
 def _wanted_file_names(campaigns: DataFrame, eligible: str) -> DataFrame:

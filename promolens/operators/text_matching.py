@@ -1,18 +1,28 @@
 """Finding the products that e-mail texts mention.
 
-A text is matched where it is read: the rules travel as one constant, and neither a shuffle nor a
-row per text and rule is needed. Rules that begin alike share a gate, a piece of plain text that
-is looked for once, so a text runs only the few regular expressions that stand a chance.
+A text is matched where it is read: a block of rules travels as one constant, and neither a shuffle
+nor a row per text and rule is needed. Rules that begin alike share a gate, a piece of plain text
+that is looked for once, so a text runs only the few regular expressions that stand a chance. The
+rules that Java must not run go to Python, with only those texts that pass their gates.
 """
 
 from collections import defaultdict
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from promolens.core.frames import derive, evaluate_once
+from promolens.core.scratch import materialize
 from promolens.core.skew import spread_if_small
-from promolens.functions.patterns import JAVA_FLAGS, required_prefix, to_java
+from promolens.functions.patterns import (
+    JAVA_FLAGS,
+    at_word_start,
+    first_match,
+    required_prefix,
+    to_java,
+)
 from promolens.functions.sql import constant
 from promolens.functions.text import normalized_text
 from promolens.sources.rule_sheets import RuleSheet
@@ -20,66 +30,111 @@ from promolens.sources.rule_sheets import RuleSheet
 HAS_TEXT = "text != '' AS has_text"
 
 _GATE_LENGTH = 3
-_RULE_GROUPS_TYPE = """array<struct<gate: string, rules: array<struct<
-    rule_order: bigint, model: string, anchor: string, prefix: string, regex: string>>>>"""
+_RULE_GROUPS_TYPE = """array<struct<gate: string, rules: array<struct<rule_order: bigint,
+    model: string, anchor: string, prefix: string, regex: string, word_start: string>>>>"""
 
 # regexp_instr would count an emoji as two characters. The length of what precedes does not.
-_MATCH_OFFSET = rf"""length(
+_JAVA_OFFSET = rf"""length(
     regexp_extract(text, concat(r'{JAVA_FLAGS}\A(?s:.*?)(?=', r.regex, ')'), 0))"""
 
-_MATCHES = f"""transform(matching_rules, r -> named_struct(
-    'pos', bigint(if(contains(text, r.anchor), instr(text, r.anchor) - 1, {_MATCH_OFFSET})),
-    'rule_order', r.rule_order,
-    'model', r.model,
-    'anchor', r.anchor,
-    'anchor_found', contains(text, r.anchor)))"""
-
 _TAGS = "sort_array(filter(matches, (m, i) -> array_position(matches.model, m.model) = i + 1))"
 
 
-def _rule_groups(text_rules: RuleSheet) -> list[dict]:
+def _gated(rules: list[Row], word_starts: bool) -> str:
+    """An array of those ``rules`` whose plain start the text holds, in sheet order."""
     groups = defaultdict(list)
-    for rule in text_rules.usable:
-        regex = to_java(rule.pattern)
-        prefix = required_prefix(regex)
+    for rule in rules:
+        prefix = required_prefix(to_java(rule.pattern))
         groups[prefix[:_GATE_LENGTH]].append(
             {
                 "rule_order": rule.rule_order,
                 "model": rule.model,
                 "anchor": rule.pattern.partition("[")[0],
                 "prefix": prefix,
-                "regex": regex,
+                "regex": rule.pattern if rule.regex is None else rule.regex,
+                "word_start": at_word_start(rule.regex or "") if word_starts else None,
             }
         )
-    return [
-        {"gate": commonprefix([rule["prefix"] for rule in rules]), "rules": rules}
-        for rules in groups.values()
+    gates = [
+        {"gate": commonprefix([rule["prefix"] for rule in group]), "rules": group}
+        for group in groups.values()
     ]
-
-
-def _matching_rules(text_rules: RuleSheet) -> str:
-    groups = constant(_rule_groups(text_rules), _RULE_GROUPS_TYPE)
-    return f"""sort_array(filter(
-        flatten(filter({groups}, g -> text != '' AND contains(text, g.gate)).rules),
-        r -> contains(text, r.prefix)
-            AND (r.prefix = r.regex OR regexp_like(text, concat('{JAVA_FLAGS}', r.regex)))))"""
-
-
-def match_creatives(creatives: DataFrame, text_rules: RuleSheet) -> DataFrame:
-    """Each creative with its ``text`` normalised, and three arrays.
-
-    * ``matching_rules``: the rules that match anywhere in it, in sheet order.
-    * ``matches``: the same with a position, ``pos``. That is where the rule's anchor, its pattern
-      up to the first ``[``, first occurs as plain text, or else where the first match starts.
+    is_open = "g -> text != '' AND contains(text, g.gate)"
+    opened = f"filter({constant(gates, _RULE_GROUPS_TYPE)}, {is_open})"
+    return f"sort_array(filter(flatten({opened}.rules), r -> contains(text, r.prefix)))"
+
+
+def _match(offset: str, starts_word: str) -> str:
+    """The match of rule ``r``, given expressions for where it begins and whether a word does."""
+    return f"""named_struct(
+        'pos', bigint(if(contains(text, r.anchor), instr(text, r.anchor) - 1, {offset})),
+        'rule_order', r.rule_order,
+        'model', r.model,
+        'anchor', r.anchor,
+        'anchor_found', contains(text, r.anchor),
+        'starts_word', boolean({starts_word}))"""
+
+
+def _java_matches(rules: list[Row], word_starts: bool) -> str:
+    matching = f"""filter({_gated(rules, word_starts)},
+        r -> r.prefix = r.regex OR regexp_like(text, concat('{JAVA_FLAGS}', r.regex)))"""
+    starts_word = f"regexp_like(text, concat('{JAVA_FLAGS}', r.word_start))"
+    match = _match(_JAVA_OFFSET, starts_word if word_starts else "NULL")
+    return f"transform({matching}, r -> {match})"
+
+
+def _with_python_matches(texts: DataFrame, rules: list[Row], word_starts: bool) -> DataFrame:
+    def search(texts: pa.Array, pattern_lists: pa.Array) -> pa.Array:
+        def outcome(pattern: str, text: str) -> list[int | None]:
+            offset = first_match(pattern, text)
+            ask_again = word_starts and offset is not None
+            return [offset, first_match(pattern, text, word_start=True) if ask_again else None]
+
+        pairs = zip(texts.to_pylist(), pattern_lists.to_pylist())
+        outcomes = [[outcome(pattern, text) for pattern in patterns] for text, patterns in pairs]
+        return pa.array(outcomes, pa.list_(pa.list_(pa.int32())))
+
+    offsets = F.arrow_udf(search, "ARRAY<ARRAY<INT>>")(
+        F.expr("if(size(_gated) > 0, make_valid_utf8(text), NULL)"), "_gated.regex"
+    )
+    searched = evaluate_once(texts, _gated=_gated(rules, False)).withColumn("_offsets", offsets)
+    match = _match("o[0]", "o[1] IS NOT NULL" if word_starts else "NULL")
+    found = f"array_compact(zip_with(_gated, _offsets, (r, o) -> if(o[0] IS NULL, NULL, {match})))"
+    return evaluate_once(searched, _by_python=found).drop("_gated", "_offsets")
+
+
+def _match_block(texts: DataFrame, block: list[Row], word_starts: bool) -> DataFrame:
+    """Add ``matches``: those of this block's rules, among any ``_earlier`` ones."""
+    found = [_java_matches([rule for rule in block if rule.regex is not None], word_starts)]
+    if for_python := [rule for rule in block if rule.regex is None]:
+        texts = _with_python_matches(texts, for_python, word_starts)
+    found += [name for name in ("_by_python", "_earlier") if name in texts.columns]
+    by_order = "(a, b) -> int(a.rule_order > b.rule_order) - int(a.rule_order < b.rule_order)"
+    matches = f"array_sort(concat({', '.join(found)}), {by_order})" if found[1:] else found[0]
+    return evaluate_once(texts, matches=matches).drop(*found[1:])
+
+
+def match_creatives(
+    creatives: DataFrame, text_rules: RuleSheet, word_starts: bool = False
+) -> DataFrame:
+    """Each creative with its ``text`` normalised, and two arrays.
+
+    * ``matches``: the rules that match anywhere in it, in sheet order, with a position, ``pos``.
+      That is where the rule's anchor, its pattern up to the first ``[``, first occurs as plain
+      text, or else where the first match starts. With ``word_starts``, each also tells whether
+      some match ``starts_word``, following no letter or number.
     * ``tags``: for each product the match of its first rule, ordered by position and then by
       rule. The first is the creative's main product.
+
+    Each further block of a long sheet takes a pass of its own. Only a stream holds them all.
     """
-    return (
-        derive(spread_if_small(creatives), text=normalized_text("text"))
-        .transform(evaluate_once, matching_rules=_matching_rules(text_rules))
-        .transform(evaluate_once, matches=_MATCHES)
-        .transform(evaluate_once, tags=_TAGS)
-    )
+    matched = derive(spread_if_small(creatives), text=normalized_text("text"))
+    for number, block in enumerate(text_rules.blocks()):
+        if number:
+            matched = matched.withColumnRenamed("matches", "_earlier")
+            matched = matched if matched.isStreaming else materialize(matched, "matches")
+        matched = _match_block(matched, block, word_starts)
+    return evaluate_once(matched, tags=_TAGS)
 
 
 def rule_matches(matched: DataFrame) -> DataFrame:

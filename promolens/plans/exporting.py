@@ -6,17 +6,15 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.core.frames import derive
 from promolens.core.scratch import materialize
 from promolens.functions.campaigns import is_recent_email
-from promolens.functions.sql import literal
 from promolens.operators import cleaning, review, tagging
 from promolens.operators.batches import Batch, batch_from_tagged
 from promolens.schemas import KEY
 from promolens.session import side_by_side
 from promolens.settings import DEFAULTS, Settings
 from promolens.sources.reports import Report
-from promolens.sources.rule_sheets import RuleSheet
+from promolens.sources.rule_sheets import RuleSheet, ignored_rules
 from promolens.sources.sheets import write_sheet
 from promolens.sources.store import Store
 
@@ -34,11 +32,12 @@ class TaggingRun:
     """One report with everything needed to tag it. ``last_run`` is None for the first report."""
 
     report: Report
-    creatives: DataFrame
+    texts: DataFrame
     name_rules: RuleSheet
     text_rules: RuleSheet
     last_run: date | None
     settings: Settings = DEFAULTS
+    texts_are_files: bool = False
 
     @property
     def eligible(self) -> str:
@@ -46,7 +45,15 @@ class TaggingRun:
 
     @cached_property
     def campaigns(self) -> DataFrame:
-        return cleaning.clean_report(self.report.lines, self.settings)
+        """The cleaned report. It is written once, since tagging reads it several times."""
+        return materialize(cleaning.clean_report(self.report.lines, self.settings), "campaigns")
+
+    @cached_property
+    def creatives(self) -> DataFrame:
+        """The e-mail texts. Of a folder, only the files that these campaigns need are opened."""
+        if self.texts_are_files:
+            return tagging.skip_unwanted_files(self.campaigns, self.texts, self.eligible)
+        return self.texts
 
     def tagged(self) -> DataFrame:
         """The cleaned campaigns with their tags and the helper columns that explain them."""
@@ -67,15 +74,11 @@ class TaggingRun:
         campaigns, eligible, settings = self.campaigns, self.eligible, self.settings
         texts = tagging.match_texts(campaigns, self.creatives, self.text_rules, eligible)
         texts = materialize(texts, "matched-texts")
-        by_name, by_text = (
-            derive(sheet.frame(sheet.ignored), sheet=literal(kind))
-            for kind, sheet in (("name", self.name_rules), ("text", self.text_rules))
-        )
         outputs = {
             TAGGED: tagging.combine_tags(campaigns, texts, self.name_rules, eligible, settings),
             MISSING_CREATIVES: tagging.missing_creatives(campaigns, texts, eligible),
             REJECTED_LINES: cleaning.rejected_lines(self.report.lines),
-            IGNORED_RULES: by_name.union(by_text),
+            IGNORED_RULES: ignored_rules(self.name_rules, self.text_rules),
         }
         if self.report.unreadable_files is not None:
             outputs[UNREADABLE_FILES] = self.report.unreadable_files
@@ -119,6 +122,8 @@ def read_batch(export: Store) -> Batch:
 
 def revise_export(export: Store, sheet: DataFrame) -> None:
     """Apply an edited review sheet. The three tables change together, or none of them does."""
-    revised = review.revise(read_batch(export), review.accepted_reviews(sheet))
+    reviews = materialize(review.accepted_reviews(sheet), "reviews")
+    revised = review.revise(read_batch(export), reviews)
     in_key_order = Batch(revised.hub.orderBy(KEY), revised.detail.orderBy(KEY), revised.bridge)
-    export.save({**in_key_order.tables(), SET_ASIDE_REVIEWS: review.set_aside_reviews(sheet)})
+    set_aside = review.set_aside_reviews(sheet, reviews)
+    export.save({**in_key_order.tables(), SET_ASIDE_REVIEWS: set_aside})

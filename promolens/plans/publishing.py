@@ -14,10 +14,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from promolens.core.scratch import materialize
 from promolens.errors import InputError
-from promolens.operators import merging
-from promolens.operators.batches import Batch, conflicting_rows, split_batch, unanimous_rows
+from promolens.operators import merging, staging
+from promolens.operators.batches import Batch
 from promolens.plans.engagement import write_dashboard_tables
 from promolens.plans.warehouse import (
     BRIDGE,
@@ -35,6 +34,7 @@ logger = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine/staged_campaigns"
 _OPEN_RUN = "open_publishing_run"
+_LATEST = "latest_publication"
 
 
 class Step(IntEnum):
@@ -87,7 +87,7 @@ class Publication:
 
 
 def staging_table(table: str) -> str:
-    """The name of the table in which rows wait to be merged into ``table``."""
+    """The name of the table in which loads wait to be merged into ``table``."""
     return f"staging/{table}"
 
 
@@ -97,18 +97,19 @@ def load_staging(
     tables: Sequence[str] = tuple(MERGES),
     notes: dict | None = None,
 ) -> None:
-    """Append a batch to the staging tables of ``tables``. When merging, the last load wins.
+    """Append a batch to the staging tables of ``tables``, which share its files.
 
     In place of a ``Batch``, this takes detail rows with ``all_models`` that may have been loaded
-    several times. Repeats then count once, and campaigns whose rows differ go to quarantine.
+    several times. Repeats count once, in one load or in several. Campaigns whose rows differ go to
+    quarantine when the staging table is merged.
     """
-    loads = {}
-    if isinstance(batch, DataFrame):
-        loads[QUARANTINE] = conflicting_rows(batch)
-        agreed = unanimous_rows(batch)
-        batch = split_batch(materialize(agreed, "staged") if len(tables) > 1 else agreed)
-    loads |= {staging_table(table): batch.tables()[table] for table in tables}
-    warehouse.commit(append=warehouse.write_all(loads), notes=notes)
+    load = warehouse.write(staging_table(tables[0]), staging.classify(batch))
+    warehouse.commit(append={staging_table(table): load for table in tables}, notes=notes)
+
+
+def staged_load(warehouse: Store, table: str) -> DataFrame:
+    """All that waits to be merged into ``table``, as one load."""
+    return staging.combine(warehouse.read_parts(staging_table(table)))
 
 
 def finished_steps(warehouse: Store, publication: Publication) -> list[Step] | None:
@@ -140,11 +141,18 @@ def publish(
     check_publication(warehouse, publication, has_log=interactions is not None)
     steps = publication.ordered_steps
 
+    earlier = finished_steps(warehouse, publication)
+    before = warehouse.commit_no if earlier is None else warehouse.notes[_LATEST]["before"]
+
     def progress(finished: list[Step]) -> dict:
         run = {"id": publication.run_id, "finished": finished}
-        return {_OPEN_RUN: run if len(finished) < len(steps) else None}
+        latest = {
+            "snapshot": snapshot_table(publication.snapshot_date),
+            "before": before,
+            "after": warehouse.commit_no + 1,
+        }
+        return {_OPEN_RUN: run if len(finished) < len(steps) else None, _LATEST: latest}
 
-    earlier = finished_steps(warehouse, publication)
     staged_tables = [_MERGED_TABLES[step] for step in steps if step in _MERGED_TABLES]
     if earlier is not None:
         logger.warning("Resuming run %s with the batch that it has staged", publication.run_id)
@@ -156,15 +164,54 @@ def publish(
     outcomes = dict.fromkeys(earlier or (), "done earlier")
     write = partial(_write_step, warehouse, publication, interactions, settings)
     for group in _independent_groups(steps[len(outcomes) :]):
-        written = side_by_side(warehouse.spark, *(partial(write, step) for step in group))
+        quarantine, *written = side_by_side(
+            warehouse.spark,
+            partial(_write_quarantine, warehouse, group),
+            *(partial(write, step) for step in group),
+        )
         for step, versions in zip(group, written, strict=True):
             merged = [staging_table(_MERGED_TABLES[step])] if step in _MERGED_TABLES else []
-            warehouse.commit(replace=versions, drop=merged, notes=progress([*outcomes, step]))
+            notes = progress([*outcomes, step])
+            warehouse.commit(replace=versions | quarantine, drop=merged, notes=notes)
             outcomes[step] = "done"
             logger.info("Published step %d (%s) to %s", step, step.name.lower(), warehouse.root)
     return outcomes
 
 
+def withdraw(warehouse: Store, discard_later_changes: bool = False) -> bool:
+    """Undo the latest publication, finished or not. Returns False if there is none to undo.
+
+    One commit points the four tables, staging, the quarantine and the publication's snapshot back
+    at the files they had before it. No row is read or written. If any of them has changed again
+    since, as by a refresh, that change would be lost too, which must be confirmed.
+    """
+    latest = warehouse.notes.get(_LATEST)
+    if not latest:
+        return False
+    tables = (*TABLE_KINDS, *map(staging_table, MERGES), QUARANTINE, latest["snapshot"])
+    before, after = (warehouse.as_of(latest[moment]) for moment in ("before", "after"))
+    changed = [t for t in tables if warehouse.folders(t) != after.folders(t)]
+    if changed and not discard_later_changes:
+        raise InputError(f"{', '.join(changed)} changed after publishing; confirm to discard that")
+    warehouse.commit(
+        replace={table: before.versions[table] for table in tables if table in before},
+        drop=[table for table in tables if table not in before],
+        notes=dict.fromkeys(warehouse.notes) | before.notes | {_LATEST: None, _OPEN_RUN: None},
+    )
+    return True
+
+
+def _write_quarantine(warehouse: Store, steps: list[Step]) -> dict[str, Version]:
+    """The quarantine with the conflicts of these merges, in place of older rows of their keys."""
+    tables = [_MERGED_TABLES[step] for step in steps if step in _MERGED_TABLES]
+    by_loads = {warehouse.folders(staging_table(table)): table for table in tables}
+    rows = warehouse.read(QUARANTINE) if QUARANTINE in warehouse else None
+    for table in by_loads.values():
+        found = staging.conflicts(staged_load(warehouse, table))
+        rows = found if rows is None else merging.replace_campaigns(rows, found, found)
+    return warehouse.write_all({QUARANTINE: rows} if tables else {})
+
+
 def _independent_groups(steps: list[Step]) -> list[list[Step]]:
     """Stretches of consecutive steps whose tables can be written at the same time."""
     groups = [[]]
@@ -187,5 +234,5 @@ def _write_step(
     if step is Step.SNAPSHOT:
         return warehouse.write_all({snapshot_table(publication.snapshot_date): warehouse.read(HUB)})
     table = _MERGED_TABLES[step]
-    staged = merging.overlay(warehouse.read_parts(staging_table(table)))
+    staged = staging.agreed(staged_load(warehouse, table)).tables()[table]
     return warehouse.write_all({table: MERGES[table](warehouse.read(table), staged)})

@@ -1,11 +1,10 @@
 """One reporting date from end to end: clean, tag, export, revise, publish."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from promolens.operators.tagging import skip_unwanted_files
 from promolens.plans import exporting, publishing
 from promolens.plans.exporting import TaggingRun
 from promolens.plans.publishing import Publication, Step
@@ -16,7 +15,7 @@ from promolens.sources.reports import read_report
 from promolens.sources.rule_sheets import load_name_rules, load_text_rules, read_rule_sheet
 from promolens.sources.sheets import read_review_sheet
 from promolens.sources.store import Store
-from promolens.sources.tables import is_parquet, read_checked
+from promolens.sources.tables import is_table, read_checked
 
 # The engagement step reads the whole log, so it usually runs on the dashboard's own schedule.
 REPORTING_STEPS = (Step.DETAIL, Step.BRIDGE, Step.HUB, Step.SNAPSHOT)
@@ -26,8 +25,8 @@ REPORTING_STEPS = (Step.DETAIL, Step.BRIDGE, Step.HUB, Step.SNAPSHOT)
 class Inputs:
     """Where the inputs of a run lie.
 
-    Each may be a Parquet table. The report may also be CSV exports, the sheets CSV files, and the
-    creatives a folder tree of text files. Without a review sheet, nothing is revised.
+    Each may be a Parquet path or a table name. The report may also be CSV exports, the sheets CSV
+    files, and the creatives a folder tree of text files. The review sheet is optional.
     """
 
     report: str
@@ -49,10 +48,7 @@ def load_tagging_run(
         lambda: load_name_rules(read_rule_sheet(spark, inputs.name_rules)),
         lambda: load_text_rules(read_rule_sheet(spark, inputs.text_rules)),
     )
-    run = TaggingRun(*loaded, last_run, settings)
-    if is_parquet(spark, inputs.creatives):
-        return run
-    return replace(run, creatives=skip_unwanted_files(run.campaigns, run.creatives, run.eligible))
+    return TaggingRun(*loaded, last_run, settings, not is_table(spark, inputs.creatives))
 
 
 def run_reporting_date(

@@ -13,7 +13,7 @@ from promolens.schemas import table_schema
 from promolens.session import side_by_side
 from promolens.sources.files import FileSystem
 from promolens.sources.store import Store, Version
-from promolens.sources.tables import read_checked
+from promolens.sources.tables import is_table_name, read_checked
 
 DETAIL, BRIDGE, HUB, PERFORMANCE = "detail", "bridge", "hub", "performance"
 
@@ -25,33 +25,68 @@ TABLE_KINDS = {
     PERFORMANCE: "campaign_performance",
 }
 
-_SNAPSHOT_PREFIX = "snapshots/"
+# A warehouse can take over a log and a review sheet as well.
+ADOPTABLE = {**TABLE_KINDS, "interactions": "interactions", "review_sheet": "review_sheet"}
+
+SNAPSHOTS = "snapshots"
+_SNAPSHOT_PREFIX = f"{SNAPSHOTS}/"
 
 
 def create_warehouse(
-    spark: SparkSession, root: str, existing: Mapping[str, str] | None = None
+    spark: SparkSession,
+    root: str,
+    existing: Mapping[str, str] | None = None,
+    columns: Mapping[str, Mapping[str, str]] | None = None,
 ) -> Store:
-    """Start a warehouse at ``root``.
+    """Start a warehouse at ``root``. Every input is checked before anything is written.
 
-    ``existing`` maps table names to Parquet locations that hold their first content. Those files
-    are pointed at, neither copied nor ever changed. The other tables start empty.
+    ``existing`` maps any of ``ADOPTABLE`` to the path or table name of its first content, and
+    ``columns`` maps it to a renaming from its own column names to the standard ones. Parquet files
+    with standard names are pointed at, neither copied nor ever changed. Anything else is copied as
+    it is, without cleaning. Those of the four main tables that are not given start empty.
     """
     warehouse = Store(spark, root)
     if warehouse.commit_no:
         raise InputError(f"{root} already holds a warehouse")
-    existing = existing or {}
-
-    def first_version(table: str) -> Version:
-        if table not in existing:
-            return Version((), StructType.fromDDL(table_schema(TABLE_KINDS[table])))
+    existing, columns = existing or {}, columns or {}
+    unknown = (existing.keys() - ADOPTABLE.keys()) | (columns.keys() - existing.keys())
+    if unknown:
+        raise InputError(f"there is no table {', '.join(sorted(unknown))} to take over")
+
+    def checked(table: str) -> DataFrame:
+        return read_checked(spark, existing[table], ADOPTABLE[table], columns.get(table))
+
+    inputs = dict(zip(existing, side_by_side(spark, *(partial(checked, t) for t in existing))))
+    copied = {t: inputs[t] for t in inputs if columns.get(t) or is_table_name(spark, existing[t])}
+    versions = warehouse.write_all(copied)
+    for table in inputs.keys() - copied.keys():
         location = FileSystem(spark, existing[table]).qualified(existing[table])
-        return Version((location,), read_checked(spark, location, TABLE_KINDS[table]).schema)
-
-    versions = side_by_side(spark, *(partial(first_version, table) for table in TABLE_KINDS))
-    warehouse.commit(replace=dict(zip(TABLE_KINDS, versions, strict=True)))
+        versions[table] = Version((location,), inputs[table].schema)
+    for table in TABLE_KINDS.keys() - inputs.keys():
+        versions[table] = Version((), StructType.fromDDL(table_schema(TABLE_KINDS[table])))
+    warehouse.commit(replace=versions)
     return warehouse
 
 
+def name_tables(warehouse: Store, prefix: str = "") -> None:
+    """Let SQL name ``detail``, ``hub``, ``bridge``, ``performance`` and ``snapshots``.
+
+    Each name, after ``prefix``, is a session view of committed files, so no row is copied and none
+    is seen half written. The views follow every commit that this process makes. To see what
+    another process has published since, call this again.
+    """
+    spark, root = warehouse.spark, warehouse.root
+
+    def define_views() -> None:
+        latest = Store(spark, root)
+        views = {table: latest.read(table) for table in TABLE_KINDS}
+        for name, rows in {**views, SNAPSHOTS: read_snapshots(latest)}.items():
+            rows.createOrReplaceTempView(prefix + name)
+
+    define_views()
+    warehouse.follow((spark, prefix), define_views)
+
+
 def snapshot_table(day: date) -> str:
     """The name of the table that holds the hub as it was on ``day``."""
     return f"{_SNAPSHOT_PREFIX}{day.isoformat()}"

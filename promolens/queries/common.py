@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.core.scratch import scratch_folder
-from promolens.plans.exporting import TaggingRun
+from promolens.operators.retagging import Rules
+from promolens.plans.exporting import IGNORED_RULES, TaggingRun
 from promolens.plans.reporting import Inputs, load_tagging_run
 from promolens.plans.warehouse import TABLE_KINDS, create_warehouse
-from promolens.sources.rule_sheets import RuleSheet, load_name_rules, load_text_rules
+from promolens.session import side_by_side
+from promolens.sources.rule_sheets import RuleSheet, ignored_rules, load_name_rules, load_text_rules
 from promolens.sources.store import Store
 from promolens.sources.tables import read_table, table_path
 
@@ -26,6 +28,24 @@ def text_rules_of(spark: SparkSession, data_dir: str) -> RuleSheet:
     return load_text_rules(read_table(spark, data_dir, "text_rules"))
 
 
+def rule_versions(spark: SparkSession, data_dir: str) -> tuple[Rules, Rules]:
+    """The rule sheets in use, and the proposed ones."""
+    sheets = side_by_side(
+        spark,
+        lambda: name_rules_of(spark, data_dir),
+        lambda: text_rules_of(spark, data_dir),
+        lambda: load_name_rules(read_table(spark, data_dir, "proposed_name_rules")),
+        lambda: load_text_rules(read_table(spark, data_dir, "proposed_text_rules")),
+    )
+    return Rules(*sheets[:2]), Rules(*sheets[2:])
+
+
+def reported(sheet: RuleSheet) -> RuleSheet:
+    """Write the sheet's unusable rules to a new store, for its keeper, and go on with the sheet."""
+    stored(IGNORED_RULES, ignored_rules(sheet))
+    return sheet
+
+
 def tagging_inputs(data_dir: str) -> Inputs:
     tables = ("campaign_report", "creatives", "name_rules", "text_rules")
     return Inputs(*(table_path(data_dir, table) for table in tables))

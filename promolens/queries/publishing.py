@@ -1,14 +1,24 @@
 """Publishing to a scratch warehouse that starts from the folder's stored tables."""
 
+import uuid
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.core.frames import stack
 from promolens.core.scratch import scratch_folder
 from promolens.insights import stored_tables
-from promolens.plans import backfill, reporting
-from promolens.plans.publishing import MERGES, Publication, Step, load_staging, publish
+from promolens.plans import backfill, reporting, restating
+from promolens.plans.publishing import (
+    MERGES,
+    Publication,
+    Step,
+    load_staging,
+    publish,
+    staged_load,
+    withdraw,
+)
 from promolens.plans.recovery_drill import rehearse_restart
 from promolens.plans.warehouse import (
     BRIDGE,
@@ -16,6 +26,8 @@ from promolens.plans.warehouse import (
     HUB,
     PERFORMANCE,
     TABLE_KINDS,
+    create_warehouse,
+    name_tables,
     read_snapshots,
     snapshot_table,
     take_snapshot,
@@ -25,12 +37,28 @@ from promolens.queries.common import (
     REPORTING_DATE,
     name_rules_of,
     new_warehouse,
+    rule_versions,
     tagging_inputs,
     text_rules_of,
 )
+from promolens.schemas import KEY
 from promolens.sources.reports import read_report_files
 from promolens.sources.store import Store
-from promolens.sources.tables import read_table, read_tables, table_path
+from promolens.sources.tables import read_checked, read_table, read_tables, table_path
+
+_PRODUCT_CLICKS = """
+SELECT campaign_key, listed.model, (listed.model = hub.model) IS TRUE AS is_main,
+    hub.market_area, hub.channel, hub.date, detail.source AS detail_source,
+    hub.clicked AS reported_clicked, performance.clicked AS logged_clicked,
+    previous.clicked AS previous_clicked
+FROM {prefix}hub hub
+LEFT JOIN (SELECT DISTINCT campaign_key, model FROM {prefix}bridge WHERE model != '') listed
+    USING (campaign_key)
+LEFT JOIN {prefix}detail detail USING (campaign_key)
+LEFT JOIN {prefix}performance performance USING (campaign_key)
+LEFT JOIN (SELECT * FROM {prefix}snapshots WHERE snapshot_date = DATE'{previous}') previous
+    USING (campaign_key)
+"""
 
 
 def reporting_run(
@@ -150,12 +178,62 @@ def snapshot_diff(
 def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staging tables and tell what merging them would do. No stored table changes."""
     warehouse = new_warehouse(spark, data_dir, *MERGES)
-    staged = read_table(spark, data_dir, "staged_campaigns")
-    load_staging(warehouse, staged)
-    return stored_tables.preview_publishing(staged, *map(warehouse.read, (DETAIL, HUB, BRIDGE)))
+    load_staging(warehouse, read_table(spark, data_dir, "staged_campaigns"))
+    waiting = staged_load(warehouse, DETAIL)
+    return stored_tables.preview_publishing(waiting, *map(warehouse.read, (DETAIL, HUB, BRIDGE)))
 
 
 def warehouse_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns on which the four stored tables disagree."""
     names = (TABLE_KINDS[table] for table in (DETAIL, HUB, BRIDGE, PERFORMANCE))
     return stored_tables.inconsistencies(*read_tables(spark, data_dir, *names))
+
+
+def publish_rollback(
+    spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE
+) -> DataFrame:
+    """Publish the staged batch, withdraw it again, and list what was undone in each table."""
+    warehouse = new_warehouse(spark, data_dir, *TABLE_KINDS)
+    staged, log = read_tables(spark, data_dir, "staged_campaigns", "interactions")
+    publish(warehouse, Publication(reporting_date, as_of=reporting_date), staged, log)
+    restored = Store(spark, warehouse.root)
+    withdraw(restored)
+    undone = stored_tables.undone_rows
+    return stack([undone(name, warehouse.read(name), restored.read(name)) for name in TABLE_KINDS])
+
+
+def restate_stored_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the review sheet and the proposed rules into the stored tags, and read those back."""
+    old, new = rule_versions(spark, data_dir)
+    warehouse = new_warehouse(spark, data_dir, *MERGES)
+    sheet, creatives = read_tables(spark, data_dir, "review_sheet", "creatives")
+    restated = restating.restate_tags(warehouse, sheet, creatives, old, new)
+    overview = stored_tables.campaign_overview(*map(warehouse.read, (DETAIL, HUB, BRIDGE)))
+    return overview.join(restated, KEY, "left").selectExpr(
+        KEY, "coalesce(action, 'kept') AS action", "detail_model", "hub_model", "bridge_models"
+    )
+
+
+def named_table_sql(
+    spark: SparkSession,
+    data_dir: str,
+    last_run: date = LAST_RUN,
+    reporting_date: date = REPORTING_DATE,
+) -> DataFrame:
+    """Publish from named tables, then ask by name for each campaign's products and clicks.
+
+    The warehouse is named before publishing, and its names follow. All names of one call share a
+    prefix of their own, so that they displace nothing in the session.
+    """
+    prefix = f"run_{uuid.uuid4().hex[:8]}_"
+    inputs = ("staged_campaigns", "interactions")
+    for table in (*TABLE_KINDS.values(), *inputs):
+        read_table(spark, data_dir, table).createTempView(prefix + table)
+
+    existing = {table: prefix + kind for table, kind in TABLE_KINDS.items()}
+    warehouse = create_warehouse(spark, scratch_folder(spark, "warehouse"), existing)
+    take_snapshot(warehouse, last_run)
+    name_tables(warehouse, prefix)
+    staged, log = (read_checked(spark, prefix + table, table) for table in inputs)
+    publish(warehouse, Publication(reporting_date, as_of=reporting_date), staged, log)
+    return spark.sql(_PRODUCT_CLICKS.format(prefix=prefix, previous=last_run))

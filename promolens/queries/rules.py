@@ -4,11 +4,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.core.scratch import materialize
+from promolens.functions.campaigns import is_recent_email
 from promolens.insights import rules
-from promolens.operators import text_matching
-from promolens.queries.common import LAST_RUN, name_rules_of, tagging_run, text_rules_of
-from promolens.sources.rule_sheets import RuleSheet
-from promolens.sources.tables import read_table
+from promolens.operators import cleaning, retagging, text_matching
+from promolens.plans import restating
+from promolens.queries.common import (
+    LAST_RUN,
+    reported,
+    rule_versions,
+    stored,
+    tagging_run,
+    text_rules_of,
+)
+from promolens.settings import DEFAULTS
+from promolens.sources.rule_sheets import RuleSheet, judge_name_rules, judge_text_rules
+from promolens.sources.tables import read_table, read_tables
 
 
 def _texts_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RuleSheet]:
@@ -17,12 +28,14 @@ def _texts_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Rul
 
 def rule_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule of both sheets, with what makes it unusable, pointless or surprising."""
-    return rules.check_rule_sheets(name_rules_of(spark, data_dir), text_rules_of(spark, data_dir))
+    by_name, by_text = read_tables(spark, data_dir, "name_rules", "text_rules")
+    return rules.check_rule_sheets(judge_name_rules(by_name), judge_text_rules(by_text))
 
 
 def text_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules match each e-mail text and where, to explain its tags."""
-    matched = text_matching.match_creatives(*_texts_and_rules(spark, data_dir))
+    creatives, text_rules = _texts_and_rules(spark, data_dir)
+    matched = text_matching.match_creatives(creatives, reported(text_rules))
     return text_matching.rule_matches(matched)
 
 
@@ -49,3 +62,19 @@ def inside_word_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def misspelt_product_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely typos of product names, and how many texts go without the tag."""
     return rules.misspelt_product_words(*_texts_and_rules(spark, data_dir))
+
+
+def rule_change_preview(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
+    """The reported and stored campaigns that the proposed sheets would tag differently."""
+    old, new = rule_versions(spark, data_dir)
+    stored(restating.IGNORED_RULES, restating.ignored_in_either(old, new))
+    report, detail, creatives = read_tables(
+        spark, data_dir, "campaign_report", "campaign_detail", "creatives"
+    )
+    cleaned = materialize(cleaning.clean_report(report), "campaigns")
+    in_report = retagging.tag_changes(
+        cleaned, creatives, old, new, is_recent_email(last_run, DEFAULTS)
+    )
+    in_store = retagging.tag_changes(retagging.stored_campaigns(detail), creatives, old, new)
+    labelled = in_report.selectExpr("'report' AS origin", "*")
+    return labelled.union(in_store.selectExpr("'stored'", "*"))

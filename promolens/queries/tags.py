@@ -8,32 +8,48 @@ from promolens.core.scratch import materialize
 from promolens.functions.campaigns import is_recent_email
 from promolens.insights import tag_quality
 from promolens.operators import cleaning, tagging, text_matching
-from promolens.plans.exporting import MISSING_CREATIVES, TAGGED
-from promolens.queries.common import LAST_RUN, name_rules_of, stored, tagging_run, text_rules_of
+from promolens.plans.exporting import IGNORED_RULES, MISSING_CREATIVES, TAGGED
+from promolens.queries.common import (
+    LAST_RUN,
+    name_rules_of,
+    reported,
+    stored,
+    tagging_run,
+    text_rules_of,
+)
 from promolens.schemas import KEY
+from promolens.session import side_by_side
 from promolens.settings import DEFAULTS
+from promolens.sources.rule_sheets import ignored_rules
 from promolens.sources.tables import read_table, read_tables
 
+# What tells whether a campaign is tagged by its text, and where that text lies.
+_TEXT_LOCATORS = (KEY, "market_area", "channel", "date")
+
 
 def tag_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product code in each campaign's name, and the rule and product that it leads to."""
     campaigns = cleaning.clean_report(read_table(spark, data_dir, "campaign_report"))
-    tagged = tagging.tag_by_name(campaigns, name_rules_of(spark, data_dir))
+    tagged = tagging.tag_by_name(campaigns, reported(name_rules_of(spark, data_dir)))
     return tagged.select(KEY, "name_code", "rule_order", "name_model")
 
 
 def tag_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each e-mail text mentions, ranked by position."""
     creatives = read_table(spark, data_dir, "creatives")
-    matched = text_matching.match_creatives(creatives, text_rules_of(spark, data_dir))
+    matched = text_matching.match_creatives(creatives, reported(text_rules_of(spark, data_dir)))
     return text_matching.creative_tags(matched)
 
 
 def tag_by_text(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
     """The products in each recent e-mail's text. Those without a text are listed in a table."""
     report, creatives = read_tables(spark, data_dir, "campaign_report", "creatives")
-    rules = text_rules_of(spark, data_dir)
-    campaigns, eligible = cleaning.clean_report(report), is_recent_email(last_run, DEFAULTS)
+    rules, campaigns = side_by_side(
+        spark,
+        lambda: text_rules_of(spark, data_dir),
+        lambda: materialize(cleaning.clean_report(report).select(*_TEXT_LOCATORS), "campaigns"),
+    )
+    eligible = is_recent_email(last_run, DEFAULTS)
     texts = materialize(tagging.match_texts(campaigns, creatives, rules, eligible), "matched-texts")
     tagged = tagging.tag_by_text(campaigns, texts, eligible)
     tags = tagged.where("text_models IS NOT NULL").selectExpr(
@@ -43,7 +59,8 @@ def tag_by_text(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -
         "array_join(text_models, ',') AS all_models",
     )
     missing = tagging.missing_creatives(campaigns, texts, eligible)
-    return stored("text_tags", tags, {MISSING_CREATIVES: missing})
+    follow_up = {MISSING_CREATIVES: missing, IGNORED_RULES: ignored_rules(rules)}
+    return stored("text_tags", tags, follow_up)
 
 
 def tag_campaigns(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:

@@ -91,6 +91,8 @@ TABLE_COLUMNS = {
     "report_files": ("file_path", "run_date", "content"),
     "name_rules": RULE_COLUMNS,
     "text_rules": RULE_COLUMNS,
+    "proposed_name_rules": RULE_COLUMNS,
+    "proposed_text_rules": RULE_COLUMNS,
     "creatives": ("creative_path", "text"),
     "review_sheet": REVIEW_COLUMNS,
     "staged_campaigns": (*DETAIL_COLUMNS, "all_models"),

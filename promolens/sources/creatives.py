@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.text import normalized_text, path_folder, path_key
-from promolens.sources.files import relative_file_path
-from promolens.sources.tables import is_parquet, read_checked
+from promolens.sources.files import WITHOUT_CHECKSUMS, listed_files, relative_file_path
+from promolens.sources.tables import is_table, read_checked
 
-TEXT_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.txt"}
+TEXT_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.txt", **WITHOUT_CHECKSUMS}
 
 
 def read_creative_files(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +35,11 @@ def scan_creative_folder(spark: SparkSession, root: str, delete_cr: bool = False
 
 
 def read_creatives(spark: SparkSession, location: str) -> DataFrame:
-    """``(creative_path, text)`` from a Parquet table or from a folder tree of text files."""
-    if is_parquet(spark, location):
+    """``(creative_path, text)`` from a table or a folder tree, where an empty file is ``''``."""
+    if is_table(spark, location):
         return read_checked(spark, location, "creatives").select("creative_path", "text")
-    return read_creative_files(spark, location).select("creative_path", "text")
+    texts = read_creative_files(spark, location).select("creative_path", "text")
+    listed = listed_files(texts).selectExpr(
+        f"{relative_file_path(spark, location, 'uri')} AS creative_path", "'' AS text"
+    )
+    return texts.union(listed.join(texts, "creative_path", "left_anti"))

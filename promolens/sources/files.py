@@ -1,8 +1,16 @@
 """Small metadata operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# On a local disk Hadoop keeps a checksum file beside each file. It would then refuse a sheet that
+# was edited in place, and fail on any file with a colon in its name.
+WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 class FileSystem:
@@ -37,6 +45,18 @@ class FileSystem:
                 return name.endswith(".parquet")
         return False
 
+    def walk(self, root: str) -> Iterator[tuple[str, int]]:
+        """The path below ``root`` and the size of every file, also those that Spark passes over."""
+        folders = [("", self._path(root))]
+        while folders:
+            above, folder = folders.pop()
+            for entry in self._fs.listStatus(folder):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    folders.append((f"{above}{path.getName()}/", path))
+                else:
+                    yield above + path.getName(), entry.getLen()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -59,10 +79,19 @@ class FileSystem:
         return not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
 
 
-def relative_file_path(spark: SparkSession, root: str) -> str:
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for ``scan``. An empty one gives it no row."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark).toDF("uri")
+
+
+def relative_file_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> str:
     """An expression for the path below ``root`` of the file that a scanned row comes from."""
     files = FileSystem(spark, root)
     segments = files.depth(root) - files.is_file(root)
     scheme_and_root = rf"\A[^/]*(//[^/]*)?/([^/]+/){{{segments}}}"
-    below_root = f"regexp_replace(_metadata.file_path, r'{scheme_and_root}', '')"
+    below_root = f"regexp_replace({uri}, r'{scheme_and_root}', '')"
     return f"url_decode(replace({below_root}, '+', '%2B'))"

@@ -11,13 +11,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from promolens.core.frames import evaluate_once
-from promolens.errors import InputError
+from promolens.core.scratch import materialize
 from promolens.functions.report_cells import column_name, null_if_missing
 from promolens.functions.sql import literal, literals, quoted
 from promolens.schemas import REPORT_COLUMNS
 
 PREAMBLE_LINES = 5
-MAX_UNKNOWN_COLUMNS = 1000
 FILE_COLUMNS = ("file_path", "run_date")
 
 # A doubled quote reads as two quoted runs in a row. A quote inside an unquoted cell is plain text.
@@ -30,8 +29,8 @@ _RECORDS = f"regexp_extract_all(body, {literal(_RECORD)}, 1)"
 _REQUIRED = f"array({literals(REPORT_COLUMNS)})"
 _MISSING_NAMES = f"array_except({_REQUIRED}, header)"
 _EXTRA_NAMES = f"array_remove(array_except(header, {_REQUIRED}), '')"
-_STATUS = f"""CASE size({_MISSING_NAMES})
-    WHEN 0 THEN 'ok' WHEN {len(REPORT_COLUMNS)} THEN 'no_header' ELSE 'missing_columns' END"""
+_STATUS = f"""coalesce(skipped, CASE size({_MISSING_NAMES})
+    WHEN 0 THEN 'ok' WHEN {len(REPORT_COLUMNS)} THEN 'no_header' ELSE 'missing_columns' END)"""
 
 
 def _cells(record: str) -> str:
@@ -42,7 +41,8 @@ def _cells(record: str) -> str:
 
 
 def _listed(names: str) -> str:
-    return f"if(status = 'no_header', NULL, nullif(array_join(sort_array({names}), ','), ''))"
+    listed = f"nullif(array_join(sort_array({names}), ','), '')"
+    return f"if(status IN ('ok', 'missing_columns'), {listed}, NULL)"
 
 
 _FINDINGS = (
@@ -56,8 +56,9 @@ _FINDINGS = (
 class ReportFiles:
     """A set of exports, wherever their text lies.
 
-    ``files`` has a row per file with ``file_path``, ``run_date`` and ``header_line``.
-    ``with_records`` repeats such rows for each ``record`` of the file and its ``record_no``.
+    ``files`` has a row per file with ``file_path``, ``run_date``, ``header_line``, and why it was
+    ``skipped`` if it was never opened. ``with_records`` repeats such rows for each ``record`` of
+    the file and its ``record_no``.
     """
 
     files: DataFrame
@@ -81,22 +82,24 @@ class ReportFiles:
         """The names in the headers of readable files that are not among the report columns."""
         readable = self.headers().where("status = 'ok'")
         names = readable.selectExpr(f"explode({_EXTRA_NAMES})").distinct()
-        found = {name for (name,) in names.take(MAX_UNKNOWN_COLUMNS + 1)}
-        if len(found) > MAX_UNKNOWN_COLUMNS:
-            raise InputError(f"the report has more than {MAX_UNKNOWN_COLUMNS} unknown columns")
+        found = {name for (name,) in names.collect()}
         return sorted(found - {*FILE_COLUMNS, "record_no", "src_order"})
 
     def lines(self, extra_columns: Sequence[str] = ()) -> DataFrame:
         """A row of text cells per record. Its ``src_order`` is its file's path, then its number."""
+        return self._lines(self.headers().where("status = 'ok'"), extra_columns)
+
+    def _lines(self, headers: DataFrame, extra_columns: Sequence[str], *carried: str) -> DataFrame:
         columns = (*REPORT_COLUMNS, *extra_columns)
         places = f"transform(array({literals(columns)}), c -> int(array_position(header, c)) - 1)"
-        readable = self.headers().where("status = 'ok'").selectExpr("*", f"{places} AS places")
+        records = self.with_records(headers.selectExpr("*", f"{places} AS places"))
         cells = f"transform({_cells('record')}, cell -> {null_if_missing('cell')})"
-        return evaluate_once(self.with_records(readable), cells=cells).selectExpr(
+        return evaluate_once(records, cells=cells).selectExpr(
             *FILE_COLUMNS,
             "record_no",
             "struct(file_path, record_no) AS src_order",
             *(f"get(cells, places[{i}]) AS {quoted(name)}" for i, name in enumerate(columns)),
+            *carried,
         )
 
 
@@ -107,8 +110,10 @@ def from_contents(files: DataFrame) -> ReportFiles:
     cluster, so that one outsized file does not decide how long the rest of the work takes.
     """
 
-    def with_records(readable: DataFrame) -> DataFrame:
-        records = readable.selectExpr("*", f"posexplode({_RECORDS}) AS (index, record)")
+    def with_records(headers: DataFrame) -> DataFrame:
+        # An unreadable file stands for itself with one blank record.
+        found = f"if(status = 'ok', {_RECORDS}, array(''))"
+        records = headers.selectExpr("*", f"posexplode({found}) AS (index, record)")
         numbered = records.selectExpr("*", "bigint(index + 1) AS record_no")
         return numbered.repartition("file_path", "record_no")
 
@@ -116,10 +121,20 @@ def from_contents(files: DataFrame) -> ReportFiles:
         *FILE_COLUMNS,
         f"get(parts, {PREAMBLE_LINES}) AS header_line",
         f"coalesce(get(parts, {PREAMBLE_LINES + 1}), '') AS body",
+        "string(NULL) AS skipped",
     )
     return ReportFiles(parts, with_records)
 
 
+def parse_once(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines and the unreadable files of :func:`from_contents`, from one pass over ``files``."""
+    exports = from_contents(files)
+    parsed = materialize(exports._lines(exports.headers(), (), *_FINDINGS), "report-lines")
+    findings = parsed.columns[-len(_FINDINGS) :]
+    unreadable = parsed.where("status != 'ok'").select(*FILE_COLUMNS, *findings)
+    return parsed.where("status = 'ok'").drop(*findings), unreadable
+
+
 def check_contents(files: DataFrame) -> DataFrame:
     """Per file: whether its header is usable, what it lacks or adds, and its number of records."""
     records = f"bigint(if(status = 'ok', size({_RECORDS}), 0)) AS records"

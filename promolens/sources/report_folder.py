@@ -5,31 +5,39 @@ Each split therefore follows its quotes for both cases. A pass over one summary
 settles which case is true, and how many records came before.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.core.frames import aggregate, derive
+from promolens.core.frames import aggregate, constant_frame, derive, stack
 from promolens.core.scratch import materialize
 from promolens.core.skew import lookup_join
 from promolens.functions.sql import literal
-from promolens.sources.files import relative_file_path
+from promolens.sources.files import WITHOUT_CHECKSUMS, FileSystem, relative_file_path
 from promolens.sources.report_csv import PREAMBLE_LINES, QUOTED_RUNS, ReportFiles
 
-CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]", **WITHOUT_CHECKSUMS}
 
 # A file's run date is the name of its top folder, such as 2024-12-31.
 RUN_DATE = r"try_cast(regexp_extract(file_path, r'\A(\d{4}-\d\d-\d\d)/') AS DATE)"
 
 _ENDS_INSIDE_QUOTES = literal(rf'\A(?:{QUOTED_RUNS}(?!")[^,]*+,)*+{QUOTED_RUNS}"')
+_HIDDEN = re.compile(r"(\A|/)[_.]")
 _SPLIT = ("file_path", "split_start")
 
 
 def read_report_folder(spark: SparkSession, location: str) -> ReportFiles:
-    """One CSV file, or all that a folder tree holds. Spark does not list zero-byte files."""
+    """One CSV file, or all that a folder tree holds.
+
+    Every file is accounted for. One without bytes has ``no_header``. Spark never opens a name that
+    begins with ``_`` or ``.``, as unfinished files do, so those are reported as ``hidden_name``.
+    """
     lines = materialize(_read_lines(spark, location), "report-text")
     header = f"max(if(split_start = 0 AND line_no = {PREAMBLE_LINES + 1}, line, NULL))"
-    files = derive(aggregate(lines, ["file_path"], header_line=header), run_date=RUN_DATE)
+    opened = aggregate(lines, ["file_path"], header_line=header)
+    silent = _listing(spark, location).join(opened, "file_path", "left_anti")
+    files = derive(stack([opened, silent]), run_date=RUN_DATE)
     records = _join_into_records(lines.where("in_body"))
 
     def with_records(readable: DataFrame) -> DataFrame:
@@ -38,6 +46,16 @@ def read_report_folder(spark: SparkSession, location: str) -> ReportFiles:
     return ReportFiles(files, with_records)
 
 
+def _listing(spark: SparkSession, location: str) -> DataFrame:
+    """Each CSV file, and why it was ``skipped`` should it have given no line."""
+    found = [
+        {"file_path": path, "skipped": "hidden_name" if size and _HIDDEN.search(path) else None}
+        for path, size in FileSystem(spark, location).walk(location)
+        if path.lower().endswith(".csv")
+    ]
+    return constant_frame(spark, found, "file_path STRING, skipped STRING")
+
+
 def _follow_quotes(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """Chain steps that end inside quotes or not, ``from_outside`` and ``from_inside`` them.
 
@@ -56,7 +74,7 @@ def _follow_quotes(steps: DataFrame, group: Sequence[str], order: str) -> DataFr
 
 
 def _read_lines(spark: SparkSession, location: str) -> DataFrame:
-    lines = spark.read.text(location, lineSep="\n", **CSV_FILES).selectExpr(
+    lines = spark.read.options(**CSV_FILES).text(location, lineSep="\n").selectExpr(
         f"{relative_file_path(spark, location)} AS file_path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS line_id",

@@ -8,7 +8,7 @@ from promolens.core.scratch import materialize
 from promolens.errors import InputError
 from promolens.sources.report_csv import FILE_COLUMNS, ReportFiles, from_contents
 from promolens.sources.report_folder import read_report_folder
-from promolens.sources.tables import is_parquet, read_checked
+from promolens.sources.tables import is_table, read_checked
 
 
 @dataclass(frozen=True)
@@ -21,14 +21,14 @@ class Report:
 
 def read_report_files(spark: SparkSession, location: str) -> ReportFiles:
     """Raw exports from a Parquet table of their contents, a CSV file or a folder tree of them."""
-    if is_parquet(spark, location):
+    if is_table(spark, location):
         return from_contents(read_checked(spark, location, "report_files"))
     return read_report_folder(spark, location)
 
 
 def read_report(spark: SparkSession, location: str) -> Report:
     """One report, from a Parquet table of lines or from CSV exports. Unknown columns come along."""
-    if is_parquet(spark, location):
+    if is_table(spark, location):
         return Report(read_checked(spark, location, "campaign_report"))
     exports = read_report_folder(spark, location)
     if exports.headers().where("status = 'ok'").isEmpty():

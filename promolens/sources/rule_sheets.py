@@ -1,64 +1,79 @@
-"""The two hand-kept sheets that map patterns to products: name rules and text rules."""
+"""The two hand-kept sheets that map patterns to products: name rules and text rules.
+
+A sheet stays a DataFrame and is validated where it is read, so it may be of any length.
+"""
 
 import logging
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.core.frames import constant_frame
+from promolens.core.blocks import bounded_blocks
+from promolens.core.frames import derive, stack
 from promolens.errors import InputError
-from promolens.functions.patterns import JAVA_FLAGS, required_prefix, to_java
+from promolens.functions.patterns import JAVA_FLAGS, in_python, repeats_a_group, to_java
+from promolens.functions.sql import literal
 from promolens.schemas import RULE_COLUMNS, require_columns
+from promolens.session import ship_library
 from promolens.sources.sheets import read_sheet
-from promolens.sources.tables import is_parquet
+from promolens.sources.tables import is_table, read_location
 
 logger = logging.getLogger(__name__)
 
-# Sheets travel to every task. Loading refuses anything longer, which bounds what is broadcast.
-MAX_RULES = 100_000
-
-_RULE_FIELDS = "rule_order BIGINT, as_typed STRING, pattern STRING, model STRING, fault STRING"
-
-
-@dataclass(frozen=True)
-class Rule:
-    """A sheet row. ``pattern`` is ``as_typed`` in lower case, and ``fault`` why it is unusable."""
+# So many rules travel to the tasks at once. A longer sheet is matched a block at a time.
+RULES_PER_BLOCK = 20_000
 
-    rule_order: int
-    as_typed: str
-    pattern: str
-    model: str
-    fault: str | None
+_RULE_FIELDS = ("rule_order", "as_typed", "pattern", "model", "fault")
+_COMMA_FAULT = "if(contains(model, ','), 'comma_in_model', NULL)"
 
 
 @dataclass(frozen=True)
 class RuleSheet:
-    """A validated sheet of at most ``MAX_RULES`` rules in their order. It never changes."""
+    """The validated ``rules`` of the ``kind`` of sheet that is ``name`` or ``text``.
 
-    spark: SparkSession
-    rules: tuple[Rule, ...]
+    A rule's ``pattern`` is ``as_typed`` in lower case, and ``fault`` says why it is unusable. A
+    text rule has the ``regex`` for Java to run, or null if Python runs its pattern.
+    """
 
-    @property
-    def usable(self) -> list[Rule]:
-        return [rule for rule in self.rules if not rule.fault]
+    kind: str
+    rules: DataFrame
 
     @property
-    def ignored(self) -> list[Rule]:
-        return [rule for rule in self.rules if rule.fault]
-
-    def frame(self, rules: Iterable[Rule] | None = None) -> DataFrame:
-        """Some of the rules as a DataFrame, by default the usable ones."""
-        rows = [asdict(rule) for rule in (self.usable if rules is None else rules)]
-        return constant_frame(self.spark, rows, _RULE_FIELDS)
+    def usable(self) -> DataFrame:
+        return self.rules.where("fault IS NULL")
+
+    def blocks(self) -> Iterator[list[Row]]:
+        """The usable rules, ``RULES_PER_BLOCK`` at a time. An empty sheet is one empty block."""
+        if len(self._head) <= RULES_PER_BLOCK:
+            return iter([self._head])
+        partitions = self.rules.count() // RULES_PER_BLOCK + 1
+        return bounded_blocks(self.usable.repartition(partitions), "1", RULES_PER_BLOCK)
+
+    @cached_property
+    def _head(self) -> list[Row]:
+        return self.usable.take(RULES_PER_BLOCK + 1)
+
+
+def ignored_rules(*sheets: RuleSheet) -> DataFrame:
+    """The rules that cannot be used, with their ``fault`` and the ``sheet`` that they are on."""
+    return stack(
+        [
+            sheet.rules.where("fault IS NOT NULL").selectExpr(
+                *_RULE_FIELDS, f"{literal(sheet.kind)} AS sheet"
+            )
+            for sheet in sheets
+        ]
+    )
 
 
 def read_rule_sheet(spark: SparkSession, location: str) -> DataFrame:
-    """A sheet from Parquet or CSV. A CSV without ``rule_order`` is numbered in file order."""
-    if is_parquet(spark, location):
-        return spark.read.parquet(location)
+    """A sheet from a table or CSV. A CSV without ``rule_order`` is numbered in file order."""
+    if is_table(spark, location):
+        return read_location(spark, location)
     sheet = read_sheet(spark, location)
     if "rule_order" in sheet.columns:
         return sheet
@@ -67,46 +82,58 @@ def read_rule_sheet(spark: SparkSession, location: str) -> DataFrame:
     return sheet.withColumn("rule_order", F.monotonically_increasing_id() + 1)
 
 
+def judge_name_rules(sheet: DataFrame) -> RuleSheet:
+    """Validate rules whose patterns are product codes. Nothing runs until they are used."""
+    return RuleSheet("name", derive(_cells(sheet, "name"), fault=_COMMA_FAULT))
+
+
+def judge_text_rules(sheet: DataFrame) -> RuleSheet:
+    """Validate rules whose patterns are regular expressions. Nothing runs until they are used."""
+    ship_library(sheet.sparkSession)
+    spellings = F.arrow_udf(_spellings, "STRUCT<java: STRING, python: BOOLEAN>")("pattern")
+    spelt = _cells(sheet, "text").select("*", F.inline(F.array(spellings)))
+    compiled = f"try_reflect('java.util.regex.Pattern', 'compile', '{JAVA_FLAGS}' || java)"
+    judged = derive(
+        derive(spelt, regex=f"if(java IS NOT NULL AND {compiled} IS NOT NULL, java, NULL)"),
+        fault=f"coalesce({_COMMA_FAULT}, if(python OR regex IS NOT NULL, NULL, 'invalid_pattern'))",
+    )
+    return RuleSheet("text", judged.select(*_RULE_FIELDS, "regex"))
+
+
 def load_name_rules(sheet: DataFrame) -> RuleSheet:
-    """Validate rules whose patterns are product codes, and log those that are ignored."""
-    return _load(sheet, "name", lambda pattern: True)
+    """Like :func:`judge_name_rules`, but refuse a sheet whose order is unclear."""
+    return _in_clear_order(judge_name_rules(sheet))
 
 
 def load_text_rules(sheet: DataFrame) -> RuleSheet:
-    """Validate rules whose patterns are regular expressions, and log those that are ignored."""
-    java_matches = getattr(sheet.sparkSession._jvm, "java.util.regex.Pattern").matches
+    """Like :func:`judge_text_rules`, but refuse a sheet whose order is unclear."""
+    return _in_clear_order(judge_text_rules(sheet))
 
-    def compiles(pattern: str) -> bool:
-        if required_prefix(pattern) != pattern:
-            try:
-                java_matches(JAVA_FLAGS + to_java(pattern), "")
-            except IllegalArgumentException:
-                return False
-        return True
 
-    return _load(sheet, "text", compiles)
+def _cells(sheet: DataFrame, kind: str) -> DataFrame:
+    return require_columns(sheet, RULE_COLUMNS, f"the {kind} rule sheet").selectExpr(
+        "try_cast(rule_order AS BIGINT) AS rule_order",
+        "coalesce(pattern, '') AS as_typed",
+        "lower(coalesce(pattern, '')) AS pattern",
+        "coalesce(model, '') AS model",
+    )
 
 
-def _load(sheet: DataFrame, kind: str, is_valid: Callable[[str], bool]) -> RuleSheet:
-    cells = require_columns(sheet, RULE_COLUMNS, f"the {kind} rule sheet").selectExpr(
-        "try_cast(rule_order AS BIGINT)", "coalesce(pattern, '')", "coalesce(model, '')"
-    )
-    rows = cells.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise InputError(f"the {kind} rule sheet has more than {MAX_RULES} rows")
-    if len({order for order, _, _ in rows} - {None}) < len(rows):
-        raise InputError(f"every row of the {kind} rule sheet needs a rule_order of its own")
-
-    def fault(pattern: str, model: str) -> str | None:
-        if "," in model:
-            return "comma_in_model"
-        return None if is_valid(pattern) else "invalid_pattern"
-
-    rules = tuple(
-        Rule(order, typed, typed.lower(), model, fault(typed.lower(), model))
-        for order, typed, model in sorted(rows)
-    )
-    loaded = RuleSheet(sheet.sparkSession, rules)
-    for rule in loaded.ignored:
-        logger.warning("Ignoring %s rule %d: %s", kind, rule.rule_order, rule.fault)
-    return loaded
+def _spellings(patterns: pa.Array) -> pa.Array:
+    """Each pattern as Java spells it, unless Java must not run it, and whether Python can."""
+    typed = patterns.to_pylist()
+    java = [None if repeats_a_group(regex) else regex for regex in map(to_java, typed)]
+    python = [in_python(pattern) is not None for pattern in typed]
+    columns = [pa.array(java, pa.string()), pa.array(python, pa.bool_())]
+    return pa.StructArray.from_arrays(columns, ["java", "python"])
+
+
+def _in_clear_order(sheet: RuleSheet) -> RuleSheet:
+    unclear, ignored = sheet.rules.selectExpr(
+        "count(*) - count(DISTINCT rule_order)", "count(fault)"
+    ).first()
+    if unclear:
+        raise InputError(f"every row of the {sheet.kind} rule sheet needs a rule_order of its own")
+    if ignored:
+        logger.warning("Ignoring %d unusable %s rules", ignored, sheet.kind)
+    return sheet

@@ -1,9 +1,12 @@
 """Sheets that people edit in a spreadsheet program and save as CSV."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.schemas import REVIEW_COLUMNS, require_columns
-from promolens.sources.tables import is_parquet, read_checked
+from promolens.sources.files import WITHOUT_CHECKSUMS
+from promolens.sources.tables import is_table, read_checked, with_standard_names
 
 _DIALECT = {
     "header": True,
@@ -12,16 +15,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# On a local disk Hadoop would add checksum files, and then refuse a sheet that was edited in place.
-_WITHOUT_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
-
 
 def write_sheet(rows: DataFrame, folder: str) -> None:
     """Write CSV files with a header into a new folder. Null and ``''`` both become blank cells."""
-    rows.write.options(**_WITHOUT_CHECKSUMS).csv(folder, quoteAll=True, emptyValue="", **_DIALECT)
+    rows.write.options(**WITHOUT_CHECKSUMS).csv(folder, quoteAll=True, emptyValue="", **_DIALECT)
 
 
 def read_sheet(spark: SparkSession, location: str) -> DataFrame:
@@ -30,10 +27,15 @@ def read_sheet(spark: SparkSession, location: str) -> DataFrame:
     return cells.toDF(*(heading.lower() for heading in cells.columns))
 
 
-def read_review_sheet(spark: SparkSession, location: str) -> DataFrame:
-    """The key and the two editable columns of a review sheet, from CSV or Parquet."""
-    if is_parquet(spark, location):
-        sheet = read_checked(spark, location, "review_sheet")
-    else:
-        sheet = require_columns(read_sheet(spark, location), REVIEW_COLUMNS, location)
-    return sheet.select(*REVIEW_COLUMNS)
+def read_review_sheet(
+    spark: SparkSession, location: str, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The key and the two editable columns of a review sheet, from CSV or a table.
+
+    ``columns`` maps the sheet's own headings to the standard ones.
+    """
+    if is_table(spark, location):
+        return read_checked(spark, location, "review_sheet", columns).select(*REVIEW_COLUMNS)
+    headings = {own.lower(): standard for own, standard in (columns or {}).items()}
+    sheet = with_standard_names(read_sheet(spark, location), headings, location)
+    return require_columns(sheet, REVIEW_COLUMNS, location).select(*REVIEW_COLUMNS)

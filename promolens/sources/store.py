@@ -13,7 +13,8 @@ Nothing is overwritten or deleted. A store takes one writer at a time and any nu
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +25,8 @@ from promolens.errors import ConcurrentWriteError, InputError
 from promolens.session import side_by_side
 from promolens.sources.files import FileSystem
 
+_followers: defaultdict[str, dict[Hashable, Callable[[], None]]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -45,13 +48,13 @@ class Store:
     it, so that a change and the record of having made it can never come apart.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, commit_no: int | None = None) -> None:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
         self.versions: dict[str, Version] = {}
         self.notes: dict = {}
-        self.commit_no = self._count_commits()
+        self.commit_no = self._count_commits() if commit_no is None else commit_no
         if self.commit_no:
             record = json.loads(self._files.read_text(self._commit_path(self.commit_no)))
             self.notes = record["notes"]
@@ -63,6 +66,18 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self.versions
 
+    def as_of(self, commit_no: int) -> "Store":
+        """The store as an earlier commit left it. Its files are all still there."""
+        return Store(self.spark, self.root, commit_no)
+
+    def folders(self, table: str) -> tuple[str, ...]:
+        """The folders that make up a table; none if the store lacks it."""
+        return self.versions[table].folders if table in self else ()
+
+    def follow(self, follower: Hashable, action: Callable[[], None]) -> None:
+        """Call ``action`` after each commit that this process makes to the root, by any object."""
+        _followers[self.root][follower] = action
+
     def require(self, *tables: str) -> None:
         """Raise an error that names those of ``tables`` that the store lacks."""
         missing = [table for table in tables if table not in self]
@@ -135,6 +150,8 @@ class Store:
         if not self._files.create_atomically(path, json.dumps(record)):
             raise ConcurrentWriteError(f"{self.root} changed since it was opened; run again")
         self.commit_no, self.versions, self.notes = self.commit_no + 1, versions, record["notes"]
+        for action in list(_followers.get(self.root, {}).values()):
+            action()
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"

@@ -1,4 +1,8 @@
-"""Reading input tables, either one by one or from a data folder of ``<table>.parquet`` entries."""
+"""Reading input tables: by path or name, or from a data folder of ``<table>.parquet`` entries."""
+
+import re
+from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,18 +13,51 @@ from promolens.sources.files import FileSystem
 # Tables that may carry report columns beyond the known ones.
 _OPEN_TABLES = ("campaign_report", "staged_campaigns", "campaign_detail")
 
+_TABLE_NAME = re.compile(r"(\w+|`[^`]+`)(\.(\w+|`[^`]+`)){0,2}", re.ASCII)
+
+
+def is_table_name(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` names a table or view of the session. A path that exists comes first."""
+    if not _TABLE_NAME.fullmatch(location) or FileSystem(spark, location).exists(location):
+        return False
+    return spark.catalog.tableExists(location)
+
 
-def is_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether an input is a Parquet table rather than text files. It must exist."""
+def is_table(spark: SparkSession, location: str) -> bool:
+    """Whether an input is a named table or Parquet, rather than text files. It must exist."""
+    if is_table_name(spark, location):
+        return True
     files = FileSystem(spark, location)
     if not files.exists(location):
         raise InputError(f"{location} does not exist")
     return files.holds_parquet(location)
 
 
-def read_checked(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """The Parquet table at ``location``, which must have all the columns of ``table``."""
-    return require_columns(spark.read.parquet(location), TABLE_COLUMNS[table], location)
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """The table of this name, or else the Parquet files at this path."""
+    return spark.table(location) if is_table_name(spark, location) else spark.read.parquet(location)
+
+
+def with_standard_names(
+    frame: DataFrame, columns: Mapping[str, str] | None, what: str
+) -> DataFrame:
+    """Rename ``columns``, given as own name to standard name, all at once. Others pass through."""
+    if not columns:
+        return frame
+    require_columns(frame, columns, what)
+    names = [columns.get(name, name) for name in frame.columns]
+    clashes = sorted(name for name, uses in Counter(map(str.lower, names)).items() if uses > 1)
+    if clashes:
+        raise InputError(f"two columns of {what} would be named {', '.join(clashes)}")
+    return frame.toDF(*names)
+
+
+def read_checked(
+    spark: SparkSession, location: str, table: str, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The table at ``location``. With ``columns`` renamed, it must have those of ``table``."""
+    renamed = with_standard_names(read_location(spark, location), columns, location)
+    return require_columns(renamed, TABLE_COLUMNS[table], location)
 
 
 def table_path(data_dir: str, table: str) -> str:

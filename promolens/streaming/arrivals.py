@@ -8,6 +8,7 @@ from promolens.schemas import table_schema
 from promolens.sources.creatives import TEXT_FILES
 from promolens.sources.files import FileSystem, relative_file_path
 from promolens.sources.report_folder import CSV_FILES, RUN_DATE
+from promolens.sources.tables import is_table_name
 
 MAX_BYTES_PER_BATCH = 64 << 30
 
@@ -25,7 +26,9 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 def stream_table(
     spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files with the declared schema of ``table``."""
+    """Parquet files with the declared schema of ``table``, or the table that ``location`` names."""
+    if is_table_name(spark, location):
+        return _reader(spark, files_per_batch).table(location)
     if FileSystem(spark, location).is_file(location):
         # The file source takes a folder or a pattern, but not the plain path of one file.
         folder, slash, name = location.rpartition("/")
@@ -36,7 +39,7 @@ def stream_table(
 def _whole_texts(
     spark: SparkSession, folder: str, which: dict, files_per_batch: int | None
 ) -> DataFrame:
-    texts = _reader(spark, files_per_batch).text(folder, wholetext=True, **which)
+    texts = _reader(spark, files_per_batch).options(**which).text(folder, wholetext=True)
     return texts.selectExpr(relative_file_path(spark, folder), "make_valid_utf8(value)")
 
 

@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame
 
 from promolens.core.frames import aggregate, derive
-from promolens.core.skew import narrow_to_keys
 from promolens.functions import events
 from promolens.operators import kpis
 from promolens.schemas import EVENT_COLUMNS, KEY
 from promolens.sources.store import Store
 from promolens.streaming.jobs import LiveTable, StreamJob, first_sightings
 
+_CAMPAIGNS = "campaigns"
+
+
+def _with_channel_figures(counts: DataFrame, store: Store) -> DataFrame:
+    return kpis.add_channel_figures(counts, store.read(_CAMPAIGNS))
+
+
 EVENTS = LiveTable("events")
-CAMPAIGN_KPIS = LiveTable("campaign_kpis", [KEY])
+CAMPAIGN_KPIS = LiveTable("campaign_kpis", [KEY], finish=_with_channel_figures)
 ROLLING_ENGAGEMENT = LiveTable("rolling_engagement", ["market_area", "channel", "window_end"])
 ATTRIBUTED_CLICKS = LiveTable("attributed_clicks", ["customer_id", KEY, "ia_type", "click_date"])
 DAILY_BOUNCES = LiveTable("daily_bounces", [KEY, "ia_date"])
@@ -33,9 +39,14 @@ def ingest_events(job: StreamJob, log: DataFrame) -> LiveTable:
 
 
 def track_campaign_kpis(job: StreamJob, log: DataFrame, campaigns: DataFrame) -> LiveTable:
-    """Keep the exact figures of ``campaigns`` current, adding each customer once per stage."""
+    """Keep the exact figures of ``campaigns`` current, adding each customer once per stage.
+
+    Every key is counted, and ``campaigns`` only chooses what readers see. So a campaign that is
+    given at a later start has all its earlier events.
+    """
+    Store(job.spark, job.root).save({_CAMPAIGNS: campaigns.select(KEY, "channel")})
     stages = {stage: events.has_type(*types) for stage, types in kpis.FUNNEL_STAGES.items()}
-    units = kpis.funnel_units(narrow_to_keys(log, campaigns, KEY))
+    units = kpis.funnel_units(log)
 
     def changed_campaigns(fresh: DataFrame, store: Store) -> DataFrame:
         increments = aggregate(
@@ -44,7 +55,7 @@ def track_campaign_kpis(job: StreamJob, log: DataFrame, campaigns: DataFrame) ->
             **{s: f"count(if(click IS NULL AND {s}, customer_id, NULL))" for s in stages},
             clicked_non_unique="count(customer_id, click)",
         )
-        return kpis.add_channel_figures(CAMPAIGN_KPIS.totals(store, increments), campaigns)
+        return CAMPAIGN_KPIS.totals(store, increments)
 
     sightings = first_sightings(units, [KEY, "customer_id", "click"], **stages)
     job.maintain(CAMPAIGN_KPIS, sightings, changed_campaigns)

@@ -5,19 +5,23 @@ only grows, and is kept on disk by RocksDB rather than on the heap.
 """
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from promolens.core.frames import aggregate, derive, join_null_safe
 from promolens.core.ranking import latest_per_key
+from promolens.core.scratch import materialize
+from promolens.core.skew import narrow_to_keys
 from promolens.errors import InputError
-from promolens.sources.store import Store
+from promolens.session import side_by_side
+from promolens.sources.store import Store, Version
 
-MAX_TABLE_PARTS = 16
+PARTS_PER_TIER = 8
 
 _STARTING = threading.Lock()
 _STATE_SETTINGS = {
@@ -51,40 +55,56 @@ class LiveTable:
     """A stored table that each batch adds to, without rewriting what is there.
 
     With a ``key``, the batch's rows are upserts: readers get for each key the row with the
-    greatest ``precedence``, and among equals the newest. Once the table has ``MAX_TABLE_PARTS``
-    parts, the next batch folds them into one.
+    greatest ``precedence``, and among equals the newest. ``finish`` makes what readers see of them.
+
+    Parts are folded in tiers, as the digits of a counter carry: every ``PARTS_PER_TIER`` parts of
+    one size become one of the next. After n batches, both the number of parts and the number of
+    times that a row has been rewritten are of the order of log n.
     """
 
     name: str
     key: Sequence[str] = ()
     precedence: Sequence[str] = ()
+    finish: Callable[[DataFrame, Store], DataFrame] = lambda rows, store: rows
 
     def read(self, store: Store) -> DataFrame:
         """The current rows."""
-        rows = store.read(self.name)
-        if self.key and len(store.versions[self.name].folders) > 1:
-            rows = self._winners(rows)
-        return rows.drop("_batch")
+        return self.finish(self._current(store, store.read(self.name)), store)
 
     def totals(self, store: Store, increments: DataFrame) -> DataFrame:
-        """Counts of a batch with the stored counts of the same keys added."""
+        """Counts of a batch with the stored counts of the same keys added.
+
+        Stored rows are narrowed to the batch's keys in the scan, before any of them is shuffled.
+        """
         if self.name not in store:
             return increments
+        increments = materialize(increments, "increments")
         counts = [name for name in increments.columns if name not in self.key]
-        stored = self.read(store).selectExpr(*self.key, f"struct({', '.join(counts)}) AS stored")
+        whole_key = f"struct({', '.join(self.key)})"
+        keyed = (derive(rows, _key=whole_key) for rows in (store.read(self.name), increments))
+        touched = narrow_to_keys(*keyed, "_key")
+        stored = self._current(store, touched).selectExpr(
+            *self.key, f"struct({', '.join(counts)}) AS stored"
+        )
         return join_null_safe(increments, stored, self.key, "left").selectExpr(
             *self.key, *(f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in counts)
         )
 
-    def commit(self, store: Store, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, at most one per key, together with the number of the batch."""
-        rows = derive(rows, _batch=f"{batch_id}L")
-        notes = {self._progress_note: batch_id}
-        version = store.versions.get(self.name)
-        if self.key and version and len(version.folders) >= MAX_TABLE_PARTS:
-            store.save({self.name: self._winners(store.read(self.name).unionByName(rows))}, notes)
-        else:
-            store.commit(append={self.name: store.write(self.name, rows)}, notes=notes)
+    def commit(
+        self,
+        store: Store,
+        rows: DataFrame,
+        batch_id: int,
+        set_aside: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Store a batch's rows, at most one per key, together with the number of the batch.
+
+        The rows that it ``set_aside`` are appended to the tables of those names in the same commit.
+        """
+        additions = [(self, rows), *((LiveTable(n), r) for n, r in (set_aside or {}).items())]
+        writes = [partial(table._extended, store, added, batch_id) for table, added in additions]
+        versions = zip((table.name for table, _ in additions), side_by_side(store.spark, *writes))
+        store.commit(replace=dict(versions), notes={self._progress_note: batch_id})
 
     def has_batch(self, store: Store, batch_id: int) -> bool:
         """Whether the batch is stored already. Spark only ever replays the very last one."""
@@ -97,6 +117,22 @@ class LiveTable:
     def _progress_note(self) -> str:
         return f"last_batch/{self.name}"
 
+    def _extended(self, store: Store, rows: DataFrame, batch_id: int) -> Version:
+        """The table with ``rows`` added, and every tier that they complete folded in."""
+        rows, parts = derive(rows, _batch=f"{batch_id}L"), store.folders(self.name)
+        kept, batches = len(parts), batch_id + 1
+        while batches % PARTS_PER_TIER == 0:
+            kept, batches = max(kept - PARTS_PER_TIER + 1, 0), batches // PARTS_PER_TIER
+        if parts[kept:]:
+            rows = store.scan(Version(parts[kept:], rows.schema)).unionByName(rows)
+            rows = self._winners(rows) if self.key else rows
+        written = store.write(self.name, rows)
+        return Version(parts[:kept] + written.folders, written.schema)
+
+    def _current(self, store: Store, rows: DataFrame) -> DataFrame:
+        superseded = self.key and len(store.folders(self.name)) > 1
+        return (self._winners(rows) if superseded else rows).drop("_batch")
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, [*self.precedence, "_batch"])
 
@@ -121,6 +157,15 @@ class StreamJob:
         rows_of: Callable[[DataFrame, Store], DataFrame] = lambda batch, store: batch,
     ) -> None:
         """Start committing ``rows_of`` each batch to ``table``, exactly once."""
+        self.sort_into(table, stream, lambda batch, store: (rows_of(batch, store), {}))
+
+    def sort_into(
+        self,
+        table: LiveTable,
+        stream: DataFrame,
+        sort: Callable[[DataFrame, Store], tuple[DataFrame, Mapping[str, DataFrame]]],
+    ) -> None:
+        """Like :meth:`maintain`, where ``sort`` also gives the rows to set aside, by name."""
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             store = Store(batch.sparkSession, self.root)
@@ -128,7 +173,8 @@ class StreamJob:
                 # The rows are stored already, but the batch must run to save its state.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.commit(store, rows_of(batch, store), batch_id)
+                rows, set_aside = sort(batch, store)
+                table.commit(store, rows, batch_id, set_aside)
 
         self._start(stream.writeStream.outputMode("update").foreachBatch(commit_batch), table.name)
 
@@ -152,6 +198,9 @@ class StreamJob:
 
     def read_quarantine(self, name: str) -> DataFrame:
         """The input that was set aside under ``name``."""
+        store = Store(self.spark, self.root)
+        if name in store:
+            return LiveTable(name).read(store)
         return self.spark.read.parquet(self._quarantine_path(name))
 
     def _quarantine_path(self, name: str) -> str:

@@ -97,15 +97,18 @@ def tag_arriving_campaigns(
 
 
 def ingest_reports(job: StreamJob, files: DataFrame, settings: Settings = DEFAULTS) -> LiveTable:
-    """Keep each campaign's latest clean record. An old file that comes late overwrites nothing."""
-    exports = report_csv.from_contents(files)
-    records = exports.lines()
+    """Keep each campaign's latest clean record. An old file that comes late overwrites nothing.
 
-    def latest_records(lines: DataFrame, store: Store) -> DataFrame:
-        return latest_per_key(lines, REPORTED_CAMPAIGNS.key, REPORTED_CAMPAIGNS.precedence)
+    Each file is read and parsed once. Its campaigns, its rejected records or the finding that it
+    is unreadable are committed together.
+    """
+
+    def sort(batch: DataFrame, store: Store) -> tuple[DataFrame, dict[str, DataFrame]]:
+        records, unreadable = report_csv.parse_once(batch)
+        lines = cleaning.campaign_lines(records, settings).drop("src_order")
+        latest = latest_per_key(lines, REPORTED_CAMPAIGNS.key, REPORTED_CAMPAIGNS.precedence)
+        rejected = cleaning.rejected_lines(records).drop("src_order")
+        return latest, {UNREADABLE_FILES: unreadable, REJECTED_RECORDS: rejected}
 
-    job.quarantine(UNREADABLE_FILES, exports.unreadable())
-    job.quarantine(REJECTED_RECORDS, cleaning.rejected_lines(records).drop("src_order"))
-    lines = cleaning.campaign_lines(records, settings).drop("src_order")
-    job.maintain(REPORTED_CAMPAIGNS, lines, latest_records)
+    job.sort_into(REPORTED_CAMPAIGNS, files, sort)
     return REPORTED_CAMPAIGNS
