@@ -50,6 +50,13 @@ TEXT_RULES = [
     ("x.{1,3}ring", "Tablo X"),
     ("never", "Never"),
 ]
+PROPOSED_NAME_RULES = [*NAME_RULES[:2], ("BRAND", "Ring"), ("ring_", "Ring "), ("none_", "A,B")]
+PROPOSED_TEXT_RULES = [
+    *TEXT_RULES[:2:-1],
+    (r"novix(.|\n)*pro", "Novix 9 Pro"),
+    ("tablo +x", "Tablo X"),
+    ("gift(s", "Broken"),
+]
 
 
 def awkward_tables(seed=7):
@@ -128,6 +135,8 @@ def awkward_tables(seed=7):
         "report_files": [export(number) for number in range(14)],
         "name_rules": [(10 * n, *rule) for n, rule in enumerate(NAME_RULES)][::-1],
         "text_rules": [(10 * n, *rule) for n, rule in enumerate(TEXT_RULES)][::-1],
+        "proposed_name_rules": [(n, *rule) for n, rule in enumerate(PROPOSED_NAME_RULES)],
+        "proposed_text_rules": [(n, *rule) for n, rule in enumerate(PROPOSED_TEXT_RULES)],
         "creatives": [
             (path, " ".join(draw.choices(TEXT_PIECES, k=pick([0, 1, 2, 3, 5, 8]))))
             for path in draw.sample(paths, 155)

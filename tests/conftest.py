@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "100000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -36,6 +37,8 @@ def spark_without_broadcast(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

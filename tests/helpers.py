@@ -3,6 +3,7 @@
 import csv
 import io
 from collections import Counter
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -102,6 +103,21 @@ def final_plan(result):
     return plan_of(result)
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that receives the final plan of every action during the block, writes included."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(300_000)
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    earlier, plans = executions().size(), []
+    yield plans
+    later = executions().drop(earlier).iterator()
+    while later.hasNext():
+        plans.append(later.next().physicalPlanDescription().split("== Initial Plan ==")[0])
+
+
 class Statements:
     """The SQL statements of the queries, evaluated by DuckDB on a data folder, each once."""
 

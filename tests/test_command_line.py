@@ -94,6 +94,22 @@ def test_export_review_and_publish(spark, inputs, tmp_path, capsys):
     assert promolens("run", warehouse=warehouse, **inputs) == 1
     assert "confirm to replace it" in capsys.readouterr().err
 
+    sheets = {name: inputs[name] for name in ("creatives", "name_rules", "text_rules")}
+    late = {
+        "new_name_rules": write_text(tmp_path / "new.csv", "Pattern,Model\nnova9,Nova IX\n"),
+        "review_sheet": write_text(tmp_path / "late.csv", "Id,Model,All_Models\n00002,Pen,Pen\n"),
+        "columns": write_text(tmp_path / "own.json", '{"review_sheet": {"Id": "campaign_key"}}'),
+    }
+    assert promolens("restate", warehouse=warehouse, **sheets, **late) == 0
+    assert promolens(
+        "sql", warehouse=warehouse, statement="SELECT model FROM hub", output=tmp_path / "tags"
+    ) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "tags"))) == [("Nova IX",), ("Pen",)]
+
+    assert promolens("withdraw", warehouse=warehouse) == 1
+    assert promolens("withdraw", warehouse=warehouse, discard_later_changes=True) == 0
+    assert Store(spark, str(warehouse)).read("hub").isEmpty()
+
 
 def test_catch_up_from_dated_folders_then_compare_and_refresh(spark, inputs, tmp_path, capsys):
     first = date(2024, 12, 15)

@@ -1,4 +1,4 @@
-from promolens.operators import batches, merging, review
+from promolens.operators import batches, merging, review, staging
 from tests.helpers import rows, table
 
 
@@ -35,17 +35,21 @@ def test_unknown_columns_reach_the_detail_table_under_plain_names(spark):
     assert rows(merged, "campaign_key", "cost_centre_no") == [("1", None), ("2", "K1")]
 
 
-def test_a_later_load_replaces_all_rows_of_its_campaigns(spark):
-    first = table(spark, "campaign_models", [("1", "A"), ("1", "A"), ("2", "A"), ("2", "B")])
-    second = table(spark, "campaign_models", [("2", "C")])
-    assert rows(merging.overlay([first, first, second])) == [("1", "A"), ("1", "A"), ("2", "C")]
+def test_loads_that_differ_on_a_campaign_conflict_and_those_that_agree_count_once(spark):
+    same = {"campaign_key": "1", "all_models": "B,A,A"}
+    first = staged(spark, same, {"campaign_key": "2", "all_models": "A,B"})
+    second = staged(spark, same, {"campaign_key": "2"}).selectExpr("*", "string(NULL) AS zone")
+    loads = [staging.classify(load) for load in (first, batches.split_batch(first), second)]
+    combined = staging.combine(loads)
+    assert rows(staging.agreed(combined).bridge) == [("1", "A"), ("1", "A"), ("1", "B")]
+    assert rows(staging.conflicts(combined), "all_models") == [(None,), ("A,B",), ("A,B",)]
 
 
 def test_repeats_count_once_and_contradictions_are_set_aside(spark):
     same, other = {"campaign_key": "1"}, {"campaign_key": "2", "model": ""}
     loads = staged(spark, same, same, other, other, {"campaign_key": "2"})
     assert rows(batches.unanimous_rows(loads), "campaign_key") == [("1",)]
-    assert rows(batches.conflicting_rows(loads), "model") == [(None,), ("",), ("",)]
+    assert rows(staging.conflicts(staging.classify(loads)), "model") == [(None,), ("",), ("",)]
 
 
 def test_a_review_changes_tag_and_list_independently(spark):
@@ -55,7 +59,8 @@ def test_a_review_changes_tag_and_list_independently(spark):
     unusable = [("4", "X", None), ("4", "Y", None), ("", "Z", "Z")]
     sheet = table(spark, "review_sheet", [*edits, *unusable, ("9", "Q", "Q")])
 
-    revised = review.revise(batches.split_batch(exported), review.accepted_reviews(sheet))
+    accepted = review.accepted_reviews(sheet)
+    revised = review.revise(batches.split_batch(exported), accepted)
     tags = [("1", "B"), ("2", None), ("3", "B"), ("4", "M"), ("5", "M")]
     assert rows(revised.hub, "campaign_key", "model") == tags
     assert rows(revised.bridge) == [
@@ -66,7 +71,7 @@ def test_a_review_changes_tag_and_list_independently(spark):
         ("4", "M"),
         ("5", "M"),
     ]
-    assert rows(review.set_aside_reviews(sheet), "model", "reason") == [
+    assert rows(review.set_aside_reviews(sheet, accepted), "model", "reason") == [
         ("X", "conflict"),
         ("Y", "conflict"),
         ("Z", "no_key"),

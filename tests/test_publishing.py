@@ -3,15 +3,19 @@ from datetime import date, datetime
 import pytest
 
 from promolens.errors import InputError, SnapshotExistsError
+from promolens.insights.stored_tables import preview_publishing
 from promolens.operators.batches import split_batch
-from promolens.plans import backfill, engagement
+from promolens.operators.retagging import Rules
+from promolens.plans import backfill, engagement, restating
 from promolens.plans.publishing import (
     QUARANTINE,
     Publication,
     Step,
     load_staging,
     publish,
+    staged_load,
     staging_table,
+    withdraw,
 )
 from promolens.plans.warehouse import (
     BRIDGE,
@@ -50,6 +54,11 @@ def clicks(spark, *customers_and_days):
     return table(spark, "interactions", log)
 
 
+def contents(warehouse):
+    reader = Store(warehouse.spark, warehouse.root)
+    return {name: rows(reader.read(name)) for name in reader.versions}
+
+
 def test_steps_run_once_in_the_callers_order(warehouse, batch, tmp_path):
     outcomes = publish(warehouse, Publication(DAY, (4, 3, 4)), batch)
     assert list(outcomes.items()) == [(Step.SNAPSHOT, "done"), (Step.HUB, "done")]
@@ -110,6 +119,72 @@ def test_a_stopped_run_resumes_past_its_own_snapshot_and_a_rerun_changes_nothing
     assert tables() == once
 
 
+def test_a_campaign_that_differs_between_loads_is_previewed_and_quarantined(
+    spark, warehouse, batch
+):
+    load_staging(
+        warehouse,
+        table(spark, "staged_campaigns", [{**CAMPAIGN, "clicked": 8}, {"campaign_key": "2"}]),
+    )
+    load_staging(warehouse, batch)
+    stored = map(warehouse.read, (DETAIL, HUB, BRIDGE))
+    assert rows(preview_publishing(staged_load(warehouse, DETAIL), *stored)) == [
+        ("1", 2, 2, "quarantine", "quarantine", "quarantine"),
+        ("2", 1, 1, "insert", "insert", "none"),
+    ]
+    publish(warehouse, Publication(DAY, (3,)), table(spark, "staged_campaigns", []))
+    assert rows(warehouse.read(HUB), "campaign_key") == [("2",)]
+    assert rows(warehouse.read(QUARANTINE), "clicked") == [(7,), (8,)]
+
+
+def test_publishing_twice_and_withdrawing_twice_change_nothing_further(spark, warehouse):
+    take_snapshot(warehouse, date(2024, 12, 15))
+    rivals = [{"campaign_key": "2", "model": "B"}, *[{"campaign_key": "2", "model": "C"}] * 2]
+    staged = table(spark, "staged_campaigns", [CAMPAIGN, *rivals])
+    publication, before = Publication(DAY, (1, 2, 3, 4), replace_snapshot=True), contents(warehouse)
+
+    publish(warehouse, publication, staged)
+    published = contents(warehouse)
+    assert len(published[QUARANTINE]) == 3
+    assert [withdraw(Store(spark, warehouse.root)) for _ in range(2)] == [True, False]
+    assert contents(warehouse) == before
+
+    for _ in range(2):
+        publish(Store(spark, warehouse.root), publication, staged)
+    assert contents(warehouse) == published
+    assert withdraw(Store(spark, warehouse.root))
+    assert contents(warehouse) == published
+
+
+def test_withdrawing_asks_before_it_discards_a_later_change(warehouse, batch):
+    publish(warehouse, Publication(DAY, (3,)), batch)
+    warehouse.save({DETAIL: batch.detail}, notes={engagement.LOG_MARK: "2024-12-15 00:00:00"})
+    with pytest.raises(InputError, match="detail changed after publishing"):
+        withdraw(warehouse)
+    assert withdraw(warehouse, discard_later_changes=True)
+    assert not any(contents(warehouse).values())
+    assert warehouse.notes[engagement.LOG_MARK] is None
+
+
+def test_restating_twice_equals_restating_once(spark, warehouse):
+    tagged = {"campaign": "C_NOVA9", "model": "Old", "all_models": "Old"}
+    stored = [{**tagged, "campaign_key": "1"}, {**tagged, "campaign_key": "2", "model": "By hand"}]
+    publish(warehouse, Publication(DAY, (1, 2, 3)), table(spark, "staged_campaigns", stored))
+    old, new = (
+        Rules(name_rules(spark, ("nova9", model)), text_rules(spark, ("(", model)))
+        for model in ("Old", "New")
+    )
+    inputs = table(spark, "review_sheet", [(None, "Lost", None)]), table(spark, "creatives", [])
+
+    restating.restate_tags(warehouse, *inputs, old, new)
+    once = contents(warehouse)
+    assert rows(warehouse.read(HUB), "campaign_key", "model") == [("1", "New"), ("2", "By hand")]
+    assert once[BRIDGE] == [("1", "New"), ("2", "Old")]
+    assert (len(once[restating.SET_ASIDE_REVIEWS]), len(once[restating.IGNORED_RULES])) == (1, 2)
+    restating.restate_tags(warehouse, *inputs, old, new)
+    assert contents(warehouse) == once
+
+
 def test_incremental_refresh_counts_old_events_too_and_moves_its_mark(spark, warehouse, batch):
     warehouse.save({DETAIL: batch.detail}, notes={engagement.LOG_MARK: "2024-12-15 00:00:00"})
     log = clicks(spark, ("u1", 10), ("u2", 15), ("u1", 20))

@@ -11,7 +11,7 @@ import pytest
 
 from promolens.core import skew
 from promolens.queries import catalog
-from tests.helpers import Statements, bag, plan_of
+from tests.helpers import Statements, bag, executed_plans
 
 STATED = [name for name in catalog.named_queries() if name in catalog.statements()]
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -19,36 +19,45 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
 def outcomes(request):
-    """The results of the selected queries, which run a few at a time, and the SQL to match."""
+    """The results of the selected queries, which run a few at a time, their SQL and their plans."""
     session = "spark" if request.param == "sample" else "spark_without_broadcast"
     spark, folder = map(request.getfixturevalue, (session, f"{request.param}_dir"))
 
     def run(name):
         result = catalog.named_queries()[name](spark, folder)
-        return result.dtypes, bag(result.collect()), plan_of(result)
+        return result.dtypes, bag(result.collect())
 
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
-        if item.module is request.module and item.callspec.params["outcomes"] == request.param
+        if item.function is test_query_matches_its_statement
+        and item.callspec.params["outcomes"] == request.param
     ]
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, executed_plans(spark) as plans:
         if request.param == "awkward":
             patch.setattr(skew, "ROWS_PER_SLICE", 5)
             patch.setattr(skew, "TINY_INPUT_BYTES", 0)
             patch.setattr(skew, "FILTER_KEYS_PER_WORD", 24)
-        pool = ThreadPoolExecutor(6)
-        yield {name: pool.submit(run, name) for name in selected}, Statements(folder)
-        pool.shutdown(cancel_futures=True)
+        with ThreadPoolExecutor(6) as pool:
+            results = {name: pool.submit(run, name) for name in selected}
+    return results, Statements(folder), plans
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(outcomes, name):
-    results, statements = outcomes
+    results, statements, _ = outcomes
     expected = statements.result(name)
-    columns, found, plan = results[name].result()
+    columns, found = results[name].result()
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert columns == list(zip(expected.columns, types, strict=True))
     assert found == bag(expected.fetchall())
     assert found, "a comparison of no rows shows nothing"
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow|SinglePartition", plan)
+
+
+def test_no_job_pairs_all_rows_or_writes_through_one_task(outcomes):
+    """This covers every plan that ran. Only a table-wide aggregate may end in one task."""
+    for plan in outcomes[2]:
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython|Pandas", plan)
+        assert set(re.findall(r"ArrowEvalPython \[(\w+)", plan)) <= {"_spellings", "search"}
+        gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
+        assert all(re.search(r"Aggregate\(keys?=\[\]", source) for source in gathered), plan

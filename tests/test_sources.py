@@ -4,10 +4,12 @@ from datetime import date
 import pytest
 
 from promolens.errors import InputError
+from promolens.operators import tagging
+from promolens.operators.text_matching import HAS_TEXT
 from promolens.plans.compaction import CREATIVES, compact_creatives
 from promolens.schemas import REPORT_COLUMNS
 from promolens.sources import report_csv, rule_sheets
-from promolens.sources.creatives import scan_creative_folder
+from promolens.sources.creatives import read_creatives, scan_creative_folder
 from promolens.sources.report_folder import read_report_folder
 from promolens.sources.reports import read_report
 from promolens.sources.sheets import read_sheet, write_sheet
@@ -71,6 +73,42 @@ def test_unusable_headers_are_reported(spark):
     ]
 
 
+def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path):
+    for name in ("a.csv", "export 10:30.csv", "abs/b%20.csv", "_late.csv", ".drafts/c.csv"):
+        write_text(tmp_path / name, export_text([{"campaign": name}]))
+    write_text(tmp_path / "nothing.csv", "")
+    exports = read_report_folder(spark, str(tmp_path))
+    read = rows(exports.lines(), "file_path", "campaign")
+    assert read == [(name, name) for name in ("a.csv", "abs/b%20.csv", "export 10:30.csv")]
+    assert rows(exports.unreadable(), "file_path", "status") == [
+        (".drafts/c.csv", "hidden_name"),
+        ("_late.csv", "hidden_name"),
+        ("nothing.csv", "no_header"),
+    ]
+
+
+def test_any_number_of_unknown_columns_comes_along(spark):
+    extra = [f"extra_{number:04}" for number in range(1001)]
+    content = export_text([dict(zip(extra, extra))], [*REPORT_COLUMNS, *extra])
+    exports = report_csv.from_contents(table(spark, "report_files", [("a.csv", None, content)]))
+    assert rows(exports.lines(exports.unknown_columns()))[0][-1001:] == tuple(extra)
+
+
+def test_a_creative_file_without_bytes_is_empty_rather_than_absent(spark, tmp_path):
+    write_text(tmp_path / "all texts/s g/1.txt", "")
+    write_text(tmp_path / "all texts/s g/2.txt", "text")
+    campaigns = table(
+        spark, "campaign_detail", [{"campaign_key": k, "market_area": "S G"} for k in "123"]
+    )
+    files = tagging.skip_unwanted_files(
+        campaigns, read_creatives(spark, str(tmp_path / "all texts")), "true"
+    )
+    missing = tagging.missing_creatives(
+        campaigns, files.selectExpr("creative_path", HAS_TEXT), "true"
+    )
+    assert rows(missing, "campaign_key", "reason") == [("1", "empty"), ("3", "absent")]
+
+
 def test_a_report_without_any_readable_file_is_an_error(spark, tmp_path):
     path = write_text(tmp_path / "report.csv", export_text([{}], REPORT_COLUMNS[1:]))
     with pytest.raises(InputError, match="report.csv lacks campaign_start"):
@@ -113,19 +151,25 @@ def test_a_csv_rule_sheet_keeps_its_order_and_blanks_and_reports_faults(spark, t
     text = '\ufeffPattern,Model\r\n"Z[,.]",Zed\r\ngift,\r\n(open,Broken\r\nkit,"A,B"\r\n'
     sheet = rule_sheets.read_rule_sheet(spark, write_text(tmp_path / "rules.csv", text))
     loaded = rule_sheets.load_text_rules(sheet)
-    assert [(r.rule_order, r.pattern, r.model, r.fault) for r in loaded.rules] == [
+    assert rows(loaded.rules, "rule_order", "pattern", "model", "fault") == [
         (1, "z[,.]", "Zed", None),
         (2, "gift", "", None),
         (3, "(open", "Broken", "invalid_pattern"),
         (4, "kit", "A,B", "comma_in_model"),
     ]
-    assert "Ignoring text rule 3" in caplog.text
+    assert "Ignoring 2 unusable text rules" in caplog.text
 
 
-def test_sheets_of_unclear_order_or_unbounded_length_are_refused(spark, monkeypatch):
+def test_a_sheet_of_unclear_order_is_refused(spark):
     sheet = table(spark, "name_rules", [(1, "a", "A"), (1, "b", "B")])
     with pytest.raises(InputError, match="rule_order of its own"):
         rule_sheets.load_name_rules(sheet)
-    monkeypatch.setattr(rule_sheets, "MAX_RULES", 1)
-    with pytest.raises(InputError, match="more than 1 rows"):
-        rule_sheets.load_name_rules(sheet)
+
+
+def test_the_last_rule_of_a_very_long_name_sheet_wins(spark_without_broadcast):
+    sheet = spark_without_broadcast.range(100_001).selectExpr(
+        "id AS rule_order", "lpad(id % 100000, 5, '0') AS pattern", "string(id) AS model"
+    )
+    campaigns = table(spark_without_broadcast, "campaign_detail", [{"campaign": "C_00000"}])
+    tagged = tagging.tag_by_name(campaigns, rule_sheets.load_name_rules(sheet))
+    assert rows(tagged, "name_model") == [("100000",)]

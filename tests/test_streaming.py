@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from promolens.errors import InputError
-from promolens.operators.kpis import recent_campaigns
+from promolens.operators.kpis import campaign_kpis, recent_campaigns
 from promolens.queries.common import LAST_RUN, REPORTING_DATE, name_rules_of, text_rules_of
 from promolens.sources.store import Store
 from promolens.sources.tables import read_table
@@ -21,6 +21,7 @@ from tests.helpers import (
     export_text,
     frame,
     rows,
+    table,
     text_rules,
     write_table,
     write_text,
@@ -81,7 +82,7 @@ def test_a_restarted_stream_ends_with_the_batch_result(finished_jobs, statements
     expected, result = statements.result(name), job.read(live_table)
     if "alert" in result.columns:
         result = result.where("alert")
-    assert Store(job.spark, job.root).commit_no == 3
+    assert len(Store(job.spark, job.root).folders(live_table.name)) == 3
     assert bag(result.select(*expected.columns).collect()) == bag(expected.fetchall())
 
 
@@ -133,13 +134,47 @@ def test_a_replayed_batch_counts_once_and_an_alert_can_be_withdrawn(spark, tmp_p
 
 
 def test_folding_the_parts_of_a_table_keeps_its_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "MAX_TABLE_PARTS", 2)
+    monkeypatch.setattr(jobs, "PARTS_PER_TIER", 2)
     store, latest = Store(spark, str(tmp_path)), LiveTable("t", ["id"], precedence=["rank"])
     arrived = [[(1, 5, "kept"), (2, 1, "old")], [(1, 4, "late")], [(2, 1, "new")], [(1, 3, "last")]]
-    for number, batch in enumerate(arrived):
-        latest.commit(store, frame(spark, "id INT, rank INT, note STRING", batch), number)
-    assert len(store.versions["t"].folders) == 2
+    parts = []
+    for number, batch in enumerate([*arrived, [], [(1, 2, "later")]]):
+        added = frame(spark, "id INT, rank INT, note STRING", batch)
+        latest.commit(store, added, number, set_aside={"all": added})
+        parts.append(store.folders("t"))
+    assert list(map(len, parts)) == [1, 1, 2, 1, 2, 2]
+    assert parts[5][0] == parts[3][0], "a fold leaves the larger, older parts alone"
     assert rows(latest.read(store)) == [(1, 5, "kept"), (2, 1, "new")]
+    assert (len(store.folders("all")), LiveTable("all").read(store).count()) == (2, 6)
+
+
+def test_forty_batches_count_a_campaign_that_is_published_after_a_restart(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    tables = awkward_tables()
+    stored, events = tables["campaign_detail"], tables["interactions"]
+    for batches, campaigns in ((range(4), stored[1:9]), (range(4, 40), stored)):
+        for part in batches:
+            write_table(tmp_path / f"log/{part}.parquet", "interactions", events[part::40])
+        detail, job = table(
+            session, "campaign_detail", campaigns
+        ), StreamJob(session, str(tmp_path / "out"))
+        log = arrivals.stream_table(session, str(tmp_path / "log"), "interactions", 1)
+        live_table = engagement.track_campaign_kpis(job, log, detail)
+        job.wait()
+        session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    expected = campaign_kpis(detail, session.read.parquet(str(tmp_path / "log")))
+    assert rows(job.read(live_table), *expected.columns) == rows(expected)
+    assert len(Store(session, job.root).folders(live_table.name)) == 40 // jobs.PARTS_PER_TIER
+
+
+def test_each_report_file_is_read_once(finished_jobs):
+    job, _ = finished_jobs["stream_report_ingest"].result()
+    [query] = job.queries
+    files_read = sum(progress.numInputRows for progress in query.recentProgress)
+    assert files_read == len(awkward_tables()["report_files"][2::3])
 
 
 def test_progress_is_kept_per_table_and_must_match_the_checkpoint(spark, tmp_path):

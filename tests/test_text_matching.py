@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 from promolens.functions.patterns import required_prefix, to_java
 from promolens.insights.rules import inside_word_matches
 from promolens.operators.text_matching import creative_tags, match_creatives, rule_matches
+from promolens.sources import rule_sheets
+from promolens.sources.rule_sheets import ignored_rules
 from tests.helpers import final_plan, rows, table, text_rules
 
 PATTERN_PIECES = [
@@ -61,10 +63,12 @@ def test_products_are_ordered_by_the_anchor_of_their_first_rule(spark):
 def test_random_rules_match_where_python_matches(spark):
     draw = random.Random(11)
     drawn = {"".join(draw.choices(PATTERN_PIECES, k=draw.randint(0, 4))) for _ in range(400)}
-    patterns = sorted(filter(compiled, drawn))
+    patterns = sorted(
+        filter(compiled, {*drawn, "a +b", "ab+", "(a|b)+1", r"b(\w|\s)*a", "(a)?(?(1)b|1)"})
+    )
     texts = {"".join(draw.choices("aaabb é1.[]&{x\n😀", k=draw.randint(1, 9))) for _ in range(150)}
-    rules = text_rules(spark, *((pattern, "M") for pattern in patterns))
-    assert not rules.ignored
+    rules = text_rules(spark, *((pattern, str(n)) for n, pattern in enumerate(patterns)))
+    assert ignored_rules(rules).isEmpty()
 
     expected = []
     for text in texts:
@@ -78,6 +82,44 @@ def test_random_rules_match_where_python_matches(spark):
     assert not {(patterns[number - 1], text, pos) for text, number, pos in differing}
     assert len(found) == len(expected) > 1000
 
+    def starts_a_word(text, number):
+        starts = [at for at in range(len(text) + 1) if not text[:at][-1:].isalnum()]
+        return any(compiled(patterns[number - 1]).match(text, at) for at in starts)
+
+    inside = rows(
+        inside_word_matches(creatives(spark, texts), rules), "creative_path", "rule_order"
+    )
+    assert inside == sorted(match[:2] for match in expected if not starts_a_word(*match[:2]))
+    assert len(inside) > 100
+
+
+def test_rules_that_repeat_a_group_match_very_long_texts(spark):
+    long_text = "nova " + "filler word " * 17_000 + "pro"
+    texts = table(
+        spark, "creatives", [("long", long_text), ("near", "supernova pro"), ("no", "nova")]
+    )
+    rules = text_rules(
+        spark, (r"nova(\w|\s)*pro", "A"), ("nova", "B"), (r"nova(.|\n)*pro", "C"), ("(a|b)*)", "D")
+    )
+    assert rows(ignored_rules(rules), "rule_order", "fault") == [(4, "invalid_pattern")]
+    matched = match_creatives(texts, rules)
+    assert rows(matched, "creative_path", "matches.model", "matches.pos") == [
+        ("long", ["A", "B", "C"], [0, 0, 0]),
+        ("near", ["A", "B", "C"], [5, 5, 5]),
+        ("no", ["B"], [0]),
+    ]
+
+
+def test_a_sheet_of_any_length_is_matched_block_by_block(spark):
+    sheet = spark.range(1, 100_002).selectExpr(
+        "id AS rule_order", "concat(id, '[;]') AS pattern", "string(id % 2) AS model"
+    )
+    assert sheet.count() > 5 * rule_sheets.RULES_PER_BLOCK
+    matched = match_creatives(
+        creatives(spark, ["100001; 40000;"]), rule_sheets.load_text_rules(sheet)
+    )
+    assert rows(matched, "matches.rule_order", "tags.pos") == [([1, 40_000, 100_001], [0, 8])]
+
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PATTERN_PIECES), max_size=5), st.text("ab é1.", max_size=8))
