@@ -18,6 +18,8 @@ from enum import IntEnum
 from functools import cache, lru_cache, reduce
 from typing import NamedTuple
 
+import ahocorasick
+
 from promolens.llm.transducers import Arc, Transducer, walk
 
 
@@ -139,9 +141,13 @@ def clause_machine() -> list[list[Arc]]:
     return reduce(Transducer.then, cascade).table(list(Symbol))
 
 
+def _folded(text: str) -> str:
+    return text.lower().replace("’", "'")
+
+
 def tokens_of(text: str) -> list[str]:
     """Lower-case words and the punctuation that the grammar reads, ending in a line end."""
-    return _TOKEN.findall(text.lower().replace("’", "'") + "\n")
+    return _TOKEN.findall(_folded(text) + "\n")
 
 
 def patterns_of(word: str) -> list[str]:
@@ -164,6 +170,21 @@ class Grammar:
         self._cues["\n"] = Symbol.LINE_END
         self._openings = {pattern[:SHORTEST_STEM] for pattern in insults}
         self._symbol = lru_cache(maxsize=1 << 16)(self._look_up)
+        self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for word in (*insults, *cues.get(Symbol.HARM, "").split()):
+            self._triggers.add_word(word.removesuffix("*"))
+        self._triggers.make_automaton()
+
+    def read(self, text: str) -> list[str]:
+        """The tokens of ``text``, or none if no word in it begins like an insult or a verb of harm.
+
+        No clause can match such a text, and looking for those words is far cheaper than splitting.
+        """
+        folded = " " + _folded(text)
+        hits = self._triggers.iter(folded) if len(self._triggers) else ()
+        return [] if all(
+            folded[end - length].isalnum() for end, length in hits
+        ) else tokens_of(text)
 
     def clauses(self, tokens: list[str]) -> list[Clause]:
         """The clauses that the machine accepts, with their weights."""

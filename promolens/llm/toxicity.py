@@ -86,7 +86,7 @@ def _judged(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def judge(texts: pa.Array) -> Columns:
         grammar = model.grammar()
         logits, counts, worst = [], [], []
-        for tokens in map(tokens_of, strings(texts)):
+        for tokens in map(grammar.read, strings(texts)):
             clauses = grammar.clauses(tokens)
             logits.append(math.sumprod(model.weights, evidence(clauses, len(tokens))))
             counts.append(len(clauses))
@@ -207,7 +207,7 @@ def _occurrences(toxic: DataFrame, patterns: list[str]) -> list[np.ndarray]:
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     def gather(texts: pa.Array) -> Columns:
         grammar = model.grammar()
-        documents = map(tokens_of, strings(texts))
+        documents = map(grammar.read, strings(texts))
         return [[evidence(grammar.clauses(tokens), len(tokens)) for tokens in documents]]
 
     found = per_text(sample, gather, "evidence ARRAY<DOUBLE>").alias("found")

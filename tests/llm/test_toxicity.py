@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from promolens.llm import queries
 from promolens.llm.toxic_grammar import CUES, Grammar, Symbol, tokens_of
@@ -53,6 +55,13 @@ def test_clauses_are_scored_rather_than_words(spark):
     assert rows(scored.where("doc_id = 4"), "n_clauses", "worst_clause") == [(1, "you imbeciles")]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from(["Idiot", "will ", "kill", "s", "İ", "_", "'", "’", " ", "."])))
+def test_passing_over_texts_without_a_trigger_loses_no_clause(pieces):
+    grammar, text = ToxicityModel().grammar(), "".join(pieces)
+    assert grammar.clauses(grammar.read(text)) == grammar.clauses(tokens_of(text))
+
+
 def test_another_language_brings_its_own_cues():
     grammar = Grammar({"trottel*": 1.0}, {**CUES, Symbol.TARGET: "du", Symbol.NEGATION: "kein"})
     clauses = grammar.clauses(tokens_of("So trottelig. Du Trottel! Du bist kein Trottel"))
