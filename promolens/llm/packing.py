@@ -17,9 +17,9 @@ from promolens.core.frames import aggregate, constant_frame, derive
 from promolens.core.scratch import materialize
 from promolens.errors import InputError
 from promolens.llm.rows import DOC_ID, TEXT
+from promolens.llm.tasks import prepare_workers
 from promolens.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, shared_encoder
 from promolens.llm.words import binary_array, slices
-from promolens.session import ship_library
 
 SEQUENCE_LENGTH = 2048
 
@@ -91,7 +91,7 @@ def assemble_sequences(
 
 def _encode(docs: DataFrame, end_id: int, tokenizer_path: str | None) -> DataFrame:
     """Each document's ids, and how many ids precede it in its partition."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,12 +12,27 @@ from promolens.llm.rows import TEXT
 from promolens.llm.words import SLICE_BYTES, slices
 from promolens.session import ship_library
 
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 type Columns = Sequence[Sequence]
 """What task code returns: one list, NumPy array or Arrow array for each column of its schema."""
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the workers, and bound Arrow batches unless the session has done so.
+
+    Spark's own limit lets a batch of documents reach tens of megabytes. Each task holds that
+    several times over, outside the heap, and an executor does not give the memory back.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def _arrow_schema(frame: DataFrame, schema: str) -> pa.Schema:
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

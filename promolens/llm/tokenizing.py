@@ -24,7 +24,7 @@ from promolens.llm.words import WHITE_SPACE, binary_array, flat_bytes, running_t
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 2 << 20
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 64 << 20
 
 _ENTRY_BYTES = 140
 _SEGMENTS_PER_TEXT = 128
