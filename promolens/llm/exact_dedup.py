@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from promolens.core.frames import aggregate, derive, evaluate_once
 from promolens.core.scratch import materialize_measured, scratch_folder
-from promolens.core.skew import flag_likely_keys
+from promolens.core.skew import flag_likely_keys, lookup_join
 from promolens.functions.sql import constant
 from promolens.llm.rows import IDENTITY, TEXT, kept_rows
 
@@ -161,16 +161,7 @@ def exact_copies(index: HashIndex) -> DataFrame:
     links = derive(
         index.chains, keep_id="array_max(members.doc_id)", group_size="bigint(size(members))"
     )
-    spread = links.where("overflows")
-    totals = spread.selectExpr(
-        "key",
-        "page",
-        "link",
-        "max(keep_id) OVER (PARTITION BY key, content) AS keep_id",
-        "sum(group_size) OVER (PARTITION BY key, content) AS group_size",
-    )
-    merged = spread.drop("keep_id", "group_size").join(totals, ["key", "page", "link"])
-    groups = links.where("NOT overflows").unionByName(merged)
+    groups = links.where("NOT overflows").unionByName(_across_pages(links.where("overflows")))
     return derive(groups, identity="explode(members)").selectExpr(
         "identity.doc_id",
         "keep_id",
@@ -190,6 +181,16 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return kept_rows(docs, exact_copies(build_index(docs)))
 
 
+def _across_pages(links: DataFrame) -> DataFrame:
+    """Give the links of overflow pages the ``keep_id`` and ``group_size`` of their whole text."""
+    totals = aggregate(
+        links, ["key", "content AS whole"], keep_id="max(keep_id)", group_size="sum(group_size)"
+    )
+    address = ["key", "page", "link"]
+    met = lookup_join(links.select(*address, "content"), totals, "key").where("content = whole")
+    return links.drop("keep_id", "group_size").join(met.drop("content", "whole"), address)
+
+
 def _slot(depth: int) -> str:
     return f"int(shiftrightunsigned({_ADDRESS}, {64 - depth}))" if depth else "int(0)"
 

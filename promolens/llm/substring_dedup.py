@@ -32,6 +32,9 @@ from promolens.llm.words import Words, covered, list_array, ranges, run_starts,
 WINDOW_WORDS = 13
 SHARD_ANCHORS = 100_000
 
+# Routes other than the number of a shard.
+_CROWDED, _NOWHERE = -1, -2
+
 # Joins a document to what was found about it. Rows that share it by chance come to no harm.
 _ROW_KEY = f"xxhash64({DOC_ID}, {TEXT})"
 _REGION = "shard BIGINT, row_key BIGINT, doc_id BIGINT, first_word INT, text STRING"
@@ -92,7 +95,7 @@ def _repeated_spans(texts: DataFrame, width: int, shard_anchors: int) -> DataFra
 
 
 def _routes(uses: DataFrame, shard_anchors: int) -> tuple[DataFrame, int]:
-    """Each recurring ``anchor`` with its ``load`` and ``shard``, -1 if crowded; and how many
+    """Each recurring ``anchor`` with its ``load`` and ``shard``, or ``_CROWDED``; and how many
     crowded shards are needed."""
     counted = aggregate(uses, ["anchor"], owner="min(doc_id)", last="max(doc_id)", load="count(*)")
     recurring = materialize(counted.where("owner < last").drop("last"), "anchors")
@@ -105,7 +108,8 @@ def _routes(uses: DataFrame, shard_anchors: int) -> tuple[DataFrame, int]:
     # Owners are dealt by hash, so shards are planned half full.
     plain_shards = 2 * loads["plain"] // shard_anchors + 1
     shards = owners.selectExpr(
-        "owner", f"if(load > {shard_anchors}, -1, pmod(xxhash64(owner), {plain_shards})) AS shard"
+        "owner",
+        f"if(load > {shard_anchors}, {_CROWDED}, pmod(xxhash64(owner), {plain_shards})) AS shard",
     )
     routes = lookup_join(recurring, shards, "owner").drop("owner")
     return materialize(routes, "routes"), 2 * loads["crowded"] // shard_anchors
@@ -117,15 +121,15 @@ def _regions(batch: pa.RecordBatch, width: int, crowded_shards: int) -> Columns:
     anchors, firsts, counts = stretches(words, width)
     routes = batch["routes"].flatten()
     found = routes.field("shard").take(pc.index_in(anchors, routes.field("anchor")))
-    rows, shards = words.text_of(firsts), found.fill_null(-2).to_numpy()
+    rows, shards = words.text_of(firsts), found.fill_null(_NOWHERE).to_numpy()
     runs = run_starts(rows, shards)
     lengths = sum_per_text(counts, np.diff(runs, append=len(rows))) + width - 1
-    sent = shards[runs] != -2
+    sent = shards[runs] != _NOWHERE
     runs, lengths = runs[sent], lengths[sent]
     rows, shards, firsts = rows[runs], shards[runs], firsts[runs]
     row_keys = batch["row_key"].to_numpy()[rows]
     return [
-        np.where(shards < 0, -1 - row_keys % max(crowded_shards, 1), shards),
+        np.where(shards == _CROWDED, -1 - row_keys % max(crowded_shards, 1), shards),
         row_keys,
         batch["doc_id"].take(rows),
         firsts - words.bounds[rows],
@@ -145,8 +149,9 @@ def _confirm_together(crowded: DataFrame, width: int) -> DataFrame:
     seen = map_groups(
         crowded, ["shard"], distinct_windows, "shard BIGINT, text STRING, first BIGINT, last BIGINT"
     )
-    # A window has one row for each crowded shard at most, however often it occurs.
-    confirmed = derive(seen, doc_id="min(first) OVER (PARTITION BY text)")
+    seen = materialize(seen, "windows")
+    spread = aggregate(seen, ["text"], doc_id="min(first)", latest="max(last)")
+    confirmed = lookup_join(seen, spread.where("doc_id < latest"), "text")
     return confirmed.where("doc_id < last").select("shard", "doc_id", "text")
 
 
