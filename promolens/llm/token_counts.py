@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.rows import boxed, unboxed
+from promolens.core.frames import aggregate
+from promolens.core.skew import lookup_join
+from promolens.llm.rows import DOC_ID, boxed, unboxed
 from promolens.llm.tasks import Columns, per_text
 from promolens.llm.tokenizing import ENCODING_SLICE_BYTES, SegmentEncoder, shared_encoder
 from promolens.llm.words import run_starts, strings
@@ -140,6 +142,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     return unboxed(counted, n_tokens="counts.n_tokens", token_tree="counts.tree")
 
 
+def attach_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:
+    """Add ``edits`` from a table of ``(doc_id, step, start, length, replacement)``, in step order.
+
+    Edits that tie on the step are ordered by their other values. Those without an id apply to no
+    document, and a document without any gets null.
+    """
+    in_order = "sort_array(collect_list(struct(step, start, length, replacement)))"
+    listed = aggregate(edits.where("doc_id IS NOT NULL"), [f"{DOC_ID} AS doc_id"], edits=in_order)
+    joined = lookup_join(boxed(counted, doc_id=DOC_ID), listed, "doc_id", "left")
+    return unboxed(joined, edits="edits")
+
+
 def apply_edits(counted: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Apply each row's ``edits`` to its ``text``, and bring ``n_tokens`` and ``token_tree`` along.
 

@@ -12,6 +12,7 @@ from promolens.llm import token_counts
 from promolens.llm.token_counts import (
     CountTree,
     apply_edits,
+    attach_edits,
     count_leaves,
     count_tokens,
     edit_texts,
@@ -95,6 +96,14 @@ def test_a_stored_tree_follows_edits_at_the_cost_of_the_edited_region(spark, tmp
     assert "Exchange" not in plan_of(edited)
 
 
+def test_a_table_of_edits_is_applied_in_step_order(spark):
+    log = [(1, 2, 0, 3, "A"), (1, 1, 0, 0, "The "), (None, 1, 0, 9, ""), (3, 1, 0, 9, "")]
+    edits = frame(spark, "doc_id BIGINT, step INT, start INT, length INT, replacement STRING", log)
+    counted = count_tokens(documents(spark, [(1, "cat"), (2, "dog"), (None, "owl")]))
+    edited = apply_edits(attach_edits(counted, edits))
+    assert rows(edited, "text", "n_tokens") == [("A cat", 2), ("dog", 1), ("owl", 1)]
+
+
 def test_odd_edits_are_clipped_or_ignored_and_stale_trees_are_rebuilt(spark):
     cases = [
         (1, "a b c", [(-4, 1, "X"), (99, 5, "!")], "X b c!"),
