@@ -3,17 +3,22 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder,
 which holds ``documents``, ``labels`` and ``benchmark`` as Parquet. All but the last return a subset
 of their rows with every column unchanged, whatever it is named. An empty table stays empty.
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.core.scratch import materialize
 from promolens.llm.decontamination import drop_contaminated
 from promolens.llm.exact_dedup import drop_exact_copies
 from promolens.llm.near_dedup import drop_near_copies
-from promolens.llm.packing import pack_documents
+from promolens.llm.packing import assemble_sequences, pack_documents
 from promolens.llm.queries import END_OF_DOCUMENT, read, training_labels
 from promolens.llm.toxicity import drop_toxic, fit_toxicity
+from promolens.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write its training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data)
+    assemble_sequences(pieces, pad_id=END_OF_DOCUMENT).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
