@@ -58,7 +58,7 @@ def propagate_tags(detail: DataFrame) -> DataFrame:
 
     Untagged campaigns with the same two links decide alike, so they are stored once, as a *pair*.
     A pair decides as soon as any peer is tagged, so only the previous wave casts votes, and it can
-    only reach pairs that are untagged or of the last two waves. A round therefore joins the last
+    only reach pairs that are untagged or of the last two waves. Each step therefore joins the last
     wave alone, and writes only what it tags.
     """
     campaigns = derive(_memberships(detail), pair="struct(program, target_group)")

@@ -12,7 +12,7 @@ from promolens.session import side_by_side
 from promolens.settings import DEFAULTS, Settings
 from promolens.sources.creatives import read_creatives
 from promolens.sources.reports import read_report
-from promolens.sources.rule_sheets import load_name_rules, load_text_rules, read_rule_sheet
+from promolens.sources.rule_sheets import judge_name_rules, judge_text_rules, read_rule_sheet
 from promolens.sources.sheets import read_review_sheet
 from promolens.sources.store import Store
 from promolens.sources.tables import is_table, read_checked
@@ -40,15 +40,17 @@ class Inputs:
 def load_tagging_run(
     spark: SparkSession, inputs: Inputs, last_run: date | None, settings: Settings = DEFAULTS
 ) -> TaggingRun:
-    """Open the four tagging inputs, checking their columns and both rule sheets."""
+    """Open the four tagging inputs, check them, and clean the report."""
     loaded = side_by_side(
         spark,
         lambda: read_report(spark, inputs.report),
         lambda: read_creatives(spark, inputs.creatives),
-        lambda: load_name_rules(read_rule_sheet(spark, inputs.name_rules)),
-        lambda: load_text_rules(read_rule_sheet(spark, inputs.text_rules)),
+        lambda: judge_name_rules(read_rule_sheet(spark, inputs.name_rules)),
+        lambda: judge_text_rules(read_rule_sheet(spark, inputs.text_rules)),
     )
-    return TaggingRun(*loaded, last_run, settings, not is_table(spark, inputs.creatives))
+    run = TaggingRun(*loaded, last_run, settings, not is_table(spark, inputs.creatives))
+    side_by_side(spark, run.name_rules.checked, run.text_rules.checked, lambda: run.campaigns)
+    return run
 
 
 def run_reporting_date(

@@ -11,7 +11,14 @@ from promolens.plans.exporting import IGNORED_RULES, TaggingRun
 from promolens.plans.reporting import Inputs, load_tagging_run
 from promolens.plans.warehouse import TABLE_KINDS, create_warehouse
 from promolens.session import side_by_side
-from promolens.sources.rule_sheets import RuleSheet, ignored_rules, load_name_rules, load_text_rules
+from promolens.sources.rule_sheets import (
+    RuleSheet,
+    ignored_rules,
+    judge_name_rules,
+    judge_text_rules,
+    load_name_rules,
+    load_text_rules,
+)
 from promolens.sources.store import Store
 from promolens.sources.tables import read_table, table_path
 
@@ -40,9 +47,11 @@ def rule_versions(spark: SparkSession, data_dir: str) -> tuple[Rules, Rules]:
     return Rules(*sheets[:2]), Rules(*sheets[2:])
 
 
-def reported(sheet: RuleSheet) -> RuleSheet:
-    """Write the sheet's unusable rules to a new store, for its keeper, and go on with the sheet."""
-    stored(IGNORED_RULES, ignored_rules(sheet))
+def reported_rules(spark: SparkSession, data_dir: str, table: str) -> RuleSheet:
+    """A checked rule sheet, whose unusable rules are written to a new store for its keeper."""
+    judge = judge_name_rules if table == "name_rules" else judge_text_rules
+    sheet = judge(read_table(spark, data_dir, table))
+    side_by_side(spark, sheet.checked, lambda: stored(IGNORED_RULES, ignored_rules(sheet)))
     return sheet
 
 

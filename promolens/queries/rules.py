@@ -11,7 +11,7 @@ from promolens.operators import cleaning, retagging, text_matching
 from promolens.plans import restating
 from promolens.queries.common import (
     LAST_RUN,
-    reported,
+    reported_rules,
     rule_versions,
     stored,
     tagging_run,
@@ -34,9 +34,9 @@ def rule_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules match each e-mail text and where, to explain its tags."""
-    creatives, text_rules = _texts_and_rules(spark, data_dir)
-    matched = text_matching.match_creatives(creatives, reported(text_rules))
-    return text_matching.rule_matches(matched)
+    creatives = read_table(spark, data_dir, "creatives")
+    text_rules = reported_rules(spark, data_dir, "text_rules")
+    return text_matching.rule_matches(text_matching.match_creatives(creatives, text_rules))
 
 
 def name_code_usage(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:

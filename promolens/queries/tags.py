@@ -12,7 +12,7 @@ from promolens.plans.exporting import IGNORED_RULES, MISSING_CREATIVES, TAGGED
 from promolens.queries.common import (
     LAST_RUN,
     name_rules_of,
-    reported,
+    reported_rules,
     stored,
     tagging_run,
     text_rules_of,
@@ -30,15 +30,15 @@ _TEXT_LOCATORS = (KEY, "market_area", "channel", "date")
 def tag_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product code in each campaign's name, and the rule and product that it leads to."""
     campaigns = cleaning.clean_report(read_table(spark, data_dir, "campaign_report"))
-    tagged = tagging.tag_by_name(campaigns, reported(name_rules_of(spark, data_dir)))
+    tagged = tagging.tag_by_name(campaigns, reported_rules(spark, data_dir, "name_rules"))
     return tagged.select(KEY, "name_code", "rule_order", "name_model")
 
 
 def tag_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each e-mail text mentions, ranked by position."""
     creatives = read_table(spark, data_dir, "creatives")
-    matched = text_matching.match_creatives(creatives, reported(text_rules_of(spark, data_dir)))
-    return text_matching.creative_tags(matched)
+    rules = reported_rules(spark, data_dir, "text_rules")
+    return text_matching.creative_tags(text_matching.match_creatives(creatives, rules))
 
 
 def tag_by_text(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:

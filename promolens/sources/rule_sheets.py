@@ -18,7 +18,7 @@ from promolens.errors import InputError
 from promolens.functions.patterns import JAVA_FLAGS, in_python, repeats_a_group, to_java
 from promolens.functions.sql import literal
 from promolens.schemas import RULE_COLUMNS, require_columns
-from promolens.session import ship_library
+from promolens.session import ship_library, side_by_side
 from promolens.sources.sheets import read_sheet
 from promolens.sources.tables import is_table, read_location
 
@@ -46,6 +46,17 @@ class RuleSheet:
     def usable(self) -> DataFrame:
         return self.rules.where("fault IS NULL")
 
+    def checked(self) -> "RuleSheet":
+        """This sheet, unless its order is unclear. Text rules are fetched meanwhile."""
+        tally = self.rules.selectExpr("count(*) - count(DISTINCT rule_order)", "count(fault)")
+        actions = [tally.first, self.blocks] if self.kind == "text" else [tally.first]
+        (unclear, ignored), *_ = side_by_side(self.rules.sparkSession, *actions)
+        if unclear:
+            raise InputError(f"every {self.kind} rule needs a rule_order of its own")
+        if ignored:
+            logger.warning("Ignoring %d unusable %s rules", ignored, self.kind)
+        return self
+
     def blocks(self) -> Iterator[list[Row]]:
         """The usable rules, ``RULES_PER_BLOCK`` at a time. An empty sheet is one empty block."""
         if len(self._head) <= RULES_PER_BLOCK:
@@ -102,12 +113,12 @@ def judge_text_rules(sheet: DataFrame) -> RuleSheet:
 
 def load_name_rules(sheet: DataFrame) -> RuleSheet:
     """Like :func:`judge_name_rules`, but refuse a sheet whose order is unclear."""
-    return _in_clear_order(judge_name_rules(sheet))
+    return judge_name_rules(sheet).checked()
 
 
 def load_text_rules(sheet: DataFrame) -> RuleSheet:
     """Like :func:`judge_text_rules`, but refuse a sheet whose order is unclear."""
-    return _in_clear_order(judge_text_rules(sheet))
+    return judge_text_rules(sheet).checked()
 
 
 def _cells(sheet: DataFrame, kind: str) -> DataFrame:
@@ -126,14 +137,3 @@ def _spellings(patterns: pa.Array) -> pa.Array:
     python = [in_python(pattern) is not None for pattern in typed]
     columns = [pa.array(java, pa.string()), pa.array(python, pa.bool_())]
     return pa.StructArray.from_arrays(columns, ["java", "python"])
-
-
-def _in_clear_order(sheet: RuleSheet) -> RuleSheet:
-    unclear, ignored = sheet.rules.selectExpr(
-        "count(*) - count(DISTINCT rule_order)", "count(fault)"
-    ).first()
-    if unclear:
-        raise InputError(f"every row of the {sheet.kind} rule sheet needs a rule_order of its own")
-    if ignored:
-        logger.warning("Ignoring %d unusable %s rules", ignored, sheet.kind)
-    return sheet
