@@ -6,8 +6,9 @@ some cell. A task takes a bounded block of a cell. It keeps the pairs that share
 them by their b-bit estimate, confirms them on the full sets, and returns only a spanning forest.
 
 A cell that exceeds one block is first dealt into blocks at random, twice, which joins most of it
-into one component in linear time. Only the nodes left outside are then compared with the others,
-block against block, so no link is lost.
+into one component in linear time. Most nodes left outside have so many shingles of their own that
+they provably link to no node of the cell's usual size. Only the rest, and the few smaller nodes,
+are then compared with the whole cell, block against block, so no link is lost.
 """
 
 from functools import partial
@@ -18,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from promolens.core.frames import aggregate, derive
+from promolens.core.frames import aggregate, derive, stack
 from promolens.core.graphs import connected_components
 from promolens.core.ranking import top_per_group
 from promolens.core.scratch import materialize, materialize_measured
@@ -31,6 +32,8 @@ from promolens.llm.words import list_array, ranges, running_total, sum_per_text
 BLOCK_BYTES = 2 << 20
 
 _NODE_BYTES = 2048
+_SMALL_NODES = 256
+_LINK = "a BIGINT, b BIGINT"
 _SKETCH = """identity STRUCT<doc_id: BIGINT, text_hash: BIGINT>, bytes BIGINT, n_shingles BIGINT,
     digest BINARY, bands ARRAY<BIGINT>, signature ARRAY<BIGINT>"""
 
@@ -52,13 +55,10 @@ def near_copies(
     firsts = top_per_group(worded, ["digest"], "identity.doc_id NULLS LAST", 1)
     nodes = materialize(derive(firsts, node="monotonically_increasing_id()"), "nodes")
 
-    components = _components(texts, nodes, minhash, block_bytes)
-    members = materialize(
-        nodes.selectExpr("node", "digest", "identity.doc_id")
-        .join(components, "node", "left")
-        .selectExpr("digest", "doc_id", "coalesce(component, node) AS component"),
-        "components",
-    )
+    members = nodes.selectExpr("digest", "identity.doc_id", "node AS component")
+    for merges in _merges(texts, nodes, minhash, block_bytes):
+        members = _merged(members, merges)
+    members = materialize(members, "members")
     leaders = aggregate(members, ["component"], component_id="min(doc_id)")
     groups = lookup_join(members, leaders, "component").select("digest", "component_id")
     rows = sketches.select("identity", "n_shingles", "digest")
@@ -95,76 +95,116 @@ def _sketch(minhash: MinHash, batch: pa.RecordBatch) -> Columns:
     return [batch["identity"], batch["bytes"], sizes, digests, bands, signatures]
 
 
-def _components(
+def _merges(
     texts: DataFrame, nodes: DataFrame, minhash: MinHash, block_bytes: int
-) -> DataFrame:
-    """``(node, component)`` for the nodes that have a link."""
-    seats, cells = _cells(nodes, block_bytes)
-    seated = nodes.join(seats.select("node").distinct(), "node")
-    seated = materialize(seated.select("node", "identity", "bands", "signature"), "candidates")
-    fetched = narrow_to_keys(texts, seated, "identity").dropDuplicates(["identity"])
-    contents = materialize(seated.join(fetched, "identity").drop("identity"), "candidate-texts")
-
-    def links_within(tiles: DataFrame) -> DataFrame:
-        filled = lookup_join(tiles, contents, "node")
-        return map_groups(filled, ["cell", "x", "y"], partial(_link, minhash), "a BIGINT, b BIGINT")
-
-    dealt = derive(seats, x="explode(if(blocks > 1, array(0L, 1L), array(0L)))").selectExpr(
+) -> list[DataFrame]:
+    """Tables of ``(node, component)`` that, applied in turn, give linked nodes one name."""
+    seats = materialize(_seats(nodes), "seats")
+    fetched = narrow_to_keys(texts, seats, "identity").dropDuplicates(["identity"])
+    sketched = nodes.select("node", "identity", "bands", "signature")
+    contents = materialize(sketched.join(fetched, "identity").drop("identity"), "candidates")
+
+    def components_within(tiles: DataFrame) -> DataFrame:
+        filled = lookup_join(tiles, contents, "node", hot_keys_from=seats)
+        link = partial(_link, minhash)
+        return connected_components(map_groups(filled, ["cell", "x", "y"], link, _LINK))
+
+    cells = aggregate(seats, ["cell"], size="count(*)", blocks=f"ceil(sum(bytes) / {block_bytes})")
+    large, found = materialize_measured(cells.where("blocks > 1"), "cells", cells="count(*)")
+    sized = lookup_join(seats, large, "cell", "left", facts_per_key="size")
+    dealt = derive(sized, x="explode(if(blocks > 1, array(0L, 1L), array(0L)))").selectExpr(
         "cell",
         "x",
-        "pmod(xxhash64(cell, x, node), blocks) AS y",
+        "pmod(xxhash64(cell, x, node), coalesce(blocks, 1)) AS y",
         "node",
         "node AS component",
         "true AS asks",
         "true AS answers",
     )
-    components = connected_components(links_within(dealt))
-    if cells["most_blocks"] == 1:
-        return components
-    components = materialize(components, "components")
-    tiles = materialize(
-        _remaining_tiles(seats.where("blocks > 1"), components, block_bytes), "tiles"
+    if not found["cells"]:
+        return [components_within(dealt)]
+    first = materialize(components_within(dealt), "components")
+    crowd = sized.where("blocks > 1")
+    private = _private_shingles(contents.join(crowd, "node", "left_semi"), minhash)
+    unsettled = _unsettled_cells(crowd, first, private, minhash.percent)
+    return [first, components_within(_tiles(unsettled, block_bytes))]
+
+
+def _merged(members: DataFrame, merges: DataFrame) -> DataFrame:
+    renamed = lookup_join(members, merges.toDF("component", "merged"), "component", "left")
+    return derive(renamed, component="coalesce(merged, component)").drop("merged")
+
+
+def _seats(nodes: DataFrame) -> DataFrame:
+    """A row for each node in each ``cell`` that it belongs to."""
+    keys = nodes.selectExpr("node", "identity", "bytes", "n_shingles", "explode(bands) AS band")
+    buckets = aggregate(keys, ["band"], cell="min(node)", size="count(*)")
+    buckets = materialize(buckets.where("size > 1"), "buckets")
+    shared = narrow_to_keys(keys, buckets, "band")
+    seated = lookup_join(shared, buckets, "band", facts_per_key="size")
+    return seated.drop("band", "size").distinct()
+
+
+def _private_shingles(contents: DataFrame, minhash: MinHash) -> DataFrame:
+    """For each ``node`` that has any, the number of ``private`` shingles that no other one has."""
+
+    def tally(batch: pa.RecordBatch) -> Columns:
+        shingles, sizes = minhash.shingle_sets(batch["text"])
+        distinct, firsts, uses = np.unique(shingles, return_index=True, return_counts=True)
+        return [distinct.view(np.int64), np.repeat(batch["node"].to_numpy(), sizes)[firsts], uses]
+
+    schema = "shingle BIGINT, node BIGINT, uses BIGINT"
+    seen = map_slices(contents.select("node", "text"), tally, schema)
+    totals = aggregate(seen, ["shingle"], node="min(node)", uses="sum(uses)")
+    return aggregate(totals.where("uses = 1"), ["node"], private="count(*)")
+
+
+def _unsettled_cells(
+    seats: DataFrame, components: DataFrame, private: DataFrame, percent: int
+) -> DataFrame:
+    """The seats of cells with several components. Any link between those has an end that ``asks``.
+
+    One end is outside the largest component. The other end is either among the cell's few small
+    nodes, or at least of its usual size, and then the first must have enough shingles to share.
+    """
+    own = derive(
+        seats.join(private, "node", "left"),
+        component="node",
+        shareable="n_shingles - coalesce(private, 0)",
     )
-    return connected_components(links_within(tiles).union(components))
-
-
-def _cells(nodes: DataFrame, block_bytes: int) -> tuple[DataFrame, dict]:
-    """A seat ``(cell, node, bytes, blocks)`` for each node in each of its cells."""
-    keys = nodes.selectExpr("node", "explode(bands) AS band")
-    buckets = aggregate(keys, ["band"], cell="min(node)", size="count(*)").where("size > 1")
-    buckets = materialize(buckets.drop("size"), "buckets")
-    shared = materialize(narrow_to_keys(keys, buckets, "band"), "shared-bands")
-    pairs = lookup_join(shared, buckets, "band").select("cell", "node").distinct()
-    sized = materialize(pairs.join(nodes.select("node", "bytes"), "node"), "seats")
-    blocks = aggregate(sized, ["cell"], blocks=f"least(ceil(sum(bytes) / {block_bytes}), count(*))")
-    return materialize_measured(
-        lookup_join(sized, blocks, "cell"), "seats", most_blocks="coalesce(max(blocks), 1)"
+    known = materialize(_merged(own, components), "seats")
+    parts = aggregate(known, ["cell", "component"], nodes="count(*)")
+    cells = aggregate(
+        stack([parts, top_per_group(known, ["cell"], "n_shingles", _SMALL_NODES)]),
+        ["cell"],
+        parts="count(nodes)",
+        largest="max(struct(nodes, component)).component",
+        usual_size="max(n_shingles)",
     )
+    may_link = f"shareable * {100 + percent} >= {percent} * (n_shingles + usual_size)"
+    asks = f"n_shingles < usual_size OR (component != largest AND {may_link})"
+    unsettled = lookup_join(known, cells.where("parts > 1"), "cell")
+    return materialize(derive(unsettled, asks=asks), "seats")
 
 
-def _remaining_tiles(seats: DataFrame, components: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which each node outside its cell's largest component meets every other node.
+def _tiles(seats: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles in which each node that ``asks`` meets every other node of its cell.
 
-    A cell's loose nodes fill its first blocks and the others the rest. In tile ``(x, y)``, loose
-    block ``x`` asks, and block ``y``, which is the same or a later one, answers.
+    A cell's asking nodes fill its first blocks and the others the rest. In tile ``(x, y)``, block
+    ``x`` asks, and block ``y``, which is the same or a later one, answers.
     """
-    known = derive(seats.join(components, "node", "left"), component="coalesce(component, node)")
-    known = materialize(known, "seats")
-    parts = aggregate(known, ["cell", "component"], bytes="sum(bytes)")
     layout = aggregate(
-        parts,
+        seats,
         ["cell"],
-        largest="max(struct(bytes, component)).component",
-        loose_blocks=f"ceil((sum(bytes) - max(bytes)) / {block_bytes})",
-        settled_blocks=f"ceil(max(bytes) / {block_bytes})",
+        asking=f"ceil(sum(if(asks, bytes, 0)) / {block_bytes})",
+        silent=f"ceil(sum(if(asks, 0, bytes)) / {block_bytes})",
     )
     placed = derive(
-        lookup_join(known, layout.where("loose_blocks > 0"), "cell"),
-        block="""if(component = largest, loose_blocks + pmod(xxhash64(node), settled_blocks),
-            pmod(xxhash64(node), loose_blocks))""",
+        lookup_join(seats, layout.where("asking > 0"), "cell"),
+        block="if(asks, pmod(xxhash64(node), asking), asking + pmod(xxhash64(node), silent))",
     )
-    partners = "loose_blocks + if(component = largest, 0, settled_blocks)"
-    return derive(placed, partner=f"explode(sequence(0, {partners} - 1))").selectExpr(
+    partners = "explode(sequence(0, asking + if(asks, silent, 0) - 1))"
+    return derive(placed, partner=partners).selectExpr(
         "cell",
         "least(block, partner) AS x",
         "greatest(block, partner) AS y",

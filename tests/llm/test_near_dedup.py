@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from promolens.llm import queries
+from promolens.llm import near_dedup, queries
 from promolens.llm.minhash import MinHash
 from promolens.llm.near_dedup import BLOCK_BYTES, drop_near_copies, near_copies
 from tests.helpers import bag, rows
@@ -85,6 +85,34 @@ def test_components_are_those_of_all_pairs(spark_without_broadcast, block_bytes)
     assert bag(found) == bag(brute_force(docs, 85))
 
 
+def test_near_misses_in_a_crowd_meet_only_its_small_members(spark, monkeypatch):
+    base = prose("template", 150)
+
+    def filled_in(number):
+        words = list(base)
+        for place in random.Random(number).sample(range(5, 130, 10), 3):
+            words[place] = f"own{number}at{place}"
+        return words
+
+    # No two of these are linked, but each one with its own ending is to the bare beginning.
+    docs = [(number, " ".join(filled_in(number))) for number in range(300)]
+    docs += [(300 + n, " ".join(base[:135] + prose(f"ending {n}", 15))) for n in range(20)]
+    docs.append((320, " ".join(base[:135])))
+
+    asking, make_tiles = [], near_dedup._tiles
+
+    def watched(seats, block_bytes):
+        asking.append(seats.where("asks").select("node").distinct().count())
+        return make_tiles(seats, block_bytes)
+
+    monkeypatch.setattr(near_dedup, "_tiles", watched)
+    found = near_copies(documents(spark, docs), MinHash(percent=85), 30_000).drop("identity")
+    expected = list(brute_force(docs, 85))
+    assert bag(found.collect()) == bag(expected)
+    assert sum(not kept for *_, kept in expected) == 20
+    assert asking == [1]
+
+
 def test_dropping_leaves_the_least_id_of_each_group_once(spark):
     text = text_of("base", 60)
     docs = [(3, text), (2, text + " more"), (2, text + " more"), (4, None), (5, " "), (6, "other")]
