@@ -120,9 +120,17 @@ def read_batch(export: Store) -> Batch:
     return Batch(export.read("hub"), export.read("detail"), export.read("bridge"))
 
 
-def revise_export(export: Store, sheet: DataFrame) -> None:
-    """Apply an edited review sheet. The three tables change together, or none of them does."""
-    reviews = materialize(review.accepted_reviews(sheet), "reviews")
+def accept_reviews(sheet: DataFrame) -> DataFrame:
+    """The sheet's accepted reviews, worked out once for all the tables that need them."""
+    return materialize(review.accepted_reviews(sheet), "reviews")
+
+
+def revise_export(export: Store, sheet: DataFrame, reviews: DataFrame | None = None) -> None:
+    """Apply an edited review sheet. The three tables change together, or none of them does.
+
+    ``reviews`` is the result of :func:`accept_reviews`, for a caller that has it already.
+    """
+    reviews = accept_reviews(sheet) if reviews is None else reviews
     revised = review.revise(read_batch(export), reviews)
     in_key_order = Batch(revised.hub.orderBy(KEY), revised.detail.orderBy(KEY), revised.bridge)
     set_aside = review.set_aside_reviews(sheet, reviews)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -80,7 +81,10 @@ def run_reporting_date(
     run = load_tagging_run(spark, inputs, last_run, settings)
     sheet = read_review_sheet(spark, inputs.review_sheet) if inputs.review_sheet else None
     export = exporting.open_export(spark, exports_root, reporting_date)
-    exporting.export_batch(export, run)
-    if sheet is not None:
-        exporting.revise_export(export, sheet)
+    write_export = partial(exporting.export_batch, export, run)
+    if sheet is None:
+        write_export()
+    else:
+        _, reviews = side_by_side(spark, write_export, partial(exporting.accept_reviews, sheet))
+        exporting.revise_export(export, sheet, reviews)
     return publishing.publish(warehouse, publication, exporting.read_batch(export), log, settings)

@@ -7,6 +7,7 @@ from promolens.core.scratch import materialize
 from promolens.operators import retagging, review
 from promolens.operators.merging import replace_campaigns, update_matched
 from promolens.operators.retagging import Rules
+from promolens.plans.exporting import accept_reviews
 from promolens.plans.warehouse import BRIDGE, DETAIL, HUB
 from promolens.schemas import KEY
 from promolens.settings import DEFAULTS, Settings
@@ -37,7 +38,7 @@ def restate_tags(
     again changes nothing either.
     """
     detail, hub, bridge = map(warehouse.read, (DETAIL, HUB, BRIDGE))
-    reviews = materialize(review.accepted_reviews(sheet), "reviews")
+    reviews = accept_reviews(sheet)
     campaigns = retagging.stored_campaigns(detail, settings)
     changes = retagging.tag_changes(campaigns, creatives, old, new, settings=settings)
     restated = materialize(retagging.restatements(detail, reviews, changes), "restatements")

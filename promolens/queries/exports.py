@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens.core.scratch import scratch_folder
 from promolens.insights import reviewing
 from promolens.operators import batches, cleaning
+from promolens.operators.batches import Batch
 from promolens.plans import exporting
 from promolens.queries.common import (
     LAST_RUN,
@@ -18,8 +19,8 @@ from promolens.queries.common import (
     text_rules_of,
 )
 from promolens.schemas import KEY
+from promolens.session import side_by_side
 from promolens.sources.sheets import read_sheet
-from promolens.sources.store import Store
 from promolens.sources.tables import read_table, read_tables
 
 
@@ -57,27 +58,31 @@ def review_sheet_export(spark: SparkSession, data_dir: str, last_run: date = LAS
     return read_sheet(spark, export.notes[exporting.REVIEW_SHEET]).selectExpr(*described, *tags)
 
 
-def _exported_staged_batch(spark: SparkSession, data_dir: str) -> Store:
-    staged = read_table(spark, data_dir, "staged_campaigns")
+def _revise_staged_batch(spark: SparkSession, data_dir: str) -> tuple[Batch, Batch]:
+    """The staged batch as it is exported, and as the review sheet then leaves it."""
+    staged, sheet = read_tables(spark, data_dir, "staged_campaigns", "review_sheet")
     export = new_store(spark, "export")
-    export.save(batches.split_batch(batches.unanimous_rows(staged)).tables())
-    return export
+    _, reviews = side_by_side(
+        spark,
+        lambda: export.save(batches.split_batch(batches.unanimous_rows(staged)).tables()),
+        lambda: exporting.accept_reviews(sheet),
+    )
+    exported = exporting.read_batch(export)
+    exporting.revise_export(export, sheet, reviews)
+    return exported, exporting.read_batch(export)
 
 
 def manual_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the review sheet to the staged batch, and show each campaign's tag before and after."""
-    export = _exported_staged_batch(spark, data_dir)
+    exported, revised = _revise_staged_batch(spark, data_dir)
     sheet = read_table(spark, data_dir, "review_sheet")
-    before = export.read("hub")
-    exporting.revise_export(export, sheet)
-    return reviewing.revision_summary(before, exporting.read_batch(export), sheet)
+    return reviewing.revision_summary(exported.hub, revised, sheet)
 
 
 def revised_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the review sheet to the staged batch, and return its rewritten product rows."""
-    export = _exported_staged_batch(spark, data_dir)
-    exporting.revise_export(export, read_table(spark, data_dir, "review_sheet"))
-    return export.read("bridge")
+    _, revised = _revise_staged_batch(spark, data_dir)
+    return revised.bridge
 
 
 def review_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
