@@ -174,8 +174,12 @@ def _unsettled_cells(
     )
     known = materialize(_merged(own, components), "seats")
     parts = aggregate(known, ["cell", "component"], nodes="count(*)")
+    sizes = derive(
+        aggregate(known, ["cell", "n_shingles"], alike="count(*)"),
+        smaller="sum(alike) OVER (PARTITION BY cell ORDER BY n_shingles) - alike",
+    )
     cells = aggregate(
-        stack([parts, top_per_group(known, ["cell"], "n_shingles", _SMALL_NODES)]),
+        stack([parts, sizes.where(f"smaller < {_SMALL_NODES}")]),
         ["cell"],
         parts="count(nodes)",
         largest="max(struct(nodes, component)).component",
