@@ -58,8 +58,11 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, data_dir):
     assert rows(packed) == [(n, len(token_ids(dict(DOCS)[n])) + 1) for n in kept["decontamination"]]
 
 
-def test_an_empty_corpus_packs_into_nothing(spark, data_dir):
-    assert rows(corpus_pipeline.run(spark, data_dir([])), "doc_id", "sequence_id", "ids") == []
+def test_an_empty_corpus_packs_into_nothing(spark, data_dir, tmp_path, monkeypatch):
+    output = str(tmp_path / "sequences")
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir([]), output])
+    corpus_pipeline.main()
+    assert rows(spark.read.parquet(output), "sequence_id", "ids") == []
 
 
 @pytest.mark.parametrize("query", [queries.exact_copy_groups, queries.shard_placement])
