@@ -22,6 +22,8 @@ from promolens.llm.words import run_starts, strings
 
 LEAF_BYTES = 256
 
+# A task that both counts and edits runs two workers, each with an encoder.
+_ENCODER_BYTES = 32 << 20
 _TREE = "STRUCT<chars: ARRAY<INT>, tokens: ARRAY<INT>>"
 _EDITS = """transform(edits, edit -> struct(
     bigint(edit.start) AS start, bigint(edit.length) AS length,
@@ -131,7 +133,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
     Every row is counted on its own, whatever its id. A null or empty text has no tokens.
     """
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, _ENCODER_BYTES)
 
     def count(texts: pa.Array) -> Columns:
         trees = [CountTree.over(leaves) for leaves in count_leaves(encoder(), strings(texts))]
@@ -164,7 +166,7 @@ def apply_edits(counted: DataFrame, tokenizer_path: str | None = None) -> DataFr
     edit or start changes nothing. A row whose tree is null, or is not that of a text of this
     length, is counted afresh. Nothing is shuffled, and the result can be edited again.
     """
-    encoder = shared_encoder(counted.sparkSession, tokenizer_path)
+    encoder = shared_encoder(counted.sparkSession, tokenizer_path, _ENCODER_BYTES)
 
     def edit(old_texts: pa.Array, old_trees: pa.Array, edit_lists: pa.Array) -> Columns:
         texts = strings(old_texts)

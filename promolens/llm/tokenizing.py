@@ -7,6 +7,8 @@ full stop. The *segments* between such cuts can be encoded alone, remembered and
 
 import json
 import os
+import threading
+import time
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
@@ -24,7 +26,8 @@ from promolens.llm.words import WHITE_SPACE, binary_array, flat_bytes, running_t
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 2 << 20
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 96 << 20
+IDLE_SECONDS = 5
 
 _ENTRY_BYTES = 140
 _SEGMENTS_PER_TEXT = 128
@@ -71,7 +74,7 @@ def segment_cuts(data: bytes, offsets: np.ndarray) -> np.ndarray:
 class SegmentEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but faster."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memory_bytes: int = REMEMBERED_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -82,9 +85,11 @@ class SegmentEncoder:
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
         self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._free_bytes = memory_bytes
+        self.last_used = time.monotonic()
 
     def encode(self, texts: pa.Array) -> Encoded:
+        self.last_used = time.monotonic()
         data, offsets = flat_bytes(_as_utf8(texts))
         cuts = segment_cuts(data, offsets)
         segments = binary_array(data, cuts).dictionary_encode()
@@ -106,9 +111,9 @@ class SegmentEncoder:
         for place, ids in zip(missing, new_ids):
             found[place] = ids
         # Frequent segments turn up early, so a full memory is kept rather than renewed.
-        if self._known_bytes < REMEMBERED_BYTES:
+        if self._free_bytes > 0:
             self._known.update(zip(new_segments, new_ids))
-            self._known_bytes += _ENTRY_BYTES * len(missing) + sum(map(len, new_segments + new_ids))
+            self._free_bytes -= _ENTRY_BYTES * len(missing) + sum(map(len, new_segments + new_ids))
         return found
 
     def _tokenize(self, segments: list[bytes]) -> list[bytes]:
@@ -168,11 +173,22 @@ def _spans_segments(added_token: dict) -> bool:
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> SegmentEncoder:
-    return SegmentEncoder(definition)
+def _worker_encoder(definition: str, memory_bytes: int) -> SegmentEncoder:
+    """A worker outlives its job, so it lets an idle encoder go and leaves the memory to others."""
+    encoder = SegmentEncoder(definition, memory_bytes)
 
+    def release_when_idle() -> None:
+        while time.monotonic() - encoder.last_used < IDLE_SECONDS:
+            time.sleep(1)
+        _worker_encoder.cache_clear()
 
-def shared_encoder(spark: SparkSession, path: str | None) -> Callable[[], SegmentEncoder]:
+    threading.Thread(target=release_when_idle, daemon=True).start()
+    return encoder
+
+
+def shared_encoder(
+    spark: SparkSession, path: str | None, memory_bytes: int = REMEMBERED_BYTES
+) -> Callable[[], SegmentEncoder]:
     """A function that gives a task its worker's encoder. Executors need no copy of the file."""
     definition = spark.sparkContext.broadcast(read_tokenizer(path))
-    return lambda: _worker_encoder(definition.value)
+    return lambda: _worker_encoder(definition.value, memory_bytes)
