@@ -32,6 +32,7 @@ BLOCK_SHINGLES = 1_000_000
 
 _FULL_WEIGHT = 16
 _ITEM_OVERHEAD = 32
+_ROUNDING = 1e-9
 _PAIRS_PER_SEARCH = 1 << 21
 _WINDOWS_PER_SEARCH = 1 << 15
 _MATCH = """identity STRUCT<doc_id: BIGINT, text_hash: BIGINT>, item_id BIGINT,
@@ -74,28 +75,48 @@ def _plain(text: str) -> str:
     return text
 
 
+class _ItemsOfOneLength:
+    """Items with equally many shingles, as matrices with a row each, and their Hamming index."""
+
+    def __init__(self, items: list[Row], radius: int) -> None:
+        self.ids = [item.item_id for item in items]
+        self.shingles = np.array([item.shingles for item in items], np.int64).view(np.uint64)
+        self.weights = np.array([item.weights for item in items], np.int8)
+        self.length = self.shingles.shape[1]
+        self.least_weight = int(self.weights.sum(axis=1).min())
+        prints = [
+            fingerprints(shingles, weights, np.zeros(1, int), self.length)
+            for shingles, weights in zip(self.shingles, self.weights)
+        ]
+        self._index = HammingIndex(np.concatenate(prints), radius)
+
+    def candidates(
+        self, hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, span: int
+    ) -> Iterator[tuple[int, int, float]]:
+        """Start, item id and exact similarity wherever a window is within the radius of an item."""
+        step = max(min(_PAIRS_PER_SEARCH // len(self.ids), _WINDOWS_PER_SEARCH), 1)
+        for some in (starts[at : at + step] for at in range(0, len(starts), step)):
+            windows, items = self._index.search(fingerprints(hashes, weights, some, span))
+            for start, item in zip(some[windows].tolist(), items.tolist()):
+                window = slice(start, start + span)
+                similarity = weighted_jaccard(
+                    hashes[window], weights[window], self.shingles[item], self.weights[item]
+                )
+                yield start, self.ids[item], similarity
+
+
 class ItemIndex:
     """The items whose shingles have ``width`` words, indexed by their length and fingerprint."""
 
     def __init__(self, items: list[Row], width: int, matching: Matching) -> None:
         self._width, self._matching = width, matching
-        self._by_length = {}
         grouped: dict[int, list[Row]] = {}
         for item in items:
             grouped.setdefault(len(item.shingles), []).append(item)
-        for length, group in grouped.items():
-            shingles = np.array([item.shingles for item in group], np.int64).view(np.uint64)
-            weights = np.array([item.weights for item in group], np.int8)
-            prints = [
-                fingerprints(*item, np.zeros(1, int), length) for item in zip(shingles, weights)
-            ]
-            index = HammingIndex(np.concatenate(prints), matching.radius)
-            self._by_length[length] = [item.item_id for item in group], shingles, weights, index
+        self._groups = [_ItemsOfOneLength(group, matching.radius) for group in grouped.values()]
 
-        shingles, weights = (
-            np.concatenate([entry[part].ravel() for entry in self._by_length.values()])
-            for part in (1, 2)
-        )
+        shingles = np.concatenate([group.shingles.ravel() for group in self._groups])
+        weights = np.concatenate([group.weights.ravel() for group in self._groups])
         self._known, firsts = np.unique(shingles, return_index=True)
         self._known_weights = weights[firsts]
         self._spare_bits = np.uint64(64 - max(len(self._known).bit_length() + 4, 20))
@@ -106,18 +127,19 @@ class ItemIndex:
         """First word, number of words, item id and similarity of every window that matches."""
         hashes = words.window_hashes(self._width)
         weights, shared = self._weigh(hashes, words.window_starts(self._width))
-        for length, (item_ids, item_shingles, item_weights, index) in self._by_length.items():
-            starts = self._possible_windows(words, shared, length)
-            step = max(min(_PAIRS_PER_SEARCH // len(item_ids), _WINDOWS_PER_SEARCH), 1)
-            for some in (starts[at : at + step] for at in range(0, len(starts), step)):
-                windows, items = index.search(fingerprints(hashes, weights, some, length))
-                for start, item in zip(some[windows].tolist(), items.tolist()):
-                    window = slice(start, start + length)
-                    similarity = weighted_jaccard(
-                        hashes[window], weights[window], item_shingles[item], item_weights[item]
-                    )
+        spans = words.window_counts(self._width)
+        shared_weight = np.bincount(words.text_of(shared), weights[shared], len(spans))
+        for group in self._groups:
+            windows = {group.length: self._possible_windows(words, shared, group.length)}
+            # A text shorter than the items is one window, if it shares enough weight with them.
+            needed = self._matching.similarity * group.least_weight * (1 - _ROUNDING)
+            short = np.flatnonzero((spans < group.length) & (shared_weight >= needed))
+            for span in set(spans[short].tolist()):
+                windows[span] = words.bounds[short[spans[short] == span]]
+            for span, starts in windows.items():
+                for start, item_id, similarity in group.candidates(hashes, weights, starts, span):
                     if similarity >= self._matching.similarity:
-                        yield start, length + self._width - 1, item_ids[item], similarity
+                        yield start, span + self._width - 1, item_id, similarity
 
     def _weigh(self, hashes: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of every shingle, and the positions of those that some item has."""
@@ -133,7 +155,7 @@ class ItemIndex:
 
         Unshared shingles have full weight, so the similarity is at most the share of shared ones.
         """
-        needed = max(math.ceil(self._matching.similarity * length - 1e-9), 1)
+        needed = max(math.ceil(self._matching.similarity * length - _ROUNDING), 1)
         last = shared[needed - 1 :]
         close = np.flatnonzero(last - shared[: len(last)] < length)
         text = words.text_of(shared[close])
@@ -163,7 +185,7 @@ def find_benchmark_items(
 
     It has the ``similarity`` of the best window, the earliest if several tie, and that window's
     ``first_word`` and ``n_words``. An item shorter than a shingle must occur word for word, and one
-    without words matches nothing. A document shorter than an item cannot contain it. Repeated
+    without words matches nothing. A document shorter than an item is compared whole. Repeated
     documents are reported again, repeated items once, and null ids as null.
 
     Documents are never shuffled. The items are broadcast in blocks of ``block_shingles``, with one
@@ -253,10 +275,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
     weight = f"greatest(int(round({_FULL_WEIGHT} / (1 + ln(count(DISTINCT item))))), 1)"
     weighted = lookup_join(uses, aggregate(uses, ["shingle"], weight=weight), "shingle")
-    items = aggregate(
-        weighted, [
-            "item", "width"
-        ], parts="sort_array(collect_list(struct(place, shingle, weight)))"
-    )
+    in_order = "sort_array(collect_list(struct(place, shingle, weight)))"
+    items = aggregate(weighted, ["item", "width"], parts=in_order)
     listed = derive(items, item_id="item.item_id", shingles="parts.shingle", weights="parts.weight")
     return materialize(listed.drop("item", "parts"), "items")

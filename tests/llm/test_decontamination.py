@@ -23,7 +23,7 @@ def benchmark(spark, texts):
 
 
 def brute_force(docs, items):
-    """Every item against every window of its length."""
+    """Every item against every window of its length, or against the whole of a shorter text."""
 
     def split(text):
         return re.findall(r"[^\W_]+", (text or "").lower())
@@ -40,12 +40,11 @@ def brute_force(docs, items):
         words = split(text)
         for item_id, item in enumerate(map(split, items)):
             own = shingles(item)
-            windows = [
-                shingles(words[at : at + len(item)]) for at in range(len(words) - len(item) + 1)
-            ]
+            size = min(len(item), len(words))
+            windows = [shingles(words[at : at + size]) for at in range(len(words) - size + 1)]
             scores = [weight(own & window) / weight(own | window) for window in windows]
             if item and max(scores, default=0) >= 0.8:
-                yield doc_id, item_id, max(scores), scores.index(max(scores)), len(item)
+                yield doc_id, item_id, max(scores), scores.index(max(scores)), size
 
 
 @pytest.mark.parametrize("radius", [0, 5, 6, 17])
@@ -81,9 +80,8 @@ def test_copied_and_edited_items_are_found_as_by_brute_force(spark, block_shingl
     for doc_id in range(52):
         words = items[doc_id % 13].split()
         for _ in range(doc_id // 13):
-            words[
-                draw.choice([0, -1, draw.randrange(len(words))])
-            ] = draw.choice(["", "so", "so so"])
+            replacement = draw.choice(["", "so", "so so"])
+            words[draw.choice([0, -1, draw.randrange(len(words))])] = replacement
         planted = draw.choice([" ", ", ", "\n", " — "]).join(words)
         around = [" ".join(prose(draw.random(), draw.choice([0, 25]))) for _ in range(2)]
         docs.append(
@@ -98,6 +96,18 @@ def test_copied_and_edited_items_are_found_as_by_brute_force(spark, block_shingl
     assert 10 < sum(match[2] < 1 for match in expected) < len(expected) < 52
 
 
+def test_a_document_that_is_most_of_an_item_and_nothing_else_is_found(spark):
+    prompt = text_of("prompt", 20)
+    items = [text_of("long item", 54), *(f"{prompt} {text_of(n, 40)}" for n in range(8))]
+    words = items[0].split()
+    docs = [(cut, " ".join(words[cut // 2 : 54 - (cut + 1) // 2])) for cut in (1, 4, 8, 11, 52)]
+    # What many items share weighs little: a question without its prompt still has 576 of 720.
+    docs += [(100, text_of(3, 40)), (101, items[4].split(maxsplit=16)[-1]), (102, prompt)]
+    found = find_benchmark_items(documents(spark, docs, 1), benchmark(spark, items))
+    assert bag(found.drop("identity").collect()) == bag(brute_force(docs, items))
+    assert rows(found, "doc_id", "item_id") == [(1, 0), (4, 0), (8, 0), (100, 4), (101, 4)]
+
+
 def test_odd_rows_are_clean_and_an_item_at_the_end_of_a_long_text_is_not(spark):
     item = text_of("leak", 20)
     leaking = [
