@@ -63,6 +63,7 @@ def model_overlap(interactions: DataFrame, bridge: DataFrame) -> DataFrame:
 
     The result is half a matrix over the catalogue, computed from one theta sketch per product. It
     is cut into tiles with about ``SKETCHES_PER_TILE`` products a side, however many that makes.
+    A pair costs one intersection: the size of its union follows from that and the two audiences.
     """
     per_campaign = aggregate(
         interactions.where(f"{events.HAS_CUSTOMER_AND_CAMPAIGN} AND {events.IS_DELIVERY}"),
@@ -74,7 +75,8 @@ def model_overlap(interactions: DataFrame, bridge: DataFrame) -> DataFrame:
         ["model"],
         sketch=f"theta_union_agg(sketch, {SKETCH_BITS})",
     )
-    audiences, size = materialize_measured(per_product, "audiences", products="count(*)")
+    counted = derive(per_product, customers="theta_sketch_estimate(sketch)")
+    audiences, size = materialize_measured(counted, "audiences", products="count(*)")
     cores = bridge.sparkSession.sparkContext.defaultParallelism
     side = max(math.ceil(size["products"] / SKETCHES_PER_TILE), math.isqrt(2 * cores))
 
@@ -82,22 +84,22 @@ def model_overlap(interactions: DataFrame, bridge: DataFrame) -> DataFrame:
         placed = derive(audiences, own=f"pmod(hash(model), {side})")
         paired = derive(placed, other=f"explode(sequence({partners}))")
         tiled = derive(paired, high="greatest(own, other)").selectExpr(
-            f"struct(model, sketch, own) AS {name}",
+            f"struct(model, sketch, customers, own) AS {name}",
             "int(high * (high + 1L) DIV 2 + least(own, other)) AS tile",
         )
         return tiled.repartitionById(side * (side + 1) // 2, "tile")
 
     pairs = axis("a", f"own, {side - 1}").join(axis("b", "0, own").hint("merge"), "tile")
+    in_both = "theta_sketch_estimate(theta_intersection(a.sketch, b.sketch))"
     estimated = evaluate_once(
         pairs.where("a.own < b.own OR a.model < b.model"),
-        either=f"theta_sketch_estimate(theta_union(a.sketch, b.sketch, {SKETCH_BITS}))",
-        shared="theta_sketch_estimate(theta_intersection(a.sketch, b.sketch))",
+        shared=f"least({in_both}, a.customers, b.customers)",
     )
     return estimated.selectExpr(
         "least(a.model, b.model) AS model_a",
         "greatest(a.model, b.model) AS model_b",
-        "either AS either_customers",
-        "least(shared, either) AS shared_customers",
+        "a.customers + b.customers - shared AS either_customers",
+        "shared AS shared_customers",
     )
 
 
