@@ -16,7 +16,7 @@ from promolens.settings import DEFAULTS, Settings
 from promolens.sources.reports import Report
 from promolens.sources.rule_sheets import RuleSheet, ignored_rules
 from promolens.sources.sheets import write_sheet
-from promolens.sources.store import Store
+from promolens.sources.store import Store, Version
 
 TAGGED = "tagged"
 REVIEW_SHEET = "review_sheet"
@@ -66,23 +66,36 @@ class TaggingRun:
             self.settings,
         )
 
-    def outputs(self) -> dict[str, DataFrame]:
-        """The tagged campaigns and, for somebody to follow up, the input that could not be used.
+    def write(self, store: Store) -> dict[str, Version]:
+        """Write the tagged campaigns and, for somebody to follow up, the input that is unusable.
 
-        The e-mail texts are scanned once, right away, for both the tags and the missing texts.
+        Neither waits for the other. Nothing is committed.
         """
+        tags, unusable = side_by_side(
+            store.spark,
+            lambda: store.write_all(self._tags_and_missing_texts()),
+            lambda: store.write_all(self._unusable_input()),
+        )
+        return tags | unusable
+
+    def _tags_and_missing_texts(self) -> dict[str, DataFrame]:
+        """The e-mail texts are scanned once, right away, for both tables."""
         campaigns, eligible, settings = self.campaigns, self.eligible, self.settings
         texts = tagging.match_texts(campaigns, self.creatives, self.text_rules, eligible)
         texts = materialize(texts, "matched-texts")
-        outputs = {
+        return {
             TAGGED: tagging.combine_tags(campaigns, texts, self.name_rules, eligible, settings),
             MISSING_CREATIVES: tagging.missing_creatives(campaigns, texts, eligible),
+        }
+
+    def _unusable_input(self) -> dict[str, DataFrame]:
+        tables = {
             REJECTED_LINES: cleaning.rejected_lines(self.report.lines),
             IGNORED_RULES: ignored_rules(self.name_rules, self.text_rules),
         }
         if self.report.unreadable_files is not None:
-            outputs[UNREADABLE_FILES] = self.report.unreadable_files
-        return outputs
+            tables[UNREADABLE_FILES] = self.report.unreadable_files
+        return tables
 
 
 def open_export(spark: SparkSession, exports_root: str, reporting_date: date) -> Store:
@@ -103,7 +116,7 @@ def export_batch(export: Store, run: TaggingRun) -> None:
     Together they replace everything that the export held. The folder of the sheet is kept in
     ``export.notes[REVIEW_SHEET]``.
     """
-    written = export.write_all(run.outputs())
+    written = run.write(export)
     tagged = export.scan(written[TAGGED])
     tables, sheet = side_by_side(
         export.spark,

@@ -12,6 +12,7 @@ from promolens.plans.exporting import IGNORED_RULES, MISSING_CREATIVES, TAGGED
 from promolens.queries.common import (
     LAST_RUN,
     name_rules_of,
+    new_store,
     reported_rules,
     stored,
     tagging_run,
@@ -29,8 +30,12 @@ _TEXT_LOCATORS = (KEY, "market_area", "channel", "date")
 
 def tag_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product code in each campaign's name, and the rule and product that it leads to."""
-    campaigns = cleaning.clean_report(read_table(spark, data_dir, "campaign_report"))
-    tagged = tagging.tag_by_name(campaigns, reported_rules(spark, data_dir, "name_rules"))
+    campaigns, rules = side_by_side(
+        spark,
+        lambda: cleaning.clean_report(read_table(spark, data_dir, "campaign_report")),
+        lambda: reported_rules(spark, data_dir, "name_rules"),
+    )
+    tagged = tagging.tag_by_name(campaigns, rules)
     return tagged.select(KEY, "name_code", "rule_order", "name_model")
 
 
@@ -65,10 +70,10 @@ def tag_by_text(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -
 
 def tag_campaigns(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
     """Each campaign's final tags. Rejected lines and missing creatives are written beside them."""
-    outputs = tagging_run(spark, data_dir, last_run).outputs()
-    tagged = stored(TAGGED, outputs.pop(TAGGED), outputs)
+    store = new_store(spark, TAGGED)
+    store.commit(replace=tagging_run(spark, data_dir, last_run).write(store))
     tags = ("name_model", "main_model", "model", "all_models")
-    return tagged.selectExpr(KEY, "market_area", "channel", "date", "ppc", *tags)
+    return store.read(TAGGED).selectExpr(KEY, "market_area", "channel", "date", "ppc", *tags)
 
 
 def missing_creatives(spark: SparkSession, data_dir: str, last_run: date = LAST_RUN) -> DataFrame:
