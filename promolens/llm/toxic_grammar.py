@@ -182,9 +182,8 @@ class Grammar:
         """
         folded = " " + _folded(text)
         hits = self._triggers.iter(folded) if len(self._triggers) else ()
-        return [] if all(
-            folded[end - length].isalnum() for end, length in hits
-        ) else tokens_of(text)
+        only_inside_words = all(folded[end - length].isalnum() for end, length in hits)
+        return [] if only_inside_words else tokens_of(text)
 
     def clauses(self, tokens: list[str]) -> list[Clause]:
         """The clauses that the machine accepts, with their weights."""
