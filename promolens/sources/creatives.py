@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.text import normalized_text, path_folder, path_key
-from promolens.sources.files import WITHOUT_CHECKSUMS, listed_files, relative_file_path
+from promolens.sources.files import WITHOUT_CHECKSUMS, FileSystem, listed_files, relative_file_path
+from promolens.sources.mounted import read_mounted_texts
 from promolens.sources.tables import is_table, read_checked
 
 TEXT_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.txt", **WITHOUT_CHECKSUMS}
@@ -11,12 +12,23 @@ TEXT_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.txt", **WITHOUT_
 
 def read_creative_files(spark: SparkSession, root: str) -> DataFrame:
     """``(creative_path, n_bytes, text)`` for each non-empty text file anywhere under ``root``."""
+    return _all_text_files(spark, root).where("n_bytes > 0")
+
+
+def _all_text_files(spark: SparkSession, root: str) -> DataFrame:
+    """Executors list a mounted folder. Any other is open to Spark's own reader alone."""
+    if folder := FileSystem(spark, root).mounted_folder(root):
+        return read_mounted_texts(spark, folder, ".txt").withColumnRenamed("path", "creative_path")
     files = spark.read.load(root, format="binaryFile", **TEXT_FILES)
-    return files.where("length > 0").selectExpr(
+    texts = files.where("length > 0").selectExpr(
         f"{relative_file_path(spark, root)} AS creative_path",
         "length AS n_bytes",
         "make_valid_utf8(string(content)) AS text",
     )
+    listed = listed_files(texts).selectExpr(
+        f"{relative_file_path(spark, root, 'uri')} AS creative_path", "0L AS n_bytes", "'' AS text"
+    )
+    return texts.union(listed.join(texts, "creative_path", "left_anti"))
 
 
 def scan_creative_folder(spark: SparkSession, root: str, delete_cr: bool = False) -> DataFrame:
@@ -38,8 +50,4 @@ def read_creatives(spark: SparkSession, location: str) -> DataFrame:
     """``(creative_path, text)`` from a table or a folder tree, where an empty file is ``''``."""
     if is_table(spark, location):
         return read_checked(spark, location, "creatives").select("creative_path", "text")
-    texts = read_creative_files(spark, location).select("creative_path", "text")
-    listed = listed_files(texts).selectExpr(
-        f"{relative_file_path(spark, location, 'uri')} AS creative_path", "'' AS text"
-    )
-    return texts.union(listed.join(texts, "creative_path", "left_anti"))
+    return _all_text_files(spark, location).select("creative_path", "text")

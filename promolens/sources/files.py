@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -34,17 +35,26 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def mounted_folder(self, path: str) -> str | None:
+        """The operating system's name for ``path``, if it is a folder on a mounted file system."""
+        uri = self._fs.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" and os.path.isdir(uri.getPath()) else None
+
     def holds_parquet(self, path: str) -> bool:
         """Whether ``path`` is a Parquet table, judged by its name or its first data file."""
         if path.rstrip("/").endswith(".parquet"):
             return True
-        files = self._fs.listFiles(self._path(path), True)
-        while files.hasNext():
-            name = files.next().getPath().getName()
+        folder = self.mounted_folder(path)
+        for name in _mounted_file_names(folder) if folder else self._file_names(path):
             if not name.startswith(("_", ".")):
                 return name.endswith(".parquet")
         return False
 
+    def _file_names(self, path: str) -> Iterator[str]:
+        files = self._fs.listFiles(self._path(path), True)
+        while files.hasNext():
+            yield files.next().getPath().getName()
+
     def walk(self, root: str) -> Iterator[tuple[str, int]]:
         """The path below ``root`` and the size of every file, also those that Spark passes over."""
         folders = [("", self._path(root))]
@@ -79,6 +89,16 @@ class FileSystem:
         return not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
 
 
+def _mounted_file_names(folder: str) -> Iterator[str]:
+    """The names in a tree one by one, where Hadoop would load each folder's entries whole."""
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if entry.is_dir():
+                yield from _mounted_file_names(entry.path)
+            elif entry.is_file():
+                yield entry.name
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of each file that Spark has listed for ``scan``. An empty one gives it no row."""
     spark = scan.sparkSession

@@ -8,8 +8,9 @@ from promolens.operators import tagging
 from promolens.operators.text_matching import HAS_TEXT
 from promolens.plans.compaction import CREATIVES, compact_creatives
 from promolens.schemas import REPORT_COLUMNS
-from promolens.sources import report_csv, rule_sheets
+from promolens.sources import mounted, report_csv, rule_sheets
 from promolens.sources.creatives import read_creatives, scan_creative_folder
+from promolens.sources.files import FileSystem
 from promolens.sources.report_folder import read_report_folder
 from promolens.sources.reports import read_report
 from promolens.sources.sheets import read_sheet, write_sheet
@@ -109,6 +110,23 @@ def test_a_creative_file_without_bytes_is_empty_rather_than_absent(spark, tmp_pa
     assert rows(missing, "campaign_key", "reason") == [("1", "empty"), ("3", "absent")]
 
 
+def test_a_mounted_tree_is_read_as_spark_reads_it_but_not_listed_on_the_driver(
+    spark, tmp_path, monkeypatch
+):
+    texts = {f"m{n % 3}/{n}.txt": f"text {n}" for n in range(60)}
+    texts |= {"top.txt": "é", "a/b c/d+%20.txt": "deep", "_day=1/x.txt": "x", "d.txt/e.txt": ""}
+    passed_over = ("m0/_1.txt", "m0/.1.txt", "_old/1.txt", "m0/1.txt.bak", "m0/1.TXT")
+    for path, text in (texts | dict.fromkeys(passed_over, "stray")).items():
+        write_text(tmp_path / path, text)
+    monkeypatch.setattr(mounted, "ENTRIES_PER_BATCH", 7)
+    found = read_creatives(spark, str(tmp_path))
+    assert not [uri for uri in found.inputFiles() if uri.endswith(".txt")]
+    assert rows(found) == sorted(texts.items())
+
+    monkeypatch.setattr(FileSystem, "mounted_folder", lambda self, path: None)
+    assert rows(read_creatives(spark, str(tmp_path))) == sorted(texts.items())
+
+
 def test_a_report_without_any_readable_file_is_an_error(spark, tmp_path):
     path = write_text(tmp_path / "report.csv", export_text([{}], REPORT_COLUMNS[1:]))
     with pytest.raises(InputError, match="report.csv lacks campaign_start"):
