@@ -6,6 +6,7 @@ this module chooses a plan; none of them changes the rows of an exact join.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ MAX_HOT_KEYS = 16_384
 SMALL_INPUT_BYTES = 128 << 20
 TINY_INPUT_BYTES = 256 << 10
 
+# Up to 200 partitions, Spark writes a shuffle straight to disk instead of sorting it in memory.
+# Tasks may grow from the first size to the second in order to stay within that number.
+ROWS_PER_TASK = 500_000
+MAX_ROWS_PER_TASK = 4_000_000
+UNSORTED_SHUFFLE_TASKS = 200
+
 # A key sets four bits of one 64-bit word. At eight keys a word, about 3% of other keys pass.
 FILTER_KEYS_PER_WORD = 8
 FILTER_WORDS_PER_ROW = 1024
@@ -46,6 +53,28 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
 
 
+def spread_groups(
+    frame: DataFrame, keys: Sequence[str], rows_from: DataFrame | None = None
+) -> DataFrame:
+    """Deal rows by ``keys`` to tasks of bounded size, ahead of a grouping that merges few of them.
+
+    Left alone, Spark first groups each input split in a hash table, and a split of a well
+    compressed log holds tens of millions of groups. All rows of a group meet in one task, so
+    choose keys of which no value is hot.
+
+    Rows are counted in ``rows_from`` if given: pass the scan that ``frame`` derives from.
+    """
+    if frame.isStreaming:
+        return frame.repartition(*keys)
+    rows = (frame if rows_from is None else rows_from).count()
+    tasks = max(
+        min(math.ceil(rows / ROWS_PER_TASK), UNSORTED_SHUFFLE_TASKS),
+        math.ceil(rows / MAX_ROWS_PER_TASK),
+        frame.sparkSession.sparkContext.defaultParallelism,
+    )
+    return frame.repartition(tasks, *keys)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

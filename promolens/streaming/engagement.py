@@ -8,6 +8,7 @@ from promolens.operators import kpis
 from promolens.schemas import EVENT_COLUMNS, KEY
 from promolens.sources.store import Store
 from promolens.streaming.jobs import LiveTable, StreamJob, first_sightings
+from promolens.streaming.sightings import Sightings
 
 _CAMPAIGNS = "campaigns"
 
@@ -57,8 +58,8 @@ def track_campaign_kpis(job: StreamJob, log: DataFrame, campaigns: DataFrame) ->
         )
         return CAMPAIGN_KPIS.totals(store, increments)
 
-    sightings = first_sightings(units, [KEY, "customer_id", "click"], **stages)
-    job.maintain(CAMPAIGN_KPIS, sightings, changed_campaigns)
+    reached = Sightings("stages_reached", [KEY, "customer_id", "click"], KEY, stages)
+    job.count_once(CAMPAIGN_KPIS, units, reached, changed_campaigns)
     return CAMPAIGN_KPIS
 
 

@@ -1,7 +1,7 @@
 """What all streaming jobs share: tables that are written exactly once, and recognising replays.
 
 No job sets a watermark, because events that arrive weeks late must still count. State therefore
-only grows, and is kept on disk by RocksDB rather than on the heap.
+only grows, and is kept on disk rather than on the heap: in a table of sightings, or by RocksDB.
 """
 
 import threading
@@ -16,10 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from promolens.core.frames import aggregate, derive, join_null_safe
 from promolens.core.ranking import latest_per_key
 from promolens.core.scratch import materialize
-from promolens.core.skew import narrow_to_keys
+from promolens.core.skew import narrow_to_keys, spread_groups
 from promolens.errors import InputError
 from promolens.session import side_by_side
 from promolens.sources.store import Store, Version
+from promolens.streaming.sightings import Sightings
 
 PARTS_PER_TIER = 8
 
@@ -30,19 +31,24 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every state partition keeps write buffers of its own outside the heap, by default of 64 MB.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
 
+# New sightings are read back to be summed up, and a task holds all the groups of its split.
+_SIGHTINGS_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def first_sightings(stream: DataFrame, identity: Sequence[str], **conditions: str) -> DataFrame:
     """Per batch and ``identity``, a flag for each condition: is it met for the first time ever?
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before they are shuffled, and keeps one
-    state row for any number of conditions. Each batch has its own ``current_timestamp()``, which a
-    replay of the batch repeats. A condition is new if this batch's is the only one it has seen.
+    Unlike ``dropDuplicates``, an aggregation keeps one state row for any number of conditions.
+    Each batch has its own ``current_timestamp()``, which a replay of the batch repeats. A
+    condition is new if this batch's is the only one it has seen.
     """
     stamps = {name: f"if({condition}, batch_time, NULL)" for name, condition in conditions.items()}
     sole_batch_times = aggregate(
-        derive(stream, batch_time="current_timestamp()"),
+        derive(spread_groups(stream, identity), batch_time="current_timestamp()"),
         identity,
         **{name: f"if(min({s}) = max({s}), min({s}), NULL)" for name, s in stamps.items()},
     )
@@ -96,15 +102,18 @@ class LiveTable:
         rows: DataFrame,
         batch_id: int,
         set_aside: Mapping[str, DataFrame] | None = None,
+        written: Mapping[str, Version] | None = None,
     ) -> None:
         """Store a batch's rows, at most one per key, together with the number of the batch.
 
         The rows that it ``set_aside`` are appended to the tables of those names in the same commit.
+        Tables that it has ``written`` already become visible with that commit too.
         """
         additions = [(self, rows), *((LiveTable(n), r) for n, r in (set_aside or {}).items())]
         writes = [partial(table._extended, store, added, batch_id) for table, added in additions]
         versions = zip((table.name for table, _ in additions), side_by_side(store.spark, *writes))
-        store.commit(replace=dict(versions), notes={self._progress_note: batch_id})
+        replaced = {**dict(versions), **(written or {})}
+        store.commit(replace=replaced, notes={self._progress_note: batch_id})
 
     def has_batch(self, store: Store, batch_id: int) -> bool:
         """Whether the batch is stored already. Spark only ever replays the very last one."""
@@ -167,16 +176,52 @@ class StreamJob:
     ) -> None:
         """Like :meth:`maintain`, where ``sort`` also gives the rows to set aside, by name."""
 
+        def commit(batch: DataFrame, store: Store, batch_id: int) -> None:
+            rows, set_aside = sort(batch, store)
+            table.commit(store, rows, batch_id, set_aside)
+
+        self._start_batches(table, stream, commit)
+
+    def count_once(
+        self,
+        table: LiveTable,
+        stream: DataFrame,
+        sightings: Sightings,
+        rows_of: Callable[[DataFrame, Store], DataFrame],
+    ) -> None:
+        """Like :meth:`maintain`, where ``rows_of`` gets only what a batch adds to ``sightings``.
+
+        Both tables change in one commit, so nothing is remembered without having been counted.
+        """
+
+        def commit(batch: DataFrame, store: Store, batch_id: int) -> None:
+            if table.name in store:
+                store.require(sightings.name)
+            firsts = sightings.first_in(batch, store)
+            seen = LiveTable(sightings.name)._extended(store, firsts, batch_id)
+            newest = store.scan(Version(seen.folders[-1:], seen.schema))
+            fresh = newest.where(f"_batch = {batch_id}").drop("_batch")
+            table.commit(store, rows_of(fresh, store), batch_id, written={sightings.name: seen})
+
+        self._start_batches(table, stream, commit, _SIGHTINGS_SETTINGS)
+
+    def _start_batches(
+        self,
+        table: LiveTable,
+        stream: DataFrame,
+        commit: Callable[[DataFrame, Store, int], None],
+        settings: Mapping[str, str] = _STATE_SETTINGS,
+    ) -> None:
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             store = Store(batch.sparkSession, self.root)
             if table.has_batch(store, batch_id):
                 # The rows are stored already, but the batch must run to save its state.
                 batch.write.format("noop").mode("append").save()
             else:
-                rows, set_aside = sort(batch, store)
-                table.commit(store, rows, batch_id, set_aside)
+                commit(batch, store, batch_id)
 
-        self._start(stream.writeStream.outputMode("update").foreachBatch(commit_batch), table.name)
+        writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
+        self._start(writer, table.name, settings)
 
     def quarantine(self, name: str, stream: DataFrame) -> None:
         """Start appending unusable input to a table of its own, exactly once."""
@@ -206,17 +251,19 @@ class StreamJob:
     def _quarantine_path(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 
-    def _start(self, writer: DataStreamWriter, name: str) -> None:
+    def _start(
+        self, writer: DataStreamWriter, name: str, settings: Mapping[str, str] = _STATE_SETTINGS
+    ) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-        with _stream_settings(self.spark):
+        with _stream_settings(self.spark, settings):
             self.queries.append(writer.trigger(**trigger).start())
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session has left open, while a starting stream copies them."""
-    preferred = dict(_STATE_SETTINGS)
+    preferred = dict(settings)
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never merged, and each is a database of its own.
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -201,3 +201,33 @@ def test_raw_files_can_be_streamed_from_folders(spark, tmp_path):
     campaigns = reports.read(tagging.REPORTED_CAMPAIGNS)
     assert rows(campaigns, "campaign_key", "run_date") == [("00007", date(2024, 12, 31))]
     assert rows(texts.read(tagging.CREATIVE_TAGS)) == [("sg/00007.txt", "00007", "Ring", "Ring", 1)]
+
+
+def state_operators(job):
+    progress = [batch for query in job.queries for batch in query.recentProgress]
+    assert progress
+    return [operator for batch in progress for operator in batch.stateOperators]
+
+
+def test_figures_survive_a_failed_commit_without_a_state_store(spark, tmp_path, monkeypatch):
+    def arrive(part, *kinds):
+        log = [("u", key, kind, LAST_RUN) for kind in kinds for key in ("1", "1", None)]
+        write_table(tmp_path / f"log/{part}.parquet", "interactions", log)
+        job = StreamJob(spark, str(tmp_path / "out"))
+        stream = arrivals.stream_table(spark, str(tmp_path / "log"), "interactions")
+        campaigns = table(spark, "campaign_detail", [{"campaign_key": "1", "channel": "EMAIL"}])
+        engagement.track_campaign_kpis(job, stream, campaigns)
+        job.wait()
+        return job
+
+    def fail(*arguments, **named):
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(LiveTable, "commit", fail)
+        with pytest.raises(StreamingQueryException, match="connection lost"):
+            arrive(1, "EMAIL_OUTBOUND", "CLICK_THROUGH")
+    job = arrive(2, "EMAIL_BOUNCE_SOFT", "CLICK_THROUGH")
+    figures = ("targeted_sent", "delivery_success", "clicked_non_unique", "delivery_failed")
+    assert rows(job.read(engagement.CAMPAIGN_KPIS), *figures) == [(1, 1, 1, 1)]
+    assert not state_operators(job)
