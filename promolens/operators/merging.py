@@ -2,6 +2,8 @@
 
 Except for the bridge, both sides hold one row per campaign. The stored side is never part of a
 full outer join, so a small batch is broadcast and the wide stored rows are not shuffled.
+Stored keys are never broadcast: one compressed column looks small to Spark long after it has
+ceased to be, and every merge would pass all of them through the driver again.
 """
 
 from collections.abc import Sequence
@@ -38,9 +40,13 @@ def update_matched(target: DataFrame, source: DataFrame, columns: Sequence[str])
     return target.join(changes, KEY, "left").selectExpr(*values)
 
 
+def _not_stored(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    return rows.join(stored_keys.hint("merge"), KEY, "left_anti")
+
+
 def upsert(target: DataFrame, source: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Update ``columns`` of known campaigns and insert the others whole, by column name."""
-    unseen = source.join(target, KEY, "left_anti")
+    unseen = _not_stored(source, target.select(KEY))
     return update_matched(target, source, columns).unionByName(unseen, allowMissingColumns=True)
 
 
@@ -67,7 +73,7 @@ def merge_hub(hub: DataFrame, batch_hub: DataFrame) -> DataFrame:
 
 def merge_bridge(bridge: DataFrame, batch_bridge: DataFrame) -> DataFrame:
     """Add all products of campaigns that have no stored row. Stored campaigns keep theirs."""
-    return bridge.unionByName(batch_bridge.join(bridge.select(KEY).distinct(), KEY, "left_anti"))
+    return bridge.unionByName(_not_stored(batch_bridge, bridge.select(KEY).distinct()))
 
 
 def merge_performance(performance: DataFrame, kpis: DataFrame) -> DataFrame:

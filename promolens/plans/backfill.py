@@ -88,8 +88,10 @@ def _run_dates(exports: ReportFiles) -> list[date]:
 def _publish_date(warehouse: Store, day: date, parts: dict[str, Version]) -> None:
     batch = batch_from_tagged(warehouse.scan(parts[PUBLISHED])).tables()
     merged = {table: merge(warehouse.read(table), batch[table]) for table, merge in MERGES.items()}
+    written = warehouse.write_all(merged)
+    snapshot = warehouse.write_all({snapshot_table(day): warehouse.scan(written[HUB])})
     warehouse.commit(
-        replace=warehouse.write_all({**merged, snapshot_table(day): merged[HUB]}),
+        replace=written | snapshot,
         append=parts,
         notes={FINISHED_THROUGH: day.isoformat()},
     )

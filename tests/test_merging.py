@@ -1,5 +1,7 @@
+import pytest
+
 from promolens.operators import batches, merging, review, staging
-from tests.helpers import rows, table
+from tests.helpers import final_plan, rows, table
 
 
 def staged(spark, *campaigns):
@@ -76,3 +78,22 @@ def test_a_review_changes_tag_and_list_independently(spark):
         ("Y", "conflict"),
         ("Z", "no_key"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("merge", "kind"),
+    [
+        (merging.merge_detail, "campaign_detail"),
+        (merging.merge_hub, "campaign_hub"),
+        (merging.merge_bridge, "campaign_models"),
+    ],
+)
+def test_stored_keys_are_not_broadcast(spark, merge, kind):
+    stored, batch = (
+        table(spark, kind, [{"campaign_key": key, "model": "A"} for key in keys])
+        for keys in ("12", "23")
+    )
+    merged = merge(stored, batch)
+    [anti_join] = [line for line in final_plan(merged).splitlines() if "LeftAnti" in line]
+    assert "Broadcast" not in anti_join
+    assert rows(merged, "campaign_key") == [("1",), ("2",), ("3",)]
