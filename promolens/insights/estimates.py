@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from promolens.core.frames import aggregate, derive, evaluate_once
 from promolens.core.scratch import materialize_measured
-from promolens.core.skew import lookup_join
+from promolens.core.skew import lookup_join, spread_groups
 from promolens.functions import events
 from promolens.operators.kpis import FUNNEL_STAGES
 from promolens.operators.products import campaign_products
@@ -113,11 +113,12 @@ def contact_quantiles(interactions: DataFrame, detail: DataFrame) -> DataFrame:
     deliveries = interactions.where(f"{events.IS_COMPLETE} AND {events.IS_DELIVERY}").selectExpr(
         KEY, "customer_id", "trunc(ia_date, 'month') AS month"
     )
-    loads = aggregate(
-        lookup_join(deliveries, detail.select(KEY, "market_area"), KEY),
-        ["market_area", "month", "customer_id"],
-        campaigns=f"count(DISTINCT {KEY})",
-    )
+    delivered = spread_groups(deliveries, deliveries.columns, interactions).distinct()
+    markets = detail.select(KEY, "market_area").distinct()
+    placed = lookup_join(delivered, markets, KEY, hot_keys_from=deliveries)
+    recipient = ["market_area", "month", "customer_id"]
+    grouped = spread_groups(placed, recipient, interactions)
+    loads = aggregate(grouped, recipient, campaigns="count(*)")
     quantiles = "percentile_approx(campaigns, array(0.5, 0.9, 0.99), 10000)"
     return aggregate(
         loads,
