@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from promolens.core.frames import aggregate, derive
 from promolens.core.scratch import materialize
-from promolens.core.skew import lookup_join, narrow_to_keys
+from promolens.core.skew import lookup_join, narrow_to_keys, spread_groups
 from promolens.functions import events
 from promolens.functions.sql import literal, rate
 from promolens.schemas import EVENT_COLUMNS, KEY
@@ -75,7 +75,7 @@ def orphan_interactions(
 def late_arrival_profile(interactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per event day: replays, and the events that came early, on time, late or very late."""
     distinct_events = aggregate(
-        interactions.where("ia_date IS NOT NULL"),
+        spread_groups(interactions.where("ia_date IS NOT NULL"), EVENT_COLUMNS, interactions),
         EVENT_COLUMNS,
         copies="count(*)",
         delay="datediff(to_date(min(loaded_at)), ia_date)",

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from promolens.core import skew
-from promolens.insights import estimates
+from promolens.insights import estimates, log_quality
 from tests.helpers import final_plan, rows, table
 
 DAY = date(2024, 12, 1)
@@ -44,3 +44,9 @@ def test_contact_quantiles_are_grouped_in_tasks_sized_from_the_log(spark, log, t
     quantiles = estimates.contact_quantiles(log, detail)
     assert shuffles_by_customer(final_plan(quantiles)) == [tasks, tasks]
     assert rows(quantiles) == [("SG", DAY, CUSTOMERS, 1, 1, 1, 1)]
+
+
+def test_late_arrivals_are_grouped_in_tasks_sized_from_the_log(log, tasks):
+    profile = log_quality.late_arrival_profile(log)
+    assert shuffles_by_customer(final_plan(profile)) == [tasks]
+    assert rows(profile) == [(DAY, CUSTOMERS, CUSTOMERS * (tasks - 1), 0, CUSTOMERS, 0, 0, 1)]
