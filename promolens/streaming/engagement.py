@@ -34,8 +34,8 @@ def ingest_events(job: StreamJob, log: DataFrame) -> LiveTable:
     """Store each counted event once, and quarantine those without customer, campaign or date."""
     counted = log.where(events.IS_COUNTED)
     job.quarantine(INCOMPLETE_EVENTS, counted.where(f"NOT {events.IS_COMPLETE}"))
-    fresh = first_sightings(counted.where(events.IS_COMPLETE), EVENT_COLUMNS, is_new="true")
-    job.maintain(EVENTS, fresh.drop("is_new"))
+    stored_events = Sightings(EVENTS.name, EVENT_COLUMNS, "ia_date")
+    job.maintain(EVENTS, counted.where(events.IS_COMPLETE), stored_events.first_in)
     return EVENTS
 
 

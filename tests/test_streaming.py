@@ -12,7 +12,7 @@ from promolens.operators.kpis import campaign_kpis, recent_campaigns
 from promolens.queries.common import LAST_RUN, REPORTING_DATE, name_rules_of, text_rules_of
 from promolens.sources.store import Store
 from promolens.sources.tables import read_table
-from promolens.streaming import arrivals, engagement, jobs, tagging
+from promolens.streaming import arrivals, engagement, jobs, sightings, tagging
 from promolens.streaming.jobs import LiveTable, StreamJob
 from tests.awkward import awkward_tables
 from tests.helpers import (
@@ -231,3 +231,17 @@ def test_figures_survive_a_failed_commit_without_a_state_store(spark, tmp_path,
     figures = ("targeted_sent", "delivery_success", "clicked_non_unique", "delivery_failed")
     assert rows(job.read(engagement.CAMPAIGN_KPIS), *figures) == [(1, 1, 1, 1)]
     assert not state_operators(job)
+
+
+@pytest.mark.parametrize("listed_days", [0, 1000])
+def test_the_stored_events_alone_tell_a_replay(spark, tmp_path, monkeypatch, listed_days):
+    monkeypatch.setattr(sightings, "MAX_LISTED_VALUES", listed_days)
+    first, late = (("u", "1", "EMAIL_OPENED", day) for day in (LAST_RUN, date(2020, 1, 1)))
+    for part, log in enumerate([[first, first], [first, late]]):
+        write_table(tmp_path / f"log/{part}.parquet", "interactions", log)
+    job = StreamJob(spark, str(tmp_path / "out"))
+    stream = arrivals.stream_table(spark, str(tmp_path / "log"), "interactions", 1)
+    events = engagement.ingest_events(job, stream)
+    job.wait()
+    assert rows(job.read(events)) == [late, first]
+    assert not state_operators(job)
