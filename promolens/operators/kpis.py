@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from promolens.core.frames import aggregate, derive
-from promolens.core.skew import narrow_to_keys
+from promolens.core.skew import narrow_to_keys, spread_groups
 from promolens.functions import events
 from promolens.functions.campaigns import IS_EMAIL
 from promolens.functions.sql import literal
@@ -34,7 +34,7 @@ def recent_campaigns(
 def compact_log(interactions: DataFrame) -> DataFrame:
     """One row per counted event, with its number of ``copies`` and its ``first_load_date``."""
     return aggregate(
-        interactions.where(events.IS_COUNTED),
+        spread_groups(interactions.where(events.IS_COUNTED), EVENT_COLUMNS, interactions),
         EVENT_COLUMNS,
         copies="count(*)",
         first_load_date="to_date(min(loaded_at))",

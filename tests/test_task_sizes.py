@@ -7,6 +7,7 @@ import pytest
 
 from promolens.core import skew
 from promolens.insights import estimates, log_quality
+from promolens.operators import kpis
 from tests.helpers import final_plan, rows, table
 
 DAY = date(2024, 12, 1)
@@ -50,3 +51,9 @@ def test_late_arrivals_are_grouped_in_tasks_sized_from_the_log(log, tasks):
     profile = log_quality.late_arrival_profile(log)
     assert shuffles_by_customer(final_plan(profile)) == [tasks]
     assert rows(profile) == [(DAY, CUSTOMERS, CUSTOMERS * (tasks - 1), 0, CUSTOMERS, 0, 0, 1)]
+
+
+def test_the_log_is_compacted_in_tasks_sized_from_it(log, tasks):
+    compact = kpis.compact_log(log)
+    assert shuffles_by_customer(final_plan(compact)) == [tasks]
+    assert rows(compact, "copies", "first_load_date") == [(tasks, date(2024, 12, 2))] * CUSTOMERS
