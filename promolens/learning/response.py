@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from promolens.core.frames import aggregate, derive
 from promolens.core.scratch import materialize, materialize_measured
-from promolens.core.skew import lookup_join
+from promolens.core.skew import lookup_join, spread_groups
 from promolens.functions.campaigns import IS_EMAIL
 from promolens.functions.sql import literal
 from promolens.operators.contacts import messages
@@ -116,7 +116,7 @@ def predict_clicks(
 def _message_history(interactions: DataFrame, detail: DataFrame, cutoff: date) -> DataFrame:
     """Every message, with flags of 0 or 1 for what was ``known`` of it before ``cutoff``.
 
-    ``interest`` identifies the pair of its customer and its campaign's product category.
+    ``category`` is its campaign's product category.
     """
     before = f"< {literal(cutoff)}"
     outcomes = messages(interactions).selectExpr(
@@ -129,8 +129,7 @@ def _message_history(interactions: DataFrame, detail: DataFrame, cutoff: date) -
         f"int((delivery_date {before} AND click_date {before}) IS TRUE) AS known_click",
     )
     categories = detail.select(KEY, "category")
-    categorised = lookup_join(outcomes, categories, KEY, "left", hot_keys_from=interactions)
-    return derive(categorised, interest="xxhash64(customer_id, category)").drop("category")
+    return lookup_join(outcomes, categories, KEY, "left", hot_keys_from=interactions)
 
 
 def _fit_probability(training: DataFrame) -> str:
@@ -143,23 +142,25 @@ def _fit_probability(training: DataFrame) -> str:
 
 
 def _with_habits(history: DataFrame, open_rate: float, click_rate: float) -> DataFrame:
-    """Add the customer's log rates. They leave out the message itself, lest they leak its label."""
+    """Add the customer's log rates. They leave out the message itself, lest they leak its label.
+
+    One shuffle serves both windows. A customer has at most one row per campaign here, however
+    much of the log is theirs.
+    """
     sums = {"sent": "known", "opens": "known_open", "clicks": "known_click"}
-    interests = aggregate(
-        history,
-        ["customer_id", "interest"],
-        **{f"{name}_here": f"sum({column})" for name, column in sums.items()},
-    )
-    habits = derive(
-        interests, **{name: f"sum({name}_here) OVER (PARTITION BY customer_id)" for name in sums}
-    ).withColumnRenamed("customer_id", "habits_of")
+    habits = spread_groups(history, ["customer_id"])
+    for scope, group in (("_here", "customer_id, category"), ("", "customer_id")):
+        window = f"OVER (PARTITION BY {group})"
+        habits = derive(
+            habits, **{name + scope: f"sum({column}) {window}" for name, column in sums.items()}
+        )
 
     def log_rate(responses: str, own: str, scope: str, average: float) -> str:
         others = f"{responses}{scope} - {own} + {PRIOR_MESSAGES * average!r}D"
         return f"ln(({others}) / (sent{scope} - known + {PRIOR_MESSAGES}))"
 
     return derive(
-        lookup_join(history, habits, "interest").where("customer_id = habits_of"),
+        habits,
         opening=log_rate("opens", "known_open", "", open_rate),
         clicking=log_rate("clicks", "known_click", "", click_rate),
         opening_here=log_rate("opens", "known_open", "_here", open_rate),

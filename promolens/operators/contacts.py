@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from promolens.core.frames import aggregate
+from promolens.core.skew import spread_groups
 from promolens.functions import events
 from promolens.schemas import KEY
 
@@ -12,8 +13,9 @@ def contacts(interactions: DataFrame) -> DataFrame:
 
     Grouping by both splits hot campaigns and hot customers alike, and absorbs replays.
     """
+    relevant = interactions.where(f"{events.IS_COMPLETE} AND {events.IS_DELIVERY_OR_RESPONSE}")
     return aggregate(
-        interactions.where(f"{events.IS_COMPLETE} AND {events.IS_DELIVERY_OR_RESPONSE}"),
+        spread_groups(relevant, ["customer_id", KEY], interactions),
         ["customer_id", KEY],
         delivery_date=events.first_date(events.IS_DELIVERY),
         open_date=events.first_date(events.IS_OPEN),

@@ -7,8 +7,9 @@ import pytest
 
 from promolens.core import skew
 from promolens.insights import estimates, log_quality
+from promolens.learning import response
 from promolens.operators import kpis
-from tests.helpers import final_plan, rows, table
+from tests.helpers import executed_plans, final_plan, rows, table
 
 DAY = date(2024, 12, 1)
 CUSTOMERS = 50
@@ -57,3 +58,14 @@ def test_the_log_is_compacted_in_tasks_sized_from_it(log, tasks):
     compact = kpis.compact_log(log)
     assert shuffles_by_customer(final_plan(compact)) == [tasks]
     assert rows(compact, "copies", "first_load_date") == [(tasks, date(2024, 12, 2))] * CUSTOMERS
+
+
+def test_click_prediction_shuffles_by_customer_only_for_messages_and_habits(spark, log):
+    more = [("u0", "1", "CLICK_THROUGH", DAY), ("u0", "2", "EMAIL_OUTBOUND", date(2024, 12, 9))]
+    events = log.union(table(spark, "interactions", more))
+    campaigns = [{"campaign_key": key, "category": "TV", "model": "A"} for key in "12"]
+    tables = (table(spark, name, campaigns) for name in ("campaign_detail", "campaign_models"))
+    with executed_plans(spark) as plans:
+        scored = response.predict_clicks(events, *tables, date(2024, 12, 5))
+        assert rows(scored, "customer_id", "campaign_key") == [("u0", "2")]
+    assert len(shuffles_by_customer("\n".join(plans))) == 2
