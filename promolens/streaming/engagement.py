@@ -84,8 +84,8 @@ def track_rolling_engagement(job: StreamJob, log: DataFrame, detail: DataFrame)
         )
         return ROLLING_ENGAGEMENT.totals(store, increments)
 
-    sightings = first_sightings(relevant, EVENT_COLUMNS, is_new="true")
-    job.maintain(ROLLING_ENGAGEMENT, sightings, changed_windows)
+    counted = Sightings("rolling_events", EVENT_COLUMNS, "ia_date")
+    job.count_once(ROLLING_ENGAGEMENT, relevant, counted, changed_windows)
     return ROLLING_ENGAGEMENT
 
 

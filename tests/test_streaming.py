@@ -245,3 +245,9 @@ def test_the_stored_events_alone_tell_a_replay(spark, tmp_path, monkeypatch, lis
     job.wait()
     assert rows(job.read(events)) == [late, first]
     assert not state_operators(job)
+
+
+def test_rolling_windows_remember_each_event_once_in_a_table(finished_jobs):
+    job, _ = finished_jobs["stream_rolling_engagement"].result()
+    assert not state_operators(job)
+    assert set(bag(job.read(LiveTable("rolling_events")).collect()).values()) == {1}
